@@ -1,6 +1,9 @@
 """How unusual is a session? A histogram-based outlier score (Goldstein and Dengel, 2012)."""
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+from collections import defaultdict
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.sessions import SESSION_KEY, Measure, count_of, session_totals
@@ -26,33 +29,34 @@ def score_sessions(events: DataFrame) -> DataFrame:
     traits = {
         "length": _doublings(size),
         "duration": _doublings(seconds),
-        "pace": F.when(size > 1, _doublings(seconds / (size - 1))).otherwise(-1),
+        "pace": F.when(size > 1, _doublings(seconds / (size - 1)) + 1).otherwise(0),
         **{f"{name}_share": F.floor(F.col(name) / size * _SHARE_BINS) for name in measures},
     }
-    bins = F.array(
-        *[F.struct(F.lit(name).alias("trait"), value.alias("bin")) for name, value in traits.items()]
-    )
-    # A trait has at most 64 bins, so the whole model is one small map.
-    bits = F.log2(F.max("count").over(Window.partitionBy("cell.trait")) / F.col("count"))
-    cells = sessions.select(F.explode(bins).alias("cell")).groupBy("cell").count()
-    model = cells.select(F.struct("cell", bits).alias("entry"))
-    model = model.select(F.map_from_entries(F.collect_list("entry"))).scalar()
-
-    def surprise(cell: Column) -> Column:
-        return F.struct(F.col("model")[cell].alias("bits"), cell["trait"].alias("trait"))
-
-    scored = sessions.withColumn("model", model).withColumn("surprises", F.transform(bins, surprise))
-    greatest = F.array_max("surprises")
-    return scored.select(
+    binned = sessions.select(*[value.cast("int").alias(name) for name, value in traits.items()])
+    # No trait has more than 64 bins, so the whole model is a few hundred numbers.
+    counts = defaultdict(dict)
+    cells = binned.unpivot([], list(traits), "trait", "bin").groupBy("trait", "bin").count()
+    for trait, number, count in cells.collect():
+        counts[trait][number] = count
+
+    bits = {name: _surprise(value, counts[name]) for name, value in traits.items()}
+    greatest = F.greatest(*[F.struct(F.col(name).alias("bits"), F.lit(name).alias("trait")) for name in bits])
+    return sessions.withColumns(bits).select(
         *SESSION_KEY,
         "session_end",
         "num_events",
         "duration_seconds",
         F.try_divide(seconds, size - 1).alias("seconds_per_event"),
-        F.reduce("surprises.bits", F.lit(0.0), lambda total, more: total + more).alias("unusual_score"),
+        sum(map(F.col, bits)).alias("unusual_score"),
         F.when(greatest["bits"] > 0, greatest["trait"]).alias("most_unusual_trait"),
     )
 
 
+def _surprise(bin_number: Column, counts: dict[int, int]) -> Column:
+    commonest = max(counts.values(), default=1)
+    bits = [math.log2(commonest / counts.get(n, 1)) for n in range(max(counts, default=0) + 1)]
+    return F.get(F.lit(bits), bin_number.cast("int"))
+
+
 def _doublings(value: Column) -> Column:
     return F.floor(F.log2(value + 1))

@@ -5,12 +5,11 @@ applied before the shuffle, so an event that was retried without end costs one r
 the choice is the same on every run.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.events import is_type
 from footfall.functions.times import hour_label, parse_event_time
-from footfall.operators.skew import repeat_rows, skew_join
 from footfall.schemas import DELIVERY, FUNNEL_STAGES, REQUIRED_FIELDS, SILVER_EVENT
 
 MISSING_FIELD = "missing_field"
@@ -63,19 +62,23 @@ def clean_with_tally(deliveries: DataFrame) -> DataFrame:
 
 
 def rejected(deliveries: DataFrame) -> DataFrame:
-    """Every delivery that cleaning drops, with its ``reason``."""
-    invalid = deliveries.withColumn("reason", defect()).where(F.col("reason").isNotNull())
-    versions = valid_copies(deliveries).groupBy("event_id", _delivery().alias("version")).count()
-    repeated = (
-        versions.groupBy("event_id")
-        .agg(F.min("version").alias("winner"), F.sum("count").alias("copies"))
-        .where(F.col("copies") > 1)
+    """Every delivery that cleaning drops, with its ``reason``.
+
+    The copies of an event first compete with those of their own input partition, and only the
+    winner of each goes on to meet the others.
+    """
+    order, valid = [*COPY_ORDER, "landed_at"], F.col("reason").isNull()
+    heat = Window.partitionBy("event_id", "reason", "heat").orderBy(*order)
+    beaten = F.coalesce("reason", F.when(F.row_number().over(heat) > 1, DUPLICATE))
+    return (
+        deliveries.withColumns({"reason": defect(), "heat": F.spark_partition_id()})
+        .withColumn("event_ts", parse_event_time("timestamp"))
+        .withColumn("reason", beaten)
+        .withColumn("heat", F.when(~valid, F.col("heat")))
+        .withColumn("reason", beaten)
+        .where(~valid)
+        .select(*DELIVERY.names, "reason")
     )
-    surplus = F.col("count") - (F.col("version") == F.col("winner")).cast("int")
-    duplicates = repeat_rows(skew_join(versions, repeated, ["event_id"]), "copy_no", surplus)
-    duplicates = duplicates.select("event_id", "version.*", F.lit(DUPLICATE).alias("reason"))
-    columns = [*DELIVERY.names, "reason"]
-    return invalid.select(*columns).union(duplicates.select(*columns))
 
 
 def counts_by_reason(deliveries: DataFrame) -> DataFrame:
@@ -86,7 +89,8 @@ def counts_by_reason(deliveries: DataFrame) -> DataFrame:
         F.count_if(defect() == UNKNOWN_TYPE).alias("unknown_type_rows"),
         F.count_if(defect().isNull()).alias("valid_rows"),
     )
-    winners = valid_copies(deliveries).groupBy("event_id").agg(F.min(_delivery()).alias("winner"))
+    winner = F.min(F.struct(*COPY_ORDER, "landed_at")).alias("winner")
+    winners = valid_copies(deliveries).groupBy("event_id").agg(winner)
     kept = winners.groupBy(F.to_date("winner.landed_at").alias("landing_dt")).agg(
         F.count("*").alias("kept"), F.count_if(F.col("winner.event_ts").isNull()).alias("undated")
     )
@@ -99,7 +103,3 @@ def counts_by_reason(deliveries: DataFrame) -> DataFrame:
         F.zeroifnull("kept").alias("kept_rows"),
         F.zeroifnull("undated").alias("kept_undated_rows"),
     )
-
-
-def _delivery() -> Column:
-    return F.struct(*COPY_ORDER, "landed_at")

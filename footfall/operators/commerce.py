@@ -15,7 +15,7 @@ from footfall.operators.sessions import (
     session_totals,
     with_session,
 )
-from footfall.operators.skew import earlier
+from footfall.operators.skew import earlier, skew_join
 
 CART_PATIENCE_SECONDS = 1_800
 CLICK_LOOKBACK_SECONDS = 1_800
@@ -129,40 +129,36 @@ def click_attribution(events: DataFrame) -> DataFrame:
     click raises a running count when it happens and lowers it when it expires. Time is cut into
     blocks of the lookback's length, and a click is also shown to the block after its own.
     """
-    lookback, second = CLICK_LOOKBACK_SECONDS, F.col("second")
-    rows = events.where(is_dated()).withColumn("second", epoch_seconds("event_ts"))
-    block = F.floor(second / lookback)
-    clicks = rows.where(is_type("click")).groupBy("user_id", "second")
-    clicks = clicks.agg(F.count("*").alias("clicks"), F.max(position("page_url")).alias("click"))
-    count, click = F.col("clicks"), F.col("click")
+    rows = events.where(is_dated() & is_type("click", "purchase"))
+    rows = rows.withColumn("second", epoch_seconds("event_ts"))
+    seconds = rows.groupBy("user_id", "second").agg(
+        F.count_if(is_type("click")).alias("clicks"),
+        F.max(F.when(is_type("click"), position("page_url"))).alias("click"),
+        F.max(is_type("purchase")).alias("buys"),
+    )
+    second, clicks, click = F.col("second"), F.col("clicks"), F.col("click")
+    block, expiry = F.floor(second / CLICK_LOOKBACK_SECONDS), second + CLICK_LOOKBACK_SECONDS + 1
     changes = F.stack(
         F.lit(3),
-        *(block, second, count, click),
-        *(block + 1, second, count, click),
-        *(block + 1, second + lookback + 1, -count, F.lit(None)),
-    ).alias("block", "second", "change", "click")
-    purchases = rows.where(is_type("purchase")).select(
-        "user_id",
-        block.alias("block"),
-        "second",
-        F.col("event_id").alias("purchase_id"),
-        F.col("event_ts").alias("purchase_ts"),
-    )
-    timeline = purchases.unionByName(clicks.select("user_id", changes), allowMissingColumns=True)
+        *(block, second, clicks, click, F.col("buys")),
+        *(block + 1, second, clicks, click, F.lit(False)),
+        *(block + 1, expiry, -clicks, F.lit(None), F.lit(False)),
+    ).alias("block", "second", "change", "click", "buys")
     until_now = Window.partitionBy("user_id", "block").orderBy("second")
-    recent = F.zeroifnull(F.sum("change").over(until_now))
+    recent = F.sum("change").over(until_now)
     latest = F.when(recent > 0, F.max("click").over(until_now))
-    return (
-        timeline.withColumns({"recent_clicks": recent, "latest": latest})
-        .dropna(subset="purchase_id")
-        .select(
-            "purchase_id",
-            "user_id",
-            "purchase_ts",
-            "recent_clicks",
-            F.col("latest.event_id").alias("last_click_id"),
-            F.col("latest.page_url").alias("last_click_page"),
-        )
+    answers = (
+        seconds.select("user_id", changes)
+        .withColumns({"recent_clicks": recent, "latest": latest})
+        .where("buys")
+    )
+    return skew_join(rows.where(is_type("purchase")), answers, ["user_id", "second"]).select(
+        F.col("event_id").alias("purchase_id"),
+        "user_id",
+        F.col("event_ts").alias("purchase_ts"),
+        "recent_clicks",
+        F.col("latest.event_id").alias("last_click_id"),
+        F.col("latest.page_url").alias("last_click_page"),
     )
 
 

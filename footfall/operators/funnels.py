@@ -10,9 +10,10 @@ from footfall.functions.numbers import rate
 from footfall.functions.times import WEEK_SECONDS, seconds_between
 from footfall.operators.sessions import (
     SESSION_KEY,
+    SLOT_KEY,
     any_of,
     first_of,
-    in_slots,
+    in_sortable_slots,
     session_totals,
     with_session,
 )
@@ -101,15 +102,16 @@ def _with_chain(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def _possible_steps(events: DataFrame) -> DataFrame:
-    """The events that can be a step of an ordered funnel: at most ten in each slot.
+    """The events that can be a step of an ordered funnel: at most ten in each slot or stretch.
 
     Whichever stage a visitor has reached when a slot begins, their steps within it are the first
     events with their type and length of chain.
     """
-    chained = _with_chain(in_slots(events), "user_id", "slot")
-    firsts = chained.groupBy("user_id", "slot", "event_type", "chain")
+    rows = in_sortable_slots(events)
+    piece = [name for name in (*SLOT_KEY, "stretch") if name in rows.columns]
+    firsts = _with_chain(rows, *piece).groupBy(*piece, "event_type", "chain")
     firsts = firsts.agg(F.min(position()).alias("first"))
-    return firsts.select("user_id", "slot", "event_type", "first.*")
+    return firsts.select(*SLOT_KEY, "event_type", "first.*")
 
 
 def _step_times(steps: DataFrame, *keys: str) -> DataFrame:

@@ -12,6 +12,7 @@ from footfall.operators.sessions import (
     SESSION_KEY,
     Measure,
     first_of,
+    in_sortable_slots,
     session_totals,
     with_next,
     with_session,
@@ -95,9 +96,12 @@ def _page_graph(events: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _trail_steps(events: DataFrame, place: Column) -> DataFrame:
     """How often a place viewed before the first purchase is followed by each place or ending."""
     views = events.where(is_type("page_view")).withColumn("state", _as_state(place))
-    views = with_session(views.dropna(subset="state"), events, goal=first_of("purchase"))
-    trail = with_next(views.where(_before_goal(position())), SESSION_KEY, "state")
-    following = F.coalesce("next.state", _ending()).alias("next_state")
+    views = in_sortable_slots(views.dropna(subset="state"))
+    views = with_session(views, events, goal=first_of("purchase"))
+    leaves = F.col("goal").isNull()
+    trail = with_next(views.where(leaves | (position() < F.col("goal"))), SESSION_KEY, "state")
+    ending = F.when(leaves, _LEFT).otherwise(_BOUGHT)
+    following = F.coalesce("next.state", ending).alias("next_state")
     return trail.groupBy("state", following).agg(F.count("*").alias("weight"))
 
 
@@ -110,14 +114,6 @@ def _opening_steps(events: DataFrame) -> DataFrame:
     return sessions.groupBy(F.lit(_START).alias("state"), following).count()
 
 
-def _before_goal(at: Column) -> Column:
-    return F.col("goal").isNull() | (at < F.col("goal"))
-
-
-def _ending() -> Column:
-    return F.when(F.col("goal").isNull(), _LEFT).otherwise(_BOUGHT)
-
-
 def _as_state(place: Column) -> Column:
     return F.concat(F.lit(_PLACE), place)
 

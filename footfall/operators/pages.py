@@ -12,6 +12,7 @@ from footfall.operators.sessions import (
     Measure,
     any_of,
     count_of,
+    in_sortable_slots,
     session_totals,
     with_next,
     with_session,
@@ -22,7 +23,8 @@ from footfall.workspace import materialize
 
 def views_with_next_page(events: DataFrame) -> DataFrame:
     """The dated views of known pages with their session and its ``next_page``, if there is one."""
-    views = with_next(with_session(events.where(is_view()), events), SESSION_KEY, "page_url")
+    views = with_session(in_sortable_slots(events.where(is_view())), events)
+    views = with_next(views, SESSION_KEY, "page_url")
     return views.withColumn("next_page", F.col("next.page_url")).drop("next")
 
 
@@ -76,7 +78,7 @@ def top_per_day(events: DataFrame, count: int = 10) -> DataFrame:
 
 def dwell_times(events: DataFrame) -> DataFrame:
     """Per page, the mean and median seconds until the session's next page view."""
-    views = with_session(events.where(is_type("page_view")), events)
+    views = with_session(in_sortable_slots(events.where(is_type("page_view"))), events)
     timed = (
         with_next(views, SESSION_KEY, "event_ts")
         .where(F.col("page_url").isNotNull())

@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 
 from footfall.functions.events import EVENT_ORDER, is_type, position
 from footfall.functions.urls import section
-from footfall.operators.sessions import SESSION_KEY, first_of, with_previous, with_session
+from footfall.operators.sessions import (
+    SESSION_KEY,
+    count_of,
+    first_of,
+    in_sortable_slots,
+    session_totals,
+    with_previous,
+    with_session,
+)
 from footfall.operators.skew import skew_join
 from footfall.workspace import Scratch, materialize
 
@@ -15,6 +23,8 @@ SEPARATOR = ">"
 # The longest pattern that _telling_views is proven to preserve.
 LONGEST_PATTERN = 4
 
+_ITEMS_PER_MINING_TASK = 4_000_000
+
 
 def top_paths_to_purchase(events: DataFrame, count: int = 50, usual_steps: int = 1_000) -> DataFrame:
     """The most common sequences of sections before a session's first purchase, repeats collapsed.
@@ -50,7 +60,7 @@ def top_paths_to_purchase(events: DataFrame, count: int = 50, usual_steps: int =
 
 def _steps_to_purchase(events: DataFrame) -> DataFrame:
     """Each change of section before a first purchase, then that purchase with a null section."""
-    rows = events.where(is_type("page_view", "purchase"))
+    rows = in_sortable_slots(events.where(is_type("page_view", "purchase")))
     rows = rows.withColumn("section", F.when(is_type("page_view"), section()))
     rows = with_session(rows, events, goal=first_of("purchase")).where(position() <= F.col("goal"))
     repeated = F.coalesce(F.col("section") == F.col("previous.section"), F.lit(False))
@@ -64,19 +74,37 @@ def _count_paths(steps: DataFrame) -> DataFrame:
     return paths.groupBy("path").agg(F.count("*").alias("sessions"))
 
 
-def frequent_sequences(events: DataFrame, min_percent: float = 1) -> DataFrame:
-    """Lists of two to four sections that enough sessions view in that order, gaps allowed."""
-    rows = with_session(events.withColumn("section", F.when(is_type("page_view"), section())), events)
-    spans = materialize(rows.groupBy(*SESSION_KEY, "section").agg(*_first_and_last()))
-    all_sessions = spans.select(*SESSION_KEY).distinct().count()
+def frequent_sequences(events: DataFrame, min_percent: float = 1, usual_views: int = 500) -> DataFrame:
+    """Lists of two to four sections that enough sessions view in that order, gaps allowed.
+
+    A session with more than ``usual_views`` is first cut down to the views that matter.
+    """
+    scratch = Scratch(events.sparkSession)
+    all_sessions = session_totals(events).count()
+    views = events.where(is_type("page_view")).withColumn("section", section())
+    views = with_session(views, events, views=count_of("page_view"))
+    views, seen = scratch.keep_measured(
+        views.select(*SESSION_KEY, *EVENT_ORDER, "section", "views"), most=F.max("views")
+    )
 
     def frequent(sessions: str) -> Column:
         return F.col(sessions) * 100 >= all_sessions * min_percent
 
-    sections = spans.dropna(subset="section").groupBy("section").count().where(frequent("count"))
-    sequences = materialize(_telling_views(rows, skew_join(spans, sections, ["section"], "left_semi")))
+    if (seen["most"] or 0) > usual_views:
+        visited = views.select(*SESSION_KEY, "section").distinct().groupBy("section").count()
+        sections = scratch.keep(visited.where(frequent("count")))
+        is_long = F.col("views") > usual_views
+        telling = _telling_views(skew_join(views.where(is_long), sections, ["section"], "left_semi"))
+        views = views.where(~is_long).select(*telling.columns).union(telling)
+    in_order = F.sort_array(F.collect_list(position(F.array("section").alias("item"))))["item"]
+    sequences = views.groupBy(*SESSION_KEY).agg(in_order.alias("sequence"))
+    sequences = scratch.keep(sequences.select("sequence"))
     # Sessions without views are missing from the sequences, so this threshold errs on the low side.
-    miner = PrefixSpan(minSupport=min_percent / 100 * (1 - 1e-9), maxPatternLength=LONGEST_PATTERN)
+    miner = PrefixSpan(
+        minSupport=min_percent / 100 * (1 - 1e-9),
+        maxPatternLength=LONGEST_PATTERN,
+        maxLocalProjDBSize=_ITEMS_PER_MINING_TASK,
+    )
     patterns = miner.findFrequentSequentialPatterns(sequences)
     return patterns.where(frequent("freq") & (F.size("sequence") > 1)).select(
         F.array_join(F.flatten("sequence"), SEPARATOR).alias("pattern"),
@@ -86,28 +114,27 @@ def frequent_sequences(events: DataFrame, min_percent: float = 1) -> DataFrame:
     )
 
 
-def _telling_views(views: DataFrame, spans: DataFrame) -> DataFrame:
-    """Each session as a ``sequence`` whose length depends only on the number of sections.
+def _telling_views(views: DataFrame) -> DataFrame:
+    """The views that decide a session's patterns; their number depends only on its sections.
 
     A session holds a, b, c, d in order exactly if the first b after its first a comes before the
-    last c before its last d. The first and last view of each section in ``spans`` cut the session
-    into stretches, and the views named in that rule are each the first or last of their section
-    in a stretch. All other views can go without losing a pattern of up to four sections.
+    last c before its last d. The first and last view of each section cut the session into
+    stretches, and the views named in that rule are each the first or last of their section in a
+    stretch. All other views can go without losing a pattern of up to four sections.
     """
+    spans = views.groupBy(*SESSION_KEY, "section").agg(*_first_and_last())
     cuts = spans.groupBy(*SESSION_KEY).agg(
         F.collect_list(F.struct("section", "first", "last")).alias("spans")
     )
     begun = F.size(F.filter("spans", lambda span: span["first"] < position()))
     unfinished = F.size(F.filter("spans", lambda span: span["last"] > position()))
     stretches = (
-        skew_join(views.dropna(subset="section"), cuts, SESSION_KEY)
-        .where(F.array_contains("spans.section", F.col("section")))
+        skew_join(views, cuts, SESSION_KEY)
         .groupBy(*SESSION_KEY, "section", begun.alias("begun"), unfinished.alias("unfinished"))
         .agg(*_first_and_last())
     )
     kept = stretches.withColumn("at", F.explode(F.array_distinct(F.array("first", "last"))))
-    in_order = F.sort_array(F.collect_list(F.struct("at", F.array("section").alias("item"))))
-    return kept.groupBy(*SESSION_KEY).agg(in_order["item"].alias("sequence")).select("sequence")
+    return kept.select(*SESSION_KEY, "at.*", "section")
 
 
 def _first_and_last() -> tuple[Column, Column]:

@@ -24,6 +24,11 @@ from footfall.schemas import FUNNEL_STAGES, SESSION_FACTS
 SESSION_GAP_SECONDS = 1_800
 SLOT_SECONDS = 600
 SESSION_KEY = ("user_id", "session_start")
+SLOT_KEY = ("user_id", "slot")
+
+# A slot is too much for one task to sort if it has both this many rows and this share of all.
+CROWDED_SLOT_ROWS = 100_000
+CROWDED_SLOT_SHARE = 0.001
 
 
 class Measure(NamedTuple):
@@ -68,6 +73,23 @@ def in_slots(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataF
     return events.where(is_dated()).withColumn("slot", slot)
 
 
+def in_sortable_slots(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Like ``in_slots``, for events that are going to be put in order within their slots.
+
+    A stuck clock or a flood can crowd a user's events into one slot. If a sample shows such a
+    slot, the events also get a ``stretch``: the number of an evenly sized range of their order.
+    """
+    if "slot" in events.columns:
+        return events
+    rows, fraction = in_slots(events, gap_seconds), min(100 / CROWDED_SLOT_ROWS, 1.0)
+    sizes = rows.select(*SLOT_KEY).sample(fraction, seed=0).groupBy(*SLOT_KEY).count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).fillna(0).first()
+    if largest < max(CROWDED_SLOT_ROWS * fraction, CROWDED_SLOT_SHARE * total):
+        return rows
+    ranged = rows.repartitionByRange("user_id", *EVENT_ORDER)
+    return ranged.withColumn("stretch", F.spark_partition_id())
+
+
 def user_timeline() -> WindowSpec:
     """The slots of one user in time order."""
     return Window.partitionBy("user_id").orderBy("slot")
@@ -92,7 +114,7 @@ def session_slots(
     It holds the slot's ``first_ts``, ``last_ts`` and measures, the ``pause`` since the user's
     previous event, whether it ``opens`` a session, and its ``session_start`` and ``session_num``.
     """
-    slots = in_slots(events, gap_seconds).groupBy("user_id", "slot")
+    slots = in_slots(events, gap_seconds).groupBy(*SLOT_KEY)
     slots = slots.agg(
         F.min("event_ts").alias("first_ts"),
         F.max("event_ts").alias("last_ts"),
@@ -135,24 +157,26 @@ def with_session(
     """
     session = Window.partitionBy(*SESSION_KEY)
     lookup = session_slots(events, gap_seconds, **measures).select(
-        "user_id",
-        "slot",
+        *SLOT_KEY,
         "session_start",
         "session_num",
         F.max("last_ts").over(session).alias("session_end"),
         *[measure.combine(name).over(session).alias(name) for name, measure in measures.items()],
     )
-    return in_slots(rows, gap_seconds).join(lookup, ["user_id", "slot"])
+    return in_slots(rows, gap_seconds).join(lookup, list(SLOT_KEY))
 
 
 def with_next(rows: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
-    """Add ``next``, the ``columns`` of the following dated row of the same user or session."""
-    return with_neighbour(in_slots(rows), "next", F.lead, columns, keys, "slot", EVENT_ORDER)
+    """Add ``next``, the ``columns`` of the following dated row of the same user or session.
+
+    Rows that go through ``with_session`` first should enter it ``in_sortable_slots``.
+    """
+    return _with_adjacent(rows, "next", F.lead, columns, keys)
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
-    """Add ``previous``, the ``columns`` of the preceding dated row of the same user or session."""
-    return with_neighbour(in_slots(rows), "previous", F.lag, columns, keys, "slot", EVENT_ORDER)
+    """Like ``with_next``, for the preceding row and under the name ``previous``."""
+    return _with_adjacent(rows, "previous", F.lag, columns, keys)
 
 
 def session_facts(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -191,7 +215,8 @@ def keyed_session_facts(events: DataFrame, gap_seconds: int = SESSION_GAP_SECOND
 def sessionize(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Every event with the pause before it and the number and key of its session."""
     undated = _number_undated(events)
-    dated = with_previous(with_session(events, events, gap_seconds), ["user_id"], "event_ts")
+    dated = with_session(in_sortable_slots(events, gap_seconds), events, gap_seconds)
+    dated = with_previous(dated, ["user_id"], "event_ts")
     dated = numbered_after(dated, undated).withColumn("prev_event_ts", F.col("previous.event_ts"))
     pause = seconds_between("prev_event_ts", "event_ts")
     tagged = dated.unionByName(undated, allowMissingColumns=True).select(
@@ -218,6 +243,18 @@ def with_session_key(rows: DataFrame) -> DataFrame:
     return rows.withColumn("derived_session_key", key)
 
 
+def _with_adjacent(
+    rows: DataFrame,
+    name: str,
+    look: Callable[[Column], Column],
+    columns: Sequence[str],
+    keys: Sequence[str],
+) -> DataFrame:
+    rows = in_sortable_slots(rows)
+    block = "stretch" if "stretch" in rows.columns else "slot"
+    return with_neighbour(rows, name, look, columns, keys, block, EVENT_ORDER)
+
+
 def _number_undated(events: DataFrame) -> DataFrame:
     return with_row_number(events.where(~is_dated()), "session_num", ["user_id"], ["event_id"])
 

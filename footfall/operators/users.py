@@ -93,14 +93,16 @@ def automation_signs(
 
 def linked_groups(events: DataFrame) -> DataFrame:
     """Each user with the group of all users to whom a chain of shared session tags links them."""
-    uses = events.where(F.col("session_id") != "").select("session_id", "user_id").distinct()
+    uses = materialize(events.select("session_id", "user_id").distinct())
+    tags = uses.where(F.col("session_id") != "").groupBy("session_id")
+    shared = tags.agg(F.min("user_id").alias("other"), F.count("*").alias("users"))
     # Linking each user of a tag to its smallest user connects them all without listing pairs.
-    links = with_group_totals(uses, ["session_id"], other=F.min("user_id"))
+    links = skew_join(uses, shared.where(F.col("users") > 1), ["session_id"])
     roots = connected_components(links.select(F.col("user_id").alias("node"), "other"))
     members = roots.select(F.col("node").alias("user_id"), F.col("root").alias("group_id"))
     members = with_group_totals(materialize(members), ["group_id"], group_size=F.count("*"))
     return (
-        events.select("user_id")
+        uses.select("user_id")
         .distinct()
         .join(members, "user_id", "left")
         .withColumn("group_id", F.coalesce("group_id", "user_id"))

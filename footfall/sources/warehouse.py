@@ -177,16 +177,16 @@ class SqlTable:
         twice. The database's count gives that away, and the load starts over.
         """
         with Scratch(self.spark) as scratch:
-            rows, seen = scratch.keep_measured(rows.select(*self.schema.names), rows=F.count("*"))
+            rows, seen = scratch.keep_measured(rows.select(*self.schema.names), sent=F.count("*"))
             for _ in range(_STAGING_ATTEMPTS):
                 staging = f"{self.name}_{uuid.uuid4().hex[:8]}"
                 try:
                     self._insert(rows, staging)
                     arrived = self.query(f'SELECT COUNT(*) AS "rows" FROM {staging}').first()[0]
-                    if arrived == seen["rows"]:
+                    if arrived == seen["sent"]:
                         yield staging, arrived
                         return
-                    log.warning("%s received %d rows instead of %d", staging, arrived, seen["rows"])
+                    log.warning("%s received %d rows instead of %d", staging, arrived, seen["sent"])
                 finally:
                     if self._has_table(staging):
                         self._execute(f"DROP TABLE {staging}")
