@@ -13,7 +13,6 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from footfall import workspace
-from footfall.operators.sessions import SESSION_GAP_SECONDS
 from footfall.plans import incremental, loading
 from footfall.plans.backfill import backfill
 from footfall.plans.daily_run import StageError, Zones, run_daily
@@ -21,6 +20,7 @@ from footfall.plans.gate import QualityError, check_warehouse
 from footfall.plans.gold import run_analytics
 from footfall.plans.silver import run_cleaning
 from footfall.queries.catalog import find_queries
+from footfall.schemas import SESSION_GAP_SECONDS
 from footfall.session import build_session
 from footfall.sources.lake import gold_tables, incremental_gold_tables, silver_table
 from footfall.sources.landing import read_landed, stream_landed

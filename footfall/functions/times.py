@@ -1,5 +1,6 @@
 """Arithmetic on UTC times that never consults the session's time zone."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
@@ -28,14 +29,25 @@ def time_literal(moment: date) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def seconds_between(start: Column | str, end: Column | str) -> Column:
-    """Whole seconds from ``start`` to ``end``."""
-    return (_column(end) - _column(start)).cast("long")
+def date_literal(day: date) -> Column:
+    """A date of any year as a constant."""
+    return F.lit(day.isoformat()).cast("date")
+
+
+def is_one_of_days(column: str, days: Iterable[date]) -> Column:
+    """Whether a date column holds one of these days."""
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))
+    return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)
 
 
 def epoch_seconds(time: Column | str) -> Column:
     """Whole seconds since 1970."""
-    return seconds_between(time_literal(date(1970, 1, 1)), time)
+    return F.unix_timestamp(time)
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Whole seconds from ``start`` to ``end``."""
+    return epoch_seconds(end) - epoch_seconds(start)
 
 
 def plus_seconds(time: Column | str, seconds: Column | int) -> Column:

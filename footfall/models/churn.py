@@ -22,10 +22,12 @@ def predict_churn(events: DataFrame, cutoff: date, period_days: int = 14) -> Dat
     period = timedelta(days=period_days)
     time = F.col("event_ts")
     needed = (time >= time_literal(cutoff - 2 * period)) & (time < time_literal(cutoff + period))
-    days = materialize(events.where(needed).groupBy("user_id", F.to_date(time).alias("day")).count())
-    probability = learn_probability(_users_at(days, cutoff - period, period_days), "churned", _FEATURES)
+    days = events.where(needed).groupBy("user_id", F.to_date(time).alias("day")).count()
+    days = materialize(days)
+    training = _users_at(days, cutoff - period, period_days)
+    probability = learn_probability(training, "churned", _FEATURES).alias("churn_probability")
     users = _users_at(days, cutoff, period_days)
-    return users.select("user_id", "recent_events", "churned", probability.alias("churn_probability"))
+    return users.select("user_id", "recent_events", "churned", probability)
 
 
 def _users_at(days: DataFrame, cutoff: date, period_days: int) -> DataFrame:

@@ -32,14 +32,15 @@ def learn_probability(
     features = [feature.cast("double") for feature in features]
     vectors = training.select(label, array_to_vector(F.array(*features)).alias("features"))
     model = LogisticRegression(labelCol=label, regParam=_PENALTY, tol=1e-5).fit(vectors)
-    terms = [feature * weight for feature, weight in zip(features, model.coefficients.toArray().tolist())]
+    weights = model.coefficients.toArray().tolist()
+    terms = [feature * weight for feature, weight in zip(features, weights)]
     return F.round(1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))), _DIGITS)
 
 
 def _indicators(training: DataFrame, categories: Sequence[str]) -> list[Column]:
     if not categories:
         return []
-    values = training.unpivot([], list(categories), "name", "value").groupBy("name", "value").count()
-    order = [F.desc("count"), "value"]
-    common = top_per_group(values, "rank", ["name"], order, _VALUES_PER_CATEGORY)
-    return [F.col(name) == value for name, value in sorted(common.select("name", "value").collect())]
+    values = training.unpivot([], list(categories), "name", "value")
+    counts, order = values.groupBy("name", "value").count(), [F.desc("count"), "value"]
+    common = top_per_group(counts, "rank", ["name"], order, _VALUES_PER_CATEGORY).collect()
+    return [F.col(row.name) == row.value for row in sorted(common)]

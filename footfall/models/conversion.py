@@ -6,15 +6,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.events import EVENT_ORDER, position
+from footfall.functions.measures import any_of, last_time
 from footfall.functions.times import seconds_between, time_literal
 from footfall.functions.urls import section
 from footfall.models.classifier import learn_probability
-from footfall.operators.sessions import SESSION_KEY, any_of, session_totals, with_session
 from footfall.operators.skew import earlier, top_per_group
+from footfall.operators.timelines import Timelines, per_user
+from footfall.schemas import SESSION_KEY
 from footfall.workspace import materialize
 
 OPENING_EVENTS = 3
 
+# Visits without a purchase that every user is taken to start with, so one lucky visit says little.
+_PRIOR_VISITS = 3
+
 _NUMBERS = ("opening_seconds", "earlier_sessions", "earlier_rate")
 _CATEGORIES = tuple(f"{kind}_{n}" for kind in ("type", "section") for n in range(OPENING_EVENTS))
 
@@ -24,34 +29,33 @@ def predict_conversion(events: DataFrame, cutoff: date) -> DataFrame:
 
     Only sessions that get through their opening events without a purchase take part.
     """
-    sessions = materialize(_openings(events))
+    sessions = materialize(per_user(events, _openings))
     training = sessions.where(F.col("session_end") < time_literal(cutoff))
     later = sessions.where(F.col("session_start") >= time_literal(cutoff))
     probability = learn_probability(training, "converted", _NUMBERS, _CATEGORIES)
     return later.select(*SESSION_KEY, "converted", probability.alias("purchase_probability"))
 
 
-def _openings(events: DataFrame) -> DataFrame:
-    tagged = with_session(events.withColumn("section", section()), events)
+def _openings(users: Timelines) -> DataFrame:
+    """The eligible sessions with their outcome and what is known after their opening events."""
+    tagged = users.with_session(session_end=last_time(), bought=any_of("purchase"))
     firsts = top_per_group(tagged, "step", SESSION_KEY, EVENT_ORDER, OPENING_EVENTS)
-    opening = F.sort_array(F.collect_list(position("event_type", "section"))).alias("opening")
+    opening = F.sort_array(F.collect_list(position("event_type", section().alias("section"))))
+    past = earlier(Window.partitionBy("user_id").orderBy("session_start"))
     eligible = (
-        firsts.groupBy(*SESSION_KEY)
-        .agg(opening)
+        firsts.groupBy(*SESSION_KEY, "session_end", "bought")
+        .agg(opening.alias("opening"))
+        .withColumns({"visits": F.count("*").over(past), "buys": F.count_if("bought").over(past)})
         .where(F.size("opening") == OPENING_EVENTS)
         .where(~F.array_contains("opening.event_type", "purchase"))
     )
-    past = earlier(Window.partitionBy("user_id").orderBy("session_start"))
-    outcomes = session_totals(events, bought=any_of("purchase")).select(
+    seconds = seconds_between("session_start", F.array_max("opening.event_ts"))
+    return eligible.select(
         *SESSION_KEY,
         "session_end",
         F.col("bought").cast("int").alias("converted"),
-        F.log1p(F.count("*").over(past)).alias("earlier_sessions"),
-        (F.count_if("bought").over(past) / (F.count("*").over(past) + 3)).alias("earlier_rate"),
-    )
-    seconds = seconds_between("session_start", F.array_max("opening.event_ts"))
-    return eligible.join(outcomes, list(SESSION_KEY)).select(
-        *outcomes.columns,
+        F.log1p("visits").alias("earlier_sessions"),
+        (F.col("buys") / (F.col("visits") + _PRIOR_VISITS)).alias("earlier_rate"),
         F.log1p(seconds).alias("opening_seconds"),
         *[F.col("opening.event_type")[n].alias(f"type_{n}") for n in range(OPENING_EVENTS)],
         *[F.col("opening.section")[n].alias(f"section_{n}") for n in range(OPENING_EVENTS)],

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.times import seconds_between
-from footfall.operators.sessions import with_next
+from footfall.operators.timelines import with_next_of_user
 
 LEAST_STDDEV = 0.1
 
@@ -36,7 +36,7 @@ def learn_gap_mixture(events: DataFrame) -> DataFrame:
     There is no row if fewer than two lengths of gap occur.
     """
     gap = seconds_between("event_ts", "next.event_ts")
-    logs = with_next(events, ["user_id"], "event_ts").where(gap > 0).select(F.log(gap).alias("log"))
+    logs = with_next_of_user(events, "event_ts").where(gap > 0).select(F.log(gap).alias("log"))
     bins = logs.groupBy(F.floor(F.col("log") / _BIN_WIDTH))
     bins = bins.agg(F.count("*"), F.avg("log"), F.var_pop("log")).collect()
     _, counts, means, variances = np.array(sorted(bins), dtype=float).reshape(-1, 4).T

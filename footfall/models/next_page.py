@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.measures import last_time
 from footfall.functions.times import time_literal
 from footfall.functions.urls import bare_path, section
 from footfall.operators.pages import views_with_next_page
@@ -19,7 +20,7 @@ def predict_next_page(events: DataFrame, cutoff: date, least_moves: int = 2) ->
     than ``least_moves`` times, the address without its query decides, then its section, and last
     the whole site.
     """
-    views = views_with_next_page(events).select(
+    views = views_with_next_page(events, session_end=last_time()).select(
         "event_id",
         "page_url",
         "next_page",
@@ -50,5 +51,6 @@ def predict_next_page(events: DataFrame, cutoff: date, least_moves: int = 2) ->
         learned = model.where(F.col("level") == level).select("context", "target")
         guesses = skew_join(guesses, learned.toDF(level, f"by_{level}"), [level], "left")
     best = F.coalesce(*[f"by_{level}" for level in contexts], targets.select(favourite).scalar())
-    predicted = skew_join(moves, guesses.select("page_url", best.alias("predicted_page")), ["page_url"])
+    guesses = guesses.select("page_url", best.alias("predicted_page"))
+    predicted = skew_join(moves, guesses, ["page_url"])
     return predicted.select("event_id", "page_url", "next_page", "predicted_page")

@@ -6,8 +6,9 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.sessions import SESSION_KEY, Measure, count_of, session_totals
-from footfall.schemas import FUNNEL_STAGES
+from footfall.functions.measures import Measure, count_of
+from footfall.operators.slots import session_totals
+from footfall.schemas import FUNNEL_STAGES, SESSION_KEY
 from footfall.workspace import materialize
 
 _SHARE_BINS = 5
@@ -40,7 +41,8 @@ def score_sessions(events: DataFrame) -> DataFrame:
         counts[trait][number] = count
 
     bits = {name: _surprise(value, counts[name]) for name, value in traits.items()}
-    greatest = F.greatest(*[F.struct(F.col(name).alias("bits"), F.lit(name).alias("trait")) for name in bits])
+    surprises = [F.struct(F.col(name).alias("bits"), F.lit(name).alias("trait")) for name in bits]
+    greatest = F.greatest(*surprises)
     return sessions.withColumns(bits).select(
         *SESSION_KEY,
         "session_end",

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import time_literal
 from footfall.functions.urls import product_id
-from footfall.operators.sessions import with_next
 from footfall.operators.skew import repeat_rows, skew_join, top_per_group, with_row_number
+from footfall.operators.timelines import with_next_of_user
 from footfall.workspace import materialize
 
 # Added to a product's turns, so that its neighbours count for little while it has few.
@@ -53,14 +53,15 @@ def _related_products(touches: DataFrame, neighbours: int) -> DataFrame:
     here, there = F.col("product_id"), F.col("next.product_id")
     both_ways = F.stack(F.lit(2), here, there, there, here).alias("product_id", "related")
     turns = materialize(
-        with_next(touches, ["user_id"], "product_id")
+        with_next_of_user(touches, "product_id")
         .where(here != there)
         .select("user_id", both_ways)
         .groupBy("product_id", "related")
         .agg(F.count_distinct("user_id").alias("turns"))
     )
     totals = turns.groupBy("product_id").agg(F.sum("turns").alias("total"))
-    strongest = top_per_group(turns, "rank", ["product_id"], [F.desc("turns"), "related"], neighbours)
+    order = [F.desc("turns"), "related"]
+    strongest = top_per_group(turns, "rank", ["product_id"], order, neighbours)
     weight = (F.col("turns") / (F.col("total") + _SHRINKAGE)).alias("weight")
     return strongest.join(totals, "product_id").select("product_id", "related", weight)
 
@@ -76,6 +77,6 @@ def _popular_fillers(seen: DataFrame, personal: DataFrame, count: int) -> DataFr
     short = seen.groupBy("user_id").count().join(served, "user_id", "left_anti")
     taken = seen.select("user_id", "product_id").union(personal.select("user_id", "product_id"))
     offers = skew_join(repeat_rows(short, "place", F.col("count") + count), charts, ["place"])
-    return offers.join(taken, ["user_id", "product_id"], "left_anti").select(
-        "user_id", "product_id", F.lit(0.0).alias("score"), (F.col("place") + count).alias("item_rank")
-    )
+    unseen = offers.join(taken, ["user_id", "product_id"], "left_anti")
+    rank = (F.col("place") + count).alias("item_rank")
+    return unseen.select("user_id", "product_id", F.lit(0.0).alias("score"), rank)

@@ -5,7 +5,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.sessions import any_of, count_of, session_totals
+from footfall.functions.measures import any_of, count_of
+from footfall.operators.slots import session_totals
 from footfall.workspace import Scratch
 
 

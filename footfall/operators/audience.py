@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.events import is_dated, is_type
+from footfall.functions.measures import count_of
 from footfall.functions.numbers import sum_if
 from footfall.functions.times import (
     HOUR_SECONDS,
@@ -12,7 +13,7 @@ from footfall.functions.times import (
     floor_time,
     week_start,
 )
-from footfall.operators.sessions import count_of, session_slots
+from footfall.operators.slots import session_slots
 
 WEEK_DAYS = 7
 MONTH_DAYS = 30
@@ -21,7 +22,7 @@ MONTH_DAYS = 30
 def hourly_traffic(events: DataFrame) -> DataFrame:
     """Events, users, new sessions and purchases of each hour, and its events a week before."""
     slots = session_slots(events, events=count_of(), purchases=count_of("purchase"))
-    hours = slots.groupBy(floor_time("slot", HOUR_SECONDS).alias("hour_start")).agg(
+    hours = slots.groupBy(floor_time("first_ts", HOUR_SECONDS).alias("hour_start")).agg(
         F.sum("events").alias("events"),
         F.count_distinct("user_id").alias("active_users"),
         F.count_if("opens").alias("sessions_started"),
@@ -42,10 +43,12 @@ def rolling_active_users(events: DataFrame) -> DataFrame:
     active = events.where(is_dated()).select("user_id", F.to_date("event_ts").alias("day"))
     next_day = F.lead("day").over(Window.partitionBy("user_id").orderBy("day"))
     latest_for = F.least(F.date_diff(next_day, "day"), F.lit(MONTH_DAYS))
-    spells = active.distinct().select("day", latest_for.alias("days")).groupBy("day", "days").count()
+    spells = active.distinct().select("day", latest_for.alias("days"))
     age = F.col("age")
     return (
-        spells.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("days") - 1)))
+        spells.groupBy("day", "days")
+        .count()
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.col("days") - 1)))
         .groupBy(F.date_add("day", age).alias("dt"))
         .agg(
             sum_if(age == 0, "count").alias("daily_active_users"),

@@ -39,7 +39,8 @@ def with_time_partitions(events: DataFrame) -> DataFrame:
 
 def least_copies(copies: DataFrame, *totals: Column, by: tuple[str, ...] = ()) -> DataFrame:
     """The winning copy of each event id, with any ``totals`` over all its copies."""
-    winners = copies.groupBy("event_id", *by).agg(F.min(F.struct(*COPY_ORDER)).alias("copy"), *totals)
+    least = F.min(F.struct(*COPY_ORDER)).alias("copy")
+    winners = copies.groupBy("event_id", *by).agg(least, *totals)
     return with_time_partitions(winners.select("*", "copy.*").drop("copy"))
 
 

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from footfall.functions.events import is_type
 from footfall.functions.urls import product_id
-from footfall.operators.sessions import SESSION_KEY, with_session
 from footfall.operators.skew import skew_join, top_per_group, with_row_number
+from footfall.operators.timelines import Timelines, per_user
+from footfall.schemas import SESSION_KEY
 from footfall.workspace import Snapshots, materialize
 
 _SCAN_GROWTH = 8
@@ -27,9 +28,9 @@ def co_viewed_products(events: DataFrame, count: int = 5, ordinary_size: int = 2
     ``ordinary_size`` is the most products that a session may have for its pairs to be listed. It
     affects the running time alone.
     """
-    views = events.where(is_type("page_view")).withColumn("product", product_id())
-    views = with_session(views.dropna(subset="product"), events)
-    views = materialize(views.select(F.struct(*SESSION_KEY).alias("session"), "product").distinct())
+    viewed = F.when(is_type("page_view"), product_id())
+    views = per_user(events.withColumn("product", viewed), _products_of_sessions)
+    views = materialize(views.select(F.struct(*SESSION_KEY).alias("session"), "product"))
     sizes = views.groupBy("session").agg(F.count("*").alias("size"))
     wide = materialize(sizes.where(F.col("size") > ordinary_size))
     if wide.isEmpty():
@@ -50,6 +51,10 @@ def co_viewed_products(events: DataFrame, count: int = 5, ordinary_size: int = 2
     )
 
 
+def _products_of_sessions(users: Timelines) -> DataFrame:
+    return users.with_session().select(*SESSION_KEY, "product").dropna().distinct()
+
+
 def _listed_pairs(views: DataFrame) -> DataFrame:
     return (
         views.groupBy("session")
@@ -144,14 +149,16 @@ class _WideSessions:
         pairs = skew_join(pairs, self._sessions, ["product"], "left")
         pairs = skew_join(pairs, self._sessions.toDF("other", "other_wide"), ["other"], "left")
         wide, other_wide = F.zeroifnull("wide"), F.zeroifnull("other_wide")
-        pairs = pairs.where(_clears_bar(F.col("shared") + F.least(wide, other_wide), F.col("other")))
+        at_best = F.col("shared") + F.least(wide, other_wide)
         pair = F.array("product", "other")
         by_rarity = F.when(wide <= other_wide, pair).otherwise(F.reverse(pair))
-        pairs = pairs.select(
-            "product", "other", "shared", by_rarity[0].alias("rarer"), by_rarity[1].alias("commoner")
+        pairs = (
+            pairs.where(_clears_bar(at_best, F.col("other")))
+            .withColumns({"rarer": by_rarity[0], "commoner": by_rarity[1]})
+            .select("product", "other", "shared", "rarer", "commoner")
         )
         views = self._views.select("session", "product")
-        present = views.select("session", F.col("product").alias("commoner"), F.lit(1).alias("both"))
+        present = views.toDF("session", "commoner").withColumn("both", F.lit(True))
         probes = skew_join(pairs, views.toDF("session", "rarer"), ["rarer"], "left")
         return (
             probes.join(present, ["session", "commoner"], "left")

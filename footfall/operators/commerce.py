@@ -4,18 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.events import is_dated, is_type, position
+from footfall.functions.measures import Measure, first_time_of, last_of
 from footfall.functions.numbers import rate, sum_if
 from footfall.functions.times import WEEK_SECONDS, epoch_seconds, plus_seconds, seconds_between
 from footfall.functions.urls import product_id, search_term, section
-from footfall.operators.sessions import (
-    SESSION_KEY,
-    Measure,
-    first_time_of,
-    session_slots,
-    session_totals,
-    with_session,
-)
 from footfall.operators.skew import earlier, skew_join
+from footfall.operators.slots import join_session, session_slots, session_totals
+from footfall.operators.timelines import Timelines, per_user
+from footfall.schemas import SESSION_KEY
 
 CART_PATIENCE_SECONDS = 1_800
 CLICK_LOOKBACK_SECONDS = 1_800
@@ -23,17 +19,23 @@ CLICK_LOOKBACK_SECONDS = 1_800
 
 def product_funnel(events: DataFrame) -> DataFrame:
     """Per product, the sessions that view it, click on it, add it to the cart and then buy."""
-    rows = events.withColumn("product_id", product_id()).dropna(subset="product_id")
-    rows = with_session(rows, events, last_purchase=_last_purchase())
     stages = {
         "view_sessions": is_type("page_view"),
         "click_sessions": is_type("click"),
         "cart_sessions": is_type("add_to_cart"),
         "purchase_sessions": is_type("add_to_cart") & _purchase_follows(),
     }
+
+    def stages_per_session(users: Timelines) -> DataFrame:
+        return (
+            users.with_session(last_purchase=last_of("purchase"))
+            .where(F.col("product_id").isNotNull())
+            .groupBy(*SESSION_KEY, "product_id")
+            .agg(*[F.max(reached).alias(name) for name, reached in stages.items()])
+        )
+
     return (
-        rows.groupBy("product_id", *SESSION_KEY)
-        .agg(*[F.max(reached).alias(name) for name, reached in stages.items()])
+        per_user(events.withColumn("product_id", product_id()), stages_per_session)
         .groupBy("product_id")
         .agg(*[F.count_if(name).alias(name) for name in stages])
         .withColumn("cart_rate", rate("cart_sessions", "view_sessions"))
@@ -45,7 +47,7 @@ def search_conversion(events: DataFrame) -> DataFrame:
     searches = events.where(is_type("page_view") & F.col("page_url").startswith("/search?q="))
     searches = searches.withColumn("term", search_term()).dropna(subset="term")
     return (
-        with_session(searches, events, last_purchase=_last_purchase())
+        join_session(searches, events, last_purchase=last_of("purchase"))
         .groupBy("term", *SESSION_KEY)
         .agg(F.count("*").alias("searches"), F.max(_purchase_follows()).alias("bought"))
         .groupBy("term")
@@ -60,8 +62,8 @@ def search_conversion(events: DataFrame) -> DataFrame:
 
 def abandoned_carts(events: DataFrame, recovery_seconds: int = WEEK_SECONDS) -> DataFrame:
     """Sessions that end with something in the cart, and the user's next purchase if it is soon."""
-    adds = with_session(
-        events.where(is_type("add_to_cart")), events, last_purchase=_last_purchase()
+    adds = join_session(
+        events.where(is_type("add_to_cart")), events, last_purchase=last_of("purchase")
     )
     carts = adds.where(~_purchase_follows()).groupBy(*SESSION_KEY)
     carts = carts.agg(F.count("*").alias("open_adds"), F.max(position("page_url")).alias("last"))
@@ -95,7 +97,7 @@ def purchase_attribution(events: DataFrame, lookback_seconds: int = WEEK_SECONDS
         age = seconds_between(touch["session_start"], "event_ts")
         return (age <= lookback_seconds) | (touch["session_start"] == F.col("session_start"))
 
-    purchases = with_session(events.where(is_type("purchase")), events)
+    purchases = join_session(events.where(is_type("purchase")), events)
     purchases = purchases.groupBy(*SESSION_KEY, "event_ts").agg(F.count("*").alias("purchases"))
     touches = (
         purchases.join(sessions, list(SESSION_KEY))
@@ -162,9 +164,5 @@ def click_attribution(events: DataFrame) -> DataFrame:
     )
 
 
-def _last_purchase() -> Measure:
-    return Measure(F.max, F.when(is_type("purchase"), position()))
-
-
 def _purchase_follows() -> Column:
     return F.coalesce(position() < F.col("last_purchase"), F.lit(False))

@@ -1,24 +1,19 @@
 """The funnel from page view over click and cart to purchase, in any order or step by step."""
 
+from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.events import EVENT_ORDER, is_type, position
+from footfall.functions.events import EVENT_ORDER, is_dated, is_type, position
+from footfall.functions.measures import any_of, first_of
 from footfall.functions.numbers import rate
 from footfall.functions.times import WEEK_SECONDS, seconds_between
-from footfall.operators.sessions import (
-    SESSION_KEY,
-    SLOT_KEY,
-    any_of,
-    first_of,
-    in_sortable_slots,
-    session_totals,
-    with_session,
-)
 from footfall.operators.skew import so_far
-from footfall.schemas import FUNNEL_STAGES
+from footfall.operators.slots import join_session, session_totals
+from footfall.operators.timelines import Timelines, per_user
+from footfall.schemas import FUNNEL_STAGES, SESSION_KEY
 
 _STAGE_FLAGS = tuple(f"has_{stage}" for stage in FUNNEL_STAGES)
 
@@ -50,7 +45,7 @@ def stage_mix(events: DataFrame) -> DataFrame:
 
 def ordered_by_session(events: DataFrame) -> DataFrame:
     """Per start day, the sessions that pass through the stages in order."""
-    steps = _step_times(with_session(_possible_steps(events), events), *SESSION_KEY)
+    steps = per_user(events, lambda users: _step_times(users, users.with_session(), SESSION_KEY))
     return steps.groupBy(F.to_date("session_start").alias("dt")).agg(
         F.count("*").alias("total_sessions"),
         *[F.count(stage).alias(f"reached_{stage}") for stage in FUNNEL_STAGES],
@@ -65,7 +60,9 @@ def ordered_by_user(events: DataFrame, within_seconds: int = WEEK_SECONDS) -> Da
         seconds = seconds_between("page_view", stage)
         return F.when(seconds <= within_seconds, seconds)
 
-    entered = _step_times(_possible_steps(events), "user_id").where(F.col("page_view").isNotNull())
+    dated = events.where(is_dated())
+    steps = per_user(dated, lambda users: _step_times(users, users.events, ["user_id"]))
+    entered = steps.where(F.col("page_view").isNotNull())
     return entered.groupBy(F.to_date("page_view").alias("cohort_dt")).agg(
         F.count("*").alias("entered_users"),
         F.count(seconds_to("click")).alias("click_users"),
@@ -80,7 +77,7 @@ def orphan_purchases(events: DataFrame) -> DataFrame:
     firsts = {f"had_{stage}": first_of(stage) for stage in ("page_view", "add_to_cart")}
     preceded = {name: F.coalesce(F.col(name) < position(), F.lit(False)) for name in firsts}
     return (
-        with_session(events.where(is_type("purchase")), events, **firsts)
+        join_session(events.where(is_type("purchase")), events, **firsts)
         .withColumns(preceded)
         .where(~F.least(*firsts))
         .select("event_id", "user_id", "event_ts", "session_start", *firsts)
@@ -91,33 +88,27 @@ def _sessions_with_stages(events: DataFrame) -> DataFrame:
     return session_totals(events, **dict(zip(_STAGE_FLAGS, map(any_of, FUNNEL_STAGES))))
 
 
-def _with_chain(rows: DataFrame, *keys: str) -> DataFrame:
+def _with_chain(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Set ``chain``: how many successive stages the group has passed, ending with this event."""
-    until_here = so_far(Window.partitionBy(*keys).orderBy(*EVENT_ORDER))
+    until_here, chain = so_far(Window.partitionBy(*keys).orderBy(*EVENT_ORDER)), F.col("chain")
     rows = rows.withColumn("chain", F.lit(1))
     for stage, later in pairwise(FUNNEL_STAGES):
-        longest = F.max(F.when(is_type(stage), F.col("chain")).otherwise(0)).over(until_here)
-        rows = rows.withColumn("chain", F.when(is_type(later), longest + 1).otherwise(F.col("chain")))
+        longest = F.max(F.when(is_type(stage), chain).otherwise(0)).over(until_here)
+        rows = rows.withColumn("chain", F.when(is_type(later), longest + 1).otherwise(chain))
     return rows
 
 
-def _possible_steps(events: DataFrame) -> DataFrame:
-    """The events that can be a step of an ordered funnel: at most ten in each slot or stretch.
-
-    Whichever stage a visitor has reached when a slot begins, their steps within it are the first
-    events with their type and length of chain.
-    """
-    rows = in_sortable_slots(events)
-    piece = [name for name in (*SLOT_KEY, "stretch") if name in rows.columns]
-    firsts = _with_chain(rows, *piece).groupBy(*piece, "event_type", "chain")
-    firsts = firsts.agg(F.min(position()).alias("first"))
-    return firsts.select(*SLOT_KEY, "event_type", "first.*")
+def _step_times(users: Timelines, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group, one column per stage: when it was reached through all the stages before it."""
 
+    def possible_steps(rows: DataFrame, piece: Sequence[str]) -> DataFrame:
+        # Whichever stage a visitor has reached when a piece begins, their steps within it are the
+        # first events with their type and length of chain: at most ten.
+        firsts = _with_chain(rows, piece).groupBy(*piece, "event_type", "chain")
+        return firsts.agg(F.min(position()).alias("first")).select(*keys, "event_type", "first.*")
 
-def _step_times(steps: DataFrame, *keys: str) -> DataFrame:
-    """Per group, one column per stage: when it was reached through all the stages before it."""
     times = [
         F.min(F.when(is_type(stage) & (F.col("chain") == number), F.col("event_ts"))).alias(stage)
         for number, stage in enumerate(FUNNEL_STAGES, start=1)
     ]
-    return _with_chain(steps, *keys).groupBy(*keys).agg(*times)
+    return _with_chain(users.thinned(rows, keys, possible_steps), keys).groupBy(*keys).agg(*times)

@@ -38,9 +38,7 @@ def shortcut_chains(
     links = with_group_totals(links, ["node"], sources=F.count("*"))
     is_narrow = F.col("sources") <= _NARROW_SOURCES
     narrow, wide = links.where(is_narrow).drop("sources"), links.where(~is_narrow).drop("sources")
-    onward = narrow.select(
-        F.col("node").alias("source"), F.col("source").alias("far"), F.col("weight").alias("further")
-    )
+    onward = narrow.select("node", "source", "weight").toDF("source", "far", "further")
     combined = F.coalesce(in_series(F.col("weight"), F.col("further")), "weight")
     shortened = (
         skew_join(narrow, onward, ["source"], "left")

@@ -30,6 +30,7 @@ def chance_of_reaching(
     spark = steps.sparkSession
     snapshots = Snapshots(spark)
     the_goal = spark.range(0, 1, 1, 1).select(F.lit(goal), F.lit(1.0), F.lit(0.0))
+    sums = [F.sum(F.col("weight") * F.col(name)).alias(name) for name in ("won", "open")]
     can_win = F.col("won") > 0
     unsettled = F.col("open") > tolerance * F.col("won")
     with Scratch(spark) as scratch:
@@ -44,8 +45,8 @@ def chance_of_reaching(
                 chances = materialize(chances.where(F.col("node") != goal))
                 return chances.withColumnRenamed("node", "state")
             for _ in range(SWEEPS_PER_JOB):
-                sums = [F.sum(F.col("weight") * F.col(name)).alias(name) for name in ("won", "open")]
-                values = with_source_values(links, values.union(the_goal)).groupBy("node").agg(*sums)
+                onward = with_source_values(links, values.union(the_goal))
+                values = onward.groupBy("node").agg(*sums)
             values, seen = snapshots.advance(
                 values,
                 open=F.sum("open"),
@@ -85,7 +86,7 @@ def _finish(links: DataFrame, values: DataFrame, unsettled: Column) -> DataFrame
 
 
 def _solve(terms: list[tuple[str, str | None, float]]) -> pa.Table:
-    """Solve ``x = Ax + b`` from (row, column, entry) terms, where a null column stands for ``b``."""
+    """Solve ``x = Ax + b`` from (row, column, entry) terms; a null column stands for ``b``."""
     names = sorted({name for term in terms for name in term[:2] if name is not None})
     index = {name: number for number, name in enumerate(names)}
     matrix, constants = np.zeros((len(names), len(names))), np.zeros(len(names))
@@ -99,4 +100,5 @@ def _solve(terms: list[tuple[str, str | None, float]]) -> pa.Table:
     while (newly_live := ~live & (matrix @ live > 0)).any():
         live |= newly_live
     chances = np.linalg.solve(np.eye(live.sum()) - matrix[np.ix_(live, live)], constants[live])
-    return pa.table({"node": pa.array(names, pa.string()).filter(live), "chance": chances.clip(0, 1)})
+    nodes = pa.array(names, pa.string()).filter(live)
+    return pa.table({"node": nodes, "chance": chances.clip(0, 1)})

@@ -4,20 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.events import is_type, position
+from footfall.functions.measures import Measure, first_of
 from footfall.functions.urls import section
 from footfall.operators import graphs
 from footfall.operators.markov import chance_of_reaching
 from footfall.operators.pages import views_with_next_page
-from footfall.operators.sessions import (
-    SESSION_KEY,
-    Measure,
-    first_of,
-    in_sortable_slots,
-    session_totals,
-    with_next,
-    with_session,
-)
-from footfall.operators.skew import repeat_rows, skew_join, with_row_number
+from footfall.operators.skew import repeat_rows, with_row_number
+from footfall.operators.slots import session_totals
+from footfall.operators.timelines import Timelines, per_user
+from footfall.schemas import SESSION_KEY
 from footfall.workspace import materialize
 
 # A trail's beginning and ends. Places get a prefix, so that no page can be mistaken for these.
@@ -61,7 +56,7 @@ def section_removal_effects(events: DataFrame) -> DataFrame:
     """Each section with the chance of a purchase, and that chance were the section a dead end.
 
     The chain between sections is copied once for each section, with that section cut off, and
-    once unchanged under the name of the start, which no step enters. All copies are solved together.
+    once unchanged under the name of the start, which no step enters. All are solved together.
     """
     steps = materialize(_trail_steps(events, section()).union(_opening_steps(events)))
     scenarios = with_row_number(steps.select("state").distinct(), "scenario", [], ["state"])
@@ -89,20 +84,25 @@ def section_removal_effects(events: DataFrame) -> DataFrame:
 def _page_graph(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """All viewed pages, and the links between them weighted by their number of moves."""
     ends = F.col("next_page").alias("node"), F.col("page_url").alias("source")
-    moves = materialize(views_with_next_page(events).groupBy(*ends).agg(F.count("*").alias("weight")))
+    moves = views_with_next_page(events).groupBy(*ends).agg(F.count("*").alias("weight"))
+    moves = materialize(moves)
     return moves.select(F.col("source").alias("node")).distinct(), moves.dropna(subset="node")
 
 
 def _trail_steps(events: DataFrame, place: Column) -> DataFrame:
     """How often a place viewed before the first purchase is followed by each place or ending."""
-    views = events.where(is_type("page_view")).withColumn("state", _as_state(place))
-    views = in_sortable_slots(views.dropna(subset="state"))
-    views = with_session(views, events, goal=first_of("purchase"))
     leaves = F.col("goal").isNull()
-    trail = with_next(views.where(leaves | (position() < F.col("goal"))), SESSION_KEY, "state")
+    on_trail = F.col("state").isNotNull() & (leaves | (position() < F.col("goal")))
+
+    def follow(users: Timelines) -> DataFrame:
+        trails = users.with_session(goal=first_of("purchase")).where(on_trail)
+        return users.with_next(trails, SESSION_KEY, "state")
+
+    state = F.when(is_type("page_view"), _as_state(place))
     ending = F.when(leaves, _LEFT).otherwise(_BOUGHT)
     following = F.coalesce("next.state", ending).alias("next_state")
-    return trail.groupBy("state", following).agg(F.count("*").alias("weight"))
+    steps = per_user(events.withColumn("state", state), follow).groupBy("state", following)
+    return steps.agg(F.count("*").alias("weight"))
 
 
 def _opening_steps(events: DataFrame) -> DataFrame:

@@ -4,28 +4,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.events import is_dated, is_type, is_view, position
+from footfall.functions.measures import Measure, any_of, count_of
 from footfall.functions.numbers import rate
 from footfall.functions.times import seconds_between
 from footfall.operators.percentiles import histogram, percentile
-from footfall.operators.sessions import (
-    SESSION_KEY,
-    Measure,
-    any_of,
-    count_of,
-    in_sortable_slots,
-    session_totals,
-    with_next,
-    with_session,
-)
 from footfall.operators.skew import top_per_group, with_group_totals
+from footfall.operators.slots import session_totals
+from footfall.operators.timelines import Timelines, per_user
+from footfall.schemas import SESSION_KEY
 from footfall.workspace import materialize
 
 
-def views_with_next_page(events: DataFrame) -> DataFrame:
+def views_with_next_page(events: DataFrame, **measures: Measure) -> DataFrame:
     """The dated views of known pages with their session and its ``next_page``, if there is one."""
-    views = with_session(in_sortable_slots(events.where(is_view())), events)
-    views = with_next(views, SESSION_KEY, "page_url")
-    return views.withColumn("next_page", F.col("next.page_url")).drop("next")
+
+    def follow(users: Timelines) -> DataFrame:
+        views = users.with_session(**measures).where(is_view())
+        return users.with_next(views, SESSION_KEY, "page_url")
+
+    return per_user(events, follow).withColumn("next_page", F.col("next.page_url")).drop("next")
 
 
 def entries_and_exits(events: DataFrame) -> DataFrame:
@@ -78,9 +75,13 @@ def top_per_day(events: DataFrame, count: int = 10) -> DataFrame:
 
 def dwell_times(events: DataFrame) -> DataFrame:
     """Per page, the mean and median seconds until the session's next page view."""
-    views = with_session(in_sortable_slots(events.where(is_type("page_view"))), events)
+
+    def follow(users: Timelines) -> DataFrame:
+        views = users.with_session().where(is_type("page_view"))
+        return users.with_next(views, SESSION_KEY, "event_ts")
+
     timed = (
-        with_next(views, SESSION_KEY, "event_ts")
+        per_user(events, follow)
         .where(F.col("page_url").isNotNull())
         .withColumn("dwell", seconds_between("event_ts", "next.event_ts"))
     )

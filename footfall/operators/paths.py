@@ -5,17 +5,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.events import EVENT_ORDER, is_type, position
+from footfall.functions.measures import count_of, first_of
 from footfall.functions.urls import section
-from footfall.operators.sessions import (
-    SESSION_KEY,
-    count_of,
-    first_of,
-    in_sortable_slots,
-    session_totals,
-    with_previous,
-    with_session,
-)
 from footfall.operators.skew import skew_join
+from footfall.operators.slots import session_totals
+from footfall.operators.timelines import Timelines, per_user
+from footfall.schemas import SESSION_KEY
 from footfall.workspace import Scratch, materialize
 
 SEPARATOR = ">"
@@ -26,7 +21,9 @@ LONGEST_PATTERN = 4
 _ITEMS_PER_MINING_TASK = 4_000_000
 
 
-def top_paths_to_purchase(events: DataFrame, count: int = 50, usual_steps: int = 1_000) -> DataFrame:
+def top_paths_to_purchase(
+    events: DataFrame, count: int = 50, usual_steps: int = 1_000
+) -> DataFrame:
     """The most common sequences of sections before a session's first purchase, repeats collapsed.
 
     Spelling out a path gathers its steps in one row. That is done at once for paths of up to
@@ -34,7 +31,7 @@ def top_paths_to_purchase(events: DataFrame, count: int = 50, usual_steps: int =
     its length for it to make the list, which the path of a lone crawler never does.
     """
     steps, seen = Scratch(events.sparkSession).keep_measured(
-        _steps_to_purchase(events), buyers=F.count_if(F.col("section").isNull())
+        per_user(events, _steps_to_purchase), buyers=F.count_if(F.col("section").isNull())
     )
     lengths = steps.groupBy(*SESSION_KEY).agg(F.count("section").alias("length"))
     unusual = materialize(lengths.where(F.col("length") > usual_steps))
@@ -58,13 +55,15 @@ def top_paths_to_purchase(events: DataFrame, count: int = 50, usual_steps: int =
     )
 
 
-def _steps_to_purchase(events: DataFrame) -> DataFrame:
+def _steps_to_purchase(users: Timelines) -> DataFrame:
     """Each change of section before a first purchase, then that purchase with a null section."""
-    rows = in_sortable_slots(events.where(is_type("page_view", "purchase")))
-    rows = rows.withColumn("section", F.when(is_type("page_view"), section()))
-    rows = with_session(rows, events, goal=first_of("purchase")).where(position() <= F.col("goal"))
+    rows = (
+        users.with_session(goal=first_of("purchase"))
+        .where(is_type("page_view", "purchase") & (position() <= F.col("goal")))
+        .withColumn("section", F.when(is_type("page_view"), section()))
+    )
     repeated = F.coalesce(F.col("section") == F.col("previous.section"), F.lit(False))
-    changes = with_previous(rows, SESSION_KEY, "section").where(~repeated)
+    changes = users.with_previous(rows, SESSION_KEY, "section").where(~repeated)
     return changes.select(*SESSION_KEY, *EVENT_ORDER, "section")
 
 
@@ -74,18 +73,16 @@ def _count_paths(steps: DataFrame) -> DataFrame:
     return paths.groupBy("path").agg(F.count("*").alias("sessions"))
 
 
-def frequent_sequences(events: DataFrame, min_percent: float = 1, usual_views: int = 500) -> DataFrame:
+def frequent_sequences(
+    events: DataFrame, min_percent: float = 1, usual_views: int = 500
+) -> DataFrame:
     """Lists of two to four sections that enough sessions view in that order, gaps allowed.
 
     A session with more than ``usual_views`` is first cut down to the views that matter.
     """
     scratch = Scratch(events.sparkSession)
     all_sessions = session_totals(events).count()
-    views = events.where(is_type("page_view")).withColumn("section", section())
-    views = with_session(views, events, views=count_of("page_view"))
-    views, seen = scratch.keep_measured(
-        views.select(*SESSION_KEY, *EVENT_ORDER, "section", "views"), most=F.max("views")
-    )
+    views, seen = scratch.keep_measured(per_user(events, _section_views), most=F.max("views"))
 
     def frequent(sessions: str) -> Column:
         return F.col(sessions) * 100 >= all_sessions * min_percent
@@ -94,7 +91,8 @@ def frequent_sequences(events: DataFrame, min_percent: float = 1, usual_views: i
         visited = views.select(*SESSION_KEY, "section").distinct().groupBy("section").count()
         sections = scratch.keep(visited.where(frequent("count")))
         is_long = F.col("views") > usual_views
-        telling = _telling_views(skew_join(views.where(is_long), sections, ["section"], "left_semi"))
+        of_long_sessions = skew_join(views.where(is_long), sections, ["section"], "left_semi")
+        telling = _telling_views(of_long_sessions)
         views = views.where(~is_long).select(*telling.columns).union(telling)
     in_order = F.sort_array(F.collect_list(position(F.array("section").alias("item"))))["item"]
     sequences = views.groupBy(*SESSION_KEY).agg(in_order.alias("sequence"))
@@ -114,6 +112,11 @@ def frequent_sequences(events: DataFrame, min_percent: float = 1, usual_views: i
     )
 
 
+def _section_views(users: Timelines) -> DataFrame:
+    views = users.with_session(views=count_of("page_view")).where(is_type("page_view"))
+    return views.select(*SESSION_KEY, *EVENT_ORDER, section().alias("section"), "views")
+
+
 def _telling_views(views: DataFrame) -> DataFrame:
     """The views that decide a session's patterns; their number depends only on its sections.
 

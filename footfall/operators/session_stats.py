@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.measures import Measure, any_of, count_of
 from footfall.functions.numbers import sum_if
 from footfall.functions.times import (
     HOUR_SECONDS,
@@ -14,24 +15,19 @@ from footfall.functions.times import (
     week_start,
 )
 from footfall.operators.percentiles import histogram, percentile
-from footfall.operators.sessions import (
-    SESSION_KEY,
-    any_of,
-    count_of,
-    session_slots,
-    session_totals,
-    start_of_session,
-    with_session,
-)
 from footfall.operators.skew import so_far
+from footfall.operators.slots import session_slots, session_totals, slots_of_user, start_of_session
+from footfall.operators.timelines import Timelines, per_user
+from footfall.schemas import SESSION_KEY
 
 
 def gap_sensitivity(
     events: DataFrame, gap_minutes: Sequence[int] = (5, 15, 30, 60, 720)
 ) -> DataFrame:
     """Session figures under each of several inactivity limits, from one pass over the events."""
-    slots = session_slots(events, min(gap_minutes) * 60, events=count_of(), bought=any_of("purchase"))
-    starts = F.array(*[start_of_session(minutes * 60) for minutes in gap_minutes])
+    gaps = [minutes * 60 for minutes in gap_minutes]
+    slots = session_slots(events, min(gaps), events=count_of(), bought=any_of("purchase"))
+    starts = F.array(*[start_of_session(slots_of_user(), "first_ts", gap) for gap in gaps])
     limits = F.lit(list(gap_minutes))
     sessions = (
         slots.withColumn("starts", F.map_from_arrays(limits, starts))
@@ -59,26 +55,29 @@ def gap_sensitivity(
 
 def source_tag_agreement(events: DataFrame) -> DataFrame:
     """Per start day, how the derived sessions relate to the source's own ``session_id`` tags."""
-    uses = with_session(events, events).select(*SESSION_KEY, "session_id").distinct()
-    sessions = uses.select(*SESSION_KEY, F.col("session_id").isNotNull().alias("tagged"))
-    owners = (
-        uses.groupBy("session_id")
-        .agg(F.count("session_id").alias("users"), *[F.min(key).alias(key) for key in SESSION_KEY])
-        .where(F.col("users") == 1)
-        .select(*SESSION_KEY, F.lit(True).alias("owns_tag"))
-    )
-    classed = (
-        sessions.unionByName(owners, allowMissingColumns=True)
-        .groupBy(*SESSION_KEY)
-        .agg(F.count_if("tagged").alias("tags"), F.count("owns_tag").alias("own_tags"))
+    tag, lowest, highest = F.col("session_id"), F.col("lowest_tag"), F.col("highest_tag")
+
+    def tag_uses(users: Timelines) -> DataFrame:
+        rows = users.with_session(lowest_tag=Measure(F.min, tag), highest_tag=Measure(F.max, tag))
+        return rows.select(*SESSION_KEY, tag, lowest, highest).distinct()
+
+    # A session is counted under its lowest tag, and is a user of every tag that it has.
+    counted = tag.eqNullSafe(lowest)
+    tag_days = per_user(events, tag_uses).groupBy(tag, F.to_date("session_start").alias("dt"))
+    tag_days = tag_days.agg(
+        F.count("*").alias("uses"),
+        F.count_if(counted).alias("sessions"),
+        F.count_if(counted & (lowest < highest)).alias("with_more_tags"),
+        F.count_if(counted & (lowest == highest)).alias("with_this_tag_only"),
     )
-    tags, own_tags = F.col("tags"), F.col("own_tags")
-    return classed.groupBy(F.to_date("session_start").alias("dt")).agg(
-        F.count("*").alias("sessions"),
-        F.count_if(tags == 0).alias("untagged_sessions"),
-        F.count_if(tags > 1).alias("multi_tag_sessions"),
-        F.count_if((tags == 1) & (own_tags == 0)).alias("shared_tag_sessions"),
-        F.count_if((tags == 1) & (own_tags == 1)).alias("matching_sessions"),
+    shared = F.sum("uses").over(Window.partitionBy(tag)) > 1
+    days = tag_days.withColumn("shared", shared).groupBy("dt")
+    return days.agg(
+        F.sum("sessions").alias("sessions"),
+        sum_if(tag.isNull(), "sessions").alias("untagged_sessions"),
+        F.sum("with_more_tags").alias("multi_tag_sessions"),
+        sum_if(F.col("shared"), "with_this_tag_only").alias("shared_tag_sessions"),
+        sum_if(~F.col("shared"), "with_this_tag_only").alias("matching_sessions"),
     )
 
 

@@ -1,227 +1,30 @@
 """Sessions: a user's runs of events without a pause longer than the inactivity gap.
 
-Sorting each user's events in one window would hand a shared account or a crawler to a single
-task. Time is cut into *slots* no longer than the gap instead. All events of a user in one slot
-belong to the same session, so a slot can be summarised before the shuffle, and only these
-summaries are sorted per user: at most 144 for each day, whatever the user does. Events learn
-their session by a join on user and slot.
-
-A session is identified by ``user_id`` and ``session_start``.
+The source's own ``session_id`` plays no part. A dated session is identified by ``user_id`` and
+``session_start``. The gold table also numbers the sessions of each user; there, an event without a
+time is a session of its own, and those take the first numbers in the order of their event ids.
 """
 
-import math
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.events import EVENT_ORDER, is_dated, is_type, position
+from footfall.functions.events import is_type
 from footfall.functions.times import seconds_between
-from footfall.operators.skew import skew_join, so_far, with_neighbour, with_row_number
-from footfall.schemas import FUNNEL_STAGES, SESSION_FACTS
-
-SESSION_GAP_SECONDS = 1_800
-SLOT_SECONDS = 600
-SESSION_KEY = ("user_id", "session_start")
-SLOT_KEY = ("user_id", "slot")
-
-# A slot is too much for one task to sort if it has both this many rows and this share of all.
-CROWDED_SLOT_ROWS = 100_000
-CROWDED_SLOT_SHARE = 0.001
-
-
-class Measure(NamedTuple):
-    """A figure of a session that can be computed slot by slot.
-
-    ``combine`` is applied to ``value`` over the events of a slot and again over the slots'
-    results, so it must be an aggregate like ``F.min``, ``F.max`` or ``F.sum``.
-    """
-
-    combine: Callable[[Column | str], Column]
-    value: Column
-
-
-def count_of(*event_types: str) -> Measure:
-    """The number of events of these types, or of all events."""
-    return Measure(F.sum, is_type(*event_types).cast("int") if event_types else F.lit(1))
-
-
-def any_of(event_type: str) -> Measure:
-    """Whether there is an event of this type."""
-    return Measure(F.max, is_type(event_type))
-
-
-def first_of(event_type: str) -> Measure:
-    """The position of the first event of this type."""
-    return Measure(F.min, F.when(is_type(event_type), position()))
-
-
-def first_time_of(event_type: str) -> Measure:
-    """The time of the first event of this type."""
-    return Measure(F.min, F.when(is_type(event_type), F.col("event_ts")))
-
-
-def in_slots(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """The dated events, each with the start of its ``slot``. No slot spans two clock hours."""
-    if gap_seconds < 1:
-        raise ValueError(f"the inactivity gap must be at least a second, not {gap_seconds}")
-    if "slot" in events.columns:
-        return events
-    width = SLOT_SECONDS if gap_seconds >= SLOT_SECONDS else math.gcd(SLOT_SECONDS, gap_seconds)
-    slot = F.window("event_ts", f"{width} seconds")["start"]
-    return events.where(is_dated()).withColumn("slot", slot)
-
-
-def in_sortable_slots(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Like ``in_slots``, for events that are going to be put in order within their slots.
-
-    A stuck clock or a flood can crowd a user's events into one slot. If a sample shows such a
-    slot, the events also get a ``stretch``: the number of an evenly sized range of their order.
-    """
-    if "slot" in events.columns:
-        return events
-    rows, fraction = in_slots(events, gap_seconds), min(100 / CROWDED_SLOT_ROWS, 1.0)
-    sizes = rows.select(*SLOT_KEY).sample(fraction, seed=0).groupBy(*SLOT_KEY).count()
-    largest, total = sizes.agg(F.max("count"), F.sum("count")).fillna(0).first()
-    if largest < max(CROWDED_SLOT_ROWS * fraction, CROWDED_SLOT_SHARE * total):
-        return rows
-    ranged = rows.repartitionByRange("user_id", *EVENT_ORDER)
-    return ranged.withColumn("stretch", F.spark_partition_id())
-
-
-def user_timeline() -> WindowSpec:
-    """The slots of one user in time order."""
-    return Window.partitionBy("user_id").orderBy("slot")
-
-
-def opens_session(gap_seconds: int) -> Column:
-    """Whether a slot, given the ``pause`` before it, starts a session."""
-    return F.col("pause").isNull() | (F.col("pause") > gap_seconds)
-
-
-def start_of_session(gap_seconds: int) -> Column:
-    """The first time of the session that a slot belongs to."""
-    opening = F.when(opens_session(gap_seconds), F.col("first_ts"))
-    return F.max(opening).over(so_far(user_timeline()))
-
-
-def session_slots(
-    events: DataFrame, /, gap_seconds: int = SESSION_GAP_SECONDS, **measures: Measure
-) -> DataFrame:
-    """One row per user and slot with dated events.
-
-    It holds the slot's ``first_ts``, ``last_ts`` and measures, the ``pause`` since the user's
-    previous event, whether it ``opens`` a session, and its ``session_start`` and ``session_num``.
-    """
-    slots = in_slots(events, gap_seconds).groupBy(*SLOT_KEY)
-    slots = slots.agg(
-        F.min("event_ts").alias("first_ts"),
-        F.max("event_ts").alias("last_ts"),
-        *[measure.combine(measure.value).alias(name) for name, measure in measures.items()],
-    )
-    pause = seconds_between(F.lag("last_ts").over(user_timeline()), "first_ts")
-    opens = opens_session(gap_seconds)
-    return slots.withColumn("pause", pause).withColumns(
-        {
-            "opens": opens,
-            "session_start": start_of_session(gap_seconds),
-            "session_num": F.count_if(opens).over(so_far(user_timeline())),
-        }
-    )
-
-
-def session_totals(
-    events: DataFrame, /, gap_seconds: int = SESSION_GAP_SECONDS, **measures: Measure
-) -> DataFrame:
-    """One row per dated session: its key, end, duration, start day ``dt`` and the measures."""
-    sessions = session_slots(events, gap_seconds, **measures).groupBy(*SESSION_KEY)
-    sessions = sessions.agg(
-        F.max("last_ts").alias("session_end"),
-        *[measure.combine(name).alias(name) for name, measure in measures.items()],
-    )
-    return _with_duration_and_day(sessions)
-
-
-def with_session(
-    rows: DataFrame,
-    events: DataFrame,
-    /,
-    gap_seconds: int = SESSION_GAP_SECONDS,
-    **measures: Measure,
-) -> DataFrame:
-    """Tell each of the dated ``rows``, which are some or all of ``events``, about its session.
-
-    Adds ``slot``, ``session_start``, ``session_end``, ``session_num`` and the measures of the
-    whole session. Filter ``rows`` first: only they are shuffled.
-    """
-    session = Window.partitionBy(*SESSION_KEY)
-    lookup = session_slots(events, gap_seconds, **measures).select(
-        *SLOT_KEY,
-        "session_start",
-        "session_num",
-        F.max("last_ts").over(session).alias("session_end"),
-        *[measure.combine(name).over(session).alias(name) for name, measure in measures.items()],
-    )
-    return in_slots(rows, gap_seconds).join(lookup, list(SLOT_KEY))
-
-
-def with_next(rows: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
-    """Add ``next``, the ``columns`` of the following dated row of the same user or session.
-
-    Rows that go through ``with_session`` first should enter it ``in_sortable_slots``.
-    """
-    return _with_adjacent(rows, "next", F.lead, columns, keys)
-
-
-def with_previous(rows: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
-    """Like ``with_next``, for the preceding row and under the name ``previous``."""
-    return _with_adjacent(rows, "previous", F.lag, columns, keys)
-
-
-def session_facts(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """One row per dated session: the columns of ``SESSION_FACTS``, and ``session_num``."""
-    sessions = with_session(events, events, gap_seconds).groupBy(*SESSION_KEY)
-    sessions = sessions.agg(
-        F.max("session_num").alias("session_num"),
-        F.max("event_ts").alias("session_end"),
-        F.count("*").alias("num_events"),
-        F.count_distinct("page_url").alias("pages_viewed"),
-        *[F.max(is_type(stage)).alias(f"has_{stage}") for stage in FUNNEL_STAGES],
-    )
-    return _as_facts(sessions)
-
-
-def keyed_session_facts(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Like ``session_facts``, with undated sessions too and a ``derived_session_key`` for each.
-
-    An event without a time is a session of its own. A user's undated sessions take the first
-    numbers, in the order of their event ids.
-    """
-    undated = _number_undated(events.select("user_id", *EVENT_ORDER, "event_type", "page_url"))
-    singles = undated.withColumns(
-        {
-            "session_start": F.col("event_ts"),
-            "session_end": F.col("event_ts"),
-            "num_events": F.lit(1).cast("long"),
-            "pages_viewed": F.col("page_url").isNotNull().cast("long"),
-            **{f"has_{stage}": is_type(stage) for stage in FUNNEL_STAGES},
-        }
-    )
-    dated = numbered_after(session_facts(events, gap_seconds), undated)
-    return with_session_key(dated.unionByName(_as_facts(singles)))
+from footfall.operators.slots import with_duration_and_day
+from footfall.operators.timelines import Timelines, per_user
+from footfall.schemas import FUNNEL_STAGES, SESSION_FACTS, SESSION_GAP_SECONDS
 
 
 def sessionize(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Every event with the pause before it and the number and key of its session."""
-    undated = _number_undated(events)
-    dated = with_session(in_sortable_slots(events, gap_seconds), events, gap_seconds)
-    dated = with_previous(dated, ["user_id"], "event_ts")
-    dated = numbered_after(dated, undated).withColumn("prev_event_ts", F.col("previous.event_ts"))
-    pause = seconds_between("prev_event_ts", "event_ts")
-    tagged = dated.unionByName(undated, allowMissingColumns=True).select(
+
+    def tag(users: Timelines) -> DataFrame:
+        return users.with_previous(users.with_session_number(), ["user_id"], "event_ts")
+
+    pause = seconds_between("previous.event_ts", "event_ts")
+    tagged = per_user(events, tag, gap_seconds).select(
         *events.columns,
-        "prev_event_ts",
+        F.col("previous.event_ts").alias("prev_event_ts"),
         (pause / 60).alias("minutes_since_prev"),
         (pause.isNull() | (pause > gap_seconds)).cast("int").alias("is_new_session"),
         "session_num",
@@ -229,12 +32,16 @@ def sessionize(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Dat
     return with_session_key(tagged)
 
 
-def numbered_after(rows: DataFrame, earlier_sessions: DataFrame) -> DataFrame:
-    """Raise ``session_num`` by the number of rows that the user has in ``earlier_sessions``."""
-    taken = earlier_sessions.groupBy("user_id").agg(F.count("*").alias("taken"))
-    shifted = F.col("session_num") + F.zeroifnull("taken")
-    rows = skew_join(rows, taken, ["user_id"], "left")
-    return rows.withColumn("session_num", shifted).drop("taken")
+def session_facts(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """One row per dated session, with the columns of ``SESSION_FACTS``."""
+    facts = per_user(events, lambda users: _summarise(users.with_session()), gap_seconds)
+    return facts.select(*SESSION_FACTS.names)
+
+
+def keyed_session_facts(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Like ``session_facts``, with undated sessions too and a ``derived_session_key`` for each."""
+    facts = per_user(events, lambda users: _summarise(users.with_session_number()), gap_seconds)
+    return with_session_key(facts).select("derived_session_key", *SESSION_FACTS.names)
 
 
 def with_session_key(rows: DataFrame) -> DataFrame:
@@ -243,27 +50,13 @@ def with_session_key(rows: DataFrame) -> DataFrame:
     return rows.withColumn("derived_session_key", key)
 
 
-def _with_adjacent(
-    rows: DataFrame,
-    name: str,
-    look: Callable[[Column], Column],
-    columns: Sequence[str],
-    keys: Sequence[str],
-) -> DataFrame:
-    rows = in_sortable_slots(rows)
-    block = "stretch" if "stretch" in rows.columns else "slot"
-    return with_neighbour(rows, name, look, columns, keys, block, EVENT_ORDER)
-
-
-def _number_undated(events: DataFrame) -> DataFrame:
-    return with_row_number(events.where(~is_dated()), "session_num", ["user_id"], ["event_id"])
-
-
-def _with_duration_and_day(sessions: DataFrame) -> DataFrame:
-    duration = seconds_between("session_start", "session_end")
-    return sessions.withColumns({"duration_seconds": duration, "dt": F.to_date("session_start")})
-
-
-def _as_facts(sessions: DataFrame) -> DataFrame:
-    sessions = sessions.withColumn("converted", F.col("has_purchase").cast("int"))
-    return _with_duration_and_day(sessions).select(*SESSION_FACTS.names, "session_num")
+def _summarise(numbered: DataFrame) -> DataFrame:
+    sessions = numbered.groupBy("user_id", "session_num").agg(
+        F.min("event_ts").alias("session_start"),
+        F.max("event_ts").alias("session_end"),
+        F.count("*").alias("num_events"),
+        F.count_distinct("page_url").alias("pages_viewed"),
+        *[F.max(is_type(stage)).alias(f"has_{stage}") for stage in FUNNEL_STAGES],
+    )
+    converted = F.col("has_purchase").cast("int")
+    return with_duration_and_day(sessions).withColumn("converted", converted)

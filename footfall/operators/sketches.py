@@ -15,8 +15,8 @@ from footfall.functions.events import is_dated
 from footfall.functions.times import seconds_between
 from footfall.functions.urls import category
 from footfall.operators.audience import MONTH_DAYS, WEEK_DAYS
-from footfall.operators.sessions import with_next
 from footfall.operators.skew import repeat_rows, with_row_number
+from footfall.operators.timelines import with_next_of_user
 from footfall.schemas import DATE, schema_of
 from footfall.workspace import materialize
 
@@ -83,9 +83,9 @@ def audience_overlap(events: DataFrame) -> DataFrame:
 def gap_percentiles(
     events: DataFrame, percents: Sequence[int] = (50, 75, 90, 95, 99), accuracy: int = 2_000
 ) -> DataFrame:
-    """Percentiles of the pause after each type of event, off by ``1 / accuracy`` in rank at most."""
+    """Percentiles of the pause after each type of event, to within ``1 / accuracy`` in rank."""
     gap = seconds_between("event_ts", "next.event_ts").alias("gap")
-    gaps = with_next(events, ["user_id"], "event_ts").select("event_type", gap).dropna()
+    gaps = with_next_of_user(events, "event_ts").select("event_type", gap).dropna()
     values = F.percentile_approx("gap", [percent / 100 for percent in percents], accuracy)
     types = gaps.groupBy("event_type").agg(F.count("*").alias("gaps"), values.alias("values"))
     by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "values"))
@@ -129,5 +129,5 @@ def _by_day(events: DataFrame):
 
 
 def _sketch(name: str) -> Column:
-    # The sketch would skip the empty string, which is a value like any other; its hash is not empty.
+    # The sketch would skip the empty string, which is a value like any other, but not its hash.
     return F.theta_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), SKETCH_BITS)

@@ -4,16 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.events import is_dated, is_view
+from footfall.functions.measures import count_of, first_time_of
 from footfall.functions.times import HOUR_SECONDS, epoch_seconds, seconds_between
 from footfall.operators.graphs import connected_components
-from footfall.operators.sessions import (
-    count_of,
-    first_time_of,
-    session_slots,
-    session_totals,
-    user_timeline,
-)
-from footfall.operators.skew import so_far, with_group_totals
+from footfall.operators.skew import skew_join, so_far, with_group_totals
+from footfall.operators.slots import session_slots, session_totals, slots_of_user
 from footfall.workspace import materialize
 
 _MINUTE_SECONDS = 60
@@ -22,11 +17,11 @@ _MINUTE_SECONDS = 60
 def profiles(events: DataFrame) -> DataFrame:
     """Tenure, activity, longest streak of days, purchases and favourite page of each user."""
     slots = session_slots(events, events=count_of(), purchases=count_of("purchase"))
-    day = F.to_date("slot")
-    slots = slots.withColumn("days_on", F.date_diff(day, F.lag(day).over(user_timeline())))
+    day = F.to_date("first_ts")
+    slots = slots.withColumn("days_on", F.date_diff(day, F.lag(day).over(slots_of_user())))
     first_visit = F.col("days_on").isNull()
     streak_start = F.max(F.when(first_visit | (F.col("days_on") > 1), day))
-    slots = slots.withColumn("streak", F.date_diff(day, streak_start.over(so_far(user_timeline()))))
+    slots = slots.withColumn("streak", F.date_diff(day, streak_start.over(so_far(slots_of_user()))))
     pause_in_session = F.when(F.col("opens"), 0).otherwise(F.col("pause"))
     session_seconds = seconds_between("first_ts", "last_ts") + pause_in_session
     users = slots.groupBy("user_id").agg(
@@ -48,7 +43,7 @@ def time_to_first_purchase(events: DataFrame) -> DataFrame:
     """For each buyer, the time and sessions until the first purchase, and the time to the next."""
     slots = session_slots(events, bought_at=first_time_of("purchase"))
     buying_session = F.when(F.col("bought_at").isNotNull(), F.col("session_num"))
-    slots = slots.withColumn("first_buying", F.min(buying_session).over(so_far(user_timeline())))
+    slots = slots.withColumn("first_buying", F.min(buying_session).over(so_far(slots_of_user())))
     first_purchase = F.min("bought_at")
     repeat = F.min(F.when(F.col("session_num") > F.col("first_buying"), F.col("bought_at")))
     users = slots.groupBy("user_id").agg(
@@ -67,7 +62,8 @@ def automation_signs(
     dated = events.where(is_dated())
     seconds = dated.groupBy("user_id", epoch_seconds("event_ts").alias("second")).count()
     # The last seconds of an hour are repeated in the next, so that every span lies within one hour.
-    hours = [F.floor((F.col("second") + ahead) / HOUR_SECONDS) for ahead in (0, _MINUTE_SECONDS - 1)]
+    second = F.col("second")
+    hours = [F.floor((second + ahead) / HOUR_SECONDS) for ahead in (0, _MINUTE_SECONDS - 1)]
     span = Window.partitionBy("user_id", "hour").orderBy("second")
     peaks = (
         seconds.withColumn("hour", F.explode(F.sequence(*hours)))

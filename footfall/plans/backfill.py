@@ -8,14 +8,11 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import seconds_between, time_literal
 from footfall.operators.daily import daily_metrics
-from footfall.operators.sessions import (
-    SESSION_GAP_SECONDS,
-    numbered_after,
-    session_facts,
-    session_totals,
-    with_session_key,
-)
+from footfall.operators.sessions import session_facts, with_session_key
 from footfall.operators.skew import skew_join
+from footfall.operators.slots import session_totals
+from footfall.operators.timelines import numbered_after
+from footfall.schemas import SESSION_GAP_SECONDS
 from footfall.sources.lake import Gold
 from footfall.workspace import Scratch
 
@@ -65,7 +62,8 @@ def _events_needed(
         if not seen["count"]:
             return events
         theirs = skew_join(silver, users, ["user_id"], "left_semi")
-        events = events.unionByName(theirs.where(F.col("dt").between(horizon + _DAY, horizon + step)))
+        on_further_days = F.col("dt").between(horizon + _DAY, horizon + step)
+        events = events.unionByName(theirs.where(on_further_days))
         horizon, step = horizon + step, step * 2
         latest = theirs.where(F.col("dt").between(last, horizon))
 

@@ -1,8 +1,11 @@
 """Keeping sessions and daily figures current as batches of events arrive, late ones included.
 
-The unit of work is the *user-day*. An added or removed event touches the days of its user that
-lie within the inactivity gap of it. Only sessions that overlap a touched user-day can change, and
-all their events lie on those days or on the days of the stored sessions that overlap them.
+An added or removed event touches the days of its user that lie within the inactivity gap of it.
+Only sessions that overlap a touched user-day can change, and all their events lie on those days or
+on the days of the stored sessions that overlap them.
+
+Every job here writes silver last. A run that stops before then finds the same changes the next
+time and repeats the refresh, whereas the other order would leave gold behind for good.
 """
 
 import logging
@@ -10,24 +13,23 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.events import is_dated
-from footfall.functions.times import days_spanned, plus_seconds, time_literal
+from footfall.functions.times import date_literal, days_spanned, is_one_of_days, time_literal
 from footfall.operators.cleaning import clean
 from footfall.operators.daily import daily_metrics
-from footfall.operators.sessions import SESSION_GAP_SECONDS, SESSION_KEY, session_facts
-from footfall.plans.silver import find_changes
-from footfall.schemas import SESSION_FACTS
+from footfall.operators.sessions import session_facts
+from footfall.plans.merge import EventChanges, find_changes, find_events_of
+from footfall.plans.user_days import DayReader, UserDays
+from footfall.schemas import SESSION_FACTS, SESSION_GAP_SECONDS, SESSION_KEY
 from footfall.sources.lake import ParquetTable
 from footfall.workspace import Scratch
 
 log = logging.getLogger(__name__)
 
-USER_DAY = ["user_id", "dt"]
-
 _REPORTED_FIGURES = ("session_end", "num_events", "pages_viewed", "converted")
 _MOST_SCANS = 3
 
@@ -42,7 +44,7 @@ class SessionRefresh:
     """
 
     compared: DataFrame
-    days: set[date]
+    days: frozenset[date]
 
     def changes(self) -> DataFrame:
         """The inserted and updated sessions with their new figures, the deleted with their old."""
@@ -57,7 +59,9 @@ class SessionRefresh:
         return listed.dropna(subset="change_type")
 
 
-def initialise(events: DataFrame, sessions: ParquetTable, daily: ParquetTable | None = None) -> None:
+def initialise(
+    events: DataFrame, sessions: ParquetTable, daily: ParquetTable | None = None
+) -> None:
     """Compute the session facts, and the daily table if there is one, from scratch."""
     sessions.replace(session_facts(events))
     if daily:
@@ -70,41 +74,57 @@ def apply_batch(
     sessions: ParquetTable,
     daily: ParquetTable | None = None,
 ) -> SessionRefresh:
-    """Merge raw deliveries into silver and bring the sessions and any daily table up to date.
+    """Merge raw deliveries into silver and bring the sessions and any daily table up to date."""
+    scratch = Scratch(silver.spark)
+    changes = find_changes(scratch.keep(clean(deliveries)), silver, scratch)
+    return apply_changes(changes, sessions, daily, scratch)
+
 
-    Silver is written last. A run that stops before then finds the same changes the next time and
-    repeats the refresh, whereas the other order would leave gold behind for good.
+def erase_users(
+    users: DataFrame,
+    silver: ParquetTable,
+    sessions: ParquetTable,
+    daily: ParquetTable | None = None,
+) -> SessionRefresh:
+    """Take all events of each ``user_id`` out of silver, and out of the sessions and daily table.
+
+    This serves requests for erasure and the removal of crawlers. The landed files are not changed.
     """
     scratch = Scratch(silver.spark)
-    changes = find_changes(scratch.keep(clean(deliveries)), silver, scratch)
-    refresh = refresh_sessions(sessions, changes.applied_to(silver.read()), changes.rows, scratch)
+    return apply_changes(find_events_of(users, silver, scratch), sessions, daily, scratch)
+
+
+def apply_changes(
+    changes: EventChanges, sessions: ParquetTable, daily: ParquetTable | None, scratch: Scratch
+) -> SessionRefresh:
+    """Carry changes to the events into the sessions, any daily table and then silver."""
+    refresh = refresh_sessions(sessions, changes.read_days, changes.rows, scratch)
     if daily:
         refresh_days(daily, sessions, refresh.days)
-    changes.commit(silver)
-    log.info("the batch touched %d days", len(refresh.days))
+    changes.commit()
+    log.info("the changed events touched %d days", len(refresh.days))
     return refresh
 
 
 def refresh_sessions(
-    table: ParquetTable, events: DataFrame, changed: DataFrame, scratch: Scratch
+    table: ParquetTable, read_events: DayReader, changed: DataFrame, scratch: Scratch
 ) -> SessionRefresh:
     """Update stored session facts, rewriting only the days on which a session differs.
 
     Args:
         table: The session facts of the events before the change.
-        events: All events after the change, with ``dt`` as a partition column.
+        read_events: Reads the events as they are after the change.
         changed: The events that were added or removed.
         scratch: Holds the intermediate results, and with them the returned comparison.
     """
-    gap = SESSION_GAP_SECONDS
-    touched, days = touched_user_days(changed, -gap, gap, scratch)
+    touched = UserDays.around(changed, -SESSION_GAP_SECONDS, SESSION_GAP_SECONDS, scratch)
+    span = days_spanned("session_start", "session_end")
     stale, seen = scratch.keep_measured(
-        _on_user_days(sessions_on_days(table, days), touched),
-        spans=F.collect_set(_days_of_session()),
+        touched.overlapping(sessions_on_days(table, touched.days)), spans=F.collect_set(span)
     )
-    scope = touched.union(stale.select("user_id", F.explode(_days_of_session())))
-    nearby = events_on_user_days(events, scope, days.union(*seen["spans"]))
-    fresh = _on_user_days(session_facts(nearby).select(*SESSION_FACTS.names), touched)
+    stale_days = stale.select("user_id", F.explode(span).alias("dt"))
+    scope = touched.plus(stale_days, set().union(*seen["spans"]))
+    fresh = touched.overlapping(session_facts(scope.events(read_events)))
 
     figures = F.struct(*[name for name in SESSION_FACTS.names if name not in SESSION_KEY])
     old = stale.select(*SESSION_KEY, figures.alias("old"))
@@ -115,36 +135,20 @@ def refresh_sessions(
         started=F.collect_set(start_day),
         differing=F.collect_set(F.when(differs, start_day)),
     )
-    if seen["differing"]:
+    if days := seen["differing"]:
         revised = compared.where(differs)
-        stored = table.read().where(F.col("dt").isin(list(seen["differing"])))
-        kept = stored.join(revised.select(*SESSION_KEY), list(SESSION_KEY), "left_anti")
+        kept = table.read_days(days).join(revised, list(SESSION_KEY), "left_anti")
         added = revised.dropna(subset="new").select(*SESSION_KEY, "new.*")
-        table.replace_days(kept.unionByName(added), seen["differing"])
+        table.replace_days(kept.unionByName(added), days)
     # Unchanged sessions count too: an interrupted run may have stored them but not their days.
-    return SessionRefresh(compared, days.union(seen["started"]))
+    return SessionRefresh(compared, touched.days.union(seen["started"]))
 
 
 def refresh_days(daily: ParquetTable, sessions: ParquetTable, days: Collection[date]) -> None:
     """Summarise these days again from the stored sessions; a day left without events goes."""
     if days:
         rows = daily_metrics(sessions_on_days(sessions, days))
-        daily.replace_days(rows.where(F.col("dt").isin(list(days))), days)
-
-
-def touched_user_days(
-    events: DataFrame, from_seconds: int, to_seconds: int, scratch: Scratch
-) -> tuple[DataFrame, set[date]]:
-    """The user-days that lie between two offsets from any dated event, and the set of their days."""
-    reach = days_spanned(plus_seconds("event_ts", from_seconds), plus_seconds("event_ts", to_seconds))
-    user_days = events.where(is_dated()).select("user_id", F.explode(reach).alias("dt")).distinct()
-    user_days, seen = scratch.keep_measured(user_days, days=F.collect_set("dt"))
-    return user_days, set(seen["days"])
-
-
-def events_on_user_days(events: DataFrame, user_days: DataFrame, days: Collection[date]) -> DataFrame:
-    """The events of these user-days, read from the partitions of their ``days`` alone."""
-    return events.where(F.col("dt").isin(list(days))).join(user_days, USER_DAY, "left_semi")
+        daily.replace_days(rows.where(is_one_of_days("dt", days)), days)
 
 
 def sessions_on_days(table: ParquetTable, days: Collection[date]) -> DataFrame:
@@ -160,18 +164,8 @@ def sessions_on_days(table: ParquetTable, days: Collection[date]) -> DataFrame:
     widest = sorted(gaps, key=gaps.get, reverse=True)[: _MOST_SCANS - 1]
     cuts = [0, *sorted(at for at in widest if gaps[at] > 1), len(days)]
     scans = []
-    for start, stop in zip(cuts, cuts[1:]):
+    for start, stop in pairwise(cuts):
         scan = sessions.where(F.col("session_end") >= time_literal(days[start]))
-        scan = scan.where(F.col("dt") <= days[stop - 1])
-        scans.append(scan.where(F.col("dt") > days[start - 1]) if start else scan)
+        scan = scan.where(F.col("dt") <= date_literal(days[stop - 1]))
+        scans.append(scan.where(F.col("dt") > date_literal(days[start - 1])) if start else scan)
     return reduce(DataFrame.union, scans)
-
-
-def _days_of_session() -> Column:
-    return days_spanned("session_start", "session_end")
-
-
-def _on_user_days(sessions: DataFrame, user_days: DataFrame) -> DataFrame:
-    spread = sessions.withColumn("day", F.explode(_days_of_session()))
-    hits = spread.join(user_days.withColumnRenamed("dt", "day"), ["user_id", "day"], "left_semi")
-    return hits.select(*sessions.columns).distinct()

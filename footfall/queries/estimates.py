@@ -16,7 +16,7 @@ def approx_daily_active_users(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_rolling_active_users(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store a summary of each day's users, and answer weekly, monthly and all-time reach from it."""
+    """Store a summary of each day's users; answer weekly, monthly and all-time reach from it."""
     table = ParquetTable(spark, Scratch(spark).path("user_sketches"), sketches.DAILY_USER_SKETCH)
     table.replace(sketches.daily_user_sketches(processed_events(spark, sf_dir)))
     return sketches.rolling_reach(table.read())

@@ -54,7 +54,8 @@ def _ordered_steps(keys: str) -> str:
             WHERE event_type = '{stage}' AND tagged.seq > done.seq GROUP BY {keys})"""
         )
     joins = " ".join(f"LEFT JOIN step_{number} USING ({keys})" for number in range(1, 5))
-    return f"{', '.join(steps)}, steps AS (SELECT {keys}, at_1, at_2, at_3, at_4 FROM step_0 {joins})"
+    steps.append(f"steps AS (SELECT {keys}, at_1, at_2, at_3, at_4 FROM step_0 {joins})")
+    return ", ".join(steps)
 
 
 def ordered_session_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:

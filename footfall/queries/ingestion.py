@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators import cleaning, deliveries
 from footfall.plans import silver
+from footfall.plans.merge import merge_batch
 from footfall.queries import sql
 from footfall.schemas import EVENT_FIELDS
 from footfall.sources import inputs, landing
@@ -82,7 +83,7 @@ OVERWRITTEN_PARTITIONS_SQL = f"""
 def silver_event_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge a batch into silver by event id; return the table with each event's outcome."""
     table = stored_silver(spark, sf_dir)
-    changes = silver.merge_batch(inputs.raw_events(spark, sf_dir), table)
+    changes = merge_batch(inputs.raw_events(spark, sf_dir), table)
     outcomes = changes.winners.select("event_id", "outcome")
     return table.read().join(outcomes, "event_id", "left").fillna({"outcome": "unchanged"})
 

@@ -37,7 +37,8 @@ def top_pages_per_day(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 TOP_PAGES_SQL = """
-    SELECT dt, (row_number() OVER (PARTITION BY dt ORDER BY views DESC, page_url))::INT AS view_rank,
+    SELECT dt,
+           (row_number() OVER (PARTITION BY dt ORDER BY views DESC, page_url))::INT AS view_rank,
            page_url, views, visitors, views / sum(views) OVER (PARTITION BY dt) AS share
     FROM (SELECT event_ts::DATE AS dt, page_url, count(*) AS views,
                  count(DISTINCT user_id) AS visitors

@@ -106,7 +106,8 @@ SILENT_PERIODS_SQL = """
 
 def warehouse_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stored against recomputed sessions: days that need loading or have lost their source."""
-    return quality.reconcile_sessions(stored_sessions(spark, sf_dir), processed_events(spark, sf_dir))
+    stored, events = stored_sessions(spark, sf_dir), processed_events(spark, sf_dir)
+    return quality.reconcile_sessions(stored, events)
 
 
 RECONCILIATION_SQL = f"""
@@ -141,7 +142,8 @@ METRIC_ANOMALIES_SQL = """
         WHERE dt IS NOT NULL AND figure IS NOT NULL
         GROUP BY 1, 2)
     SELECT *, coalesce(baseline_stddev > 0
-                       AND abs(metric_value - baseline_mean) > 3 * baseline_stddev, false) AS anomaly
+                       AND abs(metric_value - baseline_mean) > 3 * baseline_stddev,
+                       false) AS anomaly
     FROM (SELECT this.*, count(past.dt) AS baseline_days,
                  CASE WHEN baseline_days >= 14 THEN avg(past.metric_value) END AS baseline_mean,
                  CASE WHEN baseline_days >= 14 THEN stddev(past.metric_value) END AS baseline_stddev

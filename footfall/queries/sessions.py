@@ -106,7 +106,8 @@ CONCURRENCY_SQL = f"""
     {sql.with_sessions()}, seconds AS (
         SELECT *, count(*) OVER (PARTITION BY moment) AS open_then
         FROM (SELECT user_id, session_start,
-                     unnest(generate_series(session_start, session_end, INTERVAL 1 SECOND)) AS moment
+                     unnest(generate_series(session_start, session_end, INTERVAL 1 SECOND))
+                         AS moment
               FROM sessions))
     SELECT date_trunc('hour', moment) AS hour_start,
            count(DISTINCT (user_id, session_start)) AS open_sessions,

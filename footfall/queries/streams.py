@@ -1,5 +1,7 @@
 """The streaming jobs, each fed a whole stored table in instalments and resumed after every one."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.queries import sql
@@ -7,17 +9,17 @@ from footfall.schemas import SESSION
 from footfall.sources import inputs, landing
 from footfall.sources.lake import incremental_gold_tables, silver_table
 from footfall.streaming import commerce, counters, ingest, sessions
-from footfall.streaming.replay import StartQueries, await_all, in_instalments, replay
+from footfall.streaming.replay import StreamingJob, await_all, in_instalments, replay
 from footfall.streaming.runtime import EventLog
 from footfall.workspace import Scratch
 
 
-def _replay_events(spark: SparkSession, sf_dir: str, start: StartQueries) -> None:
-    replay(in_instalments(inputs.processed_events(spark, sf_dir), "event_ts"), start)
+def _replay_events(spark: SparkSession, sf_dir: str, job: StreamingJob, *tables) -> None:
+    replay(in_instalments(inputs.processed_events(spark, sf_dir), "event_ts"), job, *tables)
 
 
-def _replay_deliveries(spark: SparkSession, sf_dir: str, start: StartQueries) -> None:
-    replay(in_instalments(inputs.raw_events(spark, sf_dir), "landed_at"), start)
+def _replay_deliveries(spark: SparkSession, sf_dir: str, job: StreamingJob, *tables) -> None:
+    replay(in_instalments(inputs.raw_events(spark, sf_dir), "landed_at"), job, *tables)
 
 
 def stream_bronze_to_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -35,9 +37,7 @@ def stream_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Maintain the session table from a stream of cleaned events."""
     path = Scratch(spark).path
     log, table = EventLog(spark, path("log")), incremental_gold_tables(spark, path("gold")).sessions
-    _replay_events(
-        spark, sf_dir, lambda events: sessions.start_sessions(events, log, table, path("checkpoint"))
-    )
+    _replay_events(spark, sf_dir, sessions.start_sessions, log, table)
     return table.read().select(*SESSION.names)
 
 
@@ -46,18 +46,27 @@ DATED_SESSIONS_SQL = f"""
 """
 
 
+def stream_finished_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hand on each session once, an hour after its timeout; the latest are still open."""
+    table = sessions.finished_session_table(spark, Scratch(spark).path("finished"))
+    _replay_events(spark, sf_dir, sessions.start_finished_sessions, table)
+    return table.read()
+
+
+FINISHED_SESSIONS_SQL = f"""
+    {sql.with_sessions()}
+    SELECT user_id, session_start, session_end, num_events, converted FROM sessions
+    WHERE session_end + INTERVAL 90 MINUTE <= (SELECT max(event_ts) FROM processed_events)
+"""
+
+
 def stream_raw_to_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Validate raw deliveries, set late ones aside, deduplicate and sessionize, as one stream."""
     path = Scratch(spark).path
     silver = silver_table(spark, path("silver"), hourly=False)
     table = incremental_gold_tables(spark, path("gold")).sessions
-    _replay_deliveries(
-        spark,
-        sf_dir,
-        lambda deliveries: sessions.start_delivery_sessions(
-            deliveries, silver, table, path("set_aside"), path("checkpoint")
-        ),
-    )
+    set_aside = sessions.set_aside_table(spark, path("set_aside"))
+    _replay_deliveries(spark, sf_dir, sessions.start_delivery_sessions, silver, table, set_aside)
     return table.read().select(*SESSION.names).drop("duration_seconds", "dt")
 
 
@@ -72,13 +81,8 @@ def stream_daily_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the daily table of users, sessions and funnel current as events stream in."""
     path = Scratch(spark).path
     log, gold = EventLog(spark, path("log")), incremental_gold_tables(spark, path("gold"))
-    _replay_events(
-        spark,
-        sf_dir,
-        lambda events: sessions.start_sessions(
-            events, log, gold.sessions, path("checkpoint"), daily=gold.daily_metrics
-        ),
-    )
+    job = partial(sessions.start_sessions, daily=gold.daily_metrics)
+    _replay_events(spark, sf_dir, job, log, gold.sessions)
     return gold.daily_metrics.read()
 
 
@@ -87,11 +91,8 @@ DATED_DAYS_SQL = f"{sql.with_sessions()} {sql.DAILY}"
 
 def stream_traffic_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Live event counts by type over the last hour, refreshed every quarter of an hour."""
-    path = Scratch(spark).path
-    table = counters.traffic_table(spark, path("traffic"))
-    _replay_events(
-        spark, sf_dir, lambda events: counters.start_traffic_windows(events, table, path("checkpoint"))
-    )
+    table = counters.traffic_table(spark, Scratch(spark).path("traffic"))
+    _replay_events(spark, sf_dir, counters.start_traffic_windows, table)
     return table.read()
 
 
@@ -106,9 +107,8 @@ TRAFFIC_WINDOWS_SQL = """
 
 def stream_abandoned_cart_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Alert when a user adds to the cart and then neither adds more nor buys for half an hour."""
-    path = Scratch(spark).path
-    alerts = commerce.CartAlerts(spark, path("carts"))
-    _replay_events(spark, sf_dir, lambda events: alerts.start(events, path("checkpoint")))
+    alerts = commerce.CartAlerts(spark, Scratch(spark).path("carts"))
+    _replay_events(spark, sf_dir, alerts.start)
     alerts.flush()
     return alerts.standing()
 
@@ -125,12 +125,9 @@ CART_ALERTS_SQL = """
 def stream_click_to_purchase(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Credit each purchase in the stream to the user's last recent click."""
     path = Scratch(spark).path
-    log, table = EventLog(spark, path("log")), commerce.credited_purchase_table(spark, path("credit"))
-    _replay_events(
-        spark,
-        sf_dir,
-        lambda events: commerce.start_click_attribution(events, log, table, path("checkpoint")),
-    )
+    log = EventLog(spark, path("log"))
+    table = commerce.credited_purchase_table(spark, path("purchases"))
+    _replay_events(spark, sf_dir, commerce.start_click_attribution, log, table)
     return table.read()
 
 
@@ -150,11 +147,8 @@ CREDITED_PURCHASES_SQL = """
 
 def stream_user_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep a live table of each user's totals and latest action."""
-    path = Scratch(spark).path
-    table = counters.user_state_table(spark, path("users"))
-    _replay_events(
-        spark, sf_dir, lambda events: counters.start_user_state(events, table, path("checkpoint"))
-    )
+    table = counters.user_state_table(spark, Scratch(spark).path("users"))
+    _replay_events(spark, sf_dir, counters.start_user_state, table)
     return table.read()
 
 
@@ -170,11 +164,8 @@ USER_STATE_SQL = """
 
 def stream_ingest_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Watch the share of invalid deliveries in each hour, and alert when it jumps."""
-    path = Scratch(spark).path
-    table = ingest.hourly_quality_table(spark, path("quality"))
-    _replay_deliveries(
-        spark, sf_dir, lambda landed: ingest.start_quality_watch(landed, table, path("checkpoint"))
-    )
+    table = ingest.hourly_quality_table(spark, Scratch(spark).path("quality"))
+    _replay_deliveries(spark, sf_dir, ingest.start_quality_watch, table)
     return table.read()
 
 

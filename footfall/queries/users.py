@@ -63,7 +63,8 @@ RETENTION_SQL = """
 
 def user_growth_accounting(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each week's new, retained, returning and lost users, over stored and recent history."""
-    return audience.growth_accounting(stored_sessions(spark, sf_dir), processed_events(spark, sf_dir))
+    stored, events = stored_sessions(spark, sf_dir), processed_events(spark, sf_dir)
+    return audience.growth_accounting(stored, events)
 
 
 GROWTH_ACCOUNTING_SQL = """
@@ -95,7 +96,8 @@ def user_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 PROFILES_SQL = f"""
     {sql.with_sessions()}, streaks AS (
         SELECT user_id, count(*) AS streak
-        FROM (SELECT user_id, dt - (row_number() OVER (PARTITION BY user_id ORDER BY dt))::INT AS run
+        FROM (SELECT user_id,
+                     dt - (row_number() OVER (PARTITION BY user_id ORDER BY dt))::INT AS run
               FROM (SELECT DISTINCT user_id, event_ts::DATE AS dt FROM tagged))
         GROUP BY user_id, run
     ), favourites AS (

@@ -20,6 +20,10 @@ FUNNEL_STAGES = ("page_view", "click", "add_to_cart", "purchase")
 EVENT_FIELDS = ("event_id", "user_id", "session_id", "event_type", "page_url", "timestamp")
 REQUIRED_FIELDS = ("event_id", "user_id", "timestamp")
 
+# The longest pause within a session, and the columns that identify a dated session.
+SESSION_GAP_SECONDS = 1_800
+SESSION_KEY = ("user_id", "session_start")
+
 
 def schema_of(*bases: T.StructType, **columns: T.DataType) -> T.StructType:
     """The columns of ``bases`` followed by the named ones, all nullable."""

@@ -1,6 +1,7 @@
 """The Spark session that the command line and the tests run on."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +21,17 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
+@contextmanager
+def overridden(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the length of a block."""
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run on this machine."""
     return spark.conf.get("spark.master").startswith("local")

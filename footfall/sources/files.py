@@ -1,16 +1,18 @@
 """Small file operations on any storage that Spark can read."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import SparkSession
 
+from footfall.session import overridden
+
 _SMALLEST_TASK_SETTING = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _path_class(spark)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -20,22 +22,27 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
+def existing(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str]:
+    """The paths of those ``names`` that exist below ``folder``."""
+    storage, as_path = locate(spark, folder)[0], _path_class(spark)
+    paths = [f"{folder}/{name}" for name in sorted(names)]
+    return [path for path in paths if storage.exists(as_path(path))]
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, with any missing parent folders, unless it is there already."""
     storage, location = locate(spark, path)
     storage.createNewFile(location)
 
 
-@contextmanager
-def writing_many_folders(spark: SparkSession) -> Iterator[None]:
+def writing_many_folders(spark: SparkSession) -> AbstractContextManager[None]:
     """Keep a partitioned write parallel even if it is small.
 
     Every folder costs its task a new file however few rows it gets. Adaptive execution goes by
     bytes alone and would leave a thousand near-empty hours to one task.
     """
-    usual = spark.conf.get(_SMALLEST_TASK_SETTING)
-    spark.conf.set(_SMALLEST_TASK_SETTING, "8k")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SMALLEST_TASK_SETTING, usual)
+    return overridden(spark, _SMALLEST_TASK_SETTING, "8k")
+
+
+def _path_class(spark: SparkSession):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")

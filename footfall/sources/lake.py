@@ -1,6 +1,6 @@
 """Parquet tables that are changed partition by partition, and the layout of silver and gold."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from typing import Any, NamedTuple
@@ -10,13 +10,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall import schemas
-from footfall.sources.files import exists, writing_many_folders
+from footfall.functions.times import is_one_of_days
+from footfall.sources.files import existing, exists, writing_many_folders
 from footfall.workspace import Scratch, observe
 
 # Spark's folder name for a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def day_partitions(days: Iterable[date]) -> list[str]:
+    """The names of these days in a table whose first partition column is ``dt``."""
+    return [f"dt={day}" for day in days]
+
+
 @dataclass(frozen=True)
 class ParquetTable:
     """A folder of Parquet files with a fixed schema and a single writer.
@@ -48,19 +54,33 @@ class ParquetTable:
         return self
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of all or of the named partitions; none before the first write."""
-        if not self.exists():
-            return self._no_rows()
-        rows = self.spark.read.schema(self.schema).parquet(self.path)
-        if not set(self.partition_by) <= set(rows.columns):
+        """All rows, or those of the named partitions, whose folders alone are then listed.
+
+        A table or partition that has not been written has no rows.
+        """
+        folders = existing(self.spark, self.path, [""] if partitions is None else partitions)
+        if not folders:
             return self._no_rows()
-        if partitions is not None:
-            rows = rows.where(self._folder(self.partition_by).isin(list(partitions)))
-        return rows.select(*self.schema.names)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*self.schema.names)
+
+    def read_days(self, days: Iterable[date]) -> DataFrame:
+        """The rows of these values of ``dt``, which must be the first partition column."""
+        return self.read(day_partitions(days))
 
     def partition_of_row(self) -> Column:
         """The name of the partition in which a row belongs."""
-        return self._folder([self.generated.get(name, name) for name in self.partition_by])
+        return self._name_of([self.generated.get(name, name) for name in self.partition_by])
+
+    def partitions_holding(self, rows: DataFrame, keys: Sequence[str]) -> set[str]:
+        """At least the partitions in which the ``keys`` of one of the ``rows`` are stored.
+
+        Only the key columns of the table are read, and only their hashes are shuffled.
+        """
+        digest = F.xxhash64(*keys).alias("digest")
+        stored = self._with_generated(self.read()).select(digest, *self.partition_by)
+        found = stored.join(rows.select(digest), "digest", "left_semi")
+        return set(found.agg(F.collect_set(self._name_of(self.partition_by))).first()[0])
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table and return their number."""
@@ -82,17 +102,15 @@ class ParquetTable:
             self._rewrite_whole(rows)
             return
         filled = self.write_partitions(rows, names=F.collect_set(self.partition_of_row()))["names"]
-        for name in sorted(set(partitions) - set(filled)):
-            folder = f"{self.path}/{name}"
-            if exists(self.spark, folder):
-                self._no_rows().drop(*self.partition_by).write.parquet(folder, mode="overwrite")
+        for folder in existing(self.spark, self.path, set(partitions) - set(filled)):
+            self._no_rows().drop(*self.partition_by).write.parquet(folder, mode="overwrite")
 
     def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
         """Make ``rows`` the content of these values of ``dt``; other days stay as they are."""
         if tuple(self.partition_by) == ("dt",):
-            self.replace_partitions(rows, [f"dt={day}" for day in days])
+            self.replace_partitions(rows, day_partitions(days))
         else:
-            others = self.read().where(F.col("dt").isNull() | ~F.col("dt").isin(list(days)))
+            others = self.read().where(F.col("dt").isNull() | ~is_one_of_days("dt", days))
             self._rewrite_whole(others.unionByName(rows.select(*self.schema.names)))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], keys_move: bool = True) -> None:
@@ -105,15 +123,14 @@ class ParquetTable:
         if keys == list(self.partition_by):
             self.write_partitions(rows)
             return
-        names = F.collect_set(self.partition_of_row())
         with Scratch(self.spark) as scratch:
+            names = F.collect_set(self.partition_of_row())
             rows, seen = scratch.keep_measured(rows.select(*self.schema.names), names=names)
-            incoming = rows.select(*keys)
             touched = set(seen["names"])
             if keys_move and self.partition_by:
-                touched.update(self.read().join(incoming, keys, "left_semi").agg(names).first()[0])
+                touched |= self.partitions_holding(rows, keys)
             if touched:
-                kept = self.read(touched).join(incoming, keys, "left_anti")
+                kept = self.read(touched).join(rows.select(*keys), keys, "left_anti")
                 self.replace_partitions(kept.unionByName(rows), touched)
 
     def _rewrite_whole(self, rows: DataFrame) -> None:
@@ -124,8 +141,7 @@ class ParquetTable:
     def _write(
         self, rows: DataFrame, mode: str, keep: Column | None, metrics: Mapping[str, Column]
     ) -> dict[str, Any]:
-        rows = rows.withColumns({name: F.expr(sql) for name, sql in self.generated.items()})
-        rows = rows.hint("rebalance", *self.partition_by)
+        rows = self._with_generated(rows).hint("rebalance", *self.partition_by)
         observation = None
         if metrics:
             rows, observation = observe(rows, **metrics)
@@ -139,7 +155,10 @@ class ParquetTable:
             writer.partitionBy(*self.partition_by).parquet(self.path)
         return observation.get if observation else {}
 
-    def _folder(self, values: Sequence[str]) -> Column:
+    def _with_generated(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: F.expr(sql) for name, sql in self.generated.items()})
+
+    def _name_of(self, values: Sequence[str]) -> Column:
         levels = [
             F.concat(F.lit(f"{name}="), F.nvl(F.expr(value).cast("string"), F.lit(_NULL_PARTITION)))
             for name, value in zip(self.partition_by, values)

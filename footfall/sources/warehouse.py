@@ -128,7 +128,8 @@ class SqlTable:
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table and return their number."""
-        rename = "RENAME TABLE {} TO {}" if self.warehouse.is_derby else "ALTER TABLE {} RENAME TO {}"
+        is_derby = self.warehouse.is_derby
+        rename = "RENAME TABLE {} TO {}" if is_derby else "ALTER TABLE {} RENAME TO {}"
         with self._staged(rows) as (staging, count):
             retire = [f"DROP TABLE {self.name}"] if self.exists() else []
             self._execute(*retire, rename.format(staging, self.name))

@@ -1,7 +1,7 @@
 """Structured Streaming jobs.
 
-None of them drops an event for being late, and their tables end up the same however the events are
-cut into batches. Each ``start_*`` function takes a checkpoint folder and an optional trigger
-``interval``. Without one it works off what has arrived and stops; started again on the same
-checkpoint, it goes on from there.
+Unless a job says otherwise, it drops no event for being late, and its tables end up the same
+however the events are cut into batches. Each ``start_*`` function takes a checkpoint folder and an
+optional trigger ``interval``. Without one it works off what has arrived and stops; started again on
+the same checkpoint, it goes on from there.
 """

@@ -1,7 +1,5 @@
 """Streams that relate one kind of event to another: clicks to purchases, carts to what follows."""
 
-from datetime import date, timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +12,7 @@ from footfall.operators.commerce import (
     cart_alerts,
     click_attribution,
 )
-from footfall.plans.incremental import events_on_user_days, touched_user_days
+from footfall.plans.user_days import UserDays
 from footfall.schemas import DATE, LONG, TEXT, TIME, schema_of
 from footfall.sources.lake import ParquetTable
 from footfall.streaming.runtime import EventLog, start_batches
@@ -48,12 +46,11 @@ def start_click_attribution(
     """Credit each purchase at once, and again whenever one of its clicks arrives after it."""
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        logged, added = log.append(batch, batch_id)
+        added = log.append(batch, batch_id)
         with Scratch(table.spark) as scratch:
-            touched, days = touched_user_days(added, 0, CLICK_LOOKBACK_SECONDS, scratch)
-            credited = click_attribution(_with_adjacent_day(logged, touched, days, -1))
-            credited = credited.withColumn("dt", F.to_date("purchase_ts"))
-            changed = events_on_user_days(credited, touched, days)
+            touched = UserDays.around(added, 0, CLICK_LOOKBACK_SECONDS, scratch)
+            credited = click_attribution(touched.with_adjacent(-1).events(log.read_days))
+            changed = touched.select(credited.withColumn("dt", F.to_date("purchase_ts")))
             table.upsert(changed, ["purchase_id"], keys_move=False)
 
     return start_batches(events.where(is_type("click", "purchase")), update, checkpoint, interval)
@@ -71,7 +68,9 @@ class CartAlerts:
         self._log = EventLog(spark, f"{path}/cart_events")
         self.entries = ParquetTable(spark, f"{path}/alerts", _ALERT_ENTRY, ("step",), ("dt",))
 
-    def start(self, events: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, events: DataFrame, checkpoint: str, interval: str | None = None
+    ) -> StreamingQuery:
         """Watch a stream of clean events."""
         return start_batches(events, self._update, checkpoint, interval)
 
@@ -81,26 +80,26 @@ class CartAlerts:
         # Batches take the even steps, which leaves the odd step after each free for a flush.
         last_step = entries.where(F.col("step") % 2 == 0).agg(F.max("step")).first()[0]
         if last_step is not None:
-            self._settle(self._log.read(), _waiting(entries, last_step), F.lit(True), last_step + 1)
+            self._settle(_waiting(entries, last_step), F.lit(True), last_step + 1)
 
     def standing(self) -> DataFrame:
         """The alerts that were raised and not withdrawn."""
         return _standing(self.entries.read()).select(*_ALERT.names)
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        logged, added = self._log.append(batch.where(is_type("add_to_cart", "purchase")), batch_id)
+        added = self._log.append(batch.where(is_type("add_to_cart", "purchase")), batch_id)
         now = batch.agg(F.max("event_ts").cast("string")).first()[0]
         is_due = F.col("alert_ts") < F.lit(now).cast("timestamp_ntz")
         step = 2 * batch_id
         waiting = _waiting(self.entries.read(), step - 2)
-        self._settle(logged, waiting.union(added.select(*waiting.columns)), is_due, step)
+        self._settle(waiting.union(added.select(*waiting.columns)), is_due, step)
 
-    def _settle(self, logged: DataFrame, around: DataFrame, is_due: Column, step: int) -> None:
+    def _settle(self, around: DataFrame, is_due: Column, step: int) -> None:
         """Work out anew the alerts that the events ``around`` can affect, and enter the changes."""
         with Scratch(self.entries.spark) as scratch:
-            touched, days = touched_user_days(around, -CART_PATIENCE_SECONDS, 0, scratch)
-            alerts = cart_alerts(_with_adjacent_day(logged, touched, days, 1))
-            alerts = alerts.withColumn("dt", F.to_date(_added_at())).withColumn("holds", F.lit(True))
+            touched = UserDays.around(around, -CART_PATIENCE_SECONDS, 0, scratch)
+            alerts = cart_alerts(touched.with_adjacent(1).events(self._log.read_days))
+            alerts = alerts.withColumns({"dt": F.to_date(_added_at()), "holds": F.lit(True)})
             before = self.entries.read().where(F.col("step") < step)
             raised = _standing(before).withColumn("raised", F.lit(True))
             both = alerts.unionByName(raised, allowMissingColumns=True)
@@ -108,7 +107,7 @@ class CartAlerts:
             state = F.when(~holds, "withdrawn")
             state = state.when(~was_raised, F.when(is_due, "raised").otherwise("pending"))
             self.entries.write_partitions(
-                events_on_user_days(both, touched, days)
+                touched.select(both)
                 .groupBy(*_ALERT.names, "dt")
                 .agg(state.alias("state"), F.lit(step).cast("long").alias("step"))
                 .dropna(subset="state")
@@ -128,11 +127,3 @@ def _standing(entries: DataFrame) -> DataFrame:
     withdrawn = entries.where(F.col("state") == "withdrawn").select("event_id", "dt")
     raised = entries.where(F.col("state") == "raised").select(*_ALERT.names, "dt")
     return raised.join(withdrawn, ["event_id", "dt"], "left_anti")
-
-
-def _with_adjacent_day(
-    events: DataFrame, user_days: DataFrame, days: set[date], offset: int
-) -> DataFrame:
-    """The events of these user-days and of the day before (-1) or after (1) each."""
-    widened = user_days.union(user_days.withColumn("dt", F.date_add("dt", offset)))
-    return events_on_user_days(events, widened, days | {day + timedelta(offset) for day in days})

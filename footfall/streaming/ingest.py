@@ -1,16 +1,18 @@
 """Streams over what lands: cleaning it into silver and watching its quality."""
 
 import logging
+import math
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.times import HOUR_SECONDS, floor_time
+from footfall.functions.times import DAY_SECONDS, HOUR_SECONDS, floor_time
 from footfall.operators.cleaning import defect, valid_copies, with_time_partitions
 from footfall.schemas import DOUBLE, EVENT_FIELDS, FLAG, LONG, TIME, schema_of
 from footfall.sources.lake import ParquetTable
-from footfall.streaming.runtime import start, start_batches
+from footfall.streaming.runtime import start_appending, start_batches
 from footfall.workspace import observe
 
 log = logging.getLogger(__name__)
@@ -18,7 +20,7 @@ log = logging.getLogger(__name__)
 LEAST_ROWS_TO_ALERT = 20
 TOLERATED_PERCENT = 10
 
-_DEDUPLICATION_SALTS = 64
+_CORES_PER_FILE_OF_AN_HOUR = 4
 
 _HOURLY_QUALITY = schema_of(
     hour_start=TIME, landed_rows=LONG, invalid_rows=LONG, invalid_rate=DOUBLE, alert=FLAG
@@ -26,30 +28,44 @@ _HOURLY_QUALITY = schema_of(
 
 
 def start_cleaning(
-    deliveries: DataFrame,
+    landed: DataFrame,
     silver: ParquetTable,
     checkpoint: str,
     interval: str | None = None,
-    writers_per_partition: int = 2,
+    memory_days: int | None = None,
 ) -> StreamingQuery:
-    """Append the first valid copy of each event to silver, exactly once.
+    """Append the first valid copy of each landed event to silver, exactly once.
 
     A copy may come at any later time, so the state keeps every id; use the RocksDB state store for
-    a large stream. Copies are first thinned out under a salted key, so that an event retried
-    without end is spread over many tasks and only a few of its copies meet in one.
+    a large stream. With ``memory_days``, an id is forgotten once the landing date has moved on by
+    more than that, and files that turn up in still older folders are ignored.
     """
-    salt = F.pmod(F.spark_partition_id(), F.lit(_DEDUPLICATION_SALTS))
-    events = (
-        valid_copies(deliveries.select(*EVENT_FIELDS))
-        .withColumn("salt", salt)
-        .dropDuplicates(["event_id", "salt"])
-        .dropDuplicates(["event_id"])
-    )
-    writer_no = F.pmod(F.hash("event_id"), F.lit(writers_per_partition))
-    rows = with_time_partitions(events).select(*silver.schema.names)
-    writer = rows.repartition(*silver.partition_by, writer_no).writeStream.format("parquet")
-    writer = writer.partitionBy(*silver.partition_by).option("path", silver.path)
-    return start(writer, checkpoint, interval)
+    copies = _without_close_repeats(valid_copies(landed.select(*EVENT_FIELDS, "landing_dt")))
+    if memory_days is None:
+        events = copies.dropDuplicates(["event_id"])
+    else:
+        day = F.timestamp_seconds(F.unix_date("landing_dt").cast("long") * DAY_SECONDS)
+        copies = copies.withColumn("day", day).withWatermark("day", f"{memory_days + 1} days")
+        events = copies.dropDuplicatesWithinWatermark(["event_id"])
+    # A live batch falls into a single hour, so the writers of an hour grow with the cluster.
+    writers = math.ceil(silver.spark.sparkContext.defaultParallelism / _CORES_PER_FILE_OF_AN_HOUR)
+    writer = F.pmod(F.xxhash64("event_id"), F.lit(writers))
+    rows = with_time_partitions(events).repartition(*silver.partition_by, writer)
+    return start_appending(rows, silver, checkpoint, interval)
+
+
+def _without_close_repeats(copies: DataFrame) -> DataFrame:
+    """Thin out each event's copies before the shuffle, which streaming deduplication does not do.
+
+    An event that is retried without end then sends one copy per Arrow batch to its task.
+    """
+
+    def first_copies(batches):
+        for batch in batches:
+            ids = batch["event_id"]
+            yield batch.take(pc.index_in(pc.unique(ids), value_set=ids))
+
+    return copies.mapInArrow(first_copies, copies.schema)
 
 
 def hourly_quality_table(spark: SparkSession, path: str) -> ParquetTable:

@@ -11,7 +11,8 @@ from footfall.workspace import Scratch
 
 INSTALMENTS = 3
 
-StartQueries = Callable[[DataFrame], StreamingQuery | Sequence[StreamingQuery]]
+# Starts one or more queries, given a stream, the tables that it works on and a checkpoint folder.
+StreamingJob = Callable[..., StreamingQuery | Sequence[StreamingQuery]]
 
 
 def in_instalments(rows: DataFrame, time_column: str, count: int = INSTALMENTS) -> list[DataFrame]:
@@ -25,7 +26,7 @@ def in_instalments(rows: DataFrame, time_column: str, count: int = INSTALMENTS)
     return [*parts, rows]
 
 
-def replay(instalments: Sequence[DataFrame], start: StartQueries) -> None:
+def replay(instalments: Sequence[DataFrame], job: StreamingJob, *tables) -> None:
     """Feed the instalments to a job as a stream of Parquet files.
 
     The job is started after each instalment and stops when it has caught up, so every instalment
@@ -36,7 +37,8 @@ def replay(instalments: Sequence[DataFrame], start: StartQueries) -> None:
         inbox = scratch.path("inbox")
         for instalment in instalments:
             instalment.write.parquet(inbox, mode="append")
-            started = start(spark.readStream.schema(instalment.schema).parquet(inbox))
+            stream = spark.readStream.schema(instalment.schema).parquet(inbox)
+            started = job(stream, *tables, scratch.path("checkpoint"))
             await_all([started] if isinstance(started, StreamingQuery) else started)
 
 

@@ -1,6 +1,7 @@
 """What the streaming jobs share: starting a query, and a log of the events seen so far."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,14 @@ def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> St
     return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
 
+def start_appending(
+    rows: DataFrame, table: ParquetTable, checkpoint: str, interval: str | None
+) -> StreamingQuery:
+    """Append the rows to a table, exactly once. No other job may write to that table."""
+    writer = rows.select(*table.schema.names).writeStream.partitionBy(*table.partition_by)
+    return start(writer.format("parquet").option("path", table.path), checkpoint, interval)
+
+
 def start_batches(
     rows: DataFrame,
     handle: Callable[[DataFrame, int], None],
@@ -41,13 +50,13 @@ class EventLog:
     def __init__(self, spark: SparkSession, path: str):
         self._table = ParquetTable(spark, path, _LOGGED_EVENT, ("dt", "batch"), ("user_id",))
 
-    def append(self, events: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Log a batch, in place of any earlier attempt at it; return the whole log and the batch."""
+    def append(self, events: DataFrame, batch_id: int) -> DataFrame:
+        """Log a batch, in place of any earlier attempt at it, and return it as logged."""
         placed = {"dt": F.to_date("event_ts"), "batch": F.lit(batch_id).cast("long")}
-        self._table.write_partitions(events.where(is_dated()).withColumns(placed))
-        logged = self.read()
-        return logged, logged.where(F.col("batch") == batch_id)
+        rows = events.where(is_dated()).withColumns(placed)
+        names = F.collect_set(self._table.partition_of_row())
+        return self._table.read(self._table.write_partitions(rows, names=names)["names"])
 
-    def read(self) -> DataFrame:
-        """All logged events."""
-        return self._table.read()
+    def read_days(self, days: Collection[date]) -> DataFrame:
+        """All logged events of these days."""
+        return self._table.read_days(days)

@@ -1,22 +1,36 @@
 """Sessions and daily figures, kept current from a stream.
 
-The tables always include the sessions that are still open, so nothing has to be flushed when the
-input ends, and a late event extends, joins or moves sessions as it would in a full recompute.
+``start_sessions`` and ``start_delivery_sessions`` keep tables that include the sessions still open,
+so nothing has to be flushed when the input ends, and a late event extends, joins or moves sessions
+as it would in a full recompute. ``start_finished_sessions`` gives that up for a much lighter job.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.times import HOUR_SECONDS, days_spanned, parse_event_time, seconds_between
+from footfall.functions.events import is_dated, is_type
+from footfall.functions.times import (
+    HOUR_SECONDS,
+    days_spanned,
+    epoch_seconds,
+    parse_event_time,
+    seconds_between,
+)
 from footfall.operators.cleaning import defect, least_copies
-from footfall.plans.incremental import refresh_days, refresh_sessions
-from footfall.plans.silver import find_changes
-from footfall.schemas import DELIVERY
-from footfall.sources.lake import ParquetTable
-from footfall.streaming.runtime import EventLog, start, start_batches
+from footfall.plans.incremental import apply_changes, refresh_days, refresh_sessions
+from footfall.plans.merge import find_changes
+from footfall.schemas import DELIVERY, INT, LONG, SESSION_GAP_SECONDS, TEXT, TIME, schema_of
+from footfall.session import overridden
+from footfall.sources.lake import ParquetTable, day_partitions
+from footfall.streaming.runtime import EventLog, start_appending, start_batches
 from footfall.workspace import Scratch
 
+_FINISHED_SESSION = schema_of(
+    user_id=TEXT, session_start=TIME, session_end=TIME, num_events=LONG, converted=INT
+)
+_MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
 
 def start_sessions(
     events: DataFrame,
@@ -29,20 +43,25 @@ def start_sessions(
     """Maintain session facts, and optionally the daily table, from a stream of clean events."""
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        logged, added = log.append(batch, batch_id)
+        added = log.append(batch, batch_id)
         with Scratch(sessions.spark) as scratch:
-            days = refresh_sessions(sessions, logged, added, scratch).days
+            days = refresh_sessions(sessions, log.read_days, added, scratch).days
         if daily:
             refresh_days(daily, sessions, days)
 
     return start_batches(events, update, checkpoint, interval)
 
 
+def set_aside_table(spark: SparkSession, path: str) -> ParquetTable:
+    """The deliveries that a stream has not used, with the reason."""
+    return ParquetTable(spark, path, schema_of(DELIVERY, reason=TEXT), ("reason",))
+
+
 def start_delivery_sessions(
     deliveries: DataFrame,
     silver: ParquetTable,
     sessions: ParquetTable,
-    set_aside_path: str,
+    set_aside: ParquetTable,
     checkpoint: str,
     interval: str | None = None,
     tolerance_seconds: int = HOUR_SECONDS,
@@ -50,30 +69,62 @@ def start_delivery_sessions(
     """Maintain silver and session facts from raw deliveries.
 
     A delivery that is invalid, has no readable time or lands further than ``tolerance_seconds``
-    from its time goes to a side table with its ``reason``. Of the others, a streaming aggregation
-    keeps the least copy of each event. It also knows the latest time of any copy, which tells in
-    which days of silver an outdated version can lie.
+    from its time is set aside. Of the others, a streaming aggregation keeps the least copy of each
+    event. It also knows the latest time of any copy, which tells in which days of silver an
+    outdated version can lie.
     """
     distance = F.abs(seconds_between("event_ts", "landed_at"))
     mistimed = F.when(distance.isNull(), "unreadable_time")
     mistimed = mistimed.when(distance > tolerance_seconds, "not_on_time")
     rows = deliveries.withColumn("event_ts", parse_event_time("timestamp"))
     rows = rows.withColumn("reason", F.coalesce(defect(), mistimed))
-    set_aside = rows.dropna(subset="reason").select(*DELIVERY.names, "reason")
-    winners = least_copies(rows.where(F.col("reason").isNull()), F.max("event_ts").alias("latest_ts"))
+    usable = F.col("reason").isNull()
+    winners = least_copies(rows.where(usable), F.max("event_ts").alias("latest_ts"))
 
     def update(batch: DataFrame, _: int) -> None:
         with Scratch(sessions.spark) as scratch:
             spans = F.collect_set(days_spanned("event_ts", "latest_ts"))
             batch, seen = scratch.keep_measured(batch, spans=spans)
-            stored = silver.read()
-            nearby = stored.where(F.col("dt").isin(list(set().union(*seen["spans"]))))
-            changes = find_changes(batch, silver, scratch, nearby)
-            refresh_sessions(sessions, changes.applied_to(stored), changes.rows, scratch)
-            changes.commit(silver)
+            nearby = day_partitions(set().union(*seen["spans"]))
+            apply_changes(find_changes(batch, silver, scratch, nearby), sessions, None, scratch)
 
-    side_table = set_aside.writeStream.format("parquet").option("path", set_aside_path)
     return [
-        start(side_table, f"{checkpoint}/set_aside", interval),
+        start_appending(rows.where(~usable), set_aside, f"{checkpoint}/set_aside", interval),
         start_batches(winners, update, f"{checkpoint}/sessions", interval),
     ]
+
+
+def finished_session_table(spark: SparkSession, path: str) -> ParquetTable:
+    """Sessions that can no longer grow, in the order in which they finished."""
+    return ParquetTable(spark, path, _FINISHED_SESSION)
+
+
+def start_finished_sessions(
+    events: DataFrame,
+    table: ParquetTable,
+    checkpoint: str,
+    interval: str | None = None,
+    lateness_seconds: int = HOUR_SECONDS,
+) -> StreamingQuery:
+    """Append each session once, when the stream has moved ``lateness_seconds`` past its timeout.
+
+    The state holds open sessions only and nothing is ever rewritten, which suits consumers that
+    act on a visit's end. In return, events later than that are missed, and a clock that runs far
+    ahead would close all sessions early: feed this job events whose times have been checked.
+    """
+    # Watermarks need an instant, where the tables have a time without a zone.
+    timed = events.withColumn("instant", F.timestamp_seconds(epoch_seconds("event_ts")))
+    visit = F.session_window("instant", f"{SESSION_GAP_SECONDS} seconds")
+    finished = (
+        timed.where(is_dated())
+        .withWatermark("instant", f"{lateness_seconds} seconds")
+        .groupBy("user_id", visit)
+        .agg(
+            F.min("event_ts").alias("session_start"),
+            F.max("event_ts").alias("session_end"),
+            F.count("*").alias("num_events"),
+            F.max(is_type("purchase").cast("int")).alias("converted"),
+        )
+    )
+    with overridden(events.sparkSession, _MERGE_BEFORE_SHUFFLE, "true"):
+        return start_appending(finished, table, checkpoint, interval)

@@ -18,7 +18,8 @@ PAGES = [
     *["/home"] * 6,
     *[f"/product/{number}" for number in ("1", "01", "10", "2", "3 ", "4#top", "5?x=1", "6", "7")],
     *[f"/category/{name}" for name in ("kites", "kites?page=2", "Kites", "crêpes/", "")],
-    *[f"/search?q={term}" for term in ("red+kite", "+RED++Kite+&s=1", "CAF%C3%89", "%C3", "9%", "+")],
+    *[f"/search?q={term}" for term in ("red+kite", "+RED++Kite+&s=1", "CAF%C3%89")],
+    *[f"/search?q={term}" for term in ("%C3", "9%", "+")],
     *["/cart", "/PRODUCT/1", "https://shop.example/product/1", "bought", "start", "", None, None],
 ]
 UNREADABLE_TIMES = [
@@ -86,7 +87,8 @@ def _deliveries(chance, processed):
     for row in chance.sample(processed, 40) + chance.sample(rows, 40):
         rows.append(chance.choice([dict(row), shifted(row, event_id=row["event_id"])]))
     for row in rows:
-        row["landed_at"] += timedelta(seconds=chance.choice([-3_601, -3_600, 0, 2, 9, 3_600, 3_601]))
+        delay = chance.choice([-3_601, -3_600, 0, 2, 9, 3_600, 3_601])
+        row["landed_at"] += timedelta(seconds=delay)
     for row, text in zip(chance.sample(rows, 14), UNREADABLE_TIMES * 2):
         row["timestamp"] = text
     for row, name in zip(chance.sample(rows, 30), EVENT_FIELDS * 5):
@@ -117,8 +119,9 @@ def _stored_sessions(chance, processed):
     sessions = []
     for row in origins + [event("ann", None)] * 3:
         start, seconds = row["event_ts"], chance.choice([-3_000, -5, 0, 0, 1, 60, 60, 600, 100_000])
+        number, padding = chance.randrange(30), chance.choice(["", " "])
         session = {
-            "derived_session_key": f"{row['user_id']}_{chance.randrange(30)}{chance.choice(['', ' '])}",
+            "derived_session_key": f"{row['user_id']}_{number}{padding}",
             "user_id": row["user_id"],
             "session_start": start,
             "session_end": start and start + timedelta(seconds=seconds),
