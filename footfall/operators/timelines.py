@@ -119,7 +119,7 @@ def per_user(
 
     No row that it returns may depend on more than one user, unless the caller adds such rows up.
     """
-    busy_users, crowded = _find_busy_users(events, gap_seconds)
+    busy_users, crowded = find_busy_users(events, gap_seconds)
     if not busy_users:
         return analyse(Timelines(events, gap_seconds))
     is_busy = F.col("user_id").isin(busy_users)
@@ -142,7 +142,9 @@ def numbered_after(rows: DataFrame, earlier_sessions: DataFrame) -> DataFrame:
     return rows.withColumn("session_num", shifted).drop("taken")
 
 
-def _find_busy_users(events: DataFrame, gap_seconds: int) -> tuple[list[str], bool]:
+def find_busy_users(
+    events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS
+) -> tuple[list[str], bool]:
     """The busy users, and whether one of their slots is as busy as that by itself."""
     settings = events.sparkSession.conf
     least = int(settings.get(BUSY_EVENTS_SETTING, str(_BUSY_EVENTS)))

@@ -29,7 +29,7 @@ def stream_bronze_to_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
     for lines in in_instalments(inputs.landing_lines(spark, sf_dir), "landed_at"):
         landing.land_lines(lines, path("bronze"))
         arriving = landing.stream_landed(spark, path("bronze"))
-        await_all([ingest.start_cleaning(arriving, silver, path("checkpoint"))])
+        await_all(ingest.start_cleaning(arriving, silver, path("checkpoint")))
     return silver.read()
 
 

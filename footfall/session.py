@@ -10,6 +10,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Hash joins replace sort-merge joins once every partition is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Loops and micro-batches run the same plans again and again; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

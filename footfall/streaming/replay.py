@@ -38,14 +38,13 @@ def replay(instalments: Sequence[DataFrame], job: StreamingJob, *tables) -> None
         for instalment in instalments:
             instalment.write.parquet(inbox, mode="append")
             stream = spark.readStream.schema(instalment.schema).parquet(inbox)
-            started = job(stream, *tables, scratch.path("checkpoint"))
-            await_all([started] if isinstance(started, StreamingQuery) else started)
+            await_all(job(stream, *tables, scratch.path("checkpoint")))
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
+def await_all(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
     """Wait until the queries have ended; if one fails, stop the others and raise its error."""
+    running = queries = [started] if isinstance(started, StreamingQuery) else started
     try:
-        running = list(queries)
         while running:
             running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:

@@ -10,17 +10,18 @@ from tests import odd_shop
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A small session whose time zone is not UTC, so that any dependence on it shows."""
+    """A small session that retries failed tasks, and whose time zone is deliberately not UTC."""
     session = build_session(
         "footfall tests",
         {
-            "spark.master": "local[8]",
+            "spark.master": "local[8,2]",
             "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "4",
-            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -53,6 +54,13 @@ def several_partitions(settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture(params=["busy", "crowded"])
+def split_users(request, monkeypatch, several_partitions):
+    """Send some users of the odd shop the way of busy users, with or without a crowded slot."""
+    found = ["kiosk", "ann", "bo", "lost", ""], request.param == "crowded"
+    monkeypatch.setattr("footfall.operators.timelines.find_busy_users", lambda *_: found)
+
+
 @pytest.fixture(scope="session")
 def medium_dir():
     """Some thirteen thousand events with the usual dirt."""

@@ -1,7 +1,8 @@
 """Five small input tables full of awkward cases. Everything here is made up for the tests.
 
 One account holds a third of the events, in a session that lasts for days. Times tie, pauses lie on
-either side of the inactivity gap, and visits cross midnight and a change to summer time.
+either side of the inactivity gap, visits cross midnight and a change to summer time, and some clocks
+stand at the ends of the calendar.
 """
 
 import json
@@ -38,13 +39,14 @@ def write(folder, seed=0):
     """Write the tables to ``folder`` and return its name."""
     chance = random.Random(seed)
     processed = _processed_events(chance)
-    deliveries = _deliveries(chance, processed)
+    recent = [row for row in processed if not row["dt"] or row["dt"].year == 2025]
+    deliveries = _deliveries(chance, recent)
     return write_inputs(
         folder,
         processed_events=processed,
         raw_events=deliveries,
         landing_lines=_lines(chance, deliveries),
-        stored_sessions=_stored_sessions(chance, processed),
+        stored_sessions=_stored_sessions(chance, recent),
         stored_daily_metrics=_stored_days(chance),
     )
 
@@ -68,6 +70,8 @@ def _processed_events(chance):
     events = _wander(chance, "kiosk", at("03-03 22:00"), 130, [0, 1, 600, 1799, 1800, 1800])
     events += _wander(chance, "kiosk", at("03-09 02:30"), 60, [0, 0, 0, 1])
     events += _wander(chance, "bo", datetime(1969, 12, 31, 23, 50), 4, [299])
+    events += _wander(chance, "cy", datetime(1, 1, 1, 12), 2)
+    events += _wander(chance, "di", datetime(9999, 12, 31, 12), 2)
     for user in USERS:
         for start in VISIT_STARTS:
             events += _wander(chance, user, at(start), chance.choice([0, 1, 3, 8, 16]))

@@ -8,6 +8,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from footfall import schemas
@@ -69,6 +70,11 @@ def write_inputs(folder, **tables):
     return str(folder)
 
 
+def read_input(folder, name="processed_events"):
+    """A table of a source folder as a list of dictionaries."""
+    return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
+
+
 def ask_duckdb(folder, statement):
     """The column names and rows of a statement over a source folder."""
     with duckdb.connect() as connection:
@@ -84,7 +90,9 @@ def rows(result):
     def order(row):
         return [(v is None, f"{v:.7e}" if isinstance(v, float) else str(v)) for v in row]
 
-    return sorted(map(tuple, result.collect() if hasattr(result, "collect") else result), key=order)
+    if isinstance(result, DataFrame):
+        result = zip(*[column.to_pylist() for column in result.toArrow().columns])
+    return sorted(map(tuple, result), key=order)
 
 
 def assert_same_rows(actual, expected):
