@@ -13,14 +13,18 @@ from footfall.workspace import materialize
 
 _SHARE_BINS = 5
 
+# How much a session counts as company for those one bin away.
+_NEIGHBOUR_WEIGHT = 1 / 8
+
 
 def score_sessions(events: DataFrame) -> DataFrame:
     """Each dated session with an ``unusual_score`` and the trait that adds most to it.
 
-    Every trait of length, pace and event mix is put into a coarse bin. A trait's surprise is the
-    number of bits by which its bin is rarer than the trait's commonest one, and the score is the
-    sum of the surprises: 0 for a thoroughly ordinary session. No shape of distribution is assumed,
-    and a few extreme sessions cannot shift what counts as normal.
+    Every trait of length, pace and event mix is put into a coarse bin. Its surprise is the number
+    of bits by which other sessions are rarer in and around that bin than around the commonest one,
+    so it goes on growing with the distance from everyone else. The score adds up the surprises and
+    is 0 for a thoroughly ordinary session. The shares of the event types depend on each other, so
+    only the most surprising of them counts.
     """
     measures = {stage: count_of(stage) for stage in FUNNEL_STAGES}
     measures["missing_page"] = Measure(F.sum, F.col("page_url").isNull().cast("int"))
@@ -37,10 +41,12 @@ def score_sessions(events: DataFrame) -> DataFrame:
     # No trait has more than 64 bins, so the whole model is a few hundred numbers.
     counts = defaultdict(dict)
     cells = binned.unpivot([], list(traits), "trait", "bin").groupBy("trait", "bin").count()
-    for trait, number, count in cells.collect():
+    for trait, number, count in sorted(cells.collect()):
         counts[trait][number] = count
 
     bits = {name: _surprise(value, counts[name]) for name, value in traits.items()}
+    mix = [f"{stage}_share" for stage in FUNNEL_STAGES]
+    score = sum([F.col(name) for name in bits if name not in mix], F.greatest(*mix))
     surprises = [F.struct(F.col(name).alias("bits"), F.lit(name).alias("trait")) for name in bits]
     greatest = F.greatest(*surprises)
     return sessions.withColumns(bits).select(
@@ -49,14 +55,21 @@ def score_sessions(events: DataFrame) -> DataFrame:
         "num_events",
         "duration_seconds",
         F.try_divide(seconds, size - 1).alias("seconds_per_event"),
-        sum(map(F.col, bits)).alias("unusual_score"),
+        score.alias("unusual_score"),
         F.when(greatest["bits"] > 0, greatest["trait"]).alias("most_unusual_trait"),
     )
 
 
 def _surprise(bin_number: Column, counts: dict[int, int]) -> Column:
-    commonest = max(counts.values(), default=1)
-    bits = [math.log2(commonest / counts.get(n, 1)) for n in range(max(counts, default=0) + 1)]
+    def company(number: int) -> float:
+        """The other sessions in and around a bin, as one of its own sessions sees them."""
+        others = {**counts, number: counts.get(number, 1) - 1}
+        return sum(count * _NEIGHBOUR_WEIGHT ** abs(n - number) for n, count in others.items())
+
+    if sum(counts.values()) < 2:
+        return F.lit(0.0)
+    densities = [company(number) for number in range(max(counts) + 1)]
+    bits = [math.log2(max(densities) / density) for density in densities]
     return F.get(F.lit(bits), bin_number.cast("int"))
 
 
