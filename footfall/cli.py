@@ -13,25 +13,28 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from footfall import workspace
+from footfall.functions.times import date_range
+from footfall.operators.cleaning import Rules
 from footfall.plans import incremental, loading
 from footfall.plans.backfill import backfill
 from footfall.plans.daily_run import StageError, Zones, run_daily
-from footfall.plans.gate import QualityError, check_warehouse
+from footfall.plans.gate import QualityError, check_silver, check_warehouse
 from footfall.plans.gold import run_analytics
 from footfall.plans.silver import run_cleaning
 from footfall.queries.catalog import find_queries
-from footfall.schemas import SESSION_GAP_SECONDS
+from footfall.schemas import FUNNEL_STAGES, SESSION_GAP_SECONDS
 from footfall.session import build_session
 from footfall.sources.lake import gold_tables, incremental_gold_tables, silver_table
-from footfall.sources.landing import read_landed, stream_landed
+from footfall.sources.landing import archive_closed_days, read_landed, stream_landed
 from footfall.sources.warehouse import Warehouse
 from footfall.streaming.ingest import start_cleaning
-from footfall.streaming.runtime import EventLog
+from footfall.streaming.runtime import EventLog, prefer_disk_state
 from footfall.streaming.sessions import start_sessions
 
 PASSWORD_VARIABLE = "WAREHOUSE_PASSWORD"
 
 Arguments = argparse.Namespace
+Command = Callable[[SparkSession, Arguments], None]
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -52,7 +55,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _clean(spark: SparkSession, arguments: Arguments) -> None:
     """Validate and deduplicate landed JSON files into silver."""
-    run_cleaning(spark, arguments.bronze, arguments.silver)
+    run_cleaning(spark, arguments.bronze, arguments.silver, _rules(arguments))
 
 
 def _sessionize(spark: SparkSession, arguments: Arguments) -> None:
@@ -70,6 +73,12 @@ def _validate(spark: SparkSession, arguments: Arguments) -> None:
     check_warehouse(spark, _warehouse(arguments), enforce=not arguments.report_only)
 
 
+def _validate_silver(spark: SparkSession, arguments: Arguments) -> None:
+    """Run the quality gate on silver."""
+    events = silver_table(spark, arguments.silver).require().read()
+    check_silver(events, enforce=not arguments.report_only)
+
+
 def _run(spark: SparkSession, arguments: Arguments) -> None:
     """Clean, sessionize, load and validate."""
     run_daily(
@@ -78,6 +87,7 @@ def _run(spark: SparkSession, arguments: Arguments) -> None:
         _warehouse(arguments),
         enforce=not arguments.report_only,
         progress_path=arguments.progress,
+        rules=_rules(arguments),
         gap_seconds=arguments.gap_seconds,
     )
 
@@ -92,24 +102,42 @@ def _backfill(spark: SparkSession, arguments: Arguments) -> None:
 def _load_days(spark: SparkSession, arguments: Arguments) -> None:
     """Load only a range of dates from gold into the warehouse."""
     gold = gold_tables(spark, arguments.gold)
-    loading.load_days(gold, _warehouse(arguments), arguments.first, arguments.last)
+    facts = loading.sql_fact_tables(spark, _warehouse(arguments))
+    loading.load_days(gold, facts, date_range(arguments.first, arguments.last))
 
 
 def _refresh(spark: SparkSession, arguments: Arguments) -> None:
-    """Merge what landed on a range of dates into silver and update the incremental gold tables."""
-    silver = silver_table(spark, arguments.silver)
-    gold = incremental_gold_tables(spark, arguments.gold)
-    if gold.daily_metrics.read().isEmpty():
-        incremental.initialise(silver.read(), *gold)
-    landed = read_landed(spark, arguments.bronze)
-    batch = landed.where(landed["landing_dt"].between(arguments.first, arguments.last))
-    incremental.apply_batch(batch, silver, *gold)
+    """Carry what landed on a range of dates into silver, incremental gold and any warehouse."""
+    warehouse = _warehouse(arguments) if arguments.jdbc_url else None
+    incremental.run_incremental(
+        read_landed(spark, arguments.bronze, date_range(arguments.first, arguments.last)),
+        silver_table(spark, arguments.silver),
+        incremental_gold_tables(spark, arguments.gold),
+        warehouse and loading.sql_fact_tables(spark, warehouse),
+        _rules(arguments),
+    )
+    if warehouse:
+        check_warehouse(spark, warehouse, enforce=not arguments.report_only)
+
+
+def _archive(spark: SparkSession, arguments: Arguments) -> None:
+    """Copy the many small files of past landing days into a few large ones."""
+    archive_closed_days(spark, arguments.bronze)
 
 
 def _stream_clean(spark: SparkSession, arguments: Arguments) -> None:
     """Append landed files to silver as they arrive."""
+    prefer_disk_state(spark)
     landed, silver = stream_landed(spark, arguments.bronze), silver_table(spark, arguments.silver)
-    start_cleaning(landed, silver, arguments.checkpoint, arguments.interval).awaitTermination()
+    query = start_cleaning(
+        landed,
+        silver,
+        arguments.checkpoint,
+        arguments.interval,
+        arguments.memory_days,
+        _rules(arguments),
+    )
+    query.awaitTermination()
 
 
 def _stream_sessions(spark: SparkSession, arguments: Arguments) -> None:
@@ -135,46 +163,63 @@ def _warehouse(arguments: Arguments) -> Warehouse:
     return Warehouse(arguments.jdbc_url, arguments.db_user, os.environ.get(PASSWORD_VARIABLE))
 
 
+def _rules(arguments: Arguments) -> Rules:
+    return Rules(tuple(arguments.event_types), not arguments.drop_undated, arguments.mend)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands."""
-    day = {"required": True, "type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+    day, switch = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}, {"action": "store_true"}
     options = {
-        "--bronze": {"required": True, "help": "folder of the landed JSON files"},
-        "--silver": {"required": True, "help": "folder of the cleaned events"},
-        "--gold": {"required": True, "help": "folder of the session and daily tables"},
-        "--jdbc-url": {"required": True, "help": "address of the warehouse"},
+        "--bronze": {"help": "folder of the landed JSON files"},
+        "--silver": {"help": "folder of the cleaned events"},
+        "--gold": {"help": "folder of the session and daily tables"},
+        "--jdbc-url": {"help": "address of the warehouse"},
         "--db-user": {"help": f"warehouse user; the password is taken from {PASSWORD_VARIABLE}"},
+        "--event-types": {"nargs": "+", "default": FUNNEL_STAGES, "help": "the types to accept"},
+        "--drop-undated": {**switch, "help": "drop events whose time cannot be read"},
+        "--mend": {**switch, "help": "first put right types and times that are spelled otherwise"},
         "--gap-seconds": {"type": int, "default": SESSION_GAP_SECONDS, "help": "inactivity gap"},
-        "--report-only": {"action": "store_true", "help": "do not fail on a failed check"},
+        "--report-only": {**switch, "help": "do not fail on a failed check"},
         "--progress": {"help": "folder of this one run; a restart skips the stages noted there"},
         "--first": {**day, "help": "first date, included"},
         "--last": {**day, "help": "last date, included"},
-        "--checkpoint": {"required": True, "help": "folder of the stream's progress and state"},
+        "--checkpoint": {"help": "folder of the stream's progress and state"},
         "--interval": {"help": "run every interval, such as '1 minute'; else catch up and stop"},
-        "--tables": {"required": True, "help": "folder of the five input tables"},
+        "--memory-days": {"type": int, "help": "forget an event id after so many landing days"},
+        "--tables": {"help": "folder of the five input tables"},
         "--output": {"help": "new folder for the result, as Parquet"},
         "name": {"choices": sorted(find_queries()), "metavar": "name", "help": "%(choices)s"},
     }
     parser = argparse.ArgumentParser(prog="footfall", description="Visitor analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def add(name: str, run: Callable[[SparkSession, Arguments], None], *flags: str) -> None:
+    def add(name: str, run: Command, required: Sequence[str], others: Sequence[str] = ()) -> None:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for flag in flags:
+        for flag in required:
+            command.add_argument(flag, required=True, **options[flag])
+        for flag in others:
             command.add_argument(flag, **options[flag])
 
-    zones, database = ("--bronze", "--silver", "--gold"), ("--jdbc-url", "--db-user")
-    dates, stream = ("--first", "--last"), ("--checkpoint", "--interval")
-    add("clean", _clean, "--bronze", "--silver")
-    add("sessionize", _sessionize, "--silver", "--gold", "--gap-seconds")
-    add("load", _load, "--gold", *database)
-    add("validate", _validate, *database, "--report-only")
-    add("run", _run, *zones, *database, "--gap-seconds", "--report-only", "--progress")
-    add("backfill", _backfill, "--silver", "--gold", *dates, "--gap-seconds")
-    add("load-days", _load_days, "--gold", *database, *dates)
-    add("refresh", _refresh, *zones, *dates)
-    add("stream-clean", _stream_clean, "--bronze", "--silver", *stream)
-    add("stream-sessions", _stream_sessions, "--silver", "--gold", *stream)
-    add("query", _query, "name", "--tables", "--output")
+    zones, dates = ["--bronze", "--silver", "--gold"], ["--first", "--last"]
+    rules, gate = ["--event-types", "--drop-undated", "--mend"], ["--db-user", "--report-only"]
+    add("clean", _clean, ["--bronze", "--silver"], rules)
+    add("sessionize", _sessionize, ["--silver", "--gold"], ["--gap-seconds"])
+    add("load", _load, ["--gold", "--jdbc-url"], ["--db-user"])
+    add("validate", _validate, ["--jdbc-url"], gate)
+    add("validate-silver", _validate_silver, ["--silver"], ["--report-only"])
+    add("run", _run, [*zones, "--jdbc-url"], [*gate, *rules, "--gap-seconds", "--progress"])
+    add("backfill", _backfill, ["--silver", "--gold", *dates], ["--gap-seconds"])
+    add("load-days", _load_days, ["--gold", "--jdbc-url", *dates], ["--db-user"])
+    add("refresh", _refresh, [*zones, *dates], ["--jdbc-url", *gate, *rules])
+    add("archive", _archive, ["--bronze"])
+    add(
+        "stream-clean",
+        _stream_clean,
+        ["--bronze", "--silver", "--checkpoint"],
+        ["--interval", "--memory-days", *rules],
+    )
+    add("stream-sessions", _stream_sessions, ["--silver", "--gold", "--checkpoint"], ["--interval"])
+    add("query", _query, ["--tables"], ["name", "--output"])
     return parser

@@ -1,7 +1,7 @@
 """Arithmetic on UTC times that never consults the session's time zone."""
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,12 @@ WEEK_SECONDS = 7 * DAY_SECONDS
 # The one accepted spelling of an event time: yyyy-MM-ddTHH:mm:ssZ. There is no year 0000.
 _EVENT_TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
 
+# Other clear spellings: with a space, a fraction or an offset, and milliseconds since 1970.
+_LOOSE_TIME_PATTERN = (
+    r"\A(\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d)(?:\.\d+)?(?:Z|([+-](?:0\d|1[0-4]):[0-5]\d))?\z"
+)
+_MILLISECONDS_PATTERN = r"\A(\d{10})\d{3}\z"
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -24,6 +30,30 @@ def parse_event_time(text: Column | str) -> Column:
     return F.when(text.rlike(_EVENT_TIME_PATTERN), text.substr(1, 19).try_cast("timestamp_ntz"))
 
 
+def respell_event_time(text: Column | str) -> Column:
+    """The accepted spelling of a time that is written in another clear way; else null.
+
+    Fractions of a second are cut off, and a time without a zone is taken to be UTC.
+    """
+    text = F.trim(text)
+    on_clock = F.regexp_extract(text, _LOOSE_TIME_PATTERN, 1).try_cast("timestamp_ntz")
+    offset = F.nullif(F.regexp_extract(text, _LOOSE_TIME_PATTERN, 2), F.lit(""))
+    since_1970 = F.regexp_extract(text, _MILLISECONDS_PATTERN, 1).try_cast("long")
+    time = F.coalesce(
+        on_clock - offset.cast("interval hour to minute"),
+        on_clock,
+        plus_seconds(time_literal(date(1970, 1, 1)), since_1970),
+    )
+    return F.concat(F.translate(time.cast("string"), " ", "T"), F.lit("Z"))
+
+
+def date_range(first: date, last: date) -> list[date]:
+    """All days from ``first`` to ``last``, both included."""
+    if first > last:
+        raise ValueError(f"the first date {first} lies after the last date {last}")
+    return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
+
+
 def time_literal(moment: date) -> Column:
     """A naive ``datetime``, or the midnight that starts a ``date``, as a constant."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

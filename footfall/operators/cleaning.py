@@ -5,31 +5,57 @@ applied before the shuffle, so an event that was retried without end costs one r
 the choice is the same on every run.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.events import is_type
-from footfall.functions.times import hour_label, parse_event_time
+from footfall.functions.times import hour_label, parse_event_time, respell_event_time
+from footfall.operators.checks import is_missing, is_not_one_of
 from footfall.schemas import DELIVERY, FUNNEL_STAGES, REQUIRED_FIELDS, SILVER_EVENT
 
 MISSING_FIELD = "missing_field"
 UNKNOWN_TYPE = "unknown_type"
+UNREADABLE_TIME = "unreadable_time"
 DUPLICATE = "duplicate"
 
 # Among the copies of an event the earliest wins; the other fields break ties. Nulls sort first.
 COPY_ORDER = ("event_ts", "user_id", "session_id", "event_type", "page_url", "timestamp")
 
 
-def defect() -> Column:
-    """Why a delivery is invalid, or null. Empty ids and unreadable times are no defects."""
-    incomplete = F.greatest(*[F.col(name).isNull() for name in REQUIRED_FIELDS])
-    known_type = F.coalesce(is_type(*FUNNEL_STAGES), F.lit(False))
-    return F.when(incomplete, MISSING_FIELD).when(~known_type, UNKNOWN_TYPE)
+@dataclass(frozen=True)
+class Rules:
+    """What cleaning accepts. An event always needs its required fields, though they may be empty.
+
+    Attributes:
+        event_types: The accepted types. Those outside the funnel count as activity only.
+        keep_undated: Whether an event whose time cannot be read stays, with a null ``event_ts``.
+        mend: Whether types and times that are merely spelled differently are first put right.
+    """
+
+    event_types: tuple[str, ...] = FUNNEL_STAGES
+    keep_undated: bool = True
+    mend: bool = False
+
+
+DEFAULT_RULES = Rules()
+
 
+def assess(deliveries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add ``event_ts``, null if unreadable, and ``defect``: why a delivery is invalid, or null."""
+    if rules.mend:
+        deliveries = _mended(deliveries, rules.event_types)
+    defect = F.when(is_missing(*REQUIRED_FIELDS), MISSING_FIELD)
+    defect = defect.when(is_not_one_of("event_type", rules.event_types), UNKNOWN_TYPE)
+    if not rules.keep_undated:
+        defect = defect.when(is_missing("event_ts"), UNREADABLE_TIME)
+    timed = deliveries.withColumn("event_ts", parse_event_time("timestamp"))
+    return timed.withColumn("defect", defect)
 
-def valid_copies(deliveries: DataFrame) -> DataFrame:
-    """The deliveries without a defect, with ``event_ts``; it is null if unreadable."""
-    return deliveries.where(defect().isNull()).withColumn("event_ts", parse_event_time("timestamp"))
+
+def valid_copies(deliveries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The deliveries without a defect, with their ``event_ts``."""
+    return assess(deliveries, rules).where(_is_valid()).drop("defect")
 
 
 def with_time_partitions(events: DataFrame) -> DataFrame:
@@ -44,51 +70,49 @@ def least_copies(copies: DataFrame, *totals: Column, by: tuple[str, ...] = ()) -
     return with_time_partitions(winners.select("*", "copy.*").drop("copy"))
 
 
-def clean(deliveries: DataFrame) -> DataFrame:
+def clean(deliveries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Silver rows: one valid copy of each event."""
-    return least_copies(valid_copies(deliveries)).select(*SILVER_EVENT.names)
+    return least_copies(valid_copies(deliveries, rules)).select(*SILVER_EVENT.names)
 
 
-def clean_with_tally(deliveries: DataFrame) -> DataFrame:
+def clean_with_tally(deliveries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The rows of ``clean`` plus one placeholder for each ``defect`` that occurs.
 
     ``deliveries`` is the number of input rows that a row stands for, so that a job can account
     for all its input in the pass that writes its output.
     """
-    valid = F.col("defect").isNull()
-    copies = deliveries.withColumn("defect", defect()).withColumns(
-        {"event_id": F.when(valid, F.col("event_id")), "event_ts": parse_event_time("timestamp")}
-    )
+    id_if_valid = F.when(_is_valid(), F.col("event_id"))
+    copies = assess(deliveries, rules).withColumn("event_id", id_if_valid)
     return least_copies(copies, F.count("*").alias("deliveries"), by=("defect",))
 
 
-def rejected(deliveries: DataFrame) -> DataFrame:
+def rejected(deliveries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every delivery that cleaning drops, with its ``reason``.
 
     The copies of an event first compete with those of their own input partition, and only the
     winner of each goes on to meet the others.
     """
-    order, valid = [*COPY_ORDER, "landed_at"], F.col("reason").isNull()
-    heat = Window.partitionBy("event_id", "reason", "heat").orderBy(*order)
-    beaten = F.coalesce("reason", F.when(F.row_number().over(heat) > 1, DUPLICATE))
+    heat = Window.partitionBy("event_id", "defect", "heat").orderBy(*COPY_ORDER, "landed_at")
+    beaten = F.coalesce("defect", F.when(F.row_number().over(heat) > 1, DUPLICATE))
     return (
-        deliveries.withColumns({"reason": defect(), "heat": F.spark_partition_id()})
-        .withColumn("event_ts", parse_event_time("timestamp"))
-        .withColumn("reason", beaten)
-        .withColumn("heat", F.when(~valid, F.col("heat")))
-        .withColumn("reason", beaten)
-        .where(~valid)
-        .select(*DELIVERY.names, "reason")
+        assess(deliveries, rules)
+        .withColumn("heat", F.spark_partition_id())
+        .withColumn("defect", beaten)
+        .withColumn("heat", F.when(~_is_valid(), F.col("heat")))
+        .withColumn("defect", beaten)
+        .where(~_is_valid())
+        .select(*DELIVERY.names, F.col("defect").alias("reason"))
     )
 
 
 def counts_by_reason(deliveries: DataFrame) -> DataFrame:
     """For each landing day, how many rows were read, dropped for each reason, and kept."""
-    landed = deliveries.groupBy(F.to_date("landed_at").alias("landing_dt")).agg(
+    landed = assess(deliveries).groupBy(F.to_date("landed_at").alias("landing_dt"))
+    landed = landed.agg(
         F.count("*").alias("raw_rows"),
-        F.count_if(defect() == MISSING_FIELD).alias("missing_field_rows"),
-        F.count_if(defect() == UNKNOWN_TYPE).alias("unknown_type_rows"),
-        F.count_if(defect().isNull()).alias("valid_rows"),
+        F.count_if(F.col("defect") == MISSING_FIELD).alias("missing_field_rows"),
+        F.count_if(F.col("defect") == UNKNOWN_TYPE).alias("unknown_type_rows"),
+        F.count_if(_is_valid()).alias("valid_rows"),
     )
     winner = F.min(F.struct(*COPY_ORDER, "landed_at")).alias("winner")
     winners = valid_copies(deliveries).groupBy("event_id").agg(winner)
@@ -104,3 +128,17 @@ def counts_by_reason(deliveries: DataFrame) -> DataFrame:
         F.zeroifnull("kept").alias("kept_rows"),
         F.zeroifnull("undated").alias("kept_undated_rows"),
     )
+
+
+def _is_valid() -> Column:
+    return F.col("defect").isNull()
+
+
+def _mended(deliveries: DataFrame, event_types: tuple[str, ...]) -> DataFrame:
+    tidied = F.lower(F.trim("event_type"))
+    unreadable = parse_event_time("timestamp").isNull()
+    better = {
+        "event_type": F.when(tidied.isin(*event_types), tidied),
+        "timestamp": F.when(unreadable, respell_event_time("timestamp")),
+    }
+    return deliveries.withColumns({name: F.coalesce(text, name) for name, text in better.items()})

@@ -1,11 +1,14 @@
 """Audits of what lands: repeated deliveries, lateness and changes to the JSON fields."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.json_lines import json_type, typed_fields
 from footfall.functions.numbers import sum_if
-from footfall.functions.times import parse_event_time, seconds_between
+from footfall.functions.times import DAY_SECONDS, HOUR_SECONDS, parse_event_time, seconds_between
+from footfall.operators.cleaning import valid_copies
 from footfall.operators.percentiles import histogram, percentile
 from footfall.schemas import EVENT_FIELDS
 from footfall.workspace import materialize
@@ -55,6 +58,31 @@ def landing_lateness(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def arrival_completeness(
+    deliveries: DataFrame, wait_hours: Sequence[int] = (0, 1, 6, 24, 72)
+) -> DataFrame:
+    """For each day and wait after its end, the share of its clean events that had landed by then.
+
+    This tells how long after midnight the daily run should start, and how far back to refresh.
+    """
+    events = valid_copies(deliveries).groupBy("event_id")
+    events = events.agg(
+        # Cleaning keeps an undated copy before any other, and that belongs to no day.
+        F.when(F.count("event_ts") == F.count("*"), F.to_date(F.min("event_ts"))).alias("dt"),
+        F.min("landed_at").alias("landed_at"),
+    )
+    after_day = seconds_between(F.col("dt").cast("timestamp_ntz"), "landed_at") - DAY_SECONDS
+    arrived = F.array(*[F.count_if(after_day < hours * HOUR_SECONDS) for hours in wait_hours])
+    by_wait = F.explode(F.map_from_arrays(F.lit(list(wait_hours)), "arrived"))
+    return (
+        events.dropna(subset="dt")
+        .groupBy("dt")
+        .agg(F.count("*").alias("events"), arrived.alias("arrived"))
+        .select("dt", by_wait.alias("wait_hours", "arrived_events"), "events")
+        .withColumn("completeness", F.col("arrived_events") / F.col("events"))
+    )
+
+
 def schema_drift(lines: DataFrame) -> DataFrame:
     """For each landing day, the top-level fields and JSON types that its objects really hold."""
 

@@ -132,7 +132,7 @@ def _telling_views(views: DataFrame) -> DataFrame:
     begun = F.size(F.filter("spans", lambda span: span["first"] < position()))
     unfinished = F.size(F.filter("spans", lambda span: span["last"] > position()))
     stretches = (
-        skew_join(views, cuts, SESSION_KEY)
+        skew_join(views, materialize(cuts), SESSION_KEY)
         .groupBy(*SESSION_KEY, "section", begun.alias("begun"), unfinished.alias("unfinished"))
         .agg(*_first_and_last())
     )

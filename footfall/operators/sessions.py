@@ -14,6 +14,9 @@ from footfall.operators.slots import with_duration_and_day
 from footfall.operators.timelines import Timelines, per_user
 from footfall.schemas import FUNNEL_STAGES, SESSION_FACTS, SESSION_GAP_SECONDS
 
+# The columns of an event that ``session_facts`` needs.
+SESSION_INPUTS = ("user_id", "event_ts", "event_type", "page_url")
+
 
 def sessionize(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Every event with the pause before it and the number and key of its session."""

@@ -89,7 +89,9 @@ class BusyTimelines(Timelines):
 
     def with_session_number(self) -> DataFrame:
         undated = self.events.where(~is_dated())
-        dated = numbered_after(self.with_session().drop("session_start"), undated)
+        # One row for each busy user, of whom there are at most _MOST_BUSY_USERS.
+        taken = F.broadcast(undated.groupBy("user_id").count())
+        dated = numbered_after(self.with_session().drop("session_start"), taken)
         undated = with_row_number(undated, "session_num", ["user_id"], ["event_id"])
         return dated.unionByName(undated, allowMissingColumns=True)
 
@@ -134,11 +136,10 @@ def with_next_of_user(events: DataFrame, *columns: str) -> DataFrame:
     return per_user(dated, lambda users: users.with_next(users.events, ["user_id"], *columns))
 
 
-def numbered_after(rows: DataFrame, earlier_sessions: DataFrame) -> DataFrame:
-    """Raise ``session_num`` by the number of rows that the user has in ``earlier_sessions``."""
-    taken = earlier_sessions.groupBy("user_id").agg(F.count("*").alias("taken"))
+def numbered_after(rows: DataFrame, taken: DataFrame) -> DataFrame:
+    """Raise ``session_num`` by the ``count`` of earlier sessions that a user has in ``taken``."""
     shifted = F.col("session_num") + F.zeroifnull("taken")
-    rows = skew_join(rows, taken, ["user_id"], "left")
+    rows = skew_join(rows, taken.withColumnRenamed("count", "taken"), ["user_id"], "left")
     return rows.withColumn("session_num", shifted).drop("taken")
 
 

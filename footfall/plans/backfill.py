@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.times import seconds_between, time_literal
+from footfall.functions.times import date_range, seconds_between, time_literal
 from footfall.operators.daily import daily_metrics
 from footfall.operators.sessions import session_facts, with_session_key
 from footfall.operators.skew import skew_join
@@ -30,15 +30,13 @@ def backfill(
     range are read. Session numbers go on from the user's stored earlier sessions. Later dates keep
     their keys, so if a user's number of sessions changes, extend the range to the last date.
     """
-    if first > last:
-        raise ValueError(f"the first date {first} lies after the last date {last}")
-    days = [first + offset * _DAY for offset in range((last - first).days + 1)]
-    in_range = F.col("dt").between(first, last)
+    days, in_range = date_range(first, last), F.col("dt").between(first, last)
     with Scratch(silver.sparkSession) as scratch:
         events = _events_needed(silver, first, last, gap_seconds, scratch)
         facts = scratch.keep(session_facts(events, gap_seconds))
         earlier = gold.sessions.read().where(F.col("dt").isNull() | (F.col("dt") < first))
-        sessions = with_session_key(numbered_after(_renumbered(facts.where(in_range)), earlier))
+        taken = earlier.groupBy("user_id").count()
+        sessions = with_session_key(numbered_after(_renumbered(facts.where(in_range)), taken))
         gold.sessions.replace_days(sessions, days)
         gold.daily_metrics.replace_days(daily_metrics(facts).where(in_range), days)
     log.info("rebuilt the %d days from %s to %s", len(days), first, last)

@@ -19,13 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.times import date_literal, days_spanned, is_one_of_days, time_literal
-from footfall.operators.cleaning import clean
+from footfall.operators.cleaning import DEFAULT_RULES, Rules, clean
 from footfall.operators.daily import daily_metrics
-from footfall.operators.sessions import session_facts
+from footfall.operators.sessions import SESSION_INPUTS, session_facts
+from footfall.plans.loading import FactTables, load_days, load_session_days, upsert_days
 from footfall.plans.merge import EventChanges, find_changes, find_events_of
 from footfall.plans.user_days import DayReader, UserDays
 from footfall.schemas import SESSION_FACTS, SESSION_GAP_SECONDS, SESSION_KEY
-from footfall.sources.lake import ParquetTable
+from footfall.sources.lake import Gold, ParquetTable
 from footfall.workspace import Scratch
 
 log = logging.getLogger(__name__)
@@ -60,14 +61,42 @@ class SessionRefresh:
 
 
 def initialise(
-    events: DataFrame, sessions: ParquetTable, daily: ParquetTable | None = None
+    events: DataFrame,
+    sessions: ParquetTable,
+    daily: ParquetTable | None = None,
+    facts: FactTables | None = None,
 ) -> None:
-    """Compute the session facts, and the daily table if there is one, from scratch."""
+    """Compute the session facts and any daily table from scratch, and load any fact tables.
+
+    The daily table is written last, so a row in it shows that everything else was completed.
+    """
     sessions.replace(session_facts(events))
+    if facts:
+        load_session_days(sessions.read(), facts.sessions)
+        upsert_days(daily_metrics(sessions.read()), facts.daily_metrics)
     if daily:
         daily.replace(daily_metrics(sessions.read()))
 
 
+def run_incremental(
+    deliveries: DataFrame,
+    silver: ParquetTable,
+    gold: Gold,
+    facts: FactTables | None = None,
+    rules: Rules = DEFAULT_RULES,
+) -> frozenset[date]:
+    """Carry raw deliveries into silver, gold and any fact tables; return the affected days.
+
+    This is the daily run for a history that is too large to recompute. The first run builds gold
+    from the stored silver table and loads all its days.
+    """
+    if gold.daily_metrics.read().isEmpty():
+        initialise(silver.read(), *gold, facts)
+    with Scratch(silver.spark) as scratch:
+        changes = find_changes(scratch.keep(clean(deliveries, rules)), silver, scratch)
+        return apply_changes(changes, *gold, scratch, facts).days
+
+
 def apply_batch(
     deliveries: DataFrame,
     silver: ParquetTable,
@@ -95,12 +124,18 @@ def erase_users(
 
 
 def apply_changes(
-    changes: EventChanges, sessions: ParquetTable, daily: ParquetTable | None, scratch: Scratch
+    changes: EventChanges,
+    sessions: ParquetTable,
+    daily: ParquetTable | None,
+    scratch: Scratch,
+    facts: FactTables | None = None,
 ) -> SessionRefresh:
-    """Carry changes to the events into the sessions, any daily table and then silver."""
+    """Carry changes to the events into the sessions, any daily and fact tables, and then silver."""
     refresh = refresh_sessions(sessions, changes.read_days, changes.rows, scratch)
     if daily:
         refresh_days(daily, sessions, refresh.days)
+    if facts:
+        load_days(Gold(sessions, daily), facts, refresh.days)
     changes.commit()
     log.info("the changed events touched %d days", len(refresh.days))
     return refresh
@@ -124,7 +159,9 @@ def refresh_sessions(
     )
     stale_days = stale.select("user_id", F.explode(span).alias("dt"))
     scope = touched.plus(stale_days, set().union(*seen["spans"]))
-    fresh = touched.overlapping(session_facts(scope.events(read_events)))
+    # Sessionizing reads its input more than once, which would repeat the joins that select it.
+    events = scratch.keep(scope.events(read_events).select(*SESSION_INPUTS))
+    fresh = touched.overlapping(session_facts(events))
 
     figures = F.struct(*[name for name in SESSION_FACTS.names if name not in SESSION_KEY])
     old = stale.select(*SESSION_KEY, figures.alias("old"))

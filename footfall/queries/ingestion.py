@@ -14,7 +14,7 @@ from footfall.workspace import Scratch
 
 
 def landed_files(spark: SparkSession, sf_dir: str) -> str:
-    """Restore the archived lines to a fresh bronze zone and return its path."""
+    """Restore the stored lines to a fresh bronze zone and return its path."""
     bronze = Scratch(spark).path("bronze")
     landing.land_lines(inputs.landing_lines(spark, sf_dir), bronze)
     return bronze
@@ -53,6 +53,48 @@ BRONZE_LINES_SQL = f"""
 """
 
 
+def bronze_archive_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive the small files of past landing days, and return the bronze zone as it then reads."""
+    bronze = landed_files(spark, sf_dir)
+    landing.archive_closed_days(spark, bronze)
+    return landing.read_landed(spark, bronze)
+
+
+def clean_events(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One valid copy of each delivered event, without storing a table."""
+    return cleaning.clean(inputs.raw_events(spark, sf_dir))
+
+
+CLEAN_EVENTS_SQL = f"SELECT *, {sql.PARTITIONS} FROM {sql.cleaned('raw_events')}"
+
+
+def mended_events(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The dated events that cleaning keeps once misspelled types and times are put right."""
+    rules = cleaning.Rules(keep_undated=False, mend=True)
+    return cleaning.clean(inputs.raw_events(spark, sf_dir), rules)
+
+
+_LOOSE_TIME = r"^(\d{4}-\d\d-\d\d)[T ](\d\d:\d\d:\d\d)(?:\.\d+)?(?:Z|([+-])(\d\d):(\d\d))?$"
+
+_MENDED_DELIVERIES = f"""(
+    WITH pieces AS (
+        SELECT *, trim("timestamp") AS sent,
+               unnest(regexp_extract(sent, '{_LOOSE_TIME}', ['d', 't', 'sign', 'h', 'm']))
+        FROM raw_events
+    ), times AS (
+        SELECT *, CASE WHEN regexp_full_match(sent, '[0-9]{{13}}')
+                           THEN make_timestamp(try_cast(sent[:10] AS BIGINT) * 1000000)
+                       ELSE try_strptime(d || ' ' || t, '%Y-%m-%d %H:%M:%S') - to_minutes(coalesce(
+                           try_cast(sign || h AS INT) * 60 + try_cast(sign || m AS INT), 0))
+                  END AS meant
+        FROM pieces)
+    SELECT event_id, user_id, session_id, lower(trim(event_type)) AS event_type, page_url,
+           strftime(meant, '%Y-%m-%dT%H:%M:%SZ') AS "timestamp"
+    FROM times)"""
+
+MENDED_EVENTS_SQL = f"SELECT *, {sql.PARTITIONS} FROM {sql.cleaned(_MENDED_DELIVERIES)}"
+
+
 def bronze_to_silver_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the cleaning job on the landed files and return the silver table."""
     output_path = Scratch(spark).path("silver")
@@ -176,6 +218,25 @@ LANDING_LATENESS_SQL = f"""
 """
 
 
+def arrival_completeness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each day had landed by its end and at later times, to schedule the daily run."""
+    return deliveries.arrival_completeness(inputs.raw_events(spark, sf_dir))
+
+
+ARRIVAL_COMPLETENESS_SQL = f"""
+    SELECT event_ts::DATE AS dt, wait_hours,
+           count(*) FILTER (first_landed < event_ts::DATE + to_hours(24 + wait_hours))
+               AS arrived_events,
+           count(*) AS events, arrived_events / count(*) AS completeness
+    FROM {sql.cleaned("raw_events")}
+    JOIN (SELECT event_id, min(landed_at) AS first_landed
+          FROM raw_events WHERE {sql.VALID} GROUP BY 1) USING (event_id),
+         (VALUES (0), (1), (6), (24), (72)) AS waits(wait_hours)
+    WHERE event_ts IS NOT NULL
+    GROUP BY 1, 2
+"""
+
+
 def raw_schema_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fields and types that the landed JSON holds each day, to catch changes by producers."""
     return deliveries.schema_drift(inputs.landing_lines(spark, sf_dir))

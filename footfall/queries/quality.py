@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import quality
-from footfall.plans.gate import check_tables
+from footfall.plans.gate import check_silver, check_tables
 from footfall.queries import sql
 from footfall.sources.inputs import processed_events, stored_daily_metrics, stored_sessions
 
@@ -29,6 +29,28 @@ GATE_REPORT_SQL = """
 """
 
 
+def silver_quality_gate(spark: SparkSession, sf_dir: str, enforce: bool = False) -> DataFrame:
+    """The gate's report on the ids, required fields, times and partitions of cleaned events."""
+    return check_silver(processed_events(spark, sf_dir), enforce).report
+
+
+SILVER_REPORT_SQL = f"""
+    SELECT *, violations = 0 AS passed FROM (
+        SELECT 'duplicate_event_ids' AS check_name, count(*) AS violations
+        FROM (SELECT 1 FROM processed_events GROUP BY event_id HAVING count(*) > 1)
+        UNION ALL
+        SELECT 'missing_required_field', count(*) FROM processed_events
+        WHERE event_id IS NULL OR user_id IS NULL OR "timestamp" IS NULL OR event_type IS NULL
+        UNION ALL
+        SELECT 'time_differs_from_text', count(*) FROM processed_events
+        WHERE event_ts IS DISTINCT FROM {sql.EVENT_TIME}
+        UNION ALL
+        SELECT 'wrong_partition', count(*) FROM processed_events
+        WHERE dt IS DISTINCT FROM event_ts::DATE
+           OR "hour" IS DISTINCT FROM strftime(event_ts, '%H'))
+"""
+
+
 def dq_duplicate_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The keys behind a failed uniqueness check, telling double loads from conflicts."""
     return quality.duplicate_sessions(stored_sessions(spark, sf_dir))

@@ -29,6 +29,14 @@ def existing(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str
     return [path for path in paths if storage.exists(as_path(path))]
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly inside ``folder``, which must exist."""
+    storage, location = locate(spark, folder)
+    if not storage.exists(location):
+        raise FileNotFoundError(f"no folder at {folder}")
+    return [entry.getPath().getName() for entry in storage.listStatus(location)]
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, with any missing parent folders, unless it is there already."""
     storage, location = locate(spark, path)

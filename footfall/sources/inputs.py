@@ -21,7 +21,7 @@ def raw_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def landing_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The archived lines of landed JSON files."""
+    """The lines of landed JSON files, one row each."""
     return _read(spark, folder, "landing_lines", schemas.LANDING_LINE)
 
 

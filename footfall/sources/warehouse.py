@@ -6,7 +6,7 @@ them, so a reader never sees half a load. The SQL is written for PostgreSQL and
 
 import logging
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
@@ -29,6 +29,13 @@ _JDBC_CLASSES = {
     "jdbc:postgresql:": "org.postgresql.Driver",
     "jdbc:derby:": "org.apache.derby.jdbc.EmbeddedDriver",
 }
+_SCRATCH_DERBY_PROPERTIES = {
+    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
+    # A database that lives for one query need not wait for the disk.
+    "derby.system.durability": "test",
+    # Parallel writers can never get a table lock, and would keep trying to.
+    "derby.locks.escalationThreshold": "2000000000",
+}
 
 
 @dataclass(frozen=True)
@@ -90,14 +97,15 @@ def scratch_warehouse(spark: SparkSession) -> Warehouse:
     if not is_local(spark):
         raise RuntimeError(f"set {SCRATCH_URL_SETTING} to a database that all executors can reach")
     properties = spark._jvm.java.lang.System.getProperties()
-    properties.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    for name, value in _SCRATCH_DERBY_PROPERTIES.items():
+        properties.putIfAbsent(name, value)
     folder = Scratch(spark).path("warehouse").removeprefix("file:")
     return Warehouse(f"jdbc:derby:directory:{folder};create=true")
 
 
 @dataclass(frozen=True)
 class SqlTable:
-    """A warehouse table with the same ``read``, ``replace`` and ``upsert`` as a Parquet table."""
+    """A warehouse table that is read, replaced and upserted like a Parquet table."""
 
     spark: SparkSession
     warehouse: Warehouse
@@ -135,16 +143,15 @@ class SqlTable:
             self._execute(*retire, rename.format(staging, self.name))
         return count
 
-    def replace_range(self, rows: DataFrame, first: date, last: date) -> None:
-        """Make ``rows`` the content of the days from ``first`` to ``last``, both included."""
+    def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
+        """Make ``rows`` the content of these values of ``dt``; other days stay as they are."""
         if not self.exists():
             self.replace(rows)
-            return
-        with self._staged(rows) as (staging, _):
-            self._execute(
-                f"DELETE FROM {self.name} WHERE \"dt\" BETWEEN '{first}' AND '{last}'",
-                self._copy_from(staging),
-            )
+        elif days:
+            listed = ", ".join(f"'{day.isoformat()}'" for day in sorted(days))
+            with self._staged(rows) as (staging, _):
+                clear = f'DELETE FROM {self.name} WHERE "dt" IN ({listed})'
+                self._execute(clear, self._copy_from(staging))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add ``rows`` in place of all stored rows that have the same non-null ``keys``."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.times import DAY_SECONDS, HOUR_SECONDS, floor_time
-from footfall.operators.cleaning import defect, valid_copies, with_time_partitions
+from footfall.operators import cleaning
 from footfall.schemas import DOUBLE, EVENT_FIELDS, FLAG, LONG, TIME, schema_of
 from footfall.sources.lake import ParquetTable
 from footfall.streaming.runtime import start_appending, start_batches
@@ -33,14 +33,16 @@ def start_cleaning(
     checkpoint: str,
     interval: str | None = None,
     memory_days: int | None = None,
+    rules: cleaning.Rules = cleaning.DEFAULT_RULES,
 ) -> StreamingQuery:
     """Append the first valid copy of each landed event to silver, exactly once.
 
-    A copy may come at any later time, so the state keeps every id; use the RocksDB state store for
-    a large stream. With ``memory_days``, an id is forgotten once the landing date has moved on by
-    more than that, and files that turn up in still older folders are ignored.
+    A copy may come at any later time, so the state keeps every id; see ``prefer_disk_state``. With
+    ``memory_days``, an id is forgotten once the landing date has moved on by more than that, and
+    files that turn up in still older folders are ignored.
     """
-    copies = _without_close_repeats(valid_copies(landed.select(*EVENT_FIELDS, "landing_dt")))
+    copies = cleaning.valid_copies(landed.select(*EVENT_FIELDS, "landing_dt"), rules)
+    copies = _without_close_repeats(copies)
     if memory_days is None:
         events = copies.dropDuplicates(["event_id"])
     else:
@@ -50,7 +52,7 @@ def start_cleaning(
     # A live batch falls into a single hour, so the writers of an hour grow with the cluster.
     writers = math.ceil(silver.spark.sparkContext.defaultParallelism / _CORES_PER_FILE_OF_AN_HOUR)
     writer = F.pmod(F.xxhash64("event_id"), F.lit(writers))
-    rows = with_time_partitions(events).repartition(*silver.partition_by, writer)
+    rows = cleaning.with_time_partitions(events).repartition(*silver.partition_by, writer)
     return start_appending(rows, silver, checkpoint, interval)
 
 
@@ -80,8 +82,9 @@ def start_quality_watch(
     landed, invalid = F.col("landed_rows"), F.col("invalid_rows")
     alert = (landed >= LEAST_ROWS_TO_ALERT) & (invalid * 100 > landed * TOLERATED_PERCENT)
     hours = (
-        deliveries.groupBy(floor_time("landed_at", HOUR_SECONDS).alias("hour_start"))
-        .agg(F.count("*").alias("landed_rows"), F.count(defect()).alias("invalid_rows"))
+        cleaning.assess(deliveries)
+        .groupBy(floor_time("landed_at", HOUR_SECONDS).alias("hour_start"))
+        .agg(F.count("*").alias("landed_rows"), F.count("defect").alias("invalid_rows"))
         .withColumns({"invalid_rate": invalid / landed, "alert": alert})
     )
 

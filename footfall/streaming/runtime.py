@@ -14,6 +14,19 @@ from footfall.sources.lake import ParquetTable
 _LOGGED_EVENT = schema_of(
     event_id=TEXT, user_id=TEXT, event_type=TEXT, page_url=TEXT, event_ts=TIME, dt=DATE, batch=LONG
 )
+_DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def prefer_disk_state(spark: SparkSession) -> None:
+    """Keep the state of new streams in RocksDB and off the heap, unless the session says how."""
+    for setting, value in _DISK_STATE.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
 
 
 def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:

@@ -10,14 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.events import is_dated, is_type
-from footfall.functions.times import (
-    HOUR_SECONDS,
-    days_spanned,
-    epoch_seconds,
-    parse_event_time,
-    seconds_between,
-)
-from footfall.operators.cleaning import defect, least_copies
+from footfall.functions.times import HOUR_SECONDS, days_spanned, epoch_seconds, seconds_between
+from footfall.operators.cleaning import Rules, assess, least_copies
 from footfall.plans.incremental import apply_changes, refresh_days, refresh_sessions
 from footfall.plans.merge import find_changes
 from footfall.schemas import DELIVERY, INT, LONG, SESSION_GAP_SECONDS, TEXT, TIME, schema_of
@@ -73,11 +67,9 @@ def start_delivery_sessions(
     event. It also knows the latest time of any copy, which tells in which days of silver an
     outdated version can lie.
     """
-    distance = F.abs(seconds_between("event_ts", "landed_at"))
-    mistimed = F.when(distance.isNull(), "unreadable_time")
-    mistimed = mistimed.when(distance > tolerance_seconds, "not_on_time")
-    rows = deliveries.withColumn("event_ts", parse_event_time("timestamp"))
-    rows = rows.withColumn("reason", F.coalesce(defect(), mistimed))
+    mistimed = F.abs(seconds_between("event_ts", "landed_at")) > tolerance_seconds
+    rows = assess(deliveries, Rules(keep_undated=False))
+    rows = rows.withColumn("reason", F.coalesce("defect", F.when(mistimed, "not_on_time")))
     usable = F.col("reason").isNull()
     winners = least_copies(rows.where(usable), F.max("event_ts").alias("latest_ts"))
 

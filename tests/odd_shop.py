@@ -1,8 +1,8 @@
 """Five small input tables full of awkward cases. Everything here is made up for the tests.
 
 One account holds a third of the events, in a session that lasts for days. Times tie, pauses lie on
-either side of the inactivity gap, visits cross midnight and a change to summer time, and some clocks
-stand at the ends of the calendar.
+either side of the inactivity gap, visits cross midnight and a change to summer time, and some
+clocks stand at the ends of the calendar.
 """
 
 import json

@@ -4,7 +4,9 @@ import gzip
 import json
 import logging
 import re
+from datetime import date
 
+import pytest
 from pyspark import TaskContext
 
 from footfall.operators import cleaning
@@ -12,7 +14,7 @@ from footfall.plans.silver import CleaningReport, run_cleaning, write_cleaned
 from footfall.schemas import DELIVERY, EVENT_FIELDS
 from footfall.sources import inputs, landing
 from footfall.sources.lake import silver_table
-from tests.support import assert_same_rows, at, event, executed_plan, frame, rewritten
+from tests.support import assert_same_rows, at, event, executed_plan, frame, rewritten, rows
 
 
 def test_invalid_deliveries_go_and_merely_odd_ones_stay(spark):
@@ -30,6 +32,26 @@ def test_invalid_deliveries_go_and_merely_odd_ones_stay(spark):
     assert_same_rows(cleaning.clean(frame(spark, kept + dropped, DELIVERY)), frame(spark, kept))
 
 
+def test_the_rules_can_accept_more_types_and_drop_undated_events(spark, tmp_path):
+    kept = [event("ann", "03-01 10:00", "scroll"), event("bo", "03-01 10:00", event_id="twice")]
+    dropped = [event("ann", "03-01 10:00", "click"), event("bo", None, event_id="twice")]
+    rules = cleaning.Rules(event_types=("page_view", "scroll"), keep_undated=False)
+    deliveries, silver = frame(spark, kept + dropped, DELIVERY), silver_table(spark, str(tmp_path))
+    assert write_cleaned(deliveries, silver, rules) == CleaningReport(4, 2, 0, 1, 1)
+    assert_same_rows(silver.read(), frame(spark, kept))
+    reasons = cleaning.rejected(deliveries, rules).select("user_id", "reason")
+    assert rows(reasons) == [("ann", "unknown_type"), ("bo", "unreadable_time")]
+
+
+def test_a_mended_copy_is_a_duplicate_of_the_correct_one(spark):
+    correct, hopeless = event("ann", "03-01 10:00", "click"), event("bo", None)
+    misspelled = {**correct, "event_type": " Click", "timestamp": "2025-03-01T11:00:00+01:00"}
+    for copies in ([misspelled], [misspelled, correct]):
+        deliveries = frame(spark, [*copies, hopeless], DELIVERY)
+        cleaned = cleaning.clean(deliveries, cleaning.Rules(mend=True))
+        assert_same_rows(cleaned, frame(spark, [correct, hopeless]))
+
+
 def test_the_least_valid_copy_wins_in_any_order(spark):
     winners = [
         event("zoe", "03-01 10:00", event_id="earlier"),
@@ -97,3 +119,27 @@ def test_a_landed_line_is_parsed_once_and_folders_are_pruned(spark, tmp_path):
     plan = executed_plan(cleaning.clean(landed))
     assert plan.count("from_json") == 1
     assert re.search(r"PartitionFilters: \[[^]]*hour", plan)
+
+
+def test_archived_days_are_read_from_the_archive_and_copied_only_once(spark, tmp_path):
+    landed = [event("ann", f"03-0{day} {hour}:00") for day in (1, 2, 3, 4) for hour in (10, 11)]
+    bronze = str(tmp_path)
+    landing.land_events(frame(spark, landed, DELIVERY), bronze)
+    before = rows(landing.read_landed(spark, bronze))
+    assert [landing.archive_closed_days(spark, bronze) for _ in range(2)] == [4, 0]
+    assert rows(landing.read_landed(spark, bronze)) == before
+
+    days = [date(2025, 3, day) for day in (2, 3, 9)]
+    chosen = landing.read_landed(spark, bronze, days)
+    assert rows(chosen) == [row for row in before if row[-2] in days]
+    endings = sorted(name.rpartition(".")[2] for name in chosen.inputFiles())
+    assert endings == ["json", "json", "parquet"]
+
+
+def test_a_zone_without_finished_files_is_empty_and_a_missing_one_an_error(spark, tmp_path):
+    folder = tmp_path / "dt=2025-03-02" / "hour=00"
+    folder.mkdir(parents=True)
+    (folder / "a.json.open").write_text("{}")
+    assert rows(landing.read_landed(spark, str(tmp_path))) == []
+    with pytest.raises(FileNotFoundError):
+        landing.read_landed(spark, str(tmp_path / "mistyped"))

@@ -19,8 +19,8 @@ from tests.support import assert_same_rows, at, data_files, event, frame, rewrit
 
 @pytest.fixture
 def command(spark, monkeypatch):
-    """Run the command line on the tests' session, which has to outlive the command."""
-    monkeypatch.setattr(cli, "build_session", lambda _: spark)
+    """Run the command line on the tests' Spark context, which has to outlive the command."""
+    monkeypatch.setattr(cli, "build_session", lambda _: spark.newSession())
     monkeypatch.setattr(cli.workspace, "release", lambda _: None)
 
     def run(*words, **options):
@@ -73,11 +73,35 @@ def test_the_analytics_job_reports_its_work_and_can_run_again(spark, zones, comm
 def test_a_refresh_takes_in_what_landed_on_the_given_dates(spark, zones, command):
     events = [event("ann", "03-01 23:59"), event("ann", "03-02 00:01"), event("bo", "03-03 10:00")]
     landing.land_events(frame(spark, events, DELIVERY), zones["bronze"])
+    assert command("archive", bronze=zones["bronze"]) == 0
     assert command("refresh", **zones, first="2025-03-01", last="2025-03-02") == 0
     daily = incremental_gold_tables(spark, zones["gold"]).daily_metrics
     assert_same_rows(daily.read(), daily_metrics(session_facts(frame(spark, events[:2]))))
 
 
+def test_a_refresh_brings_the_warehouse_up_to_date(spark, zones, command):
+    stored = [event("ann", "02-01 10:00"), event("bo", "03-05 10:00", event_id="moves")]
+    landed = [event("bo", "03-01 10:00", event_id="moves"), event("bo", "03-01 10:05", "click")]
+    silver_table(spark, zones["silver"]).replace(frame(spark, stored))
+    landing.land_events(frame(spark, landed, DELIVERY), zones["bronze"])
+    warehouse, day = scratch_warehouse(spark), "2025-03-01"
+    assert command("refresh", **zones, first=day, last=day, jdbc_url=warehouse.url) == 0
+    loaded = warehouse.fact_sessions(spark).read().select("derived_session_key", "num_events")
+    assert rows(loaded) == [("ann_20250201T100000", 1), ("bo_20250301T100000", 2)]
+    expected = daily_metrics(session_facts(frame(spark, [stored[0], *landed])))
+    assert_same_rows(warehouse.fact_daily_metrics(spark).read(), expected)
+
+
+def test_the_silver_gate_names_what_is_wrong_and_on_which_day(spark, zones, command, caplog):
+    sound, silver = event("ann", "03-01 10:00"), silver_table(spark, zones["silver"])
+    silver.replace(frame(spark, [sound, event("bo", None)]))
+    assert command("validate-silver", silver=silver.path) == 0
+    silver.replace(frame(spark, [sound, sound, event("bo", "03-02 10:00", hour="11")]))
+    assert command("validate-silver", silver=silver.path) == 1
+    expected = "duplicate_event_ids: 1 violation(s); wrong_partition: 1 violation(s) on 2025-03-02"
+    assert expected in caplog.text
+
+
 def test_the_two_streams_lead_from_landed_files_to_gold(spark, zones, tmp_path, command):
     events = [event("ann", "03-01 23:59"), event("ann", "03-02 00:01"), event("bo", None)]
     bronze, silver, gold = zones.values()

@@ -79,7 +79,8 @@ def test_percentiles_of_pauses_are_close_in_rank(spark, folder):
         for before, after in pairwise(timeline):
             gaps[before["event_type"]].append(brute_force.pause(before, after))
     result = rows(estimates.approx_gap_percentiles(spark, folder))
-    assert [row[:2] for row in result] == list(itertools.product(sorted(gaps), (50, 75, 90, 95, 99)))
+    percents = 50, 75, 90, 95, 99
+    assert [row[:2] for row in result] == list(itertools.product(sorted(gaps), percents))
     for kind, percent, count, seconds in result:
         own = np.array(gaps[kind])
         assert count == len(own) and seconds in own

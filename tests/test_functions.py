@@ -32,6 +32,22 @@ def test_only_one_spelling_of_a_time_is_read(spark):
     assert evaluate(spark, times.parse_event_time("page_url"), expected) == expected
 
 
+def test_other_clear_spellings_of_a_time_can_be_put_right(spark):
+    expected = {
+        "2025-03-09T02:30:00.999Z": "2025-03-09T02:30:00Z",
+        " 2025-03-09 02:30:00 ": "2025-03-09T02:30:00Z",
+        "2025-03-09T01:00:00+02:00": "2025-03-08T23:00:00Z",
+        "2025-03-09T01:00:00-03:30": "2025-03-09T04:30:00Z",
+        "1741487400250": "2025-03-09T02:30:00Z",
+        "2025-03-09T01:00:00+25:00": None,
+        "2025-02-30 10:00:00": None,
+        "2025-03-09": None,
+        "20250309": None,
+        "": None,
+    }
+    assert evaluate(spark, times.respell_event_time("page_url"), expected) == expected
+
+
 def test_time_arithmetic_ignores_summer_time(spark):
     before, skipped = times.time_literal(at("03-09 01:59")), times.time_literal(at("03-09 02:30"))
     figures = spark.range(1).select(
@@ -95,6 +111,6 @@ def test_numbers_are_read_as_they_are_written(spark):
 def test_the_last_value_of_a_repeated_name_gives_its_type(spark):
     line = '{"a": 1, "b": null, "c": [], "d": {}, "e": true, "f": 1.5, "a": "x"}'
     entries = json_lines.typed_fields(F.col("page_url"))
-    types = F.transform(entries, lambda entry: F.array(entry.key, json_lines.json_type(entry.value)))
+    types = F.transform(entries, lambda pair: F.array(pair.key, json_lines.json_type(pair.value)))
     kinds = ["string", "null", "array", "object", "boolean", "number"]
     assert sorted(evaluate(spark, types, [line])[line]) == list(map(list, zip("abcdef", kinds)))

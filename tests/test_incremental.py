@@ -52,7 +52,8 @@ def test_late_events_join_and_move_sessions(spark, tmp_path, tables):
     assert_recomputed_from(frame(spark, MERGED_EVENTS), tables)
     days = {f"dt=2025-03-0{number}" for number in (1, 2, 3, 5)}
     hours = {"dt=2025-03-01/hour=23", "dt=2025-03-03/hour=12", "dt=2025-03-05/hour=12"}
-    assert [rewritten(table.path, seen) for table, seen in zip(tables, files)] == [hours, days, days]
+    changed = [rewritten(table.path, seen) for table, seen in zip(tables, files)]
+    assert changed == [hours, days, days]
 
     files = data_files(tmp_path)
     assert incremental.apply_batch(frame(spark, BATCH, DELIVERY), *tables).changes().isEmpty()

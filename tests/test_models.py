@@ -41,7 +41,7 @@ def test_conversion_is_ranked_and_calibrated(spark, large_dir):
     assert scored.purchase_probability.mean() == pytest.approx(scored.converted.mean(), abs=0.08)
 
 
-def test_conversion_is_scored_for_every_session_that_is_still_undecided(spark, odd_dir, split_users):
+def test_conversion_is_scored_for_every_undecided_session(spark, odd_dir, split_users):
     expected = []
     for session in brute_force.sessions(read_input(odd_dir)):
         first, kinds = session[0], [row["event_type"] for row in session]
@@ -145,7 +145,8 @@ def test_the_gap_mixture_recovers_the_distributions_that_made_the_pauses(spark,
             mean, stddev = chance.choices([(4, 0.8), (11, 1.2)], [3, 1])[0]
             time += timedelta(seconds=round(chance.lognormvariate(mean, stddev)))
             events += [event(user, time), event(user, time), event(user, None)]
-    mixture = predictions.learned_session_gap(spark, write_inputs(tmp_path, processed_events=events))
+    folder = write_inputs(tmp_path, processed_events=events)
+    mixture = predictions.learned_session_gap(spark, folder)
     assert rows(mixture) == [
         pytest.approx(("between", 10_000, 0.25, 11, 1.2), abs=0.05),
         pytest.approx(("within", 10_000, 0.75, 4, 0.8), abs=0.05),
@@ -155,7 +156,8 @@ def test_the_gap_mixture_recovers_the_distributions_that_made_the_pauses(spark,
 @pytest.mark.parametrize(("pauses", "components"), [([5, 5], 0), ([5, 6], 2), ([9000, 9001], 2)])
 def test_a_mixture_needs_two_lengths_of_pause(spark, tmp_path, pauses, components):
     events = [event("ann", at("03-01", n)) for n in itertools.accumulate(pauses, initial=0)]
-    mixture = predictions.learned_session_gap(spark, write_inputs(tmp_path, processed_events=events))
+    folder = write_inputs(tmp_path, processed_events=events)
+    mixture = predictions.learned_session_gap(spark, folder)
     assert [row.stddev_log_seconds for row in mixture.collect()] == [0.1] * components
 
 

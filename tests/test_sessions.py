@@ -98,7 +98,8 @@ def test_sessions_of_ordinary_users_take_one_shuffle_of_four_columns(spark, medi
     [("id", False), ("0", True), ("NULL", True)],
     ids=["running clock", "stuck clock", "unreadable clock"],
 )
-def test_no_task_gets_a_third_of_all_events(spark, settings, several_partitions, busy_second, crowded):
+@pytest.mark.usefixtures("several_partitions")
+def test_no_task_gets_a_third_of_all_events(spark, settings, busy_second, crowded):
     settings({"spark.sql.shuffle.partitions": "16", BUSY_EVENTS_SETTING: "1000"})
     events = traffic(spark, busy_second)
     assert find_busy_users(events) == (["kiosk"], crowded)

@@ -46,5 +46,6 @@ def test_a_hot_key_is_split_when_joined_with_its_own_totals(spark, settings):
         }
     )
     key = F.when(F.col("id") % 20 > 0, -1).otherwise(F.col("id"))
-    joined = skew.with_group_totals(spark.range(50_000).withColumn("key", key), ["key"], n=F.sum("id"))
+    keyed = spark.range(50_000).withColumn("key", key)
+    joined = skew.with_group_totals(keyed, ["key"], n=F.sum("id"))
     assert "skew=true" in executed_plan(joined)

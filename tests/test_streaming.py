@@ -67,6 +67,15 @@ def test_silver_gets_one_whole_valid_copy_of_every_event(spark, odd_dir):
     assert set(silver) <= set(copies)
 
 
+def test_cleaning_can_start_before_the_first_file_lands(spark, tmp_path):
+    bronze, silver = tmp_path / "bronze", silver_table(spark, str(tmp_path / "silver"))
+    bronze.mkdir()
+    landed, first = landing.stream_landed(spark, str(bronze)), event("ann", "03-01 10:00")
+    landing.land_events(frame(spark, [first], DELIVERY), str(bronze))
+    await_all(ingest.start_cleaning(landed, silver, str(tmp_path / "state")))
+    assert_same_rows(silver.read(), frame(spark, [first]))
+
+
 def test_a_limited_memory_catches_repeats_within_its_days(spark, tmp_path):
     bronze, silver = str(tmp_path / "bronze"), silver_table(spark, str(tmp_path / "silver"))
     first, later = event("ann", "03-01 10:00"), event("bo", "03-03 10:00")

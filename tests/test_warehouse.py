@@ -41,7 +41,7 @@ def warehouse(database):
     return Warehouse(database.url, table_prefix=f"t{random.getrandbits(48)}_")
 
 
-def test_every_row_arrives_unchanged_however_often_it_is_loaded(spark, odd_dir, tmp_path, warehouse):
+def test_rows_arrive_unchanged_however_often_they_are_loaded(spark, odd_dir, tmp_path, warehouse):
     gold, sessions = gold_tables(spark, str(tmp_path)), inputs.stored_sessions(spark, odd_dir)
     daily = inputs.stored_daily_metrics(spark, odd_dir)
     sizes = [gold.sessions.replace(sessions), gold.daily_metrics.replace(daily)]
@@ -68,7 +68,8 @@ def test_loading_a_range_also_clears_its_days_that_have_no_rows(spark, tmp_path,
     table.replace(frame(spark, old, KEYED_SESSION))
     gold.sessions.replace(frame(spark, new, KEYED_SESSION))
     gold.daily_metrics.replace(frame(spark, [day(1), day(2)], DAILY_METRICS))
-    loading.load_days(gold, warehouse, date(2025, 3, 2), date(2025, 3, 3))
+    facts = loading.sql_fact_tables(spark, warehouse)
+    loading.load_days(gold, facts, [date(2025, 3, 2), date(2025, 3, 3)])
     assert_same_rows(table.read(), frame(spark, [old[0], new[1]], KEYED_SESSION))
     assert rows(warehouse.fact_daily_metrics(spark).read().select("dt")) == [(date(2025, 3, 2),)]
 
