@@ -120,6 +120,13 @@ def _refresh(spark: SparkSession, arguments: Arguments) -> None:
         check_warehouse(spark, warehouse, enforce=not arguments.report_only)
 
 
+def _erase(spark: SparkSession, arguments: Arguments) -> None:
+    """Take all events of some users out of silver and the incremental gold tables."""
+    users = spark.read.text(arguments.users).toDF("user_id").where("user_id <> ''")
+    gold = [table.require() for table in incremental_gold_tables(spark, arguments.gold)]
+    incremental.erase_users(users, silver_table(spark, arguments.silver).require(), *gold)
+
+
 def _archive(spark: SparkSession, arguments: Arguments) -> None:
     """Copy the many small files of past landing days into a few large ones."""
     archive_closed_days(spark, arguments.bronze)
@@ -184,6 +191,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--progress": {"help": "folder of this one run; a restart skips the stages noted there"},
         "--first": {**day, "help": "first date, included"},
         "--last": {**day, "help": "last date, included"},
+        "--users": {"help": "text file with one user id on each line"},
         "--checkpoint": {"help": "folder of the stream's progress and state"},
         "--interval": {"help": "run every interval, such as '1 minute'; else catch up and stop"},
         "--memory-days": {"type": int, "help": "forget an event id after so many landing days"},
@@ -213,6 +221,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("backfill", _backfill, ["--silver", "--gold", *dates], ["--gap-seconds"])
     add("load-days", _load_days, ["--gold", "--jdbc-url", *dates], ["--db-user"])
     add("refresh", _refresh, [*zones, *dates], ["--jdbc-url", *gate, *rules])
+    add("erase", _erase, ["--silver", "--gold", "--users"])
     add("archive", _archive, ["--bronze"])
     add(
         "stream-clean",

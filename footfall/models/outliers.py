@@ -23,30 +23,31 @@ def score_sessions(events: DataFrame) -> DataFrame:
     Every trait of length, pace and event mix is put into a coarse bin. Its surprise is the number
     of bits by which other sessions are rarer in and around that bin than around the commonest one,
     so it goes on growing with the distance from everyone else. The score adds up the surprises and
-    is 0 for a thoroughly ordinary session. The shares of the event types depend on each other, so
-    only the most surprising of them counts.
+    is 0 for a thoroughly ordinary session. Of traits that go together, such as length and duration
+    or the shares of the event types, only the most surprising counts.
     """
     measures = {stage: count_of(stage) for stage in FUNNEL_STAGES}
     measures["missing_page"] = Measure(F.sum, F.col("page_url").isNull().cast("int"))
     sessions = materialize(session_totals(events, num_events=count_of(), **measures))
 
     size, seconds = F.col("num_events"), F.col("duration_seconds")
+    pace = F.try_divide(seconds, size - 1)
     traits = {
         "length": _doublings(size),
         "duration": _doublings(seconds),
-        "pace": F.when(size > 1, _doublings(seconds / (size - 1)) + 1).otherwise(0),
+        "pace": _doublings(pace),
         **{f"{name}_share": F.floor(F.col(name) / size * _SHARE_BINS) for name in measures},
     }
     binned = sessions.select(*[value.cast("int").alias(name) for name, value in traits.items()])
     # No trait has more than 64 bins, so the whole model is a few hundred numbers.
     counts = defaultdict(dict)
     cells = binned.unpivot([], list(traits), "trait", "bin").groupBy("trait", "bin").count()
-    for trait, number, count in sorted(cells.collect()):
+    for trait, number, count in sorted(cells.dropna().collect()):
         counts[trait][number] = count
 
     bits = {name: _surprise(value, counts[name]) for name, value in traits.items()}
-    mix = [f"{stage}_share" for stage in FUNNEL_STAGES]
-    score = sum([F.col(name) for name in bits if name not in mix], F.greatest(*mix))
+    mix = F.greatest(*[f"{stage}_share" for stage in FUNNEL_STAGES])
+    score = F.greatest("length", "duration") + F.col("pace") + mix + F.col("missing_page_share")
     surprises = [F.struct(F.col(name).alias("bits"), F.lit(name).alias("trait")) for name in bits]
     greatest = F.greatest(*surprises)
     return sessions.withColumns(bits).select(
@@ -54,7 +55,7 @@ def score_sessions(events: DataFrame) -> DataFrame:
         "session_end",
         "num_events",
         "duration_seconds",
-        F.try_divide(seconds, size - 1).alias("seconds_per_event"),
+        pace.alias("seconds_per_event"),
         score.alias("unusual_score"),
         F.when(greatest["bits"] > 0, greatest["trait"]).alias("most_unusual_trait"),
     )
@@ -70,7 +71,7 @@ def _surprise(bin_number: Column, counts: dict[int, int]) -> Column:
         return F.lit(0.0)
     densities = [company(number) for number in range(max(counts) + 1)]
     bits = [math.log2(max(densities) / density) for density in densities]
-    return F.get(F.lit(bits), bin_number.cast("int"))
+    return F.zeroifnull(F.get(F.lit(bits), bin_number.cast("int")))
 
 
 def _doublings(value: Column) -> Column:

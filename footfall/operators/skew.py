@@ -98,10 +98,12 @@ def top_per_group(
 def repeat_rows(rows: DataFrame, name: str, times: Column) -> DataFrame:
     """Repeat each row, numbering the copies from 1 as ``name``; many copies take many tasks."""
     first, total = F.col("_first"), F.col("_times")
+    # A constant is worked out before the filter below is applied, so it must be a valid end too.
+    firsts = F.sequence(F.lit(1), F.greatest(total, F.lit(1)), F.lit(_COPIES_PER_PIECE))
     pieces = (
         rows.withColumn("_times", times.cast("long"))
         .where(total > 0)
-        .withColumn("_first", F.explode(F.sequence(F.lit(1), total, F.lit(_COPIES_PER_PIECE))))
+        .withColumn("_first", F.explode(firsts))
         # A fixed number of partitions: adaptive execution would merge these few, short rows.
         .repartition(rows.sparkSession.sparkContext.defaultParallelism)
     )

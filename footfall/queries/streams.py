@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.operators.sessions import SESSION_INPUTS
 from footfall.queries import sql
 from footfall.schemas import SESSION
 from footfall.sources import inputs, landing
@@ -15,7 +16,8 @@ from footfall.workspace import Scratch
 
 
 def _replay_events(spark: SparkSession, sf_dir: str, job: StreamingJob, *tables) -> None:
-    replay(in_instalments(inputs.processed_events(spark, sf_dir), "event_ts"), job, *tables)
+    events = inputs.processed_events(spark, sf_dir).select("event_id", *SESSION_INPUTS)
+    replay(in_instalments(events, "event_ts"), job, *tables)
 
 
 def _replay_deliveries(spark: SparkSession, sf_dir: str, job: StreamingJob, *tables) -> None:

@@ -10,6 +10,7 @@ from footfall.operators.sessions import session_facts
 from footfall.plans.backfill import backfill
 from footfall.plans.daily_run import StageError, run_stages
 from footfall.plans.gold import write_gold
+from footfall.plans.incremental import initialise
 from footfall.schemas import DELIVERY
 from footfall.sources import landing
 from footfall.sources.lake import gold_tables, incremental_gold_tables, silver_table
@@ -92,6 +93,18 @@ def test_a_refresh_brings_the_warehouse_up_to_date(spark, zones, command):
     assert_same_rows(warehouse.fact_daily_metrics(spark).read(), expected)
 
 
+def test_the_users_listed_in_a_file_are_erased(spark, zones, tmp_path, command):
+    events = [event(user, "03-01 10:00") for user in ("ann", "ann ", "")]
+    silver = silver_table(spark, zones["silver"])
+    gold = incremental_gold_tables(spark, zones["gold"])
+    silver.replace(frame(spark, events))
+    initialise(silver.read(), *gold)
+    (tmp_path / "users").write_text("ann\n\nunknown\n")
+    assert command("erase", silver=silver.path, gold=zones["gold"], users=tmp_path / "users") == 0
+    assert_same_rows(silver.read(), frame(spark, events[1:]))
+    assert rows(gold.daily_metrics.read().select("daily_active_users")) == [(2,)]
+
+
 def test_the_silver_gate_names_what_is_wrong_and_on_which_day(spark, zones, command, caplog):
     sound, silver = event("ann", "03-01 10:00"), silver_table(spark, zones["silver"])
     silver.replace(frame(spark, [sound, event("bo", None)]))

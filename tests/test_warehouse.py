@@ -41,6 +41,13 @@ def warehouse(database):
     return Warehouse(database.url, table_prefix=f"t{random.getrandbits(48)}_")
 
 
+@pytest.fixture(params=["database", "files"])
+def facts(request, spark, tmp_path, warehouse):
+    if request.param == "database":
+        return loading.sql_fact_tables(spark, warehouse)
+    return loading.parquet_fact_tables(spark, str(tmp_path / "facts"))
+
+
 def test_rows_arrive_unchanged_however_often_they_are_loaded(spark, odd_dir, tmp_path, warehouse):
     gold, sessions = gold_tables(spark, str(tmp_path)), inputs.stored_sessions(spark, odd_dir)
     daily = inputs.stored_daily_metrics(spark, odd_dir)
@@ -51,27 +58,38 @@ def test_rows_arrive_unchanged_however_often_they_are_loaded(spark, odd_dir, tmp
     assert_same_rows(warehouse.fact_daily_metrics(spark).read(), daily)
 
 
-def test_an_upsert_replaces_exactly_the_rows_with_its_keys(spark, warehouse):
+def test_an_upsert_replaces_exactly_the_rows_with_its_keys(spark, facts):
     kept = [session("ann ", "03-01 10:00"), session("ANN", "03-01 10:00"), session("ann", None)]
     fresh = [session("ann", "03-01 10:00", events=9), session("bo", "03-02 10:00")]
-    table = warehouse.fact_sessions(spark)
+    table = facts.sessions
     table.replace(frame(spark, kept + [session("ann", "03-01 10:00")] * 2, KEYED_SESSION))
     for _ in range(2):
         loading.upsert_sessions(frame(spark, fresh, KEYED_SESSION), table)
         assert_same_rows(table.read(), frame(spark, kept + fresh, KEYED_SESSION))
 
 
-def test_loading_a_range_also_clears_its_days_that_have_no_rows(spark, tmp_path, warehouse):
-    gold, table = gold_tables(spark, str(tmp_path)), warehouse.fact_sessions(spark)
+def test_loading_whole_days_again_changes_nothing(spark, facts):
+    kept = [session("ann", "03-01 10:00"), session("ann", None)]
+    fresh = [session("cy", "03-02 09:00")]
+    facts.sessions.replace(frame(spark, [*kept, session("bo", "03-02 10:00")], KEYED_SESSION))
+    facts.daily_metrics.replace(frame(spark, [day(1), day(1), day(2), day(2)], DAILY_METRICS))
+    for _ in range(2):
+        loading.load_session_days(frame(spark, fresh, KEYED_SESSION), facts.sessions)
+        loading.upsert_days(frame(spark, [day(2, users=9)], DAILY_METRICS), facts.daily_metrics)
+    assert_same_rows(facts.sessions.read(), frame(spark, kept + fresh, KEYED_SESSION))
+    assert rows(facts.daily_metrics.read().select("daily_active_users")) == [(5,), (5,), (9,)]
+
+
+def test_loading_a_range_also_clears_its_days_that_have_no_rows(spark, tmp_path, facts):
+    gold, table = gold_tables(spark, str(tmp_path)), facts.sessions
     old = [session("old", f"03-0{number} 10:00") for number in (1, 2, 3)]
     new = [session("new", f"03-0{number} 10:00") for number in (1, 2)]
     table.replace(frame(spark, old, KEYED_SESSION))
     gold.sessions.replace(frame(spark, new, KEYED_SESSION))
     gold.daily_metrics.replace(frame(spark, [day(1), day(2)], DAILY_METRICS))
-    facts = loading.sql_fact_tables(spark, warehouse)
     loading.load_days(gold, facts, [date(2025, 3, 2), date(2025, 3, 3)])
     assert_same_rows(table.read(), frame(spark, [old[0], new[1]], KEYED_SESSION))
-    assert rows(warehouse.fact_daily_metrics(spark).read().select("dt")) == [(date(2025, 3, 2),)]
+    assert rows(facts.daily_metrics.read().select("dt")) == [(date(2025, 3, 2),)]
 
 
 def test_rows_that_a_repeated_task_inserts_twice_are_not_published(spark, warehouse, monkeypatch):
