@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 from footfall.operators.skew import skew_join, with_group_totals
 from footfall.workspace import Scratch, Snapshots
 
-SWEEPS_PER_JOB = 8
+SWEEPS_PER_JOB = 4
 
 _NARROW_SOURCES = 4
 
 
 def with_source_values(links: DataFrame, values: DataFrame) -> DataFrame:
     """The links whose source has a row in ``values``, with that row's columns."""
-    return skew_join(links, values.withColumnRenamed("node", "source"), ["source"])
+    # Where both sides read one table, the analyzer copies the right one: let it be the short plan.
+    return skew_join(values.withColumnRenamed("node", "source"), links, ["source"])
 
 
 def shortcut_chains(
@@ -68,14 +69,14 @@ def page_rank(
         links = scratch.keep(links.select("node", "source", share.alias("weight")))
         passing = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("passed"))
         nodes = scratch.keep(nodes.join(passing, "node", "left").fillna(0.0))
-        ones = nodes.select("node", F.lit(1.0).alias("value"))
+        ones = nodes.select("node", F.lit(1.0))
+        flow = (F.col("weight") * F.col("value")).alias("value")
 
         state = nodes.withColumns({"value": F.lit(0.0), "floor": F.lit(None).cast("double")})
         while True:
             values = state.select("node", "value")
             for _ in range(SWEEPS_PER_JOB):
-                flows = with_source_values(links, values)
-                flows = ones.union(flows.select("node", F.col("weight") * F.col("value")))
+                flows = with_source_values(links, values).select("node", flow).union(ones)
                 values = flows.groupBy("node").agg(F.sum("value").alias("value"))
             state = values.join(state.withColumnRenamed("value", "before"), "node")
             state, seen = snapshots.advance(
@@ -95,13 +96,13 @@ def distances(origin: str, links: DataFrame) -> DataFrame:
     links = links.where((F.col("node") != origin) & (F.col("node") != F.col("source")))
     links = links.select("node", "source", F.lit(1).alias("weight"))
     known = spark.range(0, 1, 1, 1).select(F.lit(origin).alias("node"), F.lit(0).alias("distance"))
+    further = (F.col("distance") + F.col("weight")).alias("distance")
     snapshots, before = Snapshots(spark), None
     with Scratch(spark) as scratch:
         for job in itertools.count(1):
             reached = known
             for _ in range(SWEEPS_PER_JOB):
-                offers = with_source_values(links, reached)
-                offers = known.union(offers.select("node", F.col("distance") + F.col("weight")))
+                offers = with_source_values(links, reached).select("node", further).union(known)
                 reached = offers.groupBy("node").agg(F.min("distance").alias("distance"))
             known, seen = snapshots.advance(
                 reached, nodes=F.count("*"), total=F.sum("distance"), farthest=F.max("distance")
