@@ -75,6 +75,11 @@ def epoch_seconds(time: Column | str) -> Column:
     return F.unix_timestamp(time)
 
 
+def as_instant(time: Column | str) -> Column:
+    """The time as a timestamp with a zone, which is the only kind that a watermark accepts."""
+    return F.timestamp_seconds(epoch_seconds(time))
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Whole seconds from ``start`` to ``end``."""
     return epoch_seconds(end) - epoch_seconds(start)

@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from footfall.functions.events import is_dated, is_type, position
 from footfall.functions.measures import Measure, first_time_of, last_of
 from footfall.functions.numbers import rate, sum_if
-from footfall.functions.times import WEEK_SECONDS, epoch_seconds, plus_seconds, seconds_between
+from footfall.functions.times import WEEK_SECONDS, epoch_seconds, seconds_between
 from footfall.functions.urls import product_id, search_term, section
 from footfall.operators.skew import earlier, skew_join
 from footfall.operators.slots import join_session, session_slots, session_totals
 from footfall.operators.timelines import Timelines, per_user
 from footfall.schemas import SESSION_KEY
 
-CART_PATIENCE_SECONDS = 1_800
 CLICK_LOOKBACK_SECONDS = 1_800
 
 
@@ -112,18 +111,6 @@ def purchase_attribution(events: DataFrame, lookback_seconds: int = WEEK_SECONDS
     )
 
 
-def cart_alerts(events: DataFrame) -> DataFrame:
-    """Additions to the cart after which the user neither adds more nor buys in time.
-
-    Those are the additions that end a session made of additions and purchases alone.
-    """
-    actions = events.where(is_type("add_to_cart", "purchase"))
-    last = Measure(F.max, position("event_type", "page_url"))
-    ends = session_totals(actions, CART_PATIENCE_SECONDS, last=last).select("user_id", "last.*")
-    alert_ts = plus_seconds("event_ts", CART_PATIENCE_SECONDS).alias("alert_ts")
-    return ends.where(is_type("add_to_cart")).select("event_id", "user_id", "page_url", alert_ts)
-
-
 def click_attribution(events: DataFrame) -> DataFrame:
     """Each dated purchase with the number of the user's recent clicks and the latest of them.
 

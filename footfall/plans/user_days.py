@@ -40,11 +40,10 @@ class UserDays:
         """These user-days and some more."""
         return UserDays(self.pairs.unionByName(pairs), self.days.union(days))
 
-    def with_adjacent(self, offset: int) -> "UserDays":
-        """These user-days and the day before (-1) or after (1) each."""
-        end_of_calendar = date.max if offset > 0 else date.min
-        days = [day + timedelta(offset) for day in self.days - {end_of_calendar}]
-        return self.plus(self.pairs.withColumn("dt", F.date_add("dt", offset)), days)
+    def with_day_before(self) -> "UserDays":
+        """These user-days and the day before each."""
+        days = [day - timedelta(days=1) for day in self.days - {date.min}]
+        return self.plus(self.pairs.withColumn("dt", F.date_sub("dt", 1)), days)
 
     def select(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` whose ``user_id`` and ``dt`` are one of the pairs."""

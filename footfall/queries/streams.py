@@ -9,7 +9,7 @@ from footfall.queries import sql
 from footfall.schemas import SESSION
 from footfall.sources import inputs, landing
 from footfall.sources.lake import incremental_gold_tables, silver_table
-from footfall.streaming import commerce, counters, ingest, sessions
+from footfall.streaming import carts, clicks, counters, ingest, sessions
 from footfall.streaming.replay import StreamingJob, await_all, in_instalments, replay
 from footfall.streaming.runtime import EventLog
 from footfall.workspace import Scratch
@@ -109,7 +109,7 @@ TRAFFIC_WINDOWS_SQL = """
 
 def stream_abandoned_cart_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Alert when a user adds to the cart and then neither adds more nor buys for half an hour."""
-    alerts = commerce.CartAlerts(spark, Scratch(spark).path("carts"))
+    alerts = carts.CartAlerts(spark, Scratch(spark).path("carts"))
     _replay_events(spark, sf_dir, alerts.start)
     alerts.flush()
     return alerts.standing()
@@ -128,8 +128,8 @@ def stream_click_to_purchase(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Credit each purchase in the stream to the user's last recent click."""
     path = Scratch(spark).path
     log = EventLog(spark, path("log"))
-    table = commerce.credited_purchase_table(spark, path("purchases"))
-    _replay_events(spark, sf_dir, commerce.start_click_attribution, log, table)
+    table = clicks.credited_purchase_table(spark, path("purchases"))
+    _replay_events(spark, sf_dir, clicks.start_click_attribution, log, table)
     return table.read()
 
 

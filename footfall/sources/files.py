@@ -29,12 +29,12 @@ def existing(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str
     return [path for path in paths if storage.exists(as_path(path))]
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the files and folders directly inside ``folder``, which must exist."""
-    storage, location = locate(spark, folder)
-    if not storage.exists(location):
-        raise FileNotFoundError(f"no folder at {folder}")
-    return [entry.getPath().getName() for entry in storage.listStatus(location)]
+def matching(spark: SparkSession, folder: str, pattern: str) -> set[str]:
+    """The names below ``folder`` that match a pattern such as ``dt=*/hour=08``."""
+    storage, location = locate(spark, f"{folder}/{pattern}")
+    paths = [entry.getPath().toString() for entry in storage.globStatus(location) or []]
+    levels = len(pattern.split("/"))
+    return {"/".join(path.split("/")[-levels:]) for path in paths}
 
 
 def touch(spark: SparkSession, path: str) -> None:

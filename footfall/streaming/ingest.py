@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.times import DAY_SECONDS, HOUR_SECONDS, floor_time
+from footfall.functions.times import HOUR_SECONDS, as_instant, floor_time
 from footfall.operators import cleaning
 from footfall.schemas import DOUBLE, EVENT_FIELDS, FLAG, LONG, TIME, schema_of
 from footfall.sources.lake import ParquetTable
@@ -46,7 +46,7 @@ def start_cleaning(
     if memory_days is None:
         events = copies.dropDuplicates(["event_id"])
     else:
-        day = F.timestamp_seconds(F.unix_date("landing_dt").cast("long") * DAY_SECONDS)
+        day = as_instant(F.col("landing_dt").cast(TIME))
         copies = copies.withColumn("day", day).withWatermark("day", f"{memory_days + 1} days")
         events = copies.dropDuplicatesWithinWatermark(["event_id"])
     # A live batch falls into a single hour, so the writers of an hour grow with the cluster.

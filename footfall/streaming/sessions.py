@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.events import is_dated, is_type
-from footfall.functions.times import HOUR_SECONDS, days_spanned, epoch_seconds, seconds_between
+from footfall.functions.times import HOUR_SECONDS, as_instant, days_spanned, seconds_between
 from footfall.operators.cleaning import Rules, assess, least_copies
 from footfall.plans.incremental import apply_changes, refresh_days, refresh_sessions
 from footfall.plans.merge import find_changes
@@ -104,8 +104,7 @@ def start_finished_sessions(
     act on a visit's end. In return, events later than that are missed, and a clock that runs far
     ahead would close all sessions early: feed this job events whose times have been checked.
     """
-    # Watermarks need an instant, where the tables have a time without a zone.
-    timed = events.withColumn("instant", F.timestamp_seconds(epoch_seconds("event_ts")))
+    timed = events.withColumn("instant", as_instant("event_ts"))
     visit = F.session_window("instant", f"{SESSION_GAP_SECONDS} seconds")
     finished = (
         timed.where(is_dated())

@@ -2,6 +2,7 @@
 
 import logging
 from contextlib import suppress
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +12,7 @@ from footfall.queries import sql, streams
 from footfall.schemas import DELIVERY
 from footfall.sources import landing
 from footfall.sources.lake import silver_table
-from footfall.streaming import commerce, counters, ingest, runtime, sessions
+from footfall.streaming import carts, clicks, counters, ingest, runtime, sessions
 from footfall.streaming.replay import await_all, replay
 from tests.support import ask_duckdb, assert_matches_sql, assert_same_rows, at, event, frame, rows
 
@@ -53,7 +54,7 @@ def test_any_order_of_arrival_and_a_repeated_batch(spark, odd_dir, monkeypatch,
 
     monkeypatch.setattr(streams, "in_instalments", at_random)
     monkeypatch.setattr(streams, "replay", replay_with_restart)
-    for module in (commerce, counters, ingest, sessions):
+    for module in (carts, clicks, counters, ingest, sessions):
         monkeypatch.setattr(module, "start_batches", start_crashing)
     assert_matches_sql(query(spark, odd_dir), odd_dir, ORDER_FREE_STREAMS[query])
     assert not crashes
@@ -89,7 +90,7 @@ def test_a_limited_memory_catches_repeats_within_its_days(spark, tmp_path):
 def test_an_alert_is_raised_once_and_withdrawn_by_a_late_purchase(spark, tmp_path):
     adds = [event(user, "03-01 10:00", "add_to_cart") for user in ("ann", "bo")]
     arrivals = [adds, [event("cy", "03-01 10:31")], [event("bo", "03-01 10:30", "purchase")]]
-    alerts = commerce.CartAlerts(spark, str(tmp_path))
+    alerts = carts.CartAlerts(spark, str(tmp_path))
     replay([frame(spark, arrived) for arrived in arrivals], alerts.start)
     alerts.flush()
     assert rows(alerts.entries.read().select("user_id", "step", "state")) == [
@@ -102,6 +103,30 @@ def test_an_alert_is_raised_once_and_withdrawn_by_a_late_purchase(spark, tmp_pat
     assert rows(alerts.standing().select("user_id", "alert_ts")) == [("ann", at("03-01 10:30"))]
 
 
+def test_a_pending_alert_gives_way_to_the_next_addition(spark, tmp_path):
+    times = ["03-01 23:31", "03-01 23:59", "03-02 00:29"]
+    alerts = carts.CartAlerts(spark, str(tmp_path))
+    replay([frame(spark, [event("ann", time, "add_to_cart")]) for time in times], alerts.start)
+    assert alerts.standing().isEmpty()
+    for _ in range(2):
+        alerts.flush()
+    assert rows(alerts.entries.read().where("state <> 'pending'").select("alert_ts", "state")) == [
+        (at("03-02 00:01"), "cancelled"),
+        (at("03-02 00:29"), "cancelled"),
+        (at("03-02 00:59"), "raised"),
+    ]
+
+
+def test_with_limited_lateness_only_timely_purchases_withdraw_an_alert(spark, tmp_path):
+    adds = [event("ann", "03-01 08:00", "add_to_cart"), event("bo", "03-01 10:59", "add_to_cart")]
+    buys = [event("ann", "03-01 08:10", "purchase"), event("bo", "03-01 11:29", "purchase")]
+    arrivals = [[*adds, event("cy", "03-01 12:29")], buys]
+    alerts = carts.CartAlerts(spark, str(tmp_path))
+    job = partial(alerts.start, lateness_seconds=3_600)
+    replay([frame(spark, arrived) for arrived in arrivals], job)
+    assert rows(alerts.standing().select("user_id")) == [("ann",)]
+
+
 def test_an_hour_with_too_many_invalid_deliveries_is_logged(spark, tmp_path, caplog):
     def hour(start, valid, invalid):
         return [event("ann", start)] * valid + [event(None, start)] * invalid
