@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from footfall.workspace import materialize
 
 _COPIES_PER_PIECE = 10_000
+_MOST_LISTED_KEYS = 1_000
 
 
 def so_far(window: WindowSpec) -> WindowSpec:
@@ -34,6 +35,19 @@ def skew_join(
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
+def having_key_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` occurs in ``wanted``.
+
+    A few keys become a filter, which needs no shuffle and lets the scan skip most of each file
+    that is sorted by the key. More of them are joined.
+    """
+    keys = wanted.select(key).dropna().distinct()
+    listed = [row[key] for row in keys.take(_MOST_LISTED_KEYS + 1)]
+    if len(listed) > _MOST_LISTED_KEYS:
+        return skew_join(rows, keys, [key], "left_semi")
+    return rows.where(F.col(key).isin(listed))
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates of each group to its rows, without gathering the group in one task."""
     named = [total.alias(name) for name, total in totals.items()]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from footfall.functions.times import date_range, seconds_between, time_literal
 from footfall.operators.daily import daily_metrics
 from footfall.operators.sessions import session_facts, with_session_key
-from footfall.operators.skew import skew_join
+from footfall.operators.skew import having_key_in
 from footfall.operators.slots import session_totals
 from footfall.operators.timelines import numbered_after
 from footfall.schemas import SESSION_GAP_SECONDS
@@ -59,7 +59,7 @@ def _events_needed(
         users, seen = scratch.keep_measured(still_open.select("user_id"), count=F.count("*"))
         if not seen["count"]:
             return events
-        theirs = skew_join(silver, users, ["user_id"], "left_semi")
+        theirs = having_key_in(silver, users, "user_id")
         on_further_days = F.col("dt").between(horizon + _DAY, horizon + step)
         events = events.unionByName(theirs.where(on_further_days))
         horizon, step = horizon + step, step * 2

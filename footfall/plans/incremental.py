@@ -22,6 +22,7 @@ from footfall.functions.times import date_literal, days_spanned, is_one_of_days,
 from footfall.operators.cleaning import DEFAULT_RULES, Rules, clean
 from footfall.operators.daily import daily_metrics
 from footfall.operators.sessions import SESSION_INPUTS, session_facts
+from footfall.operators.skew import having_key_in
 from footfall.plans.loading import FactTables, load_days, load_session_days, upsert_days
 from footfall.plans.merge import EventChanges, find_changes, find_events_of
 from footfall.plans.user_days import DayReader, UserDays
@@ -153,14 +154,7 @@ def refresh_sessions(
         scratch: Holds the intermediate results, and with them the returned comparison.
     """
     touched = UserDays.around(changed, -SESSION_GAP_SECONDS, SESSION_GAP_SECONDS, scratch)
-    span = days_spanned("session_start", "session_end")
-    stale, seen = scratch.keep_measured(
-        touched.overlapping(sessions_on_days(table, touched.days)), spans=F.collect_set(span)
-    )
-    stale_days = stale.select("user_id", F.explode(span).alias("dt"))
-    scope = touched.plus(stale_days, set().union(*seen["spans"]))
-    # Sessionizing reads its input more than once, which would repeat the joins that select it.
-    events = scratch.keep(scope.events(read_events).select(*SESSION_INPUTS))
+    stale, events = _sessions_with_events(table, read_events, touched, scratch)
     fresh = touched.overlapping(session_facts(events))
 
     figures = F.struct(*[name for name in SESSION_FACTS.names if name not in SESSION_KEY])
@@ -181,6 +175,32 @@ def refresh_sessions(
     return SessionRefresh(compared, touched.days.union(seen["started"]))
 
 
+def _sessions_with_events(
+    table: ParquetTable, read_events: DayReader, touched: UserDays, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The stored sessions that overlap the ``touched`` user-days, and the events of both.
+
+    An account that never pauses has one session as long as the history. The days that only such
+    long sessions reach are searched for their users alone.
+    """
+    span = days_spanned("session_start", "session_end")
+    is_long = F.size(span) > 2
+    stale, seen = scratch.keep_measured(
+        touched.overlapping(sessions_on_days(table, touched.days)),
+        short=F.collect_set(F.when(~is_long, span)),
+        long=F.collect_set(F.when(is_long, span)),
+    )
+    near = touched.days.union(*seen["short"])
+    far = set().union(*seen["long"]) - near
+    events = read_events(near).where(is_one_of_days("dt", near))
+    if far:
+        remote = read_events(far).where(is_one_of_days("dt", far))
+        events = events.unionByName(having_key_in(remote, stale.where(is_long), "user_id"))
+    scope = touched.plus(stale.select("user_id", F.explode(span).alias("dt")), near | far)
+    # Sessionizing reads its input more than once, which would repeat the joins that select it.
+    return stale, scratch.keep(scope.select(events).select(*SESSION_INPUTS))
+
+
 def refresh_days(daily: ParquetTable, sessions: ParquetTable, days: Collection[date]) -> None:
     """Summarise these days again from the stored sessions; a day left without events goes."""
     if days:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.operators.cleaning import COPY_ORDER, clean
-from footfall.operators.skew import skew_join
+from footfall.operators.skew import having_key_in
 from footfall.schemas import SILVER_EVENT
 from footfall.sources.lake import ParquetTable
 from footfall.workspace import Scratch
@@ -98,5 +98,5 @@ def find_changes(
 
 def find_events_of(users: DataFrame, silver: ParquetTable, scratch: Scratch) -> EventChanges:
     """The removal of every stored event, dated or not, of each ``user_id``."""
-    theirs = skew_join(silver.read(), users.select("user_id"), ["user_id"], "left_semi")
+    theirs = having_key_in(silver.read(), users, "user_id")
     return EventChanges.of(silver, theirs.withColumn("outcome", F.lit("removed")), scratch)

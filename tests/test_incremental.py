@@ -68,6 +68,15 @@ def test_a_refresh_that_stops_halfway_is_completed_by_the_next(spark, tables, mo
     assert_recomputed_from(frame(spark, MERGED_EVENTS), tables)
 
 
+def test_a_session_of_many_days_is_extended_and_split_from_afar(spark, tables):
+    pings = [event("probe", at("03-01", 1_800 * n), page=f"/guide/{n % 99}") for n in range(480)]
+    tables[0].replace(frame(spark, STORED + pings[:-1]))
+    incremental.initialise(tables[0].read(), *tables[1:])
+    undated = event("probe", None, event_id=pings[-20]["event_id"])
+    incremental.apply_batch(frame(spark, [undated, pings[-1]], DELIVERY), *tables)
+    assert_recomputed_from(frame(spark, [*STORED, *pings[:-20], undated, *pings[-19:]]), tables)
+
+
 def test_an_event_left_in_two_partitions_by_a_broken_merge_is_put_right(spark, tmp_path):
     silver = silver_table(spark, str(tmp_path))
     silver.replace(frame(spark, [*STORED, MOVED]))

@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from footfall.operators import skew
+from footfall.workspace import materialize
 from tests.support import assert_same_rows, executed_plan
 
 pytestmark = pytest.mark.usefixtures("several_partitions")
@@ -30,6 +31,13 @@ def test_neighbours_are_found_across_blocks(lopsided, look):
     assert_same_rows(found.select("id", F.col("other.id").alias("x")), lopsided.select("id", plain))
 
 
+@pytest.mark.parametrize(("keys", "way"), [(20, "PushedFilters: [In(id"), (1_001, "LeftSemi")])
+def test_a_few_keys_filter_the_scan_and_many_are_joined(spark, lopsided, keys, way):
+    found = skew.having_key_in(materialize(lopsided), spark.range(keys), "id")
+    assert_same_rows(found, lopsided.where(F.col("id") < keys))
+    assert way in executed_plan(found)
+
+
 def test_many_copies_of_one_row_are_made_by_several_tasks(spark):
     times = F.get(F.lit([0, 1, 45_000]), F.col("id").cast("int"))
     copies = skew.repeat_rows(spark.range(3), "copy", times)
