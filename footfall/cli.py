@@ -31,6 +31,8 @@ from footfall.streaming.ingest import start_cleaning
 from footfall.streaming.runtime import EventLog, prefer_disk_state
 from footfall.streaming.sessions import start_sessions
 
+log = logging.getLogger(__name__)
+
 PASSWORD_VARIABLE = "WAREHOUSE_PASSWORD"
 
 Arguments = argparse.Namespace
@@ -46,7 +48,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         arguments.run(spark, arguments)
     except (StageError, QualityError):
-        logging.getLogger(__name__).exception("%s failed", arguments.command)
+        log.exception("%s failed", arguments.command)
         return 1
     finally:
         workspace.release(spark)
@@ -127,6 +129,12 @@ def _erase(spark: SparkSession, arguments: Arguments) -> None:
     incremental.erase_users(users, silver_table(spark, arguments.silver).require(), *gold)
 
 
+def _compact(spark: SparkSession, arguments: Arguments) -> None:
+    """Merge the small files that late events have added to the hours of silver."""
+    names = silver_table(spark, arguments.silver).require().compact()
+    log.info("compacted %d partitions", len(names))
+
+
 def _archive(spark: SparkSession, arguments: Arguments) -> None:
     """Copy the many small files of past landing days into a few large ones."""
     archive_closed_days(spark, arguments.bronze)
@@ -222,6 +230,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("load-days", _load_days, ["--gold", "--jdbc-url", *dates], ["--db-user"])
     add("refresh", _refresh, [*zones, *dates], ["--jdbc-url", *gate, *rules])
     add("erase", _erase, ["--silver", "--gold", "--users"])
+    add("compact", _compact, ["--silver"])
     add("archive", _archive, ["--bronze"])
     add(
         "stream-clean",

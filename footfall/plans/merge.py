@@ -24,7 +24,7 @@ class EventChanges:
     Attributes:
         rows: Events with an ``outcome``: new versions as ``inserted`` or ``updated``, and stored
             versions that go as ``removed``.
-        partitions: The partitions that gain or lose a row.
+        partitions: The partitions that have to be rewritten, because of more than insertions.
     """
 
     silver: ParquetTable
@@ -34,7 +34,8 @@ class EventChanges:
     @classmethod
     def of(cls, silver: ParquetTable, rows: DataFrame, scratch: Scratch) -> "EventChanges":
         """Store ``rows``, so that they stay as they are when silver is rewritten."""
-        rows, seen = scratch.keep_measured(rows, names=F.collect_set(silver.partition_of_row()))
+        rewritten = F.when(F.col("outcome") != "inserted", silver.partition_of_row())
+        rows, seen = scratch.keep_measured(rows, names=F.collect_set(rewritten))
         return cls(silver, rows, list(seen["names"]))
 
     @property
@@ -47,10 +48,12 @@ class EventChanges:
         return self._applied_to(self.silver.read_days(days))
 
     def commit(self) -> None:
-        """Rewrite the affected partitions, and no others."""
+        """Write the changes. A partition that only gains events gets a file and is not read."""
+        rewritten = self.silver.partition_of_row().isin(self.partitions)
         if self.partitions:
             merged = self._applied_to(self.silver.read(self.partitions))
-            self.silver.replace_partitions(merged, self.partitions)
+            self.silver.replace_partitions(merged.where(rewritten), self.partitions)
+        self.silver.append(self.winners.where(~rewritten))
         log.info("rewrote %d partitions of %s", len(self.partitions), self.silver.path)
 
     def _applied_to(self, stored: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Small file operations on any storage that Spark can read."""
 
+import secrets
 from collections.abc import Iterable
 from contextlib import AbstractContextManager
 
@@ -43,6 +44,15 @@ def touch(spark: SparkSession, path: str) -> None:
     storage.createNewFile(location)
 
 
+def own_staging_folder() -> dict[str, int]:
+    """Writer options with which an append commits its own files only.
+
+    All jobs stage their files in the same folder by default, so the next one would also commit
+    whatever a killed job has left there.
+    """
+    return {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+
+
 def writing_many_folders(spark: SparkSession) -> AbstractContextManager[None]:
     """Keep a partitioned write parallel even if it is small.
 

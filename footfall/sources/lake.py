@@ -11,12 +11,24 @@ from pyspark.sql.types import StructType
 
 from footfall import schemas
 from footfall.functions.times import is_one_of_days
-from footfall.sources.files import existing, exists, writing_many_folders
+from footfall.sources.files import existing, exists, own_staging_folder, writing_many_folders
 from footfall.workspace import Scratch, observe
 
 # Spark's folder name for a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_SMALL_FILE_BYTES = 4 * 2**20
+
+
+class _Mode(NamedTuple):
+    save: str
+    scope: str
+
+
+_REPLACE_ALL = _Mode("overwrite", "static")
+_REPLACE_PARTITIONS = _Mode("overwrite", "dynamic")
+_ADD_FILES = _Mode("append", "static")
+
 
 def day_partitions(days: Iterable[date]) -> list[str]:
     """The names of these days in a table whose first partition column is ``dt``."""
@@ -84,7 +96,11 @@ class ParquetTable:
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table and return their number."""
-        return self._write(rows, "static", None, {"written": F.count("*")})["written"]
+        return self._write(rows, _REPLACE_ALL, None, {"written": F.count("*")})["written"]
+
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` as new files. After many small additions, ``compact`` the table."""
+        self._write(rows, _ADD_FILES, None, {})
 
     def write_partitions(
         self, rows: DataFrame, keep: Column | None = None, **metrics: Column
@@ -94,7 +110,7 @@ class ParquetTable:
         The aggregate ``metrics`` are taken by the writing tasks, where a retried task counts only
         once. They cover all of ``rows``, of which only those meeting ``keep`` are stored.
         """
-        return self._write(rows, "dynamic", keep, metrics)
+        return self._write(rows, _REPLACE_PARTITIONS, keep, metrics)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
         """Write ``rows`` as above, and empty those named ``partitions`` that receive none."""
@@ -133,14 +149,32 @@ class ParquetTable:
                 kept = self.read(touched).join(rows.select(*keys), keys, "left_anti")
                 self.replace_partitions(kept.unionByName(rows), touched)
 
+    def compact(self, small_files: int = 4) -> list[str]:
+        """Rewrite the partitions made up mostly of small files, at least so many; name them."""
+        listing = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        levels = len(self.partition_by)
+        name = F.array_join(F.slice(F.split("path", "/"), -levels - 1, levels), "/")
+        sizes = listing.groupBy(name.alias("name")).agg(
+            F.count("*").alias("files"),
+            F.count_if(F.col("length") < _SMALL_FILE_BYTES).alias("small"),
+        )
+        due = sizes.where((F.col("small") >= small_files) & (F.col("small") * 2 > F.col("files")))
+        names = sorted(row.name for row in due.collect())
+        if names:
+            self.replace_partitions(self.read(names), names)
+        return names
+
     def _rewrite_whole(self, rows: DataFrame) -> None:
         # Replacing a table clears its folder first, so rows computed from it are set aside before.
         with Scratch(self.spark) as scratch:
             self.replace(scratch.keep(rows))
 
     def _write(
-        self, rows: DataFrame, mode: str, keep: Column | None, metrics: Mapping[str, Column]
+        self, rows: DataFrame, mode: _Mode, keep: Column | None, metrics: Mapping[str, Column]
     ) -> dict[str, Any]:
+        # Readers of a stream's table go by its log, and would miss new files and fail on old ones.
+        if exists(self.spark, f"{self.path}/_spark_metadata"):
+            raise RuntimeError(f"{self.path} is written by a stream and takes no other writer")
         rows = self._with_generated(rows).hint("rebalance", *self.partition_by)
         observation = None
         if metrics:
@@ -150,9 +184,9 @@ class ParquetTable:
         rows = rows.select(*self.schema.names, *self.generated)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
+        writer = rows.write.options(partitionOverwriteMode=mode.scope, **own_staging_folder())
         with writing_many_folders(rows.sparkSession):
-            writer.partitionBy(*self.partition_by).parquet(self.path)
+            writer.partitionBy(*self.partition_by).parquet(self.path, mode.save)
         return observation.get if observation else {}
 
     def _with_generated(self, rows: DataFrame) -> DataFrame:

@@ -60,6 +60,15 @@ def test_late_events_join_and_move_sessions(spark, tmp_path, tables):
     assert not rewritten(tmp_path, files)
 
 
+def test_a_late_event_adds_a_file_to_its_hour_and_rewrites_none(spark, tmp_path):
+    silver, late = silver_table(spark, str(tmp_path)), event("di", "03-01 23:21")
+    silver.replace(frame(spark, STORED))
+    files = data_files(tmp_path)
+    merge_batch(frame(spark, [late], DELIVERY), silver)
+    assert files < data_files(tmp_path)
+    assert_same_rows(silver.read(), frame(spark, [*STORED, late]))
+
+
 def test_a_refresh_that_stops_halfway_is_completed_by_the_next(spark, tables, monkeypatch):
     with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
         broken.setattr(incremental, "refresh_days", lambda *_: 1 / 0)

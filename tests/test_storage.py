@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from footfall import workspace
 from footfall.sources.lake import silver_table
+from footfall.streaming.runtime import start_appending
 from tests.support import assert_same_rows, data_files, event, frame, rewritten
 
 
@@ -53,6 +54,34 @@ def test_an_upserted_row_leaves_its_old_partition(spark, silver, events):
     assert "dt=2025-03-01/hour=10" not in rewritten(silver.path, files)
 
 
+def test_appending_ignores_the_files_that_a_killed_job_left_behind(spark, silver, events):
+    late = [event("di", "03-01 10:01")]
+    leftover = f"{silver.path}/_temporary/0/task_202503011000_0000_m_000000"
+    silver_table(spark, leftover).replace(frame(spark, late))
+    silver.append(frame(spark, late))
+    assert_same_rows(silver.read(), frame(spark, events + late))
+
+
+def test_compaction_merges_the_files_of_crowded_partitions_only(spark, silver, events):
+    for late in ([event("di", None), event("di", "03-01 10:01")], [event("ed", None)]):
+        silver.append(frame(spark, late))
+        events += late
+    assert len(data_files(silver.path)) == 6
+    assert len(silver.compact(small_files=3)) == 1
+    assert len(data_files(silver.path)) == 4
+    assert_same_rows(silver.read(), frame(spark, events))
+    assert silver.compact(small_files=3) == []
+
+
+def test_a_table_that_a_stream_appends_to_takes_no_other_writer(spark, tmp_path, silver, events):
+    streamed = silver_table(spark, str(tmp_path / "streamed"))
+    arriving = spark.readStream.schema(silver.schema).parquet(silver.path)
+    start_appending(arriving, streamed, str(tmp_path / "state"), None).awaitTermination()
+    with pytest.raises(RuntimeError, match="written by a stream"):
+        streamed.write_partitions(frame(spark, events[:1]))
+    assert_same_rows(streamed.read(), frame(spark, events))
+
+
 def test_intermediate_results_lie_in_the_shared_folder_until_they_are_discarded(spark):
     with workspace.Scratch(spark) as scratch:
         kept, seen = scratch.keep_measured(spark.range(5), total=F.sum("id"))
