@@ -26,12 +26,15 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 @contextmanager
 def overridden(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
     """Change a setting of the session for the length of a block."""
-    usual = spark.conf.get(setting)
+    usual = spark.conf.get(setting, None)
     spark.conf.set(setting, value)
     try:
         yield
     finally:
-        spark.conf.set(setting, usual)
+        if usual is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, usual)
 
 
 def is_local(spark: SparkSession) -> bool:

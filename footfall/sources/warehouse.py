@@ -25,9 +25,9 @@ SCRATCH_URL_SETTING = "spark.footfall.scratchWarehouse.url"
 
 _STAGING_ATTEMPTS = 3
 _DERBY_LONGEST_TEXT = 32_672
-_JDBC_CLASSES = {
-    "jdbc:postgresql:": "org.postgresql.Driver",
-    "jdbc:derby:": "org.apache.derby.jdbc.EmbeddedDriver",
+_OPTIONS_BY_DATABASE = {
+    "postgresql": {"driver": "org.postgresql.Driver", "reWriteBatchedInserts": "true"},
+    "derby": {"driver": "org.apache.derby.jdbc.EmbeddedDriver"},
 }
 _SCRATCH_DERBY_PROPERTIES = {
     "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
@@ -68,8 +68,8 @@ class Warehouse:
     @property
     def options(self) -> dict[str, str]:
         """Connection options for Spark's JDBC source."""
-        known = {"driver": name for url, name in _JDBC_CLASSES.items() if self.url.startswith(url)}
-        return {"url": self.url, **known, **self.credentials}
+        database = self.url.removeprefix("jdbc:").partition(":")[0]
+        return {"url": self.url, **_OPTIONS_BY_DATABASE.get(database, {}), **self.credentials}
 
     def fact_sessions(self, spark: SparkSession) -> "SqlTable":
         """The warehouse's copy of the gold session table."""

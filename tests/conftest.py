@@ -1,10 +1,11 @@
 """The session and the source folders that all tests share."""
 
 import os
+from contextlib import ExitStack
 
 import pytest
 
-from footfall.session import build_session
+from footfall.session import build_session, overridden
 from tests import odd_shop
 
 
@@ -35,19 +36,13 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings for the length of one test."""
-    before = {}
-
-    def change(values):
-        for name, value in values.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+
+        def change(values):
+            for name, value in values.items():
+                changes.enter_context(overridden(spark, name, value))
+
+        yield change
 
 
 @pytest.fixture
