@@ -45,6 +45,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("footfall").setLevel(logging.INFO)
     spark = build_session(f"footfall {arguments.command}")
+    log.info("intermediate results go to %s", workspace.run_folder(spark))
     try:
         arguments.run(spark, arguments)
     except (StageError, QualityError):

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.events import is_dated, is_type
-from footfall.functions.times import HOUR_SECONDS, as_instant, days_spanned, seconds_between
+from footfall.functions.times import (
+    DAY_SECONDS,
+    HOUR_SECONDS,
+    as_instant,
+    days_spanned,
+    plus_seconds,
+    seconds_between,
+)
 from footfall.operators.cleaning import Rules, assess, least_copies
 from footfall.plans.incremental import apply_changes, refresh_days, refresh_sessions
 from footfall.plans.merge import find_changes
@@ -25,6 +32,10 @@ _FINISHED_SESSION = schema_of(
 )
 _MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
+# A watermark starts in 1970 and takes any earlier clock for late. The stream's own time is
+# therefore 2,000 years ahead, and is shown so in its progress reports.
+_WATERMARK_SHIFT = 730_485 * DAY_SECONDS
+
 
 def start_sessions(
     events: DataFrame,
@@ -104,7 +115,7 @@ def start_finished_sessions(
     act on a visit's end. In return, events later than that are missed, and a clock that runs far
     ahead would close all sessions early: feed this job events whose times have been checked.
     """
-    timed = events.withColumn("instant", as_instant("event_ts"))
+    timed = events.withColumn("instant", as_instant(plus_seconds("event_ts", _WATERMARK_SHIFT)))
     visit = F.session_window("instant", f"{SESSION_GAP_SECONDS} seconds")
     finished = (
         timed.where(is_dated())
