@@ -105,29 +105,29 @@ def _backfill(spark: SparkSession, arguments: Arguments) -> None:
 def _load_days(spark: SparkSession, arguments: Arguments) -> None:
     """Load only a range of dates from gold into the warehouse."""
     gold = gold_tables(spark, arguments.gold)
-    facts = loading.sql_fact_tables(spark, _warehouse(arguments))
-    loading.load_days(gold, facts, date_range(arguments.first, arguments.last))
+    days = date_range(arguments.first, arguments.last)
+    loading.load_days(gold, _fact_tables(spark, arguments), days)
 
 
 def _refresh(spark: SparkSession, arguments: Arguments) -> None:
     """Carry what landed on a range of dates into silver, incremental gold and any warehouse."""
-    warehouse = _warehouse(arguments) if arguments.jdbc_url else None
     incremental.run_incremental(
         read_landed(spark, arguments.bronze, date_range(arguments.first, arguments.last)),
         silver_table(spark, arguments.silver),
         incremental_gold_tables(spark, arguments.gold),
-        warehouse and loading.sql_fact_tables(spark, warehouse),
+        _fact_tables(spark, arguments),
         _rules(arguments),
     )
-    if warehouse:
-        check_warehouse(spark, warehouse, enforce=not arguments.report_only)
+    if arguments.jdbc_url:
+        _validate(spark, arguments)
 
 
 def _erase(spark: SparkSession, arguments: Arguments) -> None:
-    """Take all events of some users out of silver and the incremental gold tables."""
+    """Take all events of some users out of silver, incremental gold and any warehouse."""
     users = spark.read.text(arguments.users).toDF("user_id").where("user_id <> ''")
+    silver = silver_table(spark, arguments.silver).require()
     gold = [table.require() for table in incremental_gold_tables(spark, arguments.gold)]
-    incremental.erase_users(users, silver_table(spark, arguments.silver).require(), *gold)
+    incremental.erase_users(users, silver, *gold, _fact_tables(spark, arguments))
 
 
 def _compact(spark: SparkSession, arguments: Arguments) -> None:
@@ -179,6 +179,10 @@ def _warehouse(arguments: Arguments) -> Warehouse:
     return Warehouse(arguments.jdbc_url, arguments.db_user, os.environ.get(PASSWORD_VARIABLE))
 
 
+def _fact_tables(spark: SparkSession, arguments: Arguments) -> loading.FactTables | None:
+    return loading.sql_fact_tables(spark, _warehouse(arguments)) if arguments.jdbc_url else None
+
+
 def _rules(arguments: Arguments) -> Rules:
     return Rules(tuple(arguments.event_types), not arguments.drop_undated, arguments.mend)
 
@@ -230,7 +234,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("backfill", _backfill, ["--silver", "--gold", *dates], ["--gap-seconds"])
     add("load-days", _load_days, ["--gold", "--jdbc-url", *dates], ["--db-user"])
     add("refresh", _refresh, [*zones, *dates], ["--jdbc-url", *gate, *rules])
-    add("erase", _erase, ["--silver", "--gold", "--users"])
+    add("erase", _erase, ["--silver", "--gold", "--users"], ["--jdbc-url", "--db-user"])
     add("compact", _compact, ["--silver"])
     add("archive", _archive, ["--bronze"])
     add(

@@ -115,13 +115,15 @@ def erase_users(
     silver: ParquetTable,
     sessions: ParquetTable,
     daily: ParquetTable | None = None,
+    facts: FactTables | None = None,
 ) -> SessionRefresh:
-    """Take all events of each ``user_id`` out of silver, and out of the sessions and daily table.
+    """Take all events of each ``user_id`` out of silver and the tables derived from it.
 
-    This serves requests for erasure and the removal of crawlers. The landed files are not changed.
+    This serves requests for erasure and the removal of crawlers. The bronze zone is not changed,
+    nor are stored sessions whose events silver no longer has.
     """
     scratch = Scratch(silver.spark)
-    return apply_changes(find_events_of(users, silver, scratch), sessions, daily, scratch)
+    return apply_changes(find_events_of(users, silver, scratch), sessions, daily, scratch, facts)
 
 
 def apply_changes(

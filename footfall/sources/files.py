@@ -1,14 +1,15 @@
-"""Small file operations on any storage that Spark can read."""
+"""File operations on any storage that Spark can read, and what all writes to folders share."""
 
 import secrets
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from contextlib import AbstractContextManager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from footfall.session import overridden
 
 _SMALLEST_TASK_SETTING = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+_FEWEST_PIECES = 128
 
 
 def locate(spark: SparkSession, path: str):
@@ -53,6 +54,15 @@ def own_staging_folder() -> dict[str, int]:
     return {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
 
 
+def balanced_by(rows: DataFrame, folder_columns: Sequence[str]) -> DataFrame:
+    """Bring each folder's rows together; a huge folder is split and small ones share a task."""
+    if not folder_columns:
+        return rows.hint("rebalance")
+    # With only as many pieces as tasks, several large folders would often fall into the same one.
+    pieces = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _FEWEST_PIECES)
+    return rows.hint("rebalance", pieces, *folder_columns)
+
+
 def writing_many_folders(spark: SparkSession) -> AbstractContextManager[None]:
     """Keep a partitioned write parallel even if it is small.
 

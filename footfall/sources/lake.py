@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from footfall import schemas
 from footfall.functions.times import is_one_of_days
-from footfall.sources.files import existing, exists, own_staging_folder, writing_many_folders
+from footfall.sources import files
 from footfall.workspace import Scratch, observe
 
 # Spark's folder name for a null partition value.
@@ -57,7 +57,7 @@ class ParquetTable:
 
     def exists(self) -> bool:
         """Whether the table has been written."""
-        return exists(self.spark, self.path)
+        return files.exists(self.spark, self.path)
 
     def require(self) -> "ParquetTable":
         """The table itself, after checking that it exists; for tables that are a job's input."""
@@ -70,7 +70,7 @@ class ParquetTable:
 
         A table or partition that has not been written has no rows.
         """
-        folders = existing(self.spark, self.path, [""] if partitions is None else partitions)
+        folders = files.existing(self.spark, self.path, [""] if partitions is None else partitions)
         if not folders:
             return self._no_rows()
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
@@ -118,7 +118,7 @@ class ParquetTable:
             self._rewrite_whole(rows)
             return
         filled = self.write_partitions(rows, names=F.collect_set(self.partition_of_row()))["names"]
-        for folder in existing(self.spark, self.path, set(partitions) - set(filled)):
+        for folder in files.existing(self.spark, self.path, set(partitions) - set(filled)):
             self._no_rows().drop(*self.partition_by).write.parquet(folder, mode="overwrite")
 
     def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
@@ -173,9 +173,9 @@ class ParquetTable:
         self, rows: DataFrame, mode: _Mode, keep: Column | None, metrics: Mapping[str, Column]
     ) -> dict[str, Any]:
         # Readers of a stream's table go by its log, and would miss new files and fail on old ones.
-        if exists(self.spark, f"{self.path}/_spark_metadata"):
+        if files.exists(self.spark, f"{self.path}/_spark_metadata"):
             raise RuntimeError(f"{self.path} is written by a stream and takes no other writer")
-        rows = self._with_generated(rows).hint("rebalance", *self.partition_by)
+        rows = files.balanced_by(self._with_generated(rows), self.partition_by)
         observation = None
         if metrics:
             rows, observation = observe(rows, **metrics)
@@ -184,8 +184,8 @@ class ParquetTable:
         rows = rows.select(*self.schema.names, *self.generated)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        writer = rows.write.options(partitionOverwriteMode=mode.scope, **own_staging_folder())
-        with writing_many_folders(rows.sparkSession):
+        writer = rows.write.options(partitionOverwriteMode=mode.scope, **files.own_staging_folder())
+        with files.writing_many_folders(rows.sparkSession):
             writer.partitionBy(*self.partition_by).parquet(self.path, mode.save)
         return observation.get if observation else {}
 

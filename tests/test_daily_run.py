@@ -11,6 +11,7 @@ from footfall.plans.backfill import backfill
 from footfall.plans.daily_run import StageError, run_stages
 from footfall.plans.gold import write_gold
 from footfall.plans.incremental import initialise
+from footfall.plans.loading import sql_fact_tables
 from footfall.schemas import DELIVERY
 from footfall.sources import landing
 from footfall.sources.lake import gold_tables, incremental_gold_tables, silver_table
@@ -60,6 +61,20 @@ def test_a_widening_funnel_fails_the_run_unless_it_only_reports(spark, zones, co
     assert rows(keys) == [("ann_1",), ("bo_1",)]
 
 
+def test_single_stages_clean_by_other_rules_and_load_a_range(spark, zones, command):
+    events = [event("ann", "03-01 10:00", "SCROLL"), event("bo", "03-02 10:00", "scroll")]
+    events += [event("cy", None, "scroll"), event("di", "03-01 10:00")]
+    bronze, silver, gold = zones.values()
+    landing.land_events(frame(spark, events, DELIVERY), bronze)
+    rules = "--event-types=scroll", "--mend", "--drop-undated"
+    assert command("clean", *rules, bronze=bronze, silver=silver) == 0
+    assert rows(silver_table(spark, silver).read().select("user_id")) == [("ann",), ("bo",)]
+    warehouse, dates = scratch_warehouse(spark), {"first": "2025-02-28", "last": "2025-03-01"}
+    assert command("backfill", silver=silver, gold=gold, **dates) == 0
+    assert command("load-days", gold=gold, jdbc_url=warehouse.url, **dates) == 0
+    assert rows(warehouse.fact_sessions(spark).read().select("derived_session_key")) == [("ann_1",)]
+
+
 def test_the_analytics_job_reports_its_work_and_can_run_again(spark, zones, command, caplog):
     events = frame(spark, visit("ann", "03-01 10:00", ["/home", "/cart"]) + [event("bo", None)])
     silver_table(spark, zones["silver"]).replace(events)
@@ -98,11 +113,17 @@ def test_the_users_listed_in_a_file_are_erased(spark, zones, tmp_path, command):
     silver = silver_table(spark, zones["silver"])
     gold = incremental_gold_tables(spark, zones["gold"])
     silver.replace(frame(spark, events))
-    initialise(silver.read(), *gold)
-    (tmp_path / "users").write_text("ann\n\nunknown\n")
-    assert command("erase", silver=silver.path, gold=zones["gold"], users=tmp_path / "users") == 0
+    warehouse, users = scratch_warehouse(spark), tmp_path / "users"
+    facts = sql_fact_tables(spark, warehouse)
+    initialise(silver.read(), *gold, facts)
+    users.write_text("ann\n\nunknown\n")
+    tables = {"silver": silver.path, "gold": zones["gold"], "jdbc_url": warehouse.url}
+    assert command("erase", **tables, users=users) == 0
+    assert command("compact", silver=silver.path) == 0
     assert_same_rows(silver.read(), frame(spark, events[1:]))
-    assert rows(gold.daily_metrics.read().select("daily_active_users")) == [(2,)]
+    for sessions, daily in (gold, facts):
+        assert rows(sessions.read().select("user_id")) == [("",), ("ann ",)]
+        assert rows(daily.read().select("daily_active_users")) == [(2,)]
 
 
 def test_the_silver_gate_names_what_is_wrong_and_on_which_day(spark, zones, command, caplog):

@@ -93,6 +93,11 @@ def test_sessions_of_ordinary_users_take_one_shuffle_of_four_columns(spark, medi
     assert "PushedFilters: [IsNotNull(event_ts)]" in plan
 
 
+def test_the_daily_table_takes_one_scan_and_no_join(spark, medium_dir):
+    plan = executed_plan(daily_metrics(session_facts(inputs.processed_events(spark, medium_dir))))
+    assert (plan.count("FileScan"), plan.count("Join"), plan.count("Expand")) == (1, 0, 0)
+
+
 @pytest.mark.parametrize(
     ("busy_second", "crowded"),
     [("id", False), ("0", True), ("NULL", True)],

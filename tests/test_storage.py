@@ -1,5 +1,6 @@
 """Parquet tables and the temporary folder."""
 
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
@@ -7,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall import workspace
-from footfall.sources.lake import silver_table
+from footfall.schemas import LONG, schema_of
+from footfall.sources.lake import ParquetTable, silver_table
 from footfall.streaming.runtime import start_appending
 from tests.support import assert_same_rows, data_files, event, frame, rewritten
 
@@ -46,6 +48,16 @@ def test_writing_partitions_leaves_the_others_and_the_settings_alone(spark, silv
     assert spark.conf.getAll == settings
 
 
+def test_a_huge_partition_is_split_and_a_small_one_is_one_file(spark, tmp_path, settings):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k"})
+    table = ParquetTable(spark, str(tmp_path), schema_of(id=LONG, key=LONG), ("key",))
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 50)
+    table.replace(spark.range(90_000).withColumn("key", key))
+    files = Counter(Path(name).parent.name for name in data_files(tmp_path))
+    assert files.pop("key=-1") >= 4
+    assert set(files.values()) == {1}
+
+
 def test_an_upserted_row_leaves_its_old_partition(spark, silver, events):
     files = data_files(silver.path)
     moved = event("cy", "03-02 11:30", event_id=events[2]["event_id"])
