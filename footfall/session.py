@@ -38,5 +38,5 @@ def overridden(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run on this machine."""
-    return spark.conf.get("spark.master").startswith("local")
+    """Whether all tasks run in this process."""
+    return spark.conf.get("spark.master").partition("[")[0] == "local"

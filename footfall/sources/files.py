@@ -2,7 +2,7 @@
 
 import secrets
 from collections.abc import Iterable, Sequence
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,6 +45,27 @@ def touch(spark: SparkSession, path: str) -> None:
     storage.createNewFile(location)
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    storage, location = locate(spark, path)
+    with closing(storage.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or replace a small file, with any missing parent folders."""
+    storage, location = locate(spark, path)
+    with closing(storage.create(location, True)) as stream:
+        stream.write(content)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not taken."""
+    storage, location = locate(spark, path)
+    if exists(spark, new_path) or not storage.rename(location, _path_class(spark)(new_path)):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def own_staging_folder() -> dict[str, int]:
     """Writer options with which an append commits its own files only.
 

@@ -25,14 +25,19 @@ def _local_folder() -> str:
     return tempfile.mkdtemp(prefix="footfall-")
 
 
-def run_folder(spark: SparkSession) -> str:
-    """The folder below which this process keeps everything temporary."""
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach."""
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         shared = _local_folder()
-    return f"{shared.rstrip('/')}/{_RUN_NAME}"
+    return shared.rstrip("/")
+
+
+def run_folder(spark: SparkSession) -> str:
+    """The folder below which this process keeps everything temporary."""
+    return f"{shared_folder(spark)}/{_RUN_NAME}"
 
 
 def release(spark: SparkSession) -> None:
