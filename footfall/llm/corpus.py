@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.operators.skew import skew_join, so_far
+from footfall.operators.skew import skew_join
 from footfall.session import overridden
 from footfall.workspace import Scratch
 
@@ -13,7 +13,6 @@ BROADCAST_LIMIT_SETTING = "spark.footfall.llm.maxBroadcastBytes"
 
 _DEFAULT_BROADCAST_LIMIT = 32 << 20
 _BYTES_PER_ROW = 64
-_SAMPLE_TASKS = 12
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -68,8 +67,8 @@ def without_ids(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
 def bounded_sample(rows: DataFrame, max_bytes: int, strata: Sequence[str] = ()) -> DataFrame:
     """A repeatable sample of whole rows, to fit a model on.
 
-    Every combination of the non-null ``strata`` gets an equal share of ``max_bytes`` of ``text``,
-    which it exceeds by one row at most. A stratum within its share is taken whole.
+    Every combination of the non-null ``strata`` is drawn at the rate that gives it an equal share
+    of ``max_bytes`` of ``text``, and one row at least. Repeated rows count once.
     """
     rows = rows.withColumns(
         {
@@ -79,15 +78,10 @@ def bounded_sample(rows: DataFrame, max_bytes: int, strata: Sequence[str] = ())
         }
     )
     share = max_bytes / F.count("*").over(Window.partitionBy())
-    quotas = (
+    rates = (
         rows.groupBy("_stratum")
-        .agg(F.sum("_size").alias("_total"), F.min("_draw").alias("_first"))
-        .withColumn("_share", share)
+        .agg(F.sum("_size").alias("total"), F.min("_draw").alias("first"))
+        .select("_stratum", F.greatest(share / F.col("total"), "first").alias("_rate"))
     )
-    drawn = skew_join(rows, Workbench(rows.sparkSession).lookup(quotas), ["_stratum"]).where(
-        F.col("_draw") <= F.greatest(F.col("_share") / F.col("_total"), "_first")
-    )
-    taken = F.sum("_size").over(so_far(Window.partitionBy("_stratum").orderBy("_draw")))
-    drawn = drawn.withColumn("_fits", taken - F.col("_size") < F.col("_share")).where("_fits")
-    drawn = drawn.drop("_stratum", "_size", "_draw", "_total", "_first", "_share", "_fits")
-    return drawn.repartition(_SAMPLE_TASKS)
+    drawn = skew_join(rows, Workbench(rows.sparkSession).lookup(rates), ["_stratum"])
+    return drawn.where("_draw <= _rate").drop("_stratum", "_size", "_draw", "_rate").distinct()

@@ -1,9 +1,10 @@
 """A convolutional text classifier in NumPy.
 
-Filters of several widths slide over hashed word embeddings, and each filter's maximum feeds a
-logistic output (Kim, "Convolutional Neural Networks for Sentence Classification", 2014). A maximum
-ignores the rest of a text, so one phrase counts as much in a long document as in a short one, and
-only the winning windows take part in back-propagation.
+Filters of several widths slide over hashed word embeddings and are max-pooled into a logistic
+output (Kim, "Convolutional Neural Networks for Sentence Classification", 2014). Each filter hands
+on its few highest maxima, so the output can tell a stray word from a habit. A maximum ignores the
+rest of a text, so a phrase counts as much in a long document as in a short one, and only the
+winning windows take part in back-propagation.
 
 A text is an array with two hashes for each word, of the word and of its stem. Their embeddings are
 added, which carries what was learned over to unseen forms of a word.
@@ -25,6 +26,7 @@ class Training:
 
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
+    maxima: int = 3
     dimension: int = 8
     epochs: int = 3
     least_steps: int = 400
@@ -49,7 +51,7 @@ class TextCnn:
         shape = (len(widths), widths.max(), training.dimension)
         self.kernels = (random.normal(0, 0.3, shape) * self.taps).astype(np.float32)
         self.biases = np.zeros(len(widths), np.float32)
-        self.weights = np.zeros(len(widths), np.float32)
+        self.weights = np.zeros((training.maxima, len(widths)), np.float32)
         self.intercept = np.zeros(1, np.float32)
 
     def probabilities(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -62,40 +64,45 @@ class TextCnn:
 
     def embed(self, rows: np.ndarray) -> np.ndarray:
         """The vectors of words that are given as pairs of embedding rows."""
-        return self.embeddings.take(rows[..., 0], axis=0) + self.embeddings.take(rows[..., 1], axis=0)
+        words, stems = (self.embeddings.take(rows[..., n], axis=0) for n in (0, 1))
+        return words + stems
 
     def winning_windows(self, texts: Sequence[np.ndarray]) -> np.ndarray:
-        """For each text and filter, the embedding rows under the filter where it is strongest."""
-        filters, width, _ = self.kernels.shape
-        kernels = self.kernels.reshape(filters, -1)
-        winners = np.full((len(texts), filters, width, 2), -1)
+        """For each text, maximum and filter, the embedding rows under the filter there."""
+        (filters, width, _), maxima = self.kernels.shape, len(self.weights)
+        kernels, each = self.kernels.reshape(filters, -1), np.arange(filters)
+        winners = np.empty((len(texts), maxima, filters, width, 2), np.int64)
         for rows, winner in zip(texts, winners):
-            padded, best = np.concatenate([rows, winner[0, 1:]]), np.full(filters, -np.inf)
-            for first in range(0, len(rows), _WORDS_PER_BLOCK):
+            padded = np.full((max(len(rows), maxima) + width - 1, 2), -1)
+            padded[: len(rows)], peaks, places = rows, [], []
+            for first in range(0, len(padded) - width + 1, _WORDS_PER_BLOCK):
                 vectors = self.embed(padded[first : first + _WORDS_PER_BLOCK + width - 1])
                 count = len(vectors) - width + 1
                 responses = kernels @ np.hstack([vectors[n : n + count] for n in range(width)]).T
-                places = responses.argmax(axis=1)
-                peaks = responses[np.arange(filters), places]
-                winner[peaks > best] = padded[first + places[peaks > best, None] + np.arange(width)]
-                best = np.maximum(best, peaks)
+                for _ in range(maxima):
+                    best = responses.argmax(axis=1)
+                    peaks.append(responses[each, best])
+                    places.append(first + best)
+                    responses[each, best] = -np.inf
+            highest = np.argsort(np.negative(peaks), axis=0, kind="stable")[:maxima]
+            winner[:] = padded[np.array(places)[highest, each][..., None] + np.arange(width)]
         return winners
 
     def forward(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The probabilities and the pooled filter responses for these winning windows."""
-        responses = (self.embed(windows) * self.kernels).sum(axis=(2, 3)) + self.biases
+        responses = (self.embed(windows) * self.kernels).sum(axis=(-2, -1)) + self.biases
         pooled = np.maximum(responses, 0)
-        logits = (pooled * self.weights).sum(axis=1, dtype=np.float64) + self.intercept
+        logits = (pooled * self.weights).sum(axis=(1, 2), dtype=np.float64) + self.intercept
         return np.exp(-np.logaddexp(0, -logits)), pooled
 
     def gradients(self, windows: np.ndarray, labels: np.ndarray) -> tuple[list, np.ndarray]:
         """Gradients of the mean log loss for the ``dense_parameters``, and for each word vector."""
         probabilities, pooled = self.forward(windows)
-        error = (probabilities - labels) / len(labels)
-        responses = error[:, None] * self.weights * (pooled > 0)
-        kernels = (responses[..., None, None] * self.embed(windows)).sum(axis=0) * self.taps
-        dense = [kernels, responses.sum(axis=0), error @ pooled, error.sum(keepdims=True)]
-        return dense, responses[..., None, None] * self.kernels
+        error = ((probabilities - labels) / len(labels))[:, None, None]
+        responses = (error * self.weights * (pooled > 0))[..., None, None]
+        kernels = (responses * self.embed(windows)).sum(axis=(0, 1)) * self.taps
+        biases, weights = responses.sum(axis=(0, 1)).ravel(), (error * pooled).sum(axis=0)
+        return [kernels, biases, weights, error.sum()], responses * self.kernels
 
     def dense_parameters(self) -> list[np.ndarray]:
         """All parameters but the embeddings."""
@@ -139,19 +146,20 @@ def train(texts: Sequence[np.ndarray], labels: np.ndarray, training: Training) -
     return network
 
 
-def _start_from_word_odds(network: TextCnn, texts: Sequence[np.ndarray], labels: np.ndarray) -> None:
+def _start_from_word_odds(network: TextCnn, texts: list[np.ndarray], labels: np.ndarray) -> None:
     """Put each word's smoothed log odds into the first dimension, and point half the filters at it.
 
     From a random start, a maximum over thousands of words would seldom land on a telling one. One
-    document of each label is discounted, so a word that only identifies its document starts at zero.
+    document of each label is discounted, so a word that occurs in just one starts at zero.
     """
     size, share = len(network.vocabulary), (labels.sum() + 1) / (len(labels) + 2)
     documents = np.zeros((2, size))
     for rows, label in zip(texts, labels):
         documents[label, rows] += 1
     clean, toxic = np.maximum(documents - 1, 0)
-    odds = np.log1p(toxic / (_PRIOR_DOCUMENTS * share)) - np.log1p(clean / (_PRIOR_DOCUMENTS * (1 - share)))
+    prior_clean, prior_toxic = _PRIOR_DOCUMENTS * (1 - share), _PRIOR_DOCUMENTS * share
+    odds = np.log1p(toxic / prior_toxic) - np.log1p(clean / prior_clean)
     network.embeddings[:size, 0] = odds
     network.kernels[::2, :, 0] = network.taps[::2, :, 0] / network.taps[::2].sum(axis=1)
-    network.weights[::2] = 0.1
+    network.weights[:, ::2] = 0.1 / len(network.weights)
     network.intercept[:] = np.log(share / (1 - share))

@@ -42,9 +42,11 @@ def fit_toxicity(
     with Workbench(documents.sparkSession) as bench:
         texts = documents.select("doc_id", whole_text().alias("text"))
         labelled = skew_join(texts, bench.lookup(_verdicts(labels)), ["doc_id"])
-        examples = map_texts(bounded_sample(labelled, sample_bytes), hashed, "words binary, toxic int")
-        examples = examples.groupBy("words").agg(F.max("toxic").alias("toxic")).toArrow().sort_by("words")
-    words = [np.frombuffer(text, np.uint32).reshape(-1, 2) for text in examples["words"].to_pylist()]
+        sample = bounded_sample(labelled, sample_bytes)
+        examples = map_texts(sample, hashed, "words binary, toxic int").groupBy("words")
+        examples = examples.agg(F.max("toxic").alias("toxic")).toArrow().sort_by("words")
+    packed = examples["words"].to_pylist()
+    words = [np.frombuffer(text, np.uint32).reshape(-1, 2) for text in packed]
     return train(words, examples["toxic"].to_numpy(), training)
 
 
@@ -81,7 +83,7 @@ def calibrate(
         .agg(F.sum(2 * F.col("toxic") - 1).alias("surplus"))
         .groupBy("lang")
         .agg(F.map_from_entries(F.collect_list(F.struct("step", "surplus"))).alias("surpluses"))
-        .withColumn("step", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(_THRESHOLD_STEPS - 1))))
+        .withColumn("step", F.explode(F.lit(list(range(_THRESHOLD_STEPS))).cast("array<long>")))
     )
     # Raising the threshold past a step lets its toxic texts through and spares its clean ones.
     below = earlier(Window.partitionBy("lang").orderBy("step"))
@@ -94,7 +96,7 @@ def calibrate(
 
 
 def judge(scores: DataFrame, thresholds: DataFrame, default: float = 0.5) -> DataFrame:
-    """Add each row's ``threshold`` and whether it is ``rejected``, replacing columns of those names.
+    """Add each row's ``threshold`` and whether it is ``rejected``, replacing any such columns.
 
     A score equal to the threshold is rejected. A null or uncalibrated ``lang`` has the ``default``.
     """

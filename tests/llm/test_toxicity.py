@@ -21,7 +21,11 @@ def test_held_out_documents_are_judged_well(spark, large_dir):
     scored = queries.toxicity_scores(spark, large_dir).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in scored)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in scored)
-    pairs = [(row.predicted, labels[row.doc_id]) for row in scored if row.held_out and row.doc_id in labels]
+    pairs = [
+        (row.predicted, labels[row.doc_id])
+        for row in scored
+        if row.held_out and row.doc_id in labels
+    ]
     hits = pairs.count((1, 1))
     assert hits / (hits + pairs.count((1, 0))) > 0.9
     assert hits / (hits + pairs.count((0, 1))) > 0.9
@@ -30,12 +34,19 @@ def test_held_out_documents_are_judged_well(spark, large_dir):
 def test_one_rude_word_at_the_end_of_a_long_text_counts(spark, as_if_large):
     # "grobnik" is an insult made up for this test.
     chance, vocabulary = random.Random(0), support.prose("polite", 300)
-    documents = [(n, " ".join(chance.choices(vocabulary, k=30) + ["grobnik"] * (n % 5 == 0))) for n in range(300)]
+    documents = [
+        (n, " ".join(chance.choices(vocabulary, k=30) + ["grobnik"] * (n % 5 == 0)))
+        for n in range(300)
+    ]
     labels = [(n, int(n % 5 == 0)) for n in range(300)] + [(0, 0), (1, None), (None, 1), (1000, 0)]
     unseen = support.odd_documents() + [(500, " ".join(vocabulary * 200) + " GROBNIK!")]
     everything = support.with_clashing_columns(support.table(spark, documents + unseen))
-    model = fit_toxicity(everything, support.with_clashing_columns(support.table(spark, labels, LABELS)))
-    scores = rows(score_toxicity(support.with_clashing_columns(support.table(spark, unseen)), model))
+    model = fit_toxicity(
+        everything, support.with_clashing_columns(support.table(spark, labels, LABELS))
+    )
+    scores = rows(
+        score_toxicity(support.with_clashing_columns(support.table(spark, unseen)), model)
+    )
     assert len(scores) == len(unseen)
     assert [doc_id for doc_id, score in scores if score >= 0.3] == [500]
     assert dict(scores)[1000] == dict(scores)[1001] and dict(scores)[1005] == dict(scores)[1006]
@@ -51,9 +62,12 @@ def test_wide_filters_learn_the_order_of_words():
     chance = np.random.default_rng(0)
     labels = np.arange(600) % 2
     texts = [
-        np.insert(chance.integers(10, 40, 12), chance.integers(12), [1, 2] if label else [2, 1]).astype(np.uint32)
+        np.insert(
+            chance.integers(10, 40, 12), chance.integers(12), [1, 2] if label else [2, 1]
+        ).astype(np.uint32)
         for label in labels
     ]
+    texts = [np.column_stack([words, words + 100]) for words in texts]
     network = train(texts[:400], labels[:400], Training())
     scores = network.probabilities(np.concatenate(texts[400:]), 14 * np.arange(201))
     assert np.mean((scores > 0.5) == labels[400:]) > 0.95
@@ -63,8 +77,8 @@ def test_gradients_match_finite_differences():
     chance = np.random.default_rng(1)
     network = TextCnn(np.arange(9), Training(filters_per_width=2), chance)
     network.embeddings, network.kernels = chance.normal(size=(10, 8)), network.kernels.astype(float)
-    network.weights = chance.normal(size=6)
-    windows, labels = chance.integers(9, size=(4, 6, 3)), np.array([0, 1, 1, 0])
+    network.weights = chance.normal(0, 0.3, size=(3, 6))
+    windows, labels = chance.integers(9, size=(4, 3, 6, 3, 2)), np.array([0, 1, 1, 0])
     dense, used = network.gradients(windows, labels)
 
     def slope(values, place):
@@ -75,8 +89,9 @@ def test_gradients_match_finite_differences():
         return (losses[0] - losses[1]) / 1e-6
 
     assert slope(network.kernels, (5, 2, 3)) == pytest.approx(dense[0][5, 2, 3], abs=1e-4)
-    assert slope(network.weights, 1) == pytest.approx(dense[2][1], abs=1e-4)
-    assert slope(network.embeddings, (4, 1)) == pytest.approx(used[windows == 4][:, 1].sum(), abs=1e-4)
+    assert slope(network.weights, (2, 1)) == pytest.approx(dense[2][2, 1], abs=1e-4)
+    embedded = (used[..., 1] * (windows == 4).sum(axis=-1)).sum()
+    assert slope(network.embeddings, (4, 1)) == pytest.approx(embedded, abs=1e-4)
 
 
 def test_each_language_gets_the_threshold_that_suits_it(spark):
