@@ -46,7 +46,7 @@ def true_runs(flags: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def portions(bounds: np.ndarray, size: int) -> list[tuple[int, int]]:
-    """Ranges of whole sequences, each of which exceeds ``size`` elements by one sequence at most."""
+    """Ranges of whole sequences that exceed ``size`` elements by one sequence at most."""
     cuts = run_bounds(bounds[:-1] // size).tolist()
     return list(zip(cuts, cuts[1:]))
 

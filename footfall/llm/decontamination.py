@@ -119,7 +119,7 @@ def _seeds(rows: DataFrame, seeds: Seeds) -> DataFrame:
     masked = [
         F.when(
             place + len(mask) <= F.size(hashes),
-            F.xxhash64(F.lit(number), *[F.get(hashes, place + offset) for offset in _offsets(mask)]),
+            F.xxhash64(F.lit(number), *[F.get(hashes, place + n) for n in _offsets(mask)]),
         )
         for number, mask in enumerate(seeds.masks)
     ]

@@ -111,7 +111,8 @@ def _tiles(vectors: DataFrame, passed: DataFrame, tile_size: int) -> DataFrame:
     )
     return (
         vectors.join(seats, "node")
-        .select("node", "copies", "vector", F.col("seats.filter").alias("filters"), F.inline("seats"))
+        .withColumn("filters", F.col("seats.filter"))
+        .select("node", "copies", "vector", "filters", F.inline("seats"))
         .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
         .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})

@@ -2,8 +2,8 @@
 
 A word that training has seen is scored by its log frequency in each language. Any other word is
 scored by the mean over its longest n-grams that training has seen, down to single letters
-(Jauhiainen, Lindén and Jauhiainen, "HeLI, a word-based backoff method", 2016). Words are lower-cased
-runs of letters, and their n-grams include a space at either end.
+(Jauhiainen, Lindén and Jauhiainen, "HeLI, a word-based backoff method", 2016). Words are
+lower-cased runs of letters, and their n-grams include a space at either end.
 """
 
 import functools
@@ -147,5 +147,6 @@ def _count(levels: list[int], batch: pa.RecordBatch) -> Iterator[list]:
         points, bounds = arrays.lower_code_points(batch["text"].filter(languages == language))
         starts, ends = _word_spans(points, bounds)
         for level in levels:
-            features, counts = np.unique(_features(points, starts, ends, level)[0], return_counts=True)
+            features, _ = _features(points, starts, ends, level)
+            features, counts = np.unique(features, return_counts=True)
             yield [pa.repeat(language, len(counts)), np.full(len(counts), level), features, counts]

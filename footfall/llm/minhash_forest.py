@@ -101,7 +101,8 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
     """The sorted, distinct shingle hashes of each text, and their bounds."""
     data, text_bounds = arrays.flat_bytes(texts)
     lowered = data.tobytes().lower()
-    starts, ends = arrays.true_runs(np.frombuffer(lowered.translate(_WORD_BYTES), bool), text_bounds)
+    in_word = np.frombuffer(lowered.translate(_WORD_BYTES), bool)
+    starts, ends = arrays.true_runs(in_word, text_bounds)
     words = arrays.hash_spans(np.frombuffer(lowered, np.uint8), starts, ends)
     counts = np.diff(np.searchsorted(starts, text_bounds))
 
@@ -145,7 +146,8 @@ def _plant(sketches: DataFrame, forest: Forest) -> DataFrame:
         F.unhex(F.lpad(F.hex("tree"), 2 * _TREE_BYTES, "0")),
         F.substring("cycle", F.col("tree") * _MIN_DEPTH + 1, _MAX_DEPTH),
     )
-    labels = sketches.select("doc_id", cycle).select("*", tree).select(label.alias("label"), "doc_id")
+    leaves = sketches.select("doc_id", cycle).select("*", tree)
+    labels = leaves.select(label.alias("label"), "doc_id")
     ordered = labels.repartitionByRange("label", "doc_id").sortWithinPartitions("label", "doc_id")
     return map_batches(ordered, functools.partial(_regions, forest), _PLACES)
 
@@ -160,7 +162,8 @@ def _regions(forest: Forest, batch: pa.RecordBatch) -> Iterator[list]:
     labels = arrays.flat_bytes(batch["label"])[0].reshape(len(ids), -1)
     branch = labels[:, : _TREE_BYTES + _MIN_DEPTH].copy().view(np.int64).ravel()
     branches = regions = arrays.run_bounds(branch)
-    for symbols in [*labels.T[_TREE_BYTES + _MIN_DEPTH :], np.arange(len(ids)) // forest.region_size]:
+    in_turn = np.arange(len(ids)) // forest.region_size  # Splits what no depth tells apart.
+    for symbols in [*labels.T[_TREE_BYTES + _MIN_DEPTH :], in_turn]:
         sizes = np.diff(regions)
         if sizes.max() <= forest.region_size:
             break
@@ -170,7 +173,8 @@ def _regions(forest: Forest, batch: pa.RecordBatch) -> Iterator[list]:
     is_cut = np.diff(branches) > forest.region_size
     is_cut[[0, -1]] = True  # These two may go on in the neighbouring batches.
     is_cut, sizes = np.repeat(is_cut, np.diff(branches)), np.diff(regions)
-    names, alone = np.repeat(np.minimum.reduceat(ids, regions[:-1]), sizes), np.repeat(sizes < 2, sizes)
+    names = np.repeat(np.minimum.reduceat(ids, regions[:-1]), sizes)
+    alone = np.repeat(sizes == 1, sizes)
     wanted = is_cut | ~alone
     yield [ids[wanted], branch[wanted], pa.array(names[wanted], mask=alone[wanted]), is_cut[wanted]]
 
@@ -217,7 +221,8 @@ def _link(forest: Forest, cell: pa.RecordBatch) -> Iterator[list]:
     probes = np.flatnonzero(cell["probe"].to_numpy(zero_copy_only=False))
     sizes, ids = np.diff(bounds), cell["doc_id"].to_numpy()
     common = _intersections(shingles, bounds, probes)
-    left, right = np.nonzero(100 * common >= forest.percent * (sizes[probes, None] + sizes - common))
+    union = sizes[probes, None] + sizes - common
+    left, right = np.nonzero(100 * common >= forest.percent * union)
     yield spanning_links(ids[probes[left]], ids[right])
 
 

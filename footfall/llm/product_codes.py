@@ -53,7 +53,8 @@ class CapFilters:
     def decode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all filters that each of the unit vectors passes, and their bounds."""
         units = units.astype(np.float32)
-        found = [_list_decode(code[..., : units.shape[1]], self.height, units) for code in self.codewords]
+        codes = self.codewords[..., : units.shape[1]]
+        found = [_list_decode(code, self.height, units) for code in codes]
         rows = np.concatenate([rows for rows, _ in found])
         filters = np.concatenate([names * len(found) + n for n, (_, names) in enumerate(found)])
         order = np.argsort(rows, kind="stable")

@@ -42,8 +42,9 @@ def judged_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def packed_pieces(documents: DataFrame) -> DataFrame:
-    """The place of each piece of ``documents`` in a training sequence, with a checksum of its ids."""
-    pieces = packing.cut_pieces(documents, Tokenizer.load(TOKENIZER_FILE), SEQUENCE_TOKENS, end_id=0)
+    """The place of each piece of ``documents`` in a sequence, with a checksum of its ids."""
+    tokenizer = Tokenizer.load(TOKENIZER_FILE)
+    pieces = packing.cut_pieces(documents, tokenizer, SEQUENCE_TOKENS, end_id=0)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 

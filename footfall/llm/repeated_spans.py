@@ -64,11 +64,13 @@ def remove_repeats(
     with Workbench(spark) as bench:
         shared = bench.keep(_shared_fragments(texts, min_bytes))
         excerpt = functools.partial(_excerpts, min_bytes)
-        excerpts = map_texts(texts.join(_by_document(shared), "doc_id"), excerpt, f"{_RUNS}, text binary")
+        affected = texts.join(_by_document(shared), "doc_id")
+        excerpts = bench.keep(map_texts(affected, excerpt, f"{_RUNS}, text binary"))
         excerpts = bench.keep(excerpts)
 
         cut = functools.partial(_fragments, min_bytes)
-        fragments = bench.keep(_earliest(map_texts(excerpts, cut, f"anchor long, {_RUNS}, text binary")))
+        fragments = map_texts(excerpts, cut, f"anchor long, {_RUNS}, text binary")
+        fragments = bench.keep(_earliest(fragments))
         fragments = _split_crowded(fragments, min_bytes, anchor_fragments, bench)
         sort = functools.partial(_first_windows, min_bytes)
         firsts = map_whole_groups(fragments, ["anchor"], sort, _RUNS)
@@ -76,7 +78,8 @@ def remove_repeats(
         dealt = excerpts.drop("text").withColumn("first", F.lit(False))
         runs = _by_document(dealt.unionByName(firsts.withColumn("first", F.lit(True))))
         runs = Workbench(spark).keep(runs)
-    return map_texts(texts.join(runs, "doc_id", "left"), functools.partial(_remove, min_bytes), _CLEANED)
+    remove = functools.partial(_remove, min_bytes)
+    return map_texts(texts.join(runs, "doc_id", "left"), remove, _CLEANED)
 
 
 def _shared_fragments(texts: DataFrame, min_bytes: int) -> DataFrame:
@@ -129,7 +132,8 @@ def _cut(data: np.ndarray, bounds: np.ndarray, min_bytes: int) -> tuple[np.ndarr
     for first in range(0, len(data) - min_bytes + 1, _SCAN_BYTES):
         # Starting one window early shows whether the first window begins a fragment.
         early = max(first - 1, 0)
-        changes, hashes = _anchor_changes(data[early : first + _SCAN_BYTES + min_bytes - 1], min_bytes)
+        stretch = data[early : first + _SCAN_BYTES + min_bytes - 1]
+        changes, hashes = _anchor_changes(stretch, min_bytes)
         starts.append(early + changes[first - early :])
         anchors.append(hashes[first - early :])
     changes, anchors = np.concatenate(starts), np.concatenate(anchors).view(np.int64)
@@ -145,7 +149,8 @@ def _anchor_changes(data: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.nd
     hashes, covered = arrays.eight_bytes(data)[:-7] * arrays.ODD_CONSTANT, 8
     while 2 * covered <= min(_ANCHOR_BYTES, min_bytes // 2):
         left, right = hashes[:-covered], hashes[covered:]
-        hashes, covered = ((left ^ left >> np.uint64(29)) + right) * arrays.ODD_CONSTANT, 2 * covered
+        hashes = ((left ^ left >> np.uint64(29)) + right) * arrays.ODD_CONSTANT
+        covered *= 2
     place_mask = np.uint64((1 << _PLACE_BITS) - 1)
     least = hashes & ~place_mask | np.arange(len(hashes), dtype=np.uint64)
     width, choices = 1, min_bytes - covered + 1
@@ -187,13 +192,14 @@ def _first_windows(min_bytes: int, shard: pa.RecordBatch) -> Iterator[list]:
 
 
 def _sort_and_compare(data: np.ndarray, bounds: np.ndarray, min_bytes: int) -> tuple:
-    """For fragments in corpus order: the fragment, offset and length of each run of first windows."""
+    """The fragment, offset and length of each run of first windows, for fragments in order."""
     windows = np.diff(bounds) - min_bytes + 1
     # A separator of its own after each fragment keeps matches inside and the recursion shallow.
     separators = 257 + np.arange(len(windows))
     order = suffix_array(np.insert(data.astype(np.int64) + 1, bounds[1:], separators))
     place = np.full(len(order), -1)
-    place[arrays.ranges(bounds[:-1] + np.arange(len(windows)), windows)] = arrays.ranges(bounds[:-1], windows)
+    starts = arrays.ranges(bounds[:-1], windows)
+    place[starts + arrays.owners(arrays.bounds_of(windows))] = starts
     order = place[order]
     order = order[order >= 0]
     prefixes = sliding_window_view(data, min_bytes)[order]
@@ -219,7 +225,8 @@ def _remove(min_bytes: int, batch: pa.RecordBatch) -> Iterator[list]:
     span_bounds = np.searchsorted(starts, bounds)
     origin = bounds[arrays.owners(span_bounds)]
     spans = pa.StructArray.from_arrays([starts - origin, ends - origin], ["start", "end"])
-    kept = arrays.binary_column(data[~is_removed], bounds - arrays.bounds_of(ends - starts)[span_bounds])
+    kept_bounds = bounds - arrays.bounds_of(ends - starts)[span_bounds]
+    kept = arrays.binary_column(data[~is_removed], kept_bounds)
     yield [batch["doc_id"], np.diff(bounds), pa.ListArray.from_arrays(span_bounds, spans), kept]
 
 

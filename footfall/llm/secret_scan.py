@@ -56,7 +56,7 @@ BASE_RULES = (
 )
 # Publicly documented formats of keys and tokens.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]+-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[\w+/=\s]+-----END [A-Z ]+-----"),
     Rule("web_token", r"eyJh[\w-]{8,512}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
     Rule("bearer", r"Bearer +([\w.~+/-]{20,}=*)", group=1),
 )

@@ -111,7 +111,8 @@ def read_tokens(spark: SparkSession, path: str, doc_ids: Sequence[int] | None =
 
     def read_shards(batch: pa.RecordBatch) -> Iterator[list]:
         for shard in batch.to_pylist():
-            yield from _read_shard(f"{address}/{shard['shard']}", dictionary, shard["start"], wanted)
+            file = f"{address}/{shard['shard']}"
+            yield from _read_shard(file, dictionary, shard["start"], wanted)
 
     return map_batches(shards.repartition(max(1, shards.count())), read_shards, _DOCUMENTS)
 

@@ -19,7 +19,9 @@ def tokenizer():
 @pytest.fixture(scope="session")
 def library_ids():
     """A function that encodes one whole text with the library itself."""
-    model = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    model = tokenizers.Tokenizer.from_file(
+        os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    )
     return lambda text: model.encode(text or "", add_special_tokens=False).ids
 
 

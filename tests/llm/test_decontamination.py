@@ -20,7 +20,9 @@ def words_of(text):
 
 
 def every_alignment(documents, items):
-    for (doc_id, text), (item_id, item) in itertools.product(support.by_id(documents).items(), set(items)):
+    for (doc_id, text), (item_id, item) in itertools.product(
+        support.by_id(documents).items(), set(items)
+    ):
         words, item = words_of(text), words_of(item)
         window, needed = (13, 11) if len(item) >= 13 else (len(item), len(item))
         if len(item) < 8 or len(set(words) & set(item)) < 5:
@@ -58,7 +60,9 @@ def test_overlaps_match_every_alignment(spark, as_if_large):
         quoted = items[doc_id % 6][1].split()[chance.choice([0, 0, 3]) :]
         quoted = [word.upper() if chance.random() > 0.12 else "changed" for word in quoted]
         around = [support.text(f"{side}{doc_id}", chance.choice([0, 7])) for side in "ab"]
-        documents.append((doc_id, f"{around[0]} {', '.join(quoted * chance.choice([1, 2]))}.\n{around[1]}"))
+        documents.append(
+            (doc_id, f"{around[0]} {', '.join(quoted * chance.choice([1, 2]))}.\n{around[1]}")
+        )
     tables = support.table(spark, documents), support.table(spark, items, ITEMS)
     expected = rows(every_alignment(documents, items))
     assert len(expected) > 60
@@ -68,9 +72,13 @@ def test_overlaps_match_every_alignment(spark, as_if_large):
 def test_the_query_flags_the_documents_that_quote_an_item(spark, medium_dir):
     items = pq.read_table(f"{medium_dir}/benchmark.parquet")["text"].to_pylist()
     items = [" ".join(words_of(item)) for item in items]
-    texts = {doc_id: " ".join(words_of(text)) for doc_id, text in support.sample_documents(medium_dir)}
+    texts = {
+        doc_id: " ".join(words_of(text)) for doc_id, text in support.sample_documents(medium_dir)
+    }
     result = queries.benchmark_contamination(spark, medium_dir).select("doc_id", "contaminated")
-    assert dict(rows(result)) == {n: any(item in text for item in items) for n, text in texts.items()}
+    assert dict(rows(result)) == {
+        n: any(item in text for item in items) for n, text in texts.items()
+    }
 
 
 def test_empty_tables(spark):

@@ -20,7 +20,9 @@ def all_pairs(embeddings):
     units = {
         vec_id: ((label, len(vector)), np.array(vector) / math.hypot(*vector))
         for vec_id, (vector, label) in named.items()
-        if label is not None and vector and None not in vector and 0 < math.hypot(*vector) < math.inf
+        if label is not None and vector and None not in vector and 0 < math.hypot(
+            *vector
+        ) < math.inf
     }
     links = [
         (a, b)
@@ -29,7 +31,9 @@ def all_pairs(embeddings):
     ]
     ends = list(itertools.chain.from_iterable(links))
     roots = support.smallest_reachable(named, links)
-    return rows((vec_id, ends.count(vec_id), root, root == vec_id) for vec_id, root in roots.items())
+    return rows(
+        (vec_id, ends.count(vec_id), root, root == vec_id) for vec_id, root in roots.items()
+    )
 
 
 def turned(vector, cosine, random):
@@ -44,12 +48,19 @@ def test_clusters_chains_and_odd_rows_match_all_pairs(spark, as_if_large):
     lone = list(random.standard_normal((200, 64)))
     vectors = lone + [turned(v, 0.98 + 1e-6 * (-1) ** n, random) for n, v in enumerate(lone)]
     vectors += [3 * turned(lone[0], 0.99, random) for _ in range(150)] + [lone[0]] * 20
-    vectors += itertools.accumulate(range(30), lambda v, _: turned(v, 0.985, random), initial=lone[1])
+    vectors += itertools.accumulate(
+        range(30), lambda v, _: turned(v, 0.985, random), initial=lone[1]
+    )
     vectors += list(random.standard_normal((40, 2)))
     embeddings = [(n, vector.tolist(), int(n % 50 == 7)) for n, vector in enumerate(vectors)]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     embeddings += [(1000 + n, vector, 0) for n, vector in enumerate(unusable * 2)]
-    embeddings += [(-1, [1.0, 0.0], None), (-2, [1.0, 0.0], None), (None, [1.0, 0.0], 0), embeddings[3]]
+    embeddings += [
+        (-1, [1.0, 0.0], None),
+        (-2, [1.0, 0.0], None),
+        (None, [1.0, 0.0], 0),
+        embeddings[3],
+    ]
     embeddings += [(-3, [1e200, 0.0], 5), (-4, [1e-200, -0.0], 5), (-5, [1e-200, 0.0], 5)]
     wide = support.with_clashing_columns(support.table(spark, embeddings, EMBEDDINGS))
     assert rows(near_duplicate_vectors(wide, tile_size=64)) == all_pairs(embeddings)
@@ -72,7 +83,9 @@ def test_decoding_lists_exactly_the_filters_above_the_height():
     caps = CapFilters.design(dimension=32, vectors=100, cosine=0.98, miss_rate=0.1)
     units = np.random.default_rng(1).standard_normal((20, 32))
     units /= np.linalg.norm(units, axis=1)[:, None]
-    directions = np.stack([(first[:, None] + second).reshape(-1, 32) for first, second in caps.codewords], 1)
+    directions = np.stack(
+        [(first[:, None] + second).reshape(-1, 32) for first, second in caps.codewords], 1
+    )
     filters, bounds = caps.decode(units)
     for unit, passed in zip(units, np.split(filters, bounds[1:-1])):
         assert sorted(passed) == np.flatnonzero(directions @ unit >= caps.height).tolist()

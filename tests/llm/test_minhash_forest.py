@@ -48,7 +48,10 @@ def test_the_query_matches_all_pairs(spark, medium_dir):
     expected = all_pairs(support.sample_documents(medium_dir), Forest(3, 85))
     result = queries.near_duplicate_documents(spark, medium_dir)
     assert result.dtypes == [
-        ("doc_id", "bigint"), ("n_shingles", "bigint"), ("component_id", "bigint"), ("kept", "boolean"),
+        ("doc_id", "bigint"), ("n_shingles", "bigint"), (
+            "component_id",
+            "bigint",
+        ), ("kept", "boolean"),
     ]
     assert rows(result) == expected
 

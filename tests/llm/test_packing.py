@@ -35,12 +35,18 @@ def gapless_sequences(packed, capacity):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.integers(1, 24).flatmap(lambda c: st.tuples(st.just(c), st.lists(st.integers(1, c), min_size=1, max_size=8))))
+@given(
+    st.integers(1, 24).flatmap(
+        lambda c: st.tuples(st.just(c), st.lists(st.integers(1, c), min_size=1, max_size=8))
+    )
+)
 def test_the_best_packing_lies_between_the_bound_and_best_fit(case):
     capacity, lengths = case
     bins = best_fit_decreasing(np.array(lengths), capacity)
     assert np.bincount(bins, lengths).max() <= capacity
-    assert lower_bound(np.array(lengths), capacity) <= fewest_bins(lengths, capacity) <= bins.max() + 1
+    assert lower_bound(
+        np.array(lengths), capacity
+    ) <= fewest_bins(lengths, capacity) <= bins.max() + 1
 
 
 def test_the_bound_sees_more_than_the_total_length():
@@ -64,10 +70,14 @@ def test_sequences_give_back_the_documents(spark, tokenizer, library_ids, as_if_
     documents = support.odd_documents()
     wide = support.with_clashing_columns(support.table(spark, documents))
     packed = pack(cut_pieces(wide, tokenizer, 512, end_id=0), 512, partition_pieces=100)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble(packed).collect()}
+    sequences = {
+        row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble(packed).collect()
+    }
     restored = collections.defaultdict(list)
     for piece in packed.orderBy("doc_id", "piece").collect():
-        restored[piece.doc_id] += sequences[piece.sequence_id][piece.offset :][: piece.length].tolist()
+        restored[piece.doc_id] += sequences[
+            piece.sequence_id
+        ][piece.offset :][: piece.length].tolist()
     assert restored == {n: library_ids(text) + [0] for n, text in support.by_id(documents).items()}
 
 

@@ -17,8 +17,12 @@ RUDE, COPY, QUOTE, LEAK = 300, 301, 302, 303
 @pytest.fixture(scope="module")
 def corpus(spark, tmp_path_factory):
     """A folder with one document for each stage to act on. Its insult and password are made up."""
-    chance, vocabulary, item = random.Random(0), support.prose("plain", 400), support.text("item", 20)
-    texts = [" ".join(chance.choices(vocabulary, k=80) + ["grobnik"] * (n % 5 == 0)) for n in range(301)]
+    chance, vocabulary, item = random.Random(0), support.prose(
+        "plain", 400
+    ), support.text("item", 20)
+    texts = [
+        " ".join(chance.choices(vocabulary, k=80) + ["grobnik"] * (n % 5 == 0)) for n in range(301)
+    ]
     texts += [f"{texts[1]} again", f"as they say: {item}", "my password = 'made-up-value' is safe"]
     documents = [
         (doc_id, text, chance.choice(["en", "de", None]), None, text and len(text) or None)
@@ -40,7 +44,12 @@ def test_each_stage_acts_on_its_own_cases_only(spark, corpus):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         before, docs = docs, materialize(stage(spark, docs, corpus))
         assert docs.dtypes == columns
-        dropped.append({row.doc_id for row in before.select("doc_id").subtract(docs.select("doc_id")).collect()})
+        dropped.append(
+            {
+                row.doc_id
+                for row in before.select("doc_id").subtract(docs.select("doc_id")).collect()
+            }
+        )
     assert dropped == [set(range(0, RUDE + 1, 5)), {COPY, 1004, 1006, None}, {QUOTE}, set()]
     changed = docs.subtract(before).select("doc_id", "text", "n_chars")
     assert rows(changed) == [(LEAK, "my password = '<REDACTED>' is safe", 34)]

@@ -50,7 +50,10 @@ def test_odd_rows_and_crowded_anchors(spark, as_if_large):
     passage, halves = support.text("passage", 30), support.text("halves", 40)[:160].encode()
     halves = halves.decode("ascii", "ignore")
     documents = support.odd_documents() + [
-        *[(n, f"{support.text(n, 20)} {passage[: 60 + 3 * n]} {support.text(-n, 9)}") for n in range(40)],
+        *[
+            (n, f"{support.text(n, 20)} {passage[: 60 + 3 * n]} {support.text(-n, 9)}")
+            for n in range(40)
+        ],
         (50, halves[:75]),
         (51, halves[75:]),
         (52, halves),
@@ -74,4 +77,6 @@ def test_texts_of_two_letters_are_full_of_overlaps(spark, size):
 
 @pytest.mark.parametrize("documents", [[], [(1, None)]])
 def test_a_table_without_text(spark, documents):
-    assert rows(remove_repeats(support.table(spark, documents))) == rows(every_window(documents, 100))
+    assert rows(
+        remove_repeats(support.table(spark, documents))
+    ) == rows(every_window(documents, 100))

@@ -11,9 +11,13 @@ from tests.support import rows
 
 HEX, ACCESS = "0123456789abcdef" * 2, "AKIA" + "MADEUP00" * 2
 SCRAPS = [
-    HEX, HEX[1:], ACCESS, ACCESS[:15], "Password", "api_key", "APIKEY", "ſecret", "token=", "secret",
-    "=", " : ", '"', "short", "longer-than-8", " ", "\n", "😀é", "Bearer madeUp.madeUp.madeUp.madeUp",
-    "eyJhbWFkZSB1cA.eyJtYWRlIHVw.bWFkZSB1cA", "-----BEGIN PRIVATE KEY-----\nbWFkZQ==\n-----END PRIVATE KEY-----",
+    HEX, HEX[1:], ACCESS, ACCESS[
+        :15
+    ], "Password", "api_key", "APIKEY", "ſecret", "token=", "secret",
+    "=", " : ", '"', "short", "longer-than-8", " ", "\n", "😀é",
+    "Bearer madeUp.madeUp.madeUp.madeUp",
+    "eyJhbWFkZSB1cA.eyJtYWRlIHVw.bWFkZSB1cA",
+    "-----BEGIN PRIVATE KEY-----\nbWFkZQ==\n-----END PRIVATE KEY-----",
 ]
 VERSIONS = "path string, revision int, text string"
 
@@ -40,16 +44,22 @@ def test_findings_match_python(spark, tmp_path, as_if_large):
     wide = support.with_clashing_columns(support.table(spark, documents))
     found = find_secrets(wide, str(tmp_path / "ledger"))
     assert found.columns == [*wide.columns, "secrets"]
-    assert rows(found.select("doc_id", "secrets")) == rows((n, secrets_in(text)) for n, text in documents)
+    assert rows(found.select("doc_id", "secrets")) == rows(
+        (n, secrets_in(text)) for n, text in documents
+    )
 
 
 def test_redaction_covers_exactly_the_secrets(spark, tmp_path):
     def redacted(text):
         hidden = {n for secret in secrets_in(text) for n in range(secret["start"], secret["end"])}
-        return text and "".join("#" * (n - 1 not in hidden) if n in hidden else c for n, c in enumerate(text))
+        return text and "".join(
+            "#" * (n - 1 not in hidden) if n in hidden else c for n, c in enumerate(text)
+        )
 
     documents = scrambled_documents()
-    result = redact_secrets(support.table(spark, documents), str(tmp_path / "ledger"), placeholder="#")
+    result = redact_secrets(
+        support.table(spark, documents), str(tmp_path / "ledger"), placeholder="#"
+    )
     assert rows(result) == rows((n, redacted(text)) for n, text in documents)
 
 
@@ -57,11 +67,19 @@ def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, tmp_path):
     ledger = str(tmp_path / "ledger")
 
     def scan(versions, rules):
-        found = find_secrets(support.table(spark, versions, VERSIONS), ledger, rules, ["path", "revision"])
-        assert rows(found) == rows((*version, secrets_in(version[2], rules)) for version in versions)
+        found = find_secrets(
+            support.table(spark, versions, VERSIONS), ledger, rules, ["path", "revision"]
+        )
+        assert rows(found) == rows(
+            (*version, secrets_in(version[2], rules)) for version in versions
+        )
         return sorted(len(row.rules) for row in spark.read.parquet(ledger).collect())
 
-    history = [("a.env", 1, f"token={HEX}"), ("a.env", 2, "removed"), ("copy.env", 1, f"token={HEX}")]
+    history = [
+        ("a.env", 1, f"token={HEX}"),
+        ("a.env", 2, "removed"),
+        ("copy.env", 1, f"token={HEX}"),
+    ]
     assert scan(history, BASE_RULES) == [3, 3]
     assert scan(history, BASE_RULES) == [3, 3]
     stricter = (*BASE_RULES[:2], Rule("hex", "[0-9a-f]{40,}"))
@@ -71,7 +89,9 @@ def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, tmp_path):
 def test_the_query_reports_the_spans(spark, medium_dir):
     expected = []
     for doc_id, text in support.sample_documents(medium_dir):
-        spans = ",".join("{kind}:{start}:{end}".format(**secret) for secret in secrets_in(text, BASE_RULES))
+        spans = ",".join(
+            "{kind}:{start}:{end}".format(**secret) for secret in secrets_in(text, BASE_RULES)
+        )
         counts = [spans.count(rule.kind) for rule in BASE_RULES]
         expected.append((doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans))
     assert any(row[-1] for row in expected)

@@ -30,7 +30,12 @@ def test_the_query_reads_back_every_document(spark, medium_dir, library_ids):
 @pytest.mark.parametrize("end_id", [2, 70_000])
 def test_odd_rows_round_trip(spark, tmp_path, tokenizer, library_ids, as_if_large, end_id):
     documents, store = support.odd_documents(), tmp_path / "a störe"
-    write_tokens(support.with_clashing_columns(support.table(spark, documents)), tokenizer, str(store), end_id)
+    write_tokens(
+        support.with_clashing_columns(support.table(spark, documents)),
+        tokenizer,
+        str(store),
+        end_id,
+    )
     (store / "shards" / "left-by-a-failed-task.tokens").write_bytes(b"half a shard")
     expected = rows(in_id_order(documents, library_ids, end_id))
     assert rows(read_tokens(spark, str(store))) == expected

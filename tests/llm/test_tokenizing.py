@@ -21,39 +21,58 @@ AWKWARD = [*" \n\t\r.,!'s<|a9é€東\x1c\x85   　", "  ", "\n\n", "the",
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.none() | st.lists(st.sampled_from(AWKWARD), max_size=25).map("".join), min_size=1))
+@given(
+    st.lists(st.none() | st.lists(st.sampled_from(AWKWARD), max_size=25).map("".join), min_size=1)
+)
 def test_cutting_texts_into_words_changes_no_id(tokenizer, library_ids, texts):
     ids, bounds = tokenizer.encode(pa.array(texts, pa.string()), end_id=2)
-    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [library_ids(t) + [2] for t in texts]
+    assert [
+        part.tolist() for part in np.split(ids, bounds[1:-1])
+    ] == [library_ids(t) + [2] for t in texts]
 
 
 def test_the_query_counts_as_the_library_does(spark, medium_dir, library_ids):
-    counts = [(n, len(text.encode()), len(library_ids(text))) for n, text in support.sample_documents(medium_dir)]
+    counts = [
+        (n, len(text.encode()), len(library_ids(text)))
+        for n, text in support.sample_documents(medium_dir)
+    ]
     result = queries.cached_token_counts(spark, medium_dir)
     assert [kind for _, kind in result.dtypes] == ["bigint"] * 3 + ["boolean"]
     assert rows(result) == rows((*row, row[2] > 512) for row in counts)
 
 
-def test_tokenizers_share_a_cache_without_mixing_their_counts(spark, tmp_path, library_ids, as_if_large):
+def test_tokenizers_share_a_cache_without_mixing_their_counts(
+    spark, tmp_path, library_ids, as_if_large
+):
     folder, documents = os.environ["TOKENIZER_DIR"], support.odd_documents()
     words = tokenizers.Tokenizer.from_file(f"{folder}/word_bpe_49k.json")
     encoders = {
         "byte_bpe_50k.json": library_ids,
         "word_bpe_49k.json": lambda text: words.encode(text, add_special_tokens=False).ids,
-        "piece_bpe_32k.model": sentencepiece.SentencePieceProcessor(f"{folder}/piece_bpe_32k.model").encode,
+        "piece_bpe_32k.model": sentencepiece.SentencePieceProcessor(
+            f"{folder}/piece_bpe_32k.model"
+        ).encode,
     }
     wide = support.with_clashing_columns(support.table(spark, documents))
     for name, encode in encoders.items():
-        expected = [(n, len((text or "").encode()), len(encode(text or ""))) for n, text in documents]
-        assert rows(count_tokens(wide, Tokenizer.load(name), str(tmp_path / "cache"))) == rows(expected)
+        expected = [
+            (n, len((text or "").encode()), len(encode(text or ""))) for n, text in documents
+        ]
+        assert rows(
+            count_tokens(wide, Tokenizer.load(name), str(tmp_path / "cache"))
+        ) == rows(expected)
 
 
 def test_only_distinct_misses_are_appended(spark, tmp_path, tokenizer):
     cache = str(tmp_path / "cache")
-    count_tokens(support.table(spark, [(1, "one two"), (2, "one two"), (3, None)]), tokenizer, cache)
+    count_tokens(
+        support.table(spark, [(1, "one two"), (2, "one two"), (3, None)]), tokenizer, cache
+    )
     assert spark.read.parquet(cache).count() == 2
     later = support.table(spark, [(4, "ONE TWO"), (5, ""), (6, "one two three")])
-    assert rows(count_tokens(later, tokenizer, cache, F.lower)) == [(4, 7, 2), (5, 0, 0), (6, 13, 3)]
+    assert rows(
+        count_tokens(later, tokenizer, cache, F.lower)
+    ) == [(4, 7, 2), (5, 0, 0), (6, 13, 3)]
     assert spark.read.parquet(cache).count() == 3
 
 
