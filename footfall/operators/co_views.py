@@ -2,24 +2,24 @@
 
 Listing the pairs of a session takes the square of its number of products, and a crawler or a
 shared account can view the whole catalogue in one. Pairs are therefore listed only for ordinary
-sessions, of bounded size. The wide sessions still count in full, by a threshold search (Fagin et
-al., "Optimal Aggregation Algorithms for Middleware", 2001) that looks at a pair only while it
-could still make the product's list. The result is exact.
+sessions, of bounded size. The wide sessions still count in full: products with the same set of
+them form a class, classes are compared as bitmaps, and a task hands on only the best few partners
+of each. The result is exact.
 """
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.events import is_type
 from footfall.functions.urls import product_id
-from footfall.operators.skew import skew_join, top_per_group, with_row_number
+from footfall.operators.skew import repeat_rows, skew_join, top_per_group, with_row_number
 from footfall.operators.timelines import Timelines, per_user
 from footfall.schemas import SESSION_KEY
-from footfall.workspace import Snapshots, materialize
+from footfall.workspace import Scratch, materialize
 
-_SCAN_GROWTH = 8
-_PRODUCTS_PER_LANE = 1_000
-_MOST_LANES = 32
+_CLASSES_PER_BLOCK = 2_000
 
 
 def co_viewed_products(events: DataFrame, count: int = 5, ordinary_size: int = 200) -> DataFrame:
@@ -36,8 +36,11 @@ def co_viewed_products(events: DataFrame, count: int = 5, ordinary_size: int = 2
     if wide.isEmpty():
         best = _best(_listed_pairs(views), count)
     else:
-        ordinary = materialize(_listed_pairs(skew_join(views, wide, ["session"], "left_anti")))
-        best = _WideSessions(skew_join(views, wide, ["session"]), count).complete(ordinary)
+        bitmaps = _bitmaps(views, wide)
+        ordinary = _listed_pairs(skew_join(views, wide, ["session"], "left_anti"))
+        # A partner without ordinary sessions can make the list only among the best by wide ones.
+        pairs = _plus_wide(ordinary, bitmaps).union(_best_by_wide(bitmaps, count))
+        best = _best(pairs.groupBy("product", "other").agg(F.max("shared").alias("shared")), count)
 
     reach = views.groupBy("product").agg(F.count("*").alias("sessions"))
     either = F.col("sessions") + F.col("other_sessions") - F.col("shared")
@@ -71,97 +74,63 @@ def _best(pairs: DataFrame, count: int) -> DataFrame:
     return top_per_group(pairs, "rank", ["product"], [F.desc("shared"), "other"], count)
 
 
-def _clears_bar(shared: Column, other: Column) -> Column:
-    """Whether such a partner would rank no lower than the last one of a full list."""
-    bar = F.col("bar_shared")
-    return bar.isNull() | (shared > bar) | ((shared == bar) & (other <= F.col("bar_other")))
-
+def _bitmaps(views: DataFrame, wide: DataFrame) -> DataFrame:
+    """Each product's wide sessions, as the ``bits`` of those 64-bit ``words`` that are not zero."""
+    numbers = with_row_number(wide.select("session"), "number", [], ["session"])
+    bits = F.bit_or(F.expr("shiftleft(1L, int(number % 64))")).alias("bits")
+    return materialize(
+        skew_join(views, numbers, ["session"])
+        .groupBy("product", F.floor(F.col("number") / 64).alias("words"))
+        .agg(bits)
+        .groupBy("product")
+        .agg(F.sort_array(F.collect_list(F.struct("words", "bits"))).alias("set"))
+        .select("product", "set.words", "set.bits")
+    )
 
-class _WideSessions:
-    """The sessions whose pairs are too many to list.
 
-    Each of their views has a ``place``, the rank of its product's id in the session, and a
-    ``ceiling``, the number of the product's wide sessions that are at least as large. Two products
-    share no more wide sessions than the lower of their ceilings in the smallest one they share.
-    """
-
-    def __init__(self, views: DataFrame, count: int):
-        views = with_row_number(views, "place", ["session"], ["product"])
-        views = with_row_number(views, "ceiling", ["product"], [F.desc("size"), "session"])
-        self._views = materialize(views)
-        self._sessions = materialize(self._views.groupBy("product").agg(F.count("*").alias("wide")))
-        self._count = count
-
-    def complete(self, ordinary: DataFrame) -> DataFrame:
-        """The best partners over all sessions, given the pair counts of the ordinary ones.
-
-        Every session is scanned in order of product id, in growing stretches. A product stops
-        scanning a session when nothing further on in it can clear the bar of its list.
-        """
-        snapshots = Snapshots(ordinary.sparkSession)
-        hopeful = self._with_bar(ordinary, _best(ordinary, self._count))
-        best, _ = snapshots.advance(_best(self._add_shared(hopeful), self._count))
-        scanned, until = 0, 2 * (self._count + 1)
-        while not (seekers := materialize(self._seekers(best, scanned))).isEmpty():
-            found = self._add_shared(self._candidates(seekers, scanned, until))
-            # A pair that also shares ordinary sessions is found with too low a count; it was
-            # judged by its full count before the scan began.
-            merged = best.drop("rank").unionByName(found).groupBy("product", "other")
-            merged = merged.agg(F.max("shared").alias("shared"))
-            best, _ = snapshots.advance(_best(merged, self._count))
-            scanned, until = until, until * _SCAN_GROWTH
-        return best
-
-    def _with_bar(self, rows: DataFrame, best: DataFrame) -> DataFrame:
-        last = best.where(F.col("rank") == self._count).select("product", "shared", "other")
-        return skew_join(rows, last.toDF("product", "bar_shared", "bar_other"), ["product"], "left")
-
-    def _seekers(self, best: DataFrame, scanned: int) -> DataFrame:
-        """The views whose product may yet find a partner in the rest of their session."""
-        upcoming = self._views.where(F.col("place") == scanned + 1)
-        upcoming = upcoming.select("session", F.col("product").alias("upcoming"))
-        views = skew_join(self._with_bar(self._views, best), upcoming, ["session"])
-        return views.where(_clears_bar(F.col("ceiling"), F.col("upcoming"))).drop("upcoming")
-
-    def _candidates(self, seekers: DataFrame, scanned: int, until: int) -> DataFrame:
-        """The products in a stretch of each session that could clear the bar of its seekers."""
-        lanes = F.least(F.ceil(F.col("size") / _PRODUCTS_PER_LANE), F.lit(_MOST_LANES))
-        own_lane, every_lane = F.pmod("place", lanes), F.explode(F.sequence(F.lit(0), lanes - 1))
-        # Both sides are cut into lanes, so that one session's comparisons fill a grid of tasks.
-        seekers = seekers.select("*", own_lane.alias("row"), every_lane.alias("column"))
-        stretch = self._views.where(F.col("place").between(scanned + 1, until)).select(
-            "session",
-            F.col("product").alias("other"),
-            F.col("ceiling").alias("other_ceiling"),
-            own_lane.alias("column"),
-            every_lane.alias("row"),
-        )
-        could_clear = _clears_bar(F.least("ceiling", "other_ceiling"), F.col("other"))
-        return (
-            seekers.join(stretch.hint("merge"), ["session", "row", "column"])
-            .where((F.col("product") != F.col("other")) & could_clear)
-            .select("product", "other", "bar_shared", "bar_other", F.lit(0).alias("shared"))
-            .distinct()
-        )
-
-    def _add_shared(self, pairs: DataFrame) -> DataFrame:
-        """Add the wide sessions that they share to the pairs that can clear their bar with them."""
-        pairs = skew_join(pairs, self._sessions, ["product"], "left")
-        pairs = skew_join(pairs, self._sessions.toDF("other", "other_wide"), ["other"], "left")
-        wide, other_wide = F.zeroifnull("wide"), F.zeroifnull("other_wide")
-        at_best = F.col("shared") + F.least(wide, other_wide)
-        pair = F.array("product", "other")
-        by_rarity = F.when(wide <= other_wide, pair).otherwise(F.reverse(pair))
-        pairs = (
-            pairs.where(_clears_bar(at_best, F.col("other")))
-            .withColumns({"rarer": by_rarity[0], "commoner": by_rarity[1]})
-            .select("product", "other", "shared", "rarer", "commoner")
-        )
-        views = self._views.select("session", "product")
-        present = views.toDF("session", "commoner").withColumn("both", F.lit(True))
-        probes = skew_join(pairs, views.toDF("session", "rarer"), ["rarer"], "left")
-        return (
-            probes.join(present, ["session", "commoner"], "left")
-            .groupBy("product", "other")
-            .agg((F.max("shared") + F.count("both")).alias("shared"))
-        )
+def _plus_wide(pairs: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """Add to each pair the wide sessions that it shares."""
+    maps = bitmaps.select("product", F.map_from_arrays("words", "bits"))
+    pairs = skew_join(pairs, maps.toDF("product", "own"), ["product"], "left")
+    pairs = skew_join(pairs, maps.toDF("other", "theirs"), ["other"], "left")
+    common = F.map_zip_with("own", "theirs", lambda _, a, b: F.bit_count(a.bitwiseAND(b)))
+    wide = F.aggregate(F.map_values(common), F.lit(0), lambda total, n: total + F.zeroifnull(n))
+    return pairs.select("product", "other", (F.col("shared") + F.zeroifnull(wide)).alias("shared"))
+
+
+def _best_by_wide(bitmaps: DataFrame, count: int) -> DataFrame:
+    """At least the ``count`` partners with which each product shares the most wide sessions."""
+    same_set, wanted = ["words", "bits"], count + 1
+    # Ties go to the smallest ids, so only the first few products of a class can be partners.
+    firsts = top_per_group(bitmaps, "rank", same_set, ["product"], wanted).groupBy(*same_set)
+    classes, seen = Scratch(bitmaps.sparkSession).keep_measured(
+        firsts.agg(F.min("product").alias("leader"), F.collect_list("product").alias("others")),
+        count=F.count("*"),
+    )
+    blocks = F.lit(seen["count"] // _CLASSES_PER_BLOCK + 1)
+    dealt = classes.withColumn("block", F.pmod(F.xxhash64("leader"), blocks) + 1)
+    tile = [F.least("block", "facing").alias("low"), F.greatest("block", "facing").alias("high")]
+    tiles = repeat_rows(dealt, "facing", blocks).select("*", *tile).groupBy("low", "high")
+
+    def compare(classes: pd.DataFrame) -> pd.DataFrame:
+        rows = np.repeat(np.arange(len(classes)), classes["words"].map(len))
+        words = np.unique(np.concatenate(classes["words"]), return_inverse=True)[1]
+        bits, shared = np.concatenate(classes["bits"]), np.zeros((len(classes),) * 2, np.int32)
+        for part in range(words.max() // 16 + 1):
+            packed, here = np.zeros((len(classes), 16), np.int64), words // 16 == part
+            packed[rows[here], words[here] % 16] = bits[here]
+            viewed = np.unpackbits(packed.view(np.uint8), axis=1).astype(np.float32)
+            shared += (viewed @ viewed.T).astype(np.int32)
+        others = classes["others"].explode().sort_values()
+        partners, names, best = others.index.to_numpy(), others.to_numpy(), []
+        for leader, counts in zip(classes["leader"], shared):
+            places = np.argsort(-counts[partners], kind="stable")[:wanted]
+            best += [(leader, names[place], counts[partners[place]]) for place in places]
+        return pd.DataFrame(best)
+
+    found = tiles.applyInPandas(compare, "product string, other string, shared long")
+    lists = _best(found.where("shared > 0").distinct(), wanted)
+    lists = lists.withColumnRenamed("product", "leader")
+    members = skew_join(bitmaps, classes, same_set).select("product", "leader")
+    pairs = skew_join(members, lists, ["leader"]).where(F.col("product") != F.col("other"))
+    return pairs.select("product", "other", "shared")

@@ -16,8 +16,7 @@ from footfall.operators.skew import skew_join, with_group_totals
 from footfall.workspace import Scratch, Snapshots
 
 SWEEPS_PER_JOB = 4
-
-_NARROW_SOURCES = 4
+NARROW_SOURCES = 4
 
 
 def with_source_values(links: DataFrame, values: DataFrame) -> DataFrame:
@@ -37,7 +36,7 @@ def shortcut_chains(
     gains more than a dozen links by it, and links from a node to itself are dropped.
     """
     links = with_group_totals(links, ["node"], sources=F.count("*"))
-    is_narrow = F.col("sources") <= _NARROW_SOURCES
+    is_narrow = F.col("sources") <= NARROW_SOURCES
     narrow, wide = links.where(is_narrow).drop("sources"), links.where(~is_narrow).drop("sources")
     onward = narrow.select("node", "source", "weight").toDF("source", "far", "further")
     combined = F.coalesce(in_series(F.col("weight"), F.col("further")), "weight")

@@ -1,104 +1,136 @@
-"""The chance that a random walk ends at a goal: absorption in a Markov chain of any size."""
+"""The chance that a random walk ends at a goal: absorption in a Markov chain of any size.
 
-import operator
+``steps`` have the columns ``state``, ``next_state`` and ``weight``. A walk ends at a name that has
+no steps of its own, and every state must lead to such an end.
+
+Sweeps track how much of each state's walk has been ``won`` so far and how much is still ``open``.
+The true chance lies between ``won`` and their sum, so the relative ``tolerance`` is guaranteed.
+When sweeps make slow progress, chains and tight loops are shortened.
+"""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.graphs import SWEEPS_PER_JOB, shortcut_chains, with_source_values
-from footfall.operators.skew import with_group_totals
+from footfall.operators.graphs import NARROW_SOURCES, SWEEPS_PER_JOB, with_source_values
+from footfall.operators.skew import repeat_rows, skew_join, with_group_totals, with_row_number
 from footfall.workspace import Scratch, Snapshots, materialize
 
+TOLERANCE = 9e-4
+
 _MOST_JOBS = 1_000
 
 
-def chance_of_reaching(
-    goal: str, steps: DataFrame, tolerance: float = 5e-4, direct_limit: int = 400
+def chance_of_reaching(goal: str, steps: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+    """The ``chance`` of each ``state`` from which ``goal`` can be reached; others get no row."""
+    cases = _states(goal, steps).withColumn("removed", F.lit(None).cast("string"))
+    return _settle(goal, steps, cases, F.lit(True), tolerance).select("state", "chance")
+
+
+def chance_without_each(
+    goal: str, steps: DataFrame, start: str, tolerance: float = TOLERANCE
 ) -> DataFrame:
-    """The ``chance`` of each ``state`` from which the walk can reach ``goal``; others get no row.
+    """For each state as ``removed``, the ``chance`` from ``start`` if entering it ends the walk."""
+    states = _states(goal, steps)
+    names = with_row_number(states.where(F.col("node") != goal), "number", [], ["node"])
+    names = materialize(names.withColumnRenamed("node", "removed"))
+    cases = repeat_rows(states, "number", F.lit(names.count())).join(names, "number").drop("number")
+    chances = _settle(goal, steps, cases, F.col("node") == start, tolerance)
+    return names.join(chances, "removed", "left").select("removed", "chance").fillna(0.0)
+
 
-    ``steps`` has the columns ``state``, ``next_state`` and ``weight``. A walk ends at a name that
-    has no steps of its own, and every state must lead to such an end.
+def _states(goal: str, steps: DataFrame) -> DataFrame:
+    return steps.select(F.explode(F.array("state", F.lit(goal))).alias("node")).distinct()
 
-    Sweeps track how much of each state's walk has been ``won`` so far and how much is still
-    ``open``. The true chance lies between ``won`` and their sum, so the relative ``tolerance`` is
-    guaranteed. Once at most ``direct_limit`` states are unsettled, their equations are solved
-    outright, which also disposes of tight loops that sweeps would take very long to drain.
+
+def _settle(
+    goal: str, steps: DataFrame, cases: DataFrame, wanted: Column, tolerance: float
+) -> DataFrame:
+    """The positive chances of the ``wanted`` cases, which are a ``node`` and a ``removed`` state.
+
+    All cases share one table of links; only the values know which state is removed.
     """
-    spark = steps.sparkSession
+    spark, at_goal, can_win = steps.sparkSession, F.col("node") == goal, F.col("won") > 0
+    unsettled = wanted & (F.col("open") > tolerance * F.col("won"))
+    progress = {"open": F.sum("open"), "winners": F.count_if(can_win)}
+    start = {"won": at_goal.cast("double"), "open": (~at_goal).cast("double")}
     snapshots = Snapshots(spark)
-    the_goal = spark.range(0, 1, 1, 1).select(F.lit(goal), F.lit(1.0), F.lit(0.0))
-    sums = [F.sum(F.col("weight") * F.col(name)).alias(name) for name in ("won", "open")]
-    can_win = F.col("won") > 0
-    unsettled = F.col("open") > tolerance * F.col("won")
     with Scratch(spark) as scratch:
-        links = steps.select("state", "next_state", "weight").toDF("node", "source", "weight")
-        links = scratch.keep(_as_shares(links.where(F.col("node") != F.col("source"))))
-        start = links.select("node", F.lit(0.0).alias("won"), F.lit(1.0).alias("open")).distinct()
-        values, before = snapshots.advance(start, open=F.count("*"), winners=F.count_if(can_win))
-        remaining = before["open"]
+        values, before = scratch.keep_measured(
+            cases.withColumns(start), removals=F.count("removed"), **progress
+        )
+        goals, has_removals = values.where(at_goal), before["removals"] > 0
+        links = steps.select("state", "next_state", "weight", F.array().cast("array<string>"))
+        links = scratch.keep(_as_shares(links.toDF("node", "source", "weight", "via")))
         for _ in range(_MOST_JOBS):
-            if remaining <= direct_limit:
-                chances = _finish(links, values.union(the_goal), unsettled)
-                chances = materialize(chances.where(F.col("node") != goal))
-                return chances.withColumnRenamed("node", "state")
             for _ in range(SWEEPS_PER_JOB):
-                onward = with_source_values(links, values.union(the_goal))
-                values = onward.groupBy("node").agg(*sums)
+                values = _sweep(links, values).unionByName(goals)
             values, seen = snapshots.advance(
                 values,
-                open=F.sum("open"),
-                winners=F.count_if(can_win),
                 unsettled=F.count_if(unsettled),
                 unsettled_winners=F.count_if(unsettled & can_win),
+                **progress,
             )
             remaining = seen["unsettled"]
             if seen["winners"] == before["winners"]:
                 # No state found its first route to the goal, so none of the others has one.
                 values, remaining = values.where(can_win), seen["unsettled_winners"]
-            if remaining > direct_limit and seen["open"] > before["open"] / 2:
-                links = scratch.keep(_as_shares(shortcut_chains(links, operator.mul, F.sum)))
+            if not remaining:
+                chance = F.least(F.col("won") / (1 - F.col("open")), F.lit(1.0))
+                chances = values.where(wanted & can_win & ~at_goal)
+                return chances.select("node", "removed", chance).toDF("state", "removed", "chance")
+            if seen["open"] > before["open"] / 2:
+                links = scratch.keep(_as_shares(_shortened(links, has_removals)))
             before = seen
     raise RuntimeError(f"{remaining} states have not settled after {_MOST_JOBS} jobs")
 
 
+def _sweep(links: DataFrame, values: DataFrame) -> DataFrame:
+    """Take one more step. A link back to its own node is followed any number of times at once."""
+    blocked = F.array_contains(F.array_append("via", F.col("source")), F.col("removed"))
+    loops = F.col("node") == F.col("source")
+    leaving = 1 - F.sum(F.when(loops, F.col("weight")).otherwise(0.0))
+    onward = F.when(loops, 0.0).otherwise(F.col("weight"))
+    return (
+        with_source_values(links, values)
+        .where(~blocked.eqNullSafe(True))
+        .groupBy("node", "removed")
+        .agg(*[(F.sum(onward * F.col(name)) / leaving).alias(name) for name in ("won", "open")])
+    )
+
+
+def _shortened(links: DataFrame, note_skipped: bool) -> DataFrame:
+    """Replace links by those of their source, where that cannot multiply them.
+
+    This is so if both ends have few links, as along the trail of a crawler, or if two nodes mostly
+    lead to each other. With ``note_skipped``, a link lists the states that it passes as ``via``.
+    """
+    links = with_group_totals(links, ["node"], narrow=F.count("*") <= NARROW_SOURCES)
+    main = links.where(F.col("weight") > 0.5).select("source", "node", F.lit(True))
+    skips = (F.col("node") != F.col("source")) & (
+        (F.col("narrow") & F.col("source_narrow")) | (F.col("returns") & (F.col("weight") > 0.5))
+    )
+    sources = links.where("narrow").select("node", "narrow").distinct()
+    marked = (
+        skew_join(links, sources.toDF("source", "source_narrow"), ["source"], "left")
+        .join(main.toDF("node", "source", "returns"), ["node", "source"], "left")
+        .withColumn("skips", skips.eqNullSafe(True))
+    )
+    onward = links.select("node", "source", "weight", "via", F.lit(True))
+    onward = onward.toDF("source", "far", "further", "beyond", "skips")
+    passed = F.array_sort(F.array_union(F.array_append("via", F.col("source")), "beyond"))
+    return (
+        skew_join(marked, onward, ["source", "skips"], "left")
+        .groupBy(
+            "node",
+            F.coalesce("far", "source").alias("source"),
+            (F.coalesce(passed, "via") if note_skipped else F.col("via")).alias("via"),
+        )
+        .agg(F.sum(F.col("weight") * F.coalesce("further", F.lit(1.0))).alias("weight"))
+    )
+
+
 def _as_shares(links: DataFrame) -> DataFrame:
+    """Weights that add up to one for each node. A loop that nothing can block only delays."""
+    links = links.where((F.col("node") != F.col("source")) | (F.size("via") > 0))
     links = with_group_totals(links, ["node"], total=F.sum("weight"))
-    return links.select("node", "source", (F.col("weight") / F.col("total")).alias("weight"))
-
-
-def _finish(links: DataFrame, values: DataFrame, unsettled: Column) -> DataFrame:
-    """The positive chances of the settled states and of the few unsettled ones."""
-    chance = F.when(~unsettled, F.least(F.col("won") / (1 - F.col("open")), F.lit(1.0)))
-    values = values.select("node", chance.alias("chance"))
-    unknown = F.col("chance").isNull()
-    equations = links.join(F.broadcast(values.where(unknown)), "node", "left_semi")
-    terms = (
-        with_source_values(equations, values)
-        .groupBy("node", F.when(unknown, F.col("source")).alias("variable"))
-        .agg(F.sum(F.col("weight") * F.coalesce("chance", F.lit(1.0))))
-        .collect()
-    )
-    solved = links.sparkSession.createDataFrame(_solve(terms))
-    return values.where(F.col("chance") > 0).union(solved)
-
-
-def _solve(terms: list[tuple[str, str | None, float]]) -> pa.Table:
-    """Solve ``x = Ax + b`` from (row, column, entry) terms; a null column stands for ``b``."""
-    names = sorted({name for term in terms for name in term[:2] if name is not None})
-    index = {name: number for number, name in enumerate(names)}
-    matrix, constants = np.zeros((len(names), len(names))), np.zeros(len(names))
-    for row, column, entry in terms:
-        if column is None:
-            constants[index[row]] = entry
-        else:
-            matrix[index[row], index[column]] = entry
-    # States without a route to the goal are left out, so that their chance is exactly zero.
-    live = constants > 0
-    while (newly_live := ~live & (matrix @ live > 0)).any():
-        live |= newly_live
-    chances = np.linalg.solve(np.eye(live.sum()) - matrix[np.ix_(live, live)], constants[live])
-    nodes = pa.array(names, pa.string()).filter(live)
-    return pa.table({"node": nodes, "chance": chances.clip(0, 1)})
+    return links.withColumn("weight", F.col("weight") / F.col("total")).drop("total")

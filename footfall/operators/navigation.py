@@ -7,9 +7,8 @@ from footfall.functions.events import is_type, position
 from footfall.functions.measures import Measure, first_of
 from footfall.functions.urls import section
 from footfall.operators import graphs
-from footfall.operators.markov import chance_of_reaching
+from footfall.operators.markov import chance_of_reaching, chance_without_each
 from footfall.operators.pages import views_with_next_page
-from footfall.operators.skew import repeat_rows, with_row_number
 from footfall.operators.slots import session_totals
 from footfall.operators.timelines import Timelines, per_user
 from footfall.schemas import SESSION_KEY
@@ -55,28 +54,14 @@ def page_purchase_chances(events: DataFrame) -> DataFrame:
 def section_removal_effects(events: DataFrame) -> DataFrame:
     """Each section with the chance of a purchase, and that chance were the section a dead end.
 
-    The chain between sections is copied once for each section, with that section cut off, and
-    once unchanged under the name of the start, which no step enters. All are solved together.
+    No step enters the start, so removing that gives the unchanged chance.
     """
     steps = materialize(_trail_steps(events, section()).union(_opening_steps(events)))
-    scenarios = with_row_number(steps.select("state").distinct(), "scenario", [], ["state"])
-    scenarios = materialize(scenarios.withColumnRenamed("state", "removed"))
-
-    def in_scenario(state: Column | str) -> Column:
-        return F.concat_ws(" without ", state, "removed")
-
-    target = F.col("next_state")
-    rerouted = F.when(target == F.col("removed"), _LEFT).when(target.isin(_BOUGHT, _LEFT), target)
-    copies = repeat_rows(steps, "scenario", F.lit(scenarios.count())).join(scenarios, "scenario")
-    copies = copies.withColumns(
-        {"state": in_scenario("state"), "next_state": rerouted.otherwise(in_scenario(target))}
-    )
-    starts = scenarios.withColumn("state", in_scenario(F.lit(_START)))
-    starts = starts.join(chance_of_reaching(_BOUGHT, copies), "state", "left").fillna(0.0, "chance")
+    chances = chance_without_each(_BOUGHT, steps, _START)
     unchanged = F.col("removed") == _START
-    return starts.where(~unchanged).select(
+    return chances.where(~unchanged).select(
         _place_name("removed").alias("section"),
-        starts.where(unchanged).select("chance").scalar().alias("base_probability"),
+        chances.where(unchanged).select("chance").scalar().alias("base_probability"),
         F.col("chance").alias("probability_without"),
     )
 

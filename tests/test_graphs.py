@@ -6,9 +6,9 @@ from itertools import pairwise
 
 import pytest
 
-from footfall.operators import graphs, paths
+from footfall.operators import co_views, graphs, paths
 from footfall.operators.co_views import co_viewed_products
-from footfall.operators.markov import chance_of_reaching
+from footfall.operators.markov import chance_of_reaching, chance_without_each
 from footfall.queries import commerce, navigation
 from footfall.schemas import LONG, TEXT, schema_of
 from footfall.sources import inputs
@@ -70,11 +70,30 @@ def test_sweeps_alone_settle_a_long_chain_and_leave_out_hopeless_states(spark):
     steps += [("10", "lost"), ("lost", "more lost"), ("more lost", "lost"), ("lost", "out")]
     table = links(spark, steps).toDF("state", "next_state", "weight")
     expected = brute_force.chances(steps, "goal")
-    assert dict(rows(chance_of_reaching("goal", table, direct_limit=0))) == pytest.approx(
+    assert dict(rows(chance_of_reaching("goal", table))) == pytest.approx(
         {state: chance for state, chance in expected.items() if state.isdigit()}, rel=1e-3
     )
 
 
+def test_a_tight_loop_of_two_busy_pages_settles_with_and_without_removals(spark):
+    exits = [(page, f"exit {n}") for page in ("ping", "pong") for n in range(5)]
+    steps = [("start", "ping"), ("start", "exit 0"), ("pong", "goal"), ("exit 0", "goal"), *exits]
+    steps += [("ping", "pong"), ("pong", "ping")] * 10_000 + [(end, "out") for _, end in exits]
+    table = links(spark, steps).toDF("state", "next_state", "weight")
+    expected = brute_force.chances(steps, "goal")
+    del expected["goal"], expected["out"]
+    hopeful = {state: chance for state, chance in expected.items() if chance > 0}
+    assert dict(rows(chance_of_reaching("goal", table))) == pytest.approx(hopeful, rel=1e-3)
+
+    def chance_without(removed):
+        diverted = [(state, "out" if target == removed else target) for state, target in steps]
+        return brute_force.chances(diverted, "goal")["start"]
+
+    assert dict(rows(chance_without_each("goal", table, "start"))) == pytest.approx(
+        {state: chance_without(state) for state in expected}, rel=1e-3
+    )
+
+
 def test_removal_effects_match_the_chain_with_each_section_cut_off(spark, odd_dir):
     trails = [
         [brute_force.START, *brute_force.trail(session, brute_force.section_of)]
@@ -116,6 +135,19 @@ def test_sessions_too_wide_for_listing_pairs_count_in_full(spark, tmp_path, ordi
     assert_matches_sql(result, folder, commerce.CO_VIEWS_SQL)
 
 
+def test_crawlers_that_each_view_half_the_catalogue_are_compared_exactly(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(co_views, "_CLASSES_PER_BLOCK", 100)
+    chance, events = random.Random(0), []
+    for number in range(70):
+        pages = [f"/product/{n}" for n in chance.sample(range(500), 250 if number < 20 else 30)]
+        events += visit(f"crawler {number}", "03-01 10:00", pages)
+    folder = write_inputs(tmp_path, processed_events=events)
+    result = co_viewed_products(inputs.processed_events(spark, folder), ordinary_size=20)
+    assert_matches_sql(result, folder, commerce.CO_VIEWS_SQL)
+
+
 def test_unusually_long_paths_can_make_the_list(spark, medium_dir):
     result = paths.top_paths_to_purchase(inputs.processed_events(spark, medium_dir), usual_steps=3)
     assert_matches_sql(result, medium_dir, navigation.TOP_PATHS_SQL)
