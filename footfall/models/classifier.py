@@ -1,16 +1,20 @@
 """Logistic regression as the prediction models use it."""
 
+import json
+import logging
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.skew import top_per_group
+log = logging.getLogger(__name__)
 
-_VALUES_PER_CATEGORY = 20
-_PENALTY = 0.02
+_BUCKETS_PER_CATEGORY = 1_024
+_PENALTY = 0.005
+_MOST_STEPS = 200
 
 # Sums depend in their last bits on the order of the rows; fewer digits are the same on every run.
 _DIGITS = 6
@@ -21,26 +25,33 @@ def learn_probability(
 ) -> Column:
     """An expression for the probability that the 0/1 column ``label`` is 1.
 
-    The commonest values of each category get a coefficient each and all rarer ones share the
-    intercept, so the model's size is fixed. Training data with a single outcome, or none, gives
-    the smoothed rate of that outcome.
+    Every value of a category is hashed to a coefficient, so the model's size is fixed and the
+    penalty keeps rare values from counting for much. Training data with a single outcome, or none,
+    gives the smoothed rate of that outcome.
     """
-    examples, positives = training.agg(F.count("*"), F.count_if(F.col(label) == 1)).first()
+    examples, positives, *spreads = training.agg(
+        F.count("*"), F.count_if(F.col(label) == 1), *map(F.stddev_pop, numbers)
+    ).first()
     if positives in (0, examples):
         return F.lit((positives + 1) / (examples + 2))
-    features = [F.col(name) for name in numbers] + _indicators(training, categories)
-    features = [feature.cast("double") for feature in features]
-    vectors = training.select(label, array_to_vector(F.array(*features)).alias("features"))
-    model = LogisticRegression(labelCol=label, regParam=_PENALTY, tol=1e-5).fit(vectors)
-    weights = model.coefficients.toArray().tolist()
-    terms = [feature * weight for feature, weight in zip(features, weights)]
+    scaled = {name: F.col(name) / (spread or 1.0) for name, spread in zip(numbers, spreads)}
+    buckets = {name: F.pmod(F.hash(name), F.lit(_BUCKETS_PER_CATEGORY)) for name in categories}
+    rows, indicators, sizes = training.withColumns(scaled | buckets), [], []
+    if categories:
+        indicators = [f"{name}_indicators" for name in categories]
+        encoder = OneHotEncoder(inputCols=list(categories), outputCols=indicators, dropLast=False)
+        encoding = encoder.fit(rows)
+        rows, sizes = encoding.transform(rows), encoding.categorySizes
+    rows = VectorAssembler(inputCols=[*numbers, *indicators], outputCol="features").transform(rows)
+    model = LogisticRegression(
+        labelCol=label, regParam=_PENALTY, standardization=False, tol=1e-5, maxIter=_MOST_STEPS
+    ).fit(rows)
+    if model.summary.totalIterations >= _MOST_STEPS:
+        log.warning("the model of %s has not converged after %d steps", label, _MOST_STEPS)
+
+    slopes, *tables = np.split(model.coefficients.toArray(), np.cumsum([len(numbers), *sizes]))
+    terms = [number * slope for number, slope in zip(scaled.values(), slopes.tolist())]
+    for bucket, table in zip(buckets.values(), tables):
+        coefficients = F.from_json(F.lit(json.dumps(table.tolist())), "array<double>")
+        terms.append(F.zeroifnull(F.get(coefficients, bucket)))
     return F.round(1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))), _DIGITS)
-
-
-def _indicators(training: DataFrame, categories: Sequence[str]) -> list[Column]:
-    if not categories:
-        return []
-    values = training.unpivot([], list(categories), "name", "value")
-    counts, order = values.groupBy("name", "value").count(), [F.desc("count"), "value"]
-    common = top_per_group(counts, "rank", ["name"], order, _VALUES_PER_CATEGORY).collect()
-    return [F.col(row.name) == row.value for row in sorted(common)]

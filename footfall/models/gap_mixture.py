@@ -1,5 +1,6 @@
 """Pauses within and between visits, as a mixture of two log-normal distributions."""
 
+import logging
 from typing import NamedTuple
 
 import numpy as np
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from footfall.functions.times import seconds_between
 from footfall.operators.timelines import with_next_of_user
 
+log = logging.getLogger(__name__)
+
 LEAST_STDDEV = 0.1
 
 # The logarithm of any gap in seconds is below 27, so there are at most 2,700 bins.
@@ -26,6 +29,7 @@ class Mixture(NamedTuple):
     weights: np.ndarray
     means: np.ndarray
     stddevs: np.ndarray
+    converged: bool
 
 
 def learn_gap_mixture(events: DataFrame) -> DataFrame:
@@ -46,7 +50,9 @@ def learn_gap_mixture(events: DataFrame) -> DataFrame:
         shares = counts / counts.sum()
         fits = [_maximise(start, shares, means, variances) for start in _starts(shares, means)]
         best = max(fits, key=lambda fit: fit.likelihood)
-        names, parameters = ["within", "between"], np.array(best[1:])[:, np.argsort(best.means)]
+        if not best.converged:
+            log.warning("the mixture of gaps has not converged after %d steps", _MOST_STEPS)
+        names, parameters = ["within", "between"], np.array(best[1:4])[:, np.argsort(best.means)]
     columns = {
         "component": pa.array(names, pa.string()),
         "gaps": np.full(len(names), counts.sum(), dtype=np.int64),
@@ -77,7 +83,7 @@ def _maximise(
         log_parts = peaks[:, None] - squares / (2 * stddevs[:, None] ** 2)
         log_density = np.logaddexp(*log_parts)
         membership, likelihood = np.exp(log_parts - log_density), shares @ log_density
-        if likelihood - before < 1e-9:
+        if converged := likelihood - before < 1e-9:
             break
         before = likelihood
-    return Mixture(likelihood, weights / weights.sum(), centres, stddevs)
+    return Mixture(likelihood, weights / weights.sum(), centres, stddevs, converged)

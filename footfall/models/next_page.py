@@ -1,4 +1,4 @@
-"""Which page will the visitor open next? A Markov model that backs off to coarser contexts."""
+"""Which page will the visitor open next? A Markov model that is smoothed with coarser contexts."""
 
 from datetime import date
 
@@ -9,16 +9,18 @@ from footfall.functions.measures import last_time
 from footfall.functions.times import time_literal
 from footfall.functions.urls import bare_path, section
 from footfall.operators.pages import views_with_next_page
-from footfall.operators.skew import skew_join
+from footfall.operators.skew import skew_join, with_group_totals
 from footfall.workspace import materialize
 
+_LEVELS = ("site", "section", "path", "page_url")
 
-def predict_next_page(events: DataFrame, cutoff: date, least_moves: int = 2) -> DataFrame:
+
+def predict_next_page(events: DataFrame, cutoff: date, prior_moves: float = 5.0) -> DataFrame:
     """Predict each move of the sessions from ``cutoff`` on, from the sessions that end before it.
 
-    The prediction is the most frequent target from the very same address. If that was seen fewer
-    than ``least_moves`` times, the address without its query decides, then its section, and last
-    the whole site.
+    The contexts of a move are the site, its section, its address without the query and its very
+    address. Each context adds to its own moves ``prior_moves`` that are spread like those of the
+    context before, so every move counts and a context with few of them leans on a coarser one.
     """
     views = views_with_next_page(events, session_end=last_time()).select(
         "event_id",
@@ -28,29 +30,46 @@ def predict_next_page(events: DataFrame, cutoff: date, least_moves: int = 2) ->
         (F.col("session_start") >= time_literal(cutoff)).alias("later"),
     )
     views = materialize(views)
-    training = views.where("training")
-    contexts = {"address": F.col("page_url"), "path": bare_path(), "section": section()}
-    by_level = F.explode(F.map_from_arrays(F.lit(list(contexts)), F.array(*contexts.values())))
-    favourite = F.min_by("next_page", F.struct(-F.col("count"), "next_page"))
-    model = materialize(
-        training.dropna(subset="next_page")
-        .select("next_page", by_level.alias("level", "context"))
-        .groupBy("level", "context", "next_page")
-        .count()
-        .where(F.col("count") >= least_moves)
-        .groupBy("level", "context")
-        .agg(favourite.alias("target"))
-    )
-    # A last view stands for its own page, so that there is an answer even without any move.
-    targets = training.groupBy(F.coalesce("next_page", "page_url").alias("page"))
-    targets = targets.agg(F.count("next_page")).toDF("next_page", "count")
+    contexts = {"site": F.lit(""), "section": section(), "path": bare_path()}
+    # A last view offers its own page, so that there is an answer even without any move.
+    target = F.coalesce("next_page", "page_url").alias("target")
+    counts = views.where("training").groupBy("page_url", target).agg(F.count("next_page"))
+    counts = materialize(counts.toDF("page_url", "target", "moves").withColumns(contexts))
 
     moves = views.where("later").dropna(subset="next_page")
-    guesses = moves.select("page_url").distinct().withColumns(contexts)
-    for level in contexts:
-        learned = model.where(F.col("level") == level).select("context", "target")
-        guesses = skew_join(guesses, learned.toDF(level, f"by_{level}"), [level], "left")
-    best = F.coalesce(*[f"by_{level}" for level in contexts], targets.select(favourite).scalar())
-    guesses = guesses.select("page_url", best.alias("predicted_page"))
-    predicted = skew_join(moves, guesses, ["page_url"])
+    guesses = materialize(moves.select("page_url").distinct().withColumns(contexts))
+    guesses = guesses.withColumn("predicted_page", F.lit(None).cast("string"))
+    chances = None
+    for depth in range(1, len(_LEVELS) + 1):
+        keys = list(_LEVELS[:depth])
+        chances = materialize(_smoothed(counts, keys, chances, prior_moves))
+        guesses = skew_join(guesses, _favourites(chances, keys).drop("chance"), keys, "left")
+        guesses = guesses.withColumn("predicted_page", F.coalesce("target", "predicted_page"))
+        guesses = guesses.drop("target")
+    predicted = skew_join(moves, guesses.select("page_url", "predicted_page"), ["page_url"])
     return predicted.select("event_id", "page_url", "next_page", "predicted_page")
+
+
+def _smoothed(
+    counts: DataFrame, keys: list[str], coarser: DataFrame | None, prior_moves: float
+) -> DataFrame:
+    """The ``chance`` in each context of its own targets and of the coarser context's favourite.
+
+    No other target can be the likeliest one.
+    """
+    own = counts.select(*keys, "target", "moves")
+    if coarser is not None:
+        favourites = _favourites(coarser, keys[:-1])
+        offered = skew_join(own.select(*keys).distinct(), favourites, keys[:-1])
+        own = own.union(offered.select(*keys, "target", F.lit(0)))
+    own = own.groupBy(*keys, "target").agg(F.sum("moves").alias("moves"))
+    own, weight = with_group_totals(own, keys, total=F.sum("moves")), F.col("moves")
+    if coarser is not None:
+        own = skew_join(own, coarser, [*keys[:-1], "target"])
+        weight += prior_moves * F.col("chance")
+    return own.select(*keys, "target", (weight / (F.col("total") + prior_moves)).alias("chance"))
+
+
+def _favourites(chances: DataFrame, keys: list[str]) -> DataFrame:
+    favourite = F.min_by("target", F.struct(-F.col("chance"), "target")).alias("target")
+    return chances.groupBy(*keys).agg(favourite, F.max("chance").alias("chance"))

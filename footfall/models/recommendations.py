@@ -14,42 +14,64 @@ from footfall.functions.times import time_literal
 from footfall.functions.urls import product_id
 from footfall.operators.skew import repeat_rows, skew_join, top_per_group, with_row_number
 from footfall.operators.timelines import with_next_of_user
-from footfall.workspace import materialize
+from footfall.workspace import Snapshots, materialize
 
 # Added to a product's turns, so that its neighbours count for little while it has few.
 _SHRINKAGE = 20
+_SCAN_GROWTH = 8
 
 
-def recommend(events: DataFrame, cutoff: date, count: int = 10, neighbours: int = 20) -> DataFrame:
+def recommend(events: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
     """For each user, ``count`` products that they had not touched before ``cutoff``.
 
-    The model is each product's strongest ``neighbours``. A product's score is the weight it gets
-    from the user's products; where that leaves a list short, the most popular unseen products
-    complete it with a score of zero.
+    A product's score is the strongest weight that it gets from any of the user's products. Where
+    that leaves a list short, the most popular unseen products complete it with a score of zero.
     """
     touches = events.where(F.col("event_ts") < time_literal(cutoff))
     touches = touches.withColumn("product_id", product_id()).dropna(subset="product_id")
     seen = touches.groupBy("user_id", "product_id").agg(F.log1p(F.count("*")).alias("interest"))
     seen = materialize(seen)
 
-    # Sums depend in their last bits on the order of the rows, which must not decide a tie.
-    score = F.round(F.sum(F.col("interest") * F.col("weight")), 9).alias("score")
-    scored = (
-        skew_join(seen, _related_products(touches, neighbours), ["product_id"])
-        .groupBy("user_id", F.col("related").alias("product_id"))
-        .agg(score)
-        .join(seen, ["user_id", "product_id"], "left_anti")
-    )
-    order = [F.desc("score"), "product_id"]
-    personal = materialize(top_per_group(scored, "item_rank", ["user_id"], order, count))
+    personal = _best_unseen(seen, _related_products(touches), count)
     lists = personal.unionByName(_popular_fillers(seen, personal, count))
     lists = lists.withColumnRenamed("item_rank", "standing")
     ranked = top_per_group(lists, "item_rank", ["user_id"], ["standing"], count)
     return ranked.select("user_id", "item_rank", "product_id", "score")
 
 
-def _related_products(touches: DataFrame, neighbours: int) -> DataFrame:
-    """Each product's strongest neighbours, by the users who turned between the two."""
+def _best_unseen(seen: DataFrame, related: DataFrame, count: int) -> DataFrame:
+    """Each user's ``count`` best-scoring new products, exactly, by a threshold search.
+
+    The neighbours of a product are read from the strongest down, in growing stretches, and only
+    for the users whose list the next neighbour could still enter.
+    """
+    snapshots, place = Snapshots(seen.sparkSession), F.col("place")
+    score, order = F.col("interest") * F.col("weight"), [F.desc("score"), "product_id"]
+    best = seen.limit(0).withColumnRenamed("interest", "score")
+    seekers, scanned, until = seen, 0, 2 * count
+    while True:
+        stretch = related.where(place.between(scanned + 1, until))
+        offers = skew_join(seekers, stretch, ["product_id"])
+        scored = (
+            best.drop("item_rank")
+            .union(offers.select("user_id", "related", score))
+            .groupBy("user_id", "product_id")
+            .agg(F.max("score").alias("score"))
+            .join(seen, ["user_id", "product_id"], "left_anti")
+        )
+        best, _ = snapshots.advance(top_per_group(scored, "item_rank", ["user_id"], order, count))
+        bars = best.where(F.col("item_rank") == count).withColumnRenamed("product_id", "last")
+        enters = (score > F.col("score")) | ((score == F.col("score")) & F.expr("related < last"))
+        upcoming = skew_join(seekers, related.where(place == until + 1), ["product_id"])
+        hopeful = skew_join(upcoming, bars, ["user_id"], "left").where(enters | F.isnull("last"))
+        seekers = materialize(hopeful.select(*seen.columns))
+        if seekers.isEmpty():
+            return best
+        scanned, until = until, until * _SCAN_GROWTH
+
+
+def _related_products(touches: DataFrame) -> DataFrame:
+    """All neighbours of each product, placed by the users who turned between the two."""
     here, there = F.col("product_id"), F.col("next.product_id")
     both_ways = F.stack(F.lit(2), here, there, there, here).alias("product_id", "related")
     turns = materialize(
@@ -60,10 +82,10 @@ def _related_products(touches: DataFrame, neighbours: int) -> DataFrame:
         .agg(F.count_distinct("user_id").alias("turns"))
     )
     totals = turns.groupBy("product_id").agg(F.sum("turns").alias("total"))
-    order = [F.desc("turns"), "related"]
-    strongest = top_per_group(turns, "rank", ["product_id"], order, neighbours)
+    placed = with_row_number(turns, "place", ["product_id"], [F.desc("turns"), "related"])
     weight = (F.col("turns") / (F.col("total") + _SHRINKAGE)).alias("weight")
-    return strongest.join(totals, "product_id").select("product_id", "related", weight)
+    weighted = skew_join(placed, totals, ["product_id"])
+    return materialize(weighted.select("product_id", "related", "place", weight))
 
 
 def _popular_fillers(seen: DataFrame, personal: DataFrame, count: int) -> DataFrame:

@@ -1,5 +1,7 @@
 """Behavioural segments of users, by k-means on their session figures."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -9,6 +11,10 @@ from footfall.functions.measures import any_of, count_of
 from footfall.operators.slots import session_totals
 from footfall.workspace import Scratch
 
+log = logging.getLogger(__name__)
+
+_MOST_STEPS = 100
+
 
 def segment_users(events: DataFrame, segments: int = 4, attempts: int = 2) -> DataFrame:
     """Each user's session figures and their ``segment``, numbered from fewest sessions up.
@@ -35,9 +41,11 @@ def segment_users(events: DataFrame, segments: int = 4, attempts: int = 2) -> Da
     if not point:
         return users.withColumn("segment", F.lit(0))
     points = users.select(array_to_vector(F.array(*point)).alias("features"))
-    kmeans = KMeans(k=segments, maxIter=100, tol=5e-3)
+    kmeans = KMeans(k=segments, maxIter=_MOST_STEPS, tol=5e-3)
     models = [kmeans.setSeed(seed).fit(points) for seed in range(attempts)]
     best = min(models, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= _MOST_STEPS:
+        log.warning("the segments have not converged after %d steps", _MOST_STEPS)
     centres = sorted(centre.tolist() for centre in best.clusterCenters())
     distances = F.array(*[sum((x - c) ** 2 for x, c in zip(point, centre)) for centre in centres])
     nearest = F.array_position(distances, F.array_min(distances)) - 1

@@ -10,8 +10,10 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from footfall.models.recommendations import recommend
 from footfall.queries import predictions
 from footfall.schemas import FUNNEL_STAGES
+from footfall.sources import inputs
 from tests import brute_force
 from tests.support import assert_same_rows, at, event, read_input, rows, visit, write_inputs
 
@@ -110,6 +112,34 @@ def test_recommendations_beat_the_best_sellers(spark, large_dir, large_events):
     assert hits >= 1.15 * sum(bool(best_sellers(user) & later[user]) for user in seen)
 
 
+def test_recommendations_are_the_best_over_all_neighbours(spark, medium_dir):
+    trails, turners = defaultdict(list), defaultdict(lambda: defaultdict(set))
+    dated = [
+        row for row in read_input(medium_dir) if row["event_ts"] and row["event_ts"] < CUTOFF_TIME
+    ]
+    for row in sorted(dated, key=lambda row: (row["event_ts"], row["event_id"])):
+        if product := brute_force.product_of(row["page_url"]):
+            trails[row["user_id"]].append(product)
+    for user, trail in trails.items():
+        for here, there in [*pairwise(trail), *pairwise(reversed(trail))]:
+            if here != there:
+                turners[here][there].add(user)
+    expected = []
+    for user, trail in trails.items():
+        scores = Counter()
+        for product, touches in Counter(trail).items():
+            total = sum(map(len, turners[product].values())) + 20
+            scores |= {
+                to: np.log1p(touches) * len(by) / total for to, by in turners[product].items()
+            }
+        best = sorted(
+            (score for product, score in scores.items() if product not in trail), reverse=True
+        )
+        expected += [(user, rank, score) for rank, score in enumerate(best[:2], 1)]
+    lists = recommend(inputs.processed_events(spark, medium_dir), CUTOFF_TIME, count=2)
+    assert_same_rows(lists.where("score > 0").drop("product_id"), expected)
+
+
 def test_a_small_catalogue_is_recommended_as_far_as_it_goes(spark, odd_dir):
     assert any(recommended(spark, odd_dir, products_by_user(read_input(odd_dir))[0]).values())
 
