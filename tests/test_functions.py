@@ -89,10 +89,12 @@ def test_parts_of_an_address(spark, part, expected):
 def test_a_line_must_be_exactly_one_object(spark):
     intact = ["{}", ' {"a": "x"} ', '{"b": [1, {"a": 2}]}']
     damaged = ['{"a": "x"', '{"a": "x"}{"a": "y"}', "{},{}", "[{}]", "{} x", "null", "{'a': 1}"]
-    parsed = json_lines.text_fields(F.col("page_url"), schema_of(a=TEXT))
-    assert evaluate(spark, parsed.isNotNull(), intact + damaged) == {
-        line: line in intact for line in intact + damaged
-    }
+    damaged += ['{"event_id":"b"}],"x":[1', '{"event_id":"a"}],"closed":true} junk', "{},{}]}"]
+    page = F.col("page_url")
+    for parsed in (json_lines.text_fields(page, schema_of(a=TEXT)), json_lines.typed_fields(page)):
+        assert evaluate(spark, parsed.isNotNull(), intact + damaged) == {
+            line: line in intact for line in intact + damaged
+        }
 
 
 def test_numbers_are_read_as_they_are_written(spark):
