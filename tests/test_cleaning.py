@@ -136,6 +136,17 @@ def test_archived_days_are_read_from_the_archive_and_copied_only_once(spark, tmp
     assert endings == ["json", "json", "parquet"]
 
 
+def test_a_file_that_lands_in_an_archived_day_is_read_once(spark, tmp_path):
+    landed, bronze = [event("ann", f"03-0{day} 10:00") for day in (1, 2, 3, 4, 1)], str(tmp_path)
+    landing.land_events(frame(spark, landed[:-1], DELIVERY), bronze)
+    assert landing.archive_closed_days(spark, bronze) == 2
+    landing.land_events(frame(spark, landed[-1:], DELIVERY), bronze)
+    for newly_archived in (1, 0):
+        ids = landing.read_landed(spark, bronze).select("event_id")
+        assert_same_rows(ids, [(row["event_id"],) for row in landed])
+        assert landing.archive_closed_days(spark, bronze) == newly_archived
+
+
 def test_a_zone_without_finished_files_is_empty_and_a_missing_one_an_error(spark, tmp_path):
     folder = tmp_path / "dt=2025-03-02" / "hour=00"
     folder.mkdir(parents=True)
