@@ -5,10 +5,10 @@ The source's own ``session_id`` plays no part. A dated session is identified by
 time is a session of its own, and those take the first numbers in the order of their event ids.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.events import is_type
+from footfall.functions.events import is_dated, is_type
 from footfall.functions.times import seconds_between
 from footfall.operators.slots import with_duration_and_day
 from footfall.operators.timelines import Timelines, per_user
@@ -37,12 +37,15 @@ def sessionize(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Dat
 
 def session_facts(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """One row per dated session, with the columns of ``SESSION_FACTS``."""
+    events = events.select(*SESSION_INPUTS)
     facts = per_user(events, lambda users: _summarise(users.with_session()), gap_seconds)
     return facts.select(*SESSION_FACTS.names)
 
 
 def keyed_session_facts(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Like ``session_facts``, with undated sessions too and a ``derived_session_key`` for each."""
+    undated_id = F.when(~is_dated(), F.col("event_id")).alias("event_id")
+    events = events.select(*SESSION_INPUTS, undated_id)
     facts = per_user(events, lambda users: _summarise(users.with_session_number()), gap_seconds)
     return with_session_key(facts).select("derived_session_key", *SESSION_FACTS.names)
 
@@ -53,6 +56,12 @@ def with_session_key(rows: DataFrame) -> DataFrame:
     return rows.withColumn("derived_session_key", key)
 
 
+def start_key() -> Column:
+    """A key that no other session can change or share: the user, an underscore and the start."""
+    start = F.translate(F.col("session_start").cast("string"), " -:", "T")
+    return F.concat_ws("_", "user_id", start)
+
+
 def _summarise(numbered: DataFrame) -> DataFrame:
     sessions = numbered.groupBy("user_id", "session_num").agg(
         F.min("event_ts").alias("session_start"),

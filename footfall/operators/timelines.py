@@ -17,6 +17,7 @@ from footfall.functions.measures import Measure
 from footfall.operators.skew import skew_join, with_neighbour, with_row_number
 from footfall.operators.slots import SLOT_KEY, join_session, mark_sessions, slot_of_event
 from footfall.schemas import SESSION_GAP_SECONDS, SESSION_KEY
+from footfall.workspace import materialize
 
 # A user is busy with at least this many events, if they also exceed an average shuffle partition.
 BUSY_EVENTS_SETTING = "spark.footfall.busyUser.minEvents"
@@ -126,7 +127,8 @@ def per_user(
         return analyse(Timelines(events, gap_seconds))
     is_busy = F.col("user_id").isin(busy_users)
     ordinary = analyse(Timelines(events.where(~is_busy), gap_seconds))
-    busy = analyse(BusyTimelines(events.where(is_busy), gap_seconds, crowded))
+    # The busy way reads its events several times, which should not be as many scans of them all.
+    busy = analyse(BusyTimelines(materialize(events.where(is_busy)), gap_seconds, crowded))
     return ordinary.union(busy.select(*ordinary.columns))
 
 

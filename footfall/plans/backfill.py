@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import date_range, seconds_between, time_literal
 from footfall.operators.daily import daily_metrics
-from footfall.operators.sessions import session_facts, with_session_key
+from footfall.operators.sessions import session_facts, start_key, with_session_key
 from footfall.operators.skew import having_key_in
 from footfall.operators.slots import session_totals
 from footfall.operators.timelines import numbered_after
@@ -27,8 +27,8 @@ def backfill(
     """Replace the sessions and daily rows from ``first`` to ``last``; other dates stay untouched.
 
     The new rows equal those of a full recompute, although only the silver partitions around the
-    range are read. Session numbers go on from the user's stored earlier sessions. Later dates keep
-    their keys, so if a user's number of sessions changes, extend the range to the last date.
+    range are read. Session numbers go on from the user's stored earlier sessions. Other dates keep
+    their keys, so a session whose number is taken there is keyed by its user and start instead.
     """
     days, in_range = date_range(first, last), F.col("dt").between(first, last)
     with Scratch(silver.sparkSession) as scratch:
@@ -37,7 +37,8 @@ def backfill(
         earlier = gold.sessions.read().where(F.col("dt").isNull() | (F.col("dt") < first))
         taken = earlier.groupBy("user_id").count()
         sessions = with_session_key(numbered_after(_renumbered(facts.where(in_range)), taken))
-        gold.sessions.replace_days(sessions, days)
+        others = gold.sessions.read().where(~in_range.eqNullSafe(True))
+        gold.sessions.replace_days(_with_free_keys(sessions, others), days)
         gold.daily_metrics.replace_days(daily_metrics(facts).where(in_range), days)
     log.info("rebuilt the %d days from %s to %s", len(days), first, last)
 
@@ -66,6 +67,13 @@ def _events_needed(
         latest = theirs.where(F.col("dt").between(last, horizon))
 
 
+def _with_free_keys(sessions: DataFrame, others: DataFrame) -> DataFrame:
+    key = "derived_session_key"
+    taken = others.select(key, F.lit(True).alias("taken")).distinct()
+    free = F.when(F.col("taken"), start_key()).otherwise(F.col(key))
+    return sessions.join(taken, key, "left").withColumn(key, free)
+
+
 def _renumbered(sessions: DataFrame) -> DataFrame:
     number = F.row_number().over(Window.partitionBy("user_id").orderBy("session_start"))
     return sessions.withColumn("session_num", number)

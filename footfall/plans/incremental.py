@@ -18,7 +18,13 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.times import date_literal, days_spanned, is_one_of_days, time_literal
+from footfall.functions.times import (
+    DAY_SECONDS,
+    date_literal,
+    days_spanned,
+    is_one_of_days,
+    time_literal,
+)
 from footfall.operators.cleaning import DEFAULT_RULES, Rules, clean
 from footfall.operators.daily import daily_metrics
 from footfall.operators.sessions import SESSION_INPUTS, session_facts
@@ -213,7 +219,7 @@ def refresh_days(daily: ParquetTable, sessions: ParquetTable, days: Collection[d
 def sessions_on_days(table: ParquetTable, days: Collection[date]) -> DataFrame:
     """At least the stored sessions that overlap one of the days, however long ago they began.
 
-    Later partitions are pruned, and earlier files are skipped by their greatest ``session_end``.
+    Later partitions are pruned, and older files are skipped unless they hold a session of a day.
     Days that lie far apart get a scan each, so one reset clock does not pull in the whole history.
     """
     sessions, days = table.read(), sorted(days)
@@ -226,5 +232,9 @@ def sessions_on_days(table: ParquetTable, days: Collection[date]) -> DataFrame:
     for start, stop in pairwise(cuts):
         scan = sessions.where(F.col("session_end") >= time_literal(days[start]))
         scan = scan.where(F.col("dt") <= date_literal(days[stop - 1]))
-        scans.append(scan.where(F.col("dt") > date_literal(days[start - 1])) if start else scan)
+        scan = scan.where(F.col("dt") > date_literal(days[start - 1])) if start else scan
+        # Parquet scans skip by numbers, but not by times without a zone.
+        recent = F.col("dt") >= F.date_sub(date_literal(days[start]), 1)
+        is_long = F.col("duration_seconds") > DAY_SECONDS
+        scans += [scan.where(recent), scan.where(~recent & is_long)]
     return reduce(DataFrame.union, scans)

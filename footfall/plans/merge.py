@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from footfall.operators.cleaning import COPY_ORDER, clean
 from footfall.operators.skew import having_key_in
 from footfall.schemas import SILVER_EVENT
+from footfall.sources.key_index import KeyIndex
 from footfall.sources.lake import ParquetTable
 from footfall.workspace import Scratch
 
@@ -70,19 +71,13 @@ def merge_batch(deliveries: DataFrame, silver: ParquetTable) -> EventChanges:
     return changes
 
 
-def find_changes(
-    batch: DataFrame,
-    silver: ParquetTable,
-    scratch: Scratch,
-    partitions: Collection[str] | None = None,
-) -> EventChanges:
+def find_changes(batch: DataFrame, silver: ParquetTable, scratch: Scratch) -> EventChanges:
     """Compare clean events with the stored ones of the same ids; the least version of each wins.
 
-    All ids of silver are searched, unless the caller knows the only ``partitions`` that can hold
-    those of the batch. An id that an interrupted merge left in two partitions is put right as well.
+    An index of all ids tells which partitions to read, however old they are. An id that an
+    interrupted merge left in two partitions is put right as well.
     """
-    if partitions is None:
-        partitions = silver.partitions_holding(batch, ["event_id"])
+    partitions = KeyIndex(silver, ["event_id"]).partitions_holding(batch)
     known = silver.read(partitions).join(batch.select("event_id"), "event_id", "left_semi")
     versions = known.withColumn("stored", F.lit(True)).unionByName(
         batch.select(*SILVER_EVENT.names, F.lit(False).alias("stored"))

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from contextlib import AbstractContextManager, closing
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from footfall.session import overridden
 
@@ -66,6 +67,35 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"cannot rename {path} to {new_path}")
 
 
+class SafetyCopy:
+    """Rows that outlast a failure of the job, until that job has put them in their place."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path, self._spark, self._marker = path, spark, f"{path}/_COMPLETE"
+        self._written = False
+
+    def is_complete(self) -> bool:
+        """Whether this run or an earlier one has written the copy and not discarded it."""
+        return exists(self._spark, self._marker) and read_bytes(self._spark, self._marker) == b"yes"
+
+    def write(self, rows: DataFrame) -> None:
+        """Replace the copy, which counts as incomplete meanwhile."""
+        write_bytes(self._spark, self._marker, b"no")
+        rows.write.parquet(self.path, "overwrite")
+        write_bytes(self._spark, self._marker, b"yes")
+        self._written = True
+
+    def read(self, schema: StructType) -> DataFrame:
+        """The copied rows."""
+        return self._spark.read.schema(schema).parquet(self.path)
+
+    def discard(self) -> None:
+        """Remove the copy, if it was this object that wrote it."""
+        for path in (self._marker, self.path) if self._written else ():
+            storage, location = locate(self._spark, path)
+            storage.delete(location, True)
+
+
 def own_staging_folder() -> dict[str, int]:
     """Writer options with which an append commits its own files only.
 

@@ -17,6 +17,7 @@ from footfall.workspace import Scratch, observe
 # Spark's folder name for a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_APPEND_ONLY = "_append_only"
 _SMALL_FILE_BYTES = 4 * 2**20
 
 
@@ -35,6 +36,12 @@ def day_partitions(days: Iterable[date]) -> list[str]:
     return [f"dt={day}" for day in days]
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+    return spark.range(1).select(*nulls).limit(0)
+
+
 @dataclass(frozen=True)
 class ParquetTable:
     """A folder of Parquet files with a fixed schema and a single writer.
@@ -57,7 +64,7 @@ class ParquetTable:
 
     def exists(self) -> bool:
         """Whether the table has been written."""
-        return files.exists(self.spark, self.path)
+        return files.exists(self.spark, self._current_path())
 
     def require(self) -> "ParquetTable":
         """The table itself, after checking that it exists; for tables that are a job's input."""
@@ -70,11 +77,17 @@ class ParquetTable:
 
         A table or partition that has not been written has no rows.
         """
-        folders = files.existing(self.spark, self.path, [""] if partitions is None else partitions)
-        if not folders:
-            return self._no_rows()
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.schema.names)
+        return self._scan(partitions).select(*self.schema.names)
+
+    def read_with_origin(self, partitions: Collection[str]) -> DataFrame:
+        """The rows of existing partitions, with the columns that name one of the ``data_files``."""
+        origin = self._origin(F.col("_metadata.file_path"))
+        return self._scan(partitions).select(*self.schema.names, *origin)
+
+    def data_files(self) -> DataFrame:
+        """The ``partition``, ``file_name`` and ``length`` of each file, which is not opened."""
+        listing = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        return listing.select(*self._origin(F.col("path")), "length")
 
     def read_days(self, days: Iterable[date]) -> DataFrame:
         """The rows of these values of ``dt``, which must be the first partition column."""
@@ -96,12 +109,18 @@ class ParquetTable:
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table and return their number."""
-        return self._write(rows, _REPLACE_ALL, None, {"written": F.count("*")})["written"]
+        if self.partition_by or not self.exists():
+            return self._overwrite(rows)
+        return self._rewrite_whole(rows)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as new files. After many small additions, ``compact`` the table."""
         self._write(rows, _ADD_FILES, None, {})
 
+    def forbid_rewrites(self) -> None:
+        """Allow only appends from now on; a stream that reads the table would see rows twice."""
+        files.touch(self.spark, f"{self.path}/{_APPEND_ONLY}")
+
     def write_partitions(
         self, rows: DataFrame, keep: Column | None = None, **metrics: Column
     ) -> dict[str, Any]:
@@ -119,7 +138,7 @@ class ParquetTable:
             return
         filled = self.write_partitions(rows, names=F.collect_set(self.partition_of_row()))["names"]
         for folder in files.existing(self.spark, self.path, set(partitions) - set(filled)):
-            self._no_rows().drop(*self.partition_by).write.parquet(folder, mode="overwrite")
+            self.read([]).drop(*self.partition_by).write.parquet(folder, mode="overwrite")
 
     def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
         """Make ``rows`` the content of these values of ``dt``; other days stay as they are."""
@@ -151,23 +170,55 @@ class ParquetTable:
 
     def compact(self, small_files: int = 4) -> list[str]:
         """Rewrite the partitions made up mostly of small files, at least so many; name them."""
-        listing = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
-        levels = len(self.partition_by)
-        name = F.array_join(F.slice(F.split("path", "/"), -levels - 1, levels), "/")
-        sizes = listing.groupBy(name.alias("name")).agg(
+        sizes = self.data_files().groupBy("partition")
+        sizes = sizes.agg(
             F.count("*").alias("files"),
             F.count_if(F.col("length") < _SMALL_FILE_BYTES).alias("small"),
         )
         due = sizes.where((F.col("small") >= small_files) & (F.col("small") * 2 > F.col("files")))
-        names = sorted(row.name for row in due.collect())
+        names = sorted(row.partition for row in due.collect())
         if names:
             self.replace_partitions(self.read(names), names)
         return names
 
-    def _rewrite_whole(self, rows: DataFrame) -> None:
-        # Replacing a table clears its folder first, so rows computed from it are set aside before.
+    def _scan(self, partitions: Collection[str] | None) -> DataFrame:
+        path = self._current_path()
+        folders = files.existing(self.spark, path, [""] if partitions is None else partitions)
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).option("basePath", path).parquet(*folders)
+
+    def _origin(self, path: Column) -> list[Column]:
+        parts, levels = F.split(path, "/"), len(self.partition_by)
+        partition = F.array_join(F.slice(parts, -levels - 1, levels), "/")
+        return [partition.alias("partition"), F.element_at(parts, -1).alias("file_name")]
+
+    def _current_path(self) -> str:
+        """The table's folder or, after a rewrite that was interrupted, the copy that it left."""
+        interrupted = not self.partition_by and self._next_version().is_complete()
+        return self._next_version().path if interrupted else self.path
+
+    def _next_version(self) -> files.SafetyCopy:
+        return files.SafetyCopy(self.spark, f"{self.path.rstrip('/')}.next")
+
+    def _rewrite_whole(self, rows: DataFrame) -> int:
+        """Replace an unpartitioned table by rows that may be computed from it.
+
+        Spark clears a folder before it writes, so the rows first go beside the table. That copy
+        stands in for the table until it is whole again, however often the write fails.
+        """
+        copy = self._next_version()
         with Scratch(self.spark) as scratch:
-            self.replace(scratch.keep(rows))
+            if copy.is_complete():
+                rows = scratch.keep(rows)
+                self._overwrite(copy.read(self.schema))
+            copy.write(rows.select(*self.schema.names))
+        written = self._overwrite(copy.read(self.schema))
+        copy.discard()
+        return written
+
+    def _overwrite(self, rows: DataFrame) -> int:
+        return self._write(rows, _REPLACE_ALL, None, {"written": F.count("*")})["written"]
 
     def _write(
         self, rows: DataFrame, mode: _Mode, keep: Column | None, metrics: Mapping[str, Column]
@@ -175,6 +226,8 @@ class ParquetTable:
         # Readers of a stream's table go by its log, and would miss new files and fail on old ones.
         if files.exists(self.spark, f"{self.path}/_spark_metadata"):
             raise RuntimeError(f"{self.path} is written by a stream and takes no other writer")
+        if mode != _ADD_FILES and files.exists(self.spark, f"{self.path}/{_APPEND_ONLY}"):
+            raise RuntimeError(f"{self.path} is written by a stream and cannot be rewritten")
         rows = files.balanced_by(self._with_generated(rows), self.partition_by)
         observation = None
         if metrics:
@@ -199,10 +252,6 @@ class ParquetTable:
         ]
         return F.concat_ws("/", *levels)
 
-    def _no_rows(self) -> DataFrame:
-        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
-        return self.spark.range(1).select(*nulls).limit(0)
-
 
 def silver_table(spark: SparkSession, path: str, hourly: bool = True) -> ParquetTable:
     """Cleaned events, partitioned by the date and, if ``hourly``, the hour of their time."""

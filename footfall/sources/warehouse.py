@@ -134,11 +134,14 @@ class SqlTable:
             numPartitions=min(self.warehouse.max_connections, (last - first).days),
         )
 
-    def replace(self, rows: DataFrame) -> int:
-        """Make ``rows`` the whole table and return their number."""
+    def replace(self, rows: DataFrame, stored: bool = False) -> int:
+        """Make ``rows`` the whole table and return their number.
+
+        Rows that are ``stored`` files already are counted and loaded from there, without a copy.
+        """
         is_derby = self.warehouse.is_derby
         rename = "RENAME TABLE {} TO {}" if is_derby else "ALTER TABLE {} RENAME TO {}"
-        with self._staged(rows) as (staging, count):
+        with self._staged(rows, stored) as (staging, count):
             retire = [f"DROP TABLE {self.name}"] if self.exists() else []
             self._execute(*retire, rename.format(staging, self.name))
         return count
@@ -178,23 +181,25 @@ class SqlTable:
         return f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}"
 
     @contextmanager
-    def _staged(self, rows: DataFrame) -> Iterator[tuple[str, int]]:
+    def _staged(self, rows: DataFrame, stored: bool = False) -> Iterator[tuple[str, int]]:
         """A temporary table that holds each of ``rows`` exactly once, and their number.
 
         An executor lost just after its commit has its task run again, which inserts the rows
         twice. The database's count gives that away, and the load starts over.
         """
         with Scratch(self.spark) as scratch:
-            rows, seen = scratch.keep_measured(rows.select(*self.schema.names), sent=F.count("*"))
+            rows = rows.select(*self.schema.names)
+            rows = rows if stored else scratch.keep(rows)
+            sent = rows.count()
             for _ in range(_STAGING_ATTEMPTS):
                 staging = f"{self.name}_{uuid.uuid4().hex[:8]}"
                 try:
                     self._insert(rows, staging)
                     arrived = self.query(f'SELECT COUNT(*) AS "rows" FROM {staging}').first()[0]
-                    if arrived == seen["sent"]:
+                    if arrived == sent:
                         yield staging, arrived
                         return
-                    log.warning("%s received %d rows instead of %d", staging, arrived, seen["sent"])
+                    log.warning("%s received %d rows instead of %d", staging, arrived, sent)
                 finally:
                     if self._has_table(staging):
                         self._execute(f"DROP TABLE {staging}")

@@ -21,6 +21,8 @@ INPUT_SCHEMAS = {
     "stored_daily_metrics": schemas.DAILY_METRICS,
 }
 
+_SPARK_TYPES = {"INTEGER": "int", "TIMESTAMP": "timestamp_ntz", "VARCHAR": "string"}
+
 _event_numbers = itertools.count()
 
 
@@ -76,12 +78,13 @@ def read_input(folder, name="processed_events"):
 
 
 def ask_duckdb(folder, statement):
-    """The column names and rows of a statement over a source folder."""
+    """The columns, with their types as Spark names them, and the rows of a statement."""
     with duckdb.connect() as connection:
         for name in INPUT_SCHEMAS:
             connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         answer = connection.sql(statement)
-        return list(answer.columns), answer.fetchall()
+        types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in answer.types]
+        return list(zip(answer.columns, types)), answer.fetchall()
 
 
 def rows(result):
@@ -105,15 +108,16 @@ def assert_same_rows(actual, expected):
 
 
 def assert_matches_sql(result, folder, statement):
-    """Require the columns and rows that DuckDB computes."""
+    """Require the columns, types and rows that DuckDB computes."""
     columns, expected = ask_duckdb(folder, statement)
-    assert result.columns == columns
+    assert result.dtypes == columns
     assert_same_rows(result, expected)
 
 
 def data_files(path):
-    """The Parquet files of a table, relative to its folder. Every write gives them new names."""
-    return {str(file.relative_to(path)) for file in Path(path).rglob("part-*.parquet")}
+    """The files that readers of a table see, relative to its folder. Writes give them new names."""
+    names = {str(file.relative_to(path)) for file in Path(path).rglob("part-*.parquet")}
+    return {name for name in names if "/_" not in f"/{name}"}
 
 
 def rewritten(path, files_before):

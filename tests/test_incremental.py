@@ -9,8 +9,18 @@ from footfall.operators.sessions import session_facts
 from footfall.plans import incremental
 from footfall.plans.merge import merge_batch
 from footfall.schemas import DELIVERY, SESSION_KEY
+from footfall.sources import key_index
 from footfall.sources.lake import incremental_gold_tables, silver_table
-from tests.support import assert_same_rows, at, data_files, event, frame, rewritten, rows
+from tests.support import (
+    assert_same_rows,
+    at,
+    data_files,
+    event,
+    executed_plan,
+    frame,
+    rewritten,
+    rows,
+)
 
 STORED = [
     event("ann", "03-01 23:20"),
@@ -104,3 +114,26 @@ def test_clocks_at_the_ends_of_the_calendar_are_events_like_any_other(spark, tab
     extremes = [event("di", datetime.min), event("di", datetime.max.replace(microsecond=0))]
     incremental.apply_batch(frame(spark, extremes, DELIVERY), *tables)
     assert_recomputed_from(frame(spark, STORED + extremes), tables)
+
+
+def test_the_index_finds_old_and_new_ids_without_shuffling_them(
+    spark, tmp_path, settings, monkeypatch
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(key_index, "_ADDITIONS_BEFORE_REBUILD", 2)
+    silver, ancient = silver_table(
+        spark, str(tmp_path / "it's silver")
+    ), event("di", datetime(2001, 1, 1))
+    index, asked = key_index.KeyIndex(silver, ["event_id"]), frame(
+        spark, [ancient, BRIDGE, STORED[-1]]
+    )
+    found = []
+    for arrived in ([ancient, *STORED[:-1]], [BRIDGE], STORED[-1:]):
+        silver.append(frame(spark, arrived))
+        found.append(index.partitions_holding(asked))
+    assert [len(names) for names in found] == [1, 2, 3]
+    assert found[-1] == silver.partitions_holding(asked, ["event_id"])
+    with index.matches(asked) as lookup:
+        plan = executed_plan(lookup)
+    assert plan.count("FileScan") == plan.count("Bucketed: true") == 1
+    assert plan.count("Exchange hashpartitioning(digest") == 1

@@ -2,9 +2,12 @@
 
 import logging
 import random
+from contextlib import nullcontext
 from datetime import date
+from unittest.mock import MagicMock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from footfall.plans import loading
 from footfall.plans.gate import QualityError, check_tables, check_warehouse
@@ -129,3 +132,35 @@ def test_secrets_stay_out_of_log_messages():
     # The address and password are made up for the test.
     warehouse = Warehouse("jdbc:postgresql://db.example/shop?password=made-up", "ann", "made-up")
     assert "made-up" not in repr(warehouse)
+
+
+def test_postgresql_gets_batched_inserts_and_swaps_in_one_transaction(spark, monkeypatch):
+    # The address and the credentials are made up, and the connection only records its calls.
+    warehouse = Warehouse("jdbc:postgresql://db.invalid/shop", "loader", "made-up")
+    connection, saved = MagicMock(), []
+    monkeypatch.setattr(SqlTable, "_connection", lambda _: nullcontext(connection))
+    monkeypatch.setattr(SqlTable, "_has_table", lambda _, name: name == "fact_sessions")
+    monkeypatch.setattr(SqlTable, "query", lambda *_: spark.range(1, 2))
+    monkeypatch.setattr(DataFrameWriter, "save", lambda _, **options: saved.append(options))
+    sessions = frame(spark, [session("ann", "03-01 10:00")], KEYED_SESSION)
+    assert warehouse.fact_sessions(spark).replace(sessions, stored=True) == 1
+    staging = saved[0].pop("dbtable")
+    assert saved == [
+        {
+            "format": "jdbc",
+            "mode": "append",
+            "url": warehouse.url,
+            "driver": "org.postgresql.Driver",
+            "reWriteBatchedInserts": "true",
+            "user": "loader",
+            "password": "made-up",
+            "batchsize": 10_000,
+            "numPartitions": 8,
+        }
+    ]
+    calls = [call for call in connection.mock_calls if call[0] != "createStatement"]
+    assert [call.args or call[0] for call in calls] == [
+        ("DROP TABLE fact_sessions",),
+        (f"ALTER TABLE {staging} RENAME TO fact_sessions",),
+        "commit",
+    ]
