@@ -28,7 +28,7 @@ from footfall.sources.lake import gold_tables, incremental_gold_tables, silver_t
 from footfall.sources.landing import archive_closed_days, read_landed, stream_landed
 from footfall.sources.warehouse import Warehouse
 from footfall.streaming.ingest import start_cleaning
-from footfall.streaming.runtime import EventLog, prefer_disk_state
+from footfall.streaming.session_log import SessionLog
 from footfall.streaming.sessions import start_sessions
 
 log = logging.getLogger(__name__)
@@ -143,26 +143,19 @@ def _archive(spark: SparkSession, arguments: Arguments) -> None:
 
 def _stream_clean(spark: SparkSession, arguments: Arguments) -> None:
     """Append landed files to silver as they arrive."""
-    prefer_disk_state(spark)
     landed, silver = stream_landed(spark, arguments.bronze), silver_table(spark, arguments.silver)
-    query = start_cleaning(
-        landed,
-        silver,
-        arguments.checkpoint,
-        arguments.interval,
-        arguments.memory_days,
-        _rules(arguments),
-    )
+    rules = _rules(arguments)
+    query = start_cleaning(landed, silver, arguments.checkpoint, arguments.interval, rules)
     query.awaitTermination()
 
 
 def _stream_sessions(spark: SparkSession, arguments: Arguments) -> None:
-    """Keep the incremental gold tables current from a silver table that stream-clean fills."""
+    """Keep sessions and daily figures current from a silver table that stream-clean fills."""
     silver = silver_table(spark, arguments.silver).require()
     events = spark.readStream.schema(silver.schema).parquet(silver.path)
-    sessions, daily = incremental_gold_tables(spark, arguments.gold)
-    log = EventLog(spark, f"{arguments.gold}/event_log")
-    query = start_sessions(events, log, sessions, arguments.checkpoint, arguments.interval, daily)
+    sessions = SessionLog(spark, f"{arguments.gold}/session_log")
+    daily = incremental_gold_tables(spark, arguments.gold).daily_metrics
+    query = start_sessions(events, sessions, arguments.checkpoint, arguments.interval, daily)
     query.awaitTermination()
 
 
@@ -207,7 +200,6 @@ def build_parser() -> argparse.ArgumentParser:
         "--users": {"help": "text file with one user id on each line"},
         "--checkpoint": {"help": "folder of the stream's progress and state"},
         "--interval": {"help": "run every interval, such as '1 minute'; else catch up and stop"},
-        "--memory-days": {"type": int, "help": "forget an event id after so many landing days"},
         "--tables": {"help": "folder of the five input tables"},
         "--output": {"help": "new folder for the result, as Parquet"},
         "name": {"choices": sorted(find_queries()), "metavar": "name", "help": "%(choices)s"},
@@ -237,12 +229,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("erase", _erase, ["--silver", "--gold", "--users"], ["--jdbc-url", "--db-user"])
     add("compact", _compact, ["--silver"])
     add("archive", _archive, ["--bronze"])
-    add(
-        "stream-clean",
-        _stream_clean,
-        ["--bronze", "--silver", "--checkpoint"],
-        ["--interval", "--memory-days", *rules],
-    )
+    add("stream-clean", _stream_clean, [*zones[:2], "--checkpoint"], ["--interval", *rules])
     add("stream-sessions", _stream_sessions, ["--silver", "--gold", "--checkpoint"], ["--interval"])
     add("query", _query, ["--tables"], ["name", "--output"])
     return parser

@@ -42,7 +42,7 @@ def respell_event_time(text: Column | str) -> Column:
     time = F.coalesce(
         on_clock - offset.cast("interval hour to minute"),
         on_clock,
-        plus_seconds(time_literal(date(1970, 1, 1)), since_1970),
+        from_epoch_seconds(since_1970),
     )
     return F.concat(F.translate(time.cast("string"), " ", "T"), F.lit("Z"))
 
@@ -75,9 +75,9 @@ def epoch_seconds(time: Column | str) -> Column:
     return F.unix_timestamp(time)
 
 
-def as_instant(time: Column | str) -> Column:
-    """The time as a timestamp with a zone, which is the only kind that a watermark accepts."""
-    return F.timestamp_seconds(epoch_seconds(time))
+def from_epoch_seconds(seconds: Column | str) -> Column:
+    """The time so many seconds after the start of 1970."""
+    return plus_seconds(time_literal(date(1970, 1, 1)), _column(seconds))
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

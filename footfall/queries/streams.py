@@ -11,7 +11,7 @@ from footfall.sources import inputs, landing
 from footfall.sources.lake import incremental_gold_tables, silver_table
 from footfall.streaming import carts, clicks, counters, ingest, sessions
 from footfall.streaming.replay import StreamingJob, await_all, in_instalments, replay
-from footfall.streaming.runtime import EventLog
+from footfall.streaming.session_log import SessionLog
 from footfall.workspace import Scratch
 
 
@@ -37,9 +37,8 @@ def stream_bronze_to_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Maintain the session table from a stream of cleaned events."""
-    path = Scratch(spark).path
-    log, table = EventLog(spark, path("log")), incremental_gold_tables(spark, path("gold")).sessions
-    _replay_events(spark, sf_dir, sessions.start_sessions, log, table)
+    table = SessionLog(spark, Scratch(spark).path("sessions"))
+    _replay_events(spark, sf_dir, sessions.start_sessions, table)
     return table.read().select(*SESSION.names)
 
 
@@ -49,26 +48,25 @@ DATED_SESSIONS_SQL = f"""
 
 
 def stream_finished_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Hand on each session once, an hour after its timeout; the latest are still open."""
-    table = sessions.finished_session_table(spark, Scratch(spark).path("finished"))
-    _replay_events(spark, sf_dir, sessions.start_finished_sessions, table)
-    return table.read()
+    """Hand on each session once when it can no longer grow, and the last ones at the end."""
+    feed = sessions.FinishedSessions(spark, Scratch(spark).path("feed"))
+    _replay_events(spark, sf_dir, feed.start)
+    feed.flush()
+    return feed.finished.read().drop("batch")
 
 
 FINISHED_SESSIONS_SQL = f"""
     {sql.with_sessions()}
     SELECT user_id, session_start, session_end, num_events, converted FROM sessions
-    WHERE session_end + INTERVAL 90 MINUTE <= (SELECT max(event_ts) FROM processed_events)
 """
 
 
 def stream_raw_to_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Validate raw deliveries, set late ones aside, deduplicate and sessionize, as one stream."""
     path = Scratch(spark).path
-    silver = silver_table(spark, path("silver"), hourly=False)
-    table = incremental_gold_tables(spark, path("gold")).sessions
+    log, table = sessions.delivered_event_log(spark, path("log")), SessionLog(spark, path("gold"))
     set_aside = sessions.set_aside_table(spark, path("set_aside"))
-    _replay_deliveries(spark, sf_dir, sessions.start_delivery_sessions, silver, table, set_aside)
+    _replay_deliveries(spark, sf_dir, sessions.start_delivery_sessions, log, table, set_aside)
     return table.read().select(*SESSION.names).drop("duration_seconds", "dt")
 
 
@@ -82,10 +80,10 @@ ON_TIME_SESSIONS_SQL = f"""
 def stream_daily_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the daily table of users, sessions and funnel current as events stream in."""
     path = Scratch(spark).path
-    log, gold = EventLog(spark, path("log")), incremental_gold_tables(spark, path("gold"))
-    job = partial(sessions.start_sessions, daily=gold.daily_metrics)
-    _replay_events(spark, sf_dir, job, log, gold.sessions)
-    return gold.daily_metrics.read()
+    daily = incremental_gold_tables(spark, path("gold")).daily_metrics
+    job = partial(sessions.start_sessions, daily=daily)
+    _replay_events(spark, sf_dir, job, SessionLog(spark, path("sessions")))
+    return daily.read()
 
 
 DATED_DAYS_SQL = f"{sql.with_sessions()} {sql.DAILY}"
@@ -127,7 +125,7 @@ CART_ALERTS_SQL = """
 def stream_click_to_purchase(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Credit each purchase in the stream to the user's last recent click."""
     path = Scratch(spark).path
-    log = EventLog(spark, path("log"))
+    log = clicks.click_log(spark, path("log"))
     table = clicks.credited_purchase_table(spark, path("purchases"))
     _replay_events(spark, sf_dir, clicks.start_click_attribution, log, table)
     return table.read()

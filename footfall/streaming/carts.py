@@ -5,141 +5,108 @@ left alone for so long, and whether it is depends only on their first action in
 stream's state is thus one small aggregate per user and block, however busy the user is.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.events import is_dated, is_type, position
-from footfall.functions.times import as_instant, floor_time, plus_seconds
-from footfall.schemas import LONG, TEXT, TIME, schema_of
-from footfall.sources.files import matching
-from footfall.sources.lake import ParquetTable, day_partitions
+from footfall.functions.times import epoch_seconds, from_epoch_seconds, plus_seconds
+from footfall.schemas import DATE, LONG, TEXT, TIME, schema_of
+from footfall.sources.lake import ParquetTable
 from footfall.streaming.runtime import start_batches
+from footfall.streaming.versions import overlaps_periods
 from footfall.workspace import Scratch
 
 PATIENCE_SECONDS = 1_800
 
 _ALERT = schema_of(event_id=TEXT, user_id=TEXT, page_url=TEXT, alert_ts=TIME)
-_ENTRY = schema_of(_ALERT, block=TIME, state=TEXT, step=LONG)
+_STORED_ALERT = schema_of(_ALERT, block=LONG, dt=DATE)
 _BLOCK_KEY = ["user_id", "block"]
+_BATCHES_PER_COMPACTION = 64
 
 
 class CartAlerts:
-    """The alerts, in a table to which entries are only ever added.
+    """The table of ``raised`` alerts, one row each, and that of the ``pending`` ones.
 
-    An alert is ``pending`` until the stream's time has passed it, and is then ``raised`` once. If
-    the user turns out to have gone on, a pending alert is ``cancelled`` and a raised one
-    ``withdrawn``. Every batch writes partitions of its own, so a repeated batch doubles nothing.
+    An alert is pending until the stream's time has passed it. If a late event shows that the user
+    went on after all, the alert is taken out of whichever table holds it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        day = {"dt": "date(block)"}
-        self.entries = ParquetTable(spark, path, _ENTRY, ("dt", "step"), generated=day)
+        self.raised = ParquetTable(spark, f"{path}/raised", _STORED_ALERT, ("dt",), ("block",))
+        self.pending = ParquetTable(spark, f"{path}/pending", _STORED_ALERT)
 
     def start(
-        self,
-        events: DataFrame,
-        checkpoint: str,
-        interval: str | None = None,
-        lateness_seconds: int | None = None,
+        self, events: DataFrame, checkpoint: str, interval: str | None = None
     ) -> StreamingQuery:
-        """Watch a stream of clean events.
-
-        With ``lateness_seconds``, blocks that lie further back leave the state and later events
-        for them are missed. A clock that runs ahead would hasten that, so check the times first.
-        """
-        return start_batches(_blocks(events, lateness_seconds), self._update, checkpoint, interval)
+        """Watch a stream of clean events."""
+        return start_batches(_blocks(events), self._update, checkpoint, interval)
 
     def flush(self) -> None:
         """Raise the alerts that are still pending, for when the input has ended."""
-        # Batches take the even steps, which leaves the odd step after each free for a flush.
-        of_batches = matching(self._spark, self.entries.path, "dt=*/step=*[02468]")
-        if of_batches:
-            step = max(int(name.rpartition("=")[2]) for name in of_batches)
-            pending = self.entries.read(self._written_in(step)).where(F.col("state") == "pending")
-            raised = {"state": F.lit("raised"), "step": F.col("step") + 1}
-            self.entries.write_partitions(pending.withColumns(raised))
+        with Scratch(self._spark) as scratch:
+            self._settle(self.pending.read().withColumn("passed", F.lit(True)), scratch)
 
     def standing(self) -> DataFrame:
         """The alerts that were raised and not withdrawn."""
-        return _open_alerts(self.entries.read()).where("raised").select("alert.*")
+        return self.raised.read().select(*_ALERT.names)
 
     def _update(self, blocks: DataFrame, batch_id: int) -> None:
-        """Enter what the changed ``blocks`` and the passing of time do to the alerts."""
-        step = 2 * batch_id
         with Scratch(self._spark) as scratch:
-            blocks, seen = scratch.keep_measured(
-                blocks,
-                days=F.collect_set(F.to_date("block")),
-                now=F.max("last_ts").cast("string"),
-            )
-            # Pending alerts are entered anew by every batch, so they all lie in the step before.
-            days = {name.partition("/")[0] for name in self._written_in(step - 2)}
-            earlier = self.entries.read(days.union(day_partitions(seen["days"])))
-            known = _open_alerts(earlier.where(F.col("step") < step))
-            changes = _changes(known, blocks, F.lit(seen["now"]).cast(TIME))
-            self.entries.write_partitions(changes.withColumn("step", F.lit(step).cast(LONG)))
-
-    def _written_in(self, step: int) -> set[str]:
-        return matching(self._spark, self.entries.path, f"dt=*/step={step}")
+            blocks, seen = scratch.keep_measured(blocks, now=F.max("last_second"))
+            waiting = self.pending.read().join(blocks, _BLOCK_KEY, "left_anti")
+            passed = epoch_seconds("alert_ts") < F.lit(seen["now"]).cast(LONG)
+            blocks = blocks.drop("last_second").unionByName(waiting)
+            self._settle(blocks.withColumn("passed", passed.eqNullSafe(True)), scratch)
+        if (batch_id + 1) % _BATCHES_PER_COMPACTION == 0:
+            self.raised.compact()
+
+    def _settle(self, blocks: DataFrame, scratch: Scratch) -> None:
+        """Make the tables agree with ``blocks``. Doing so twice changes nothing."""
+        blocks, seen = scratch.keep_measured(
+            blocks, days=F.collect_set("dt"), numbers=F.collect_set("block")
+        )
+        known = self.raised.read_days(seen["days"])
+        known = known.where(overlaps_periods("block", "block", seen["numbers"], 1))
+        known = known.select(*_BLOCK_KEY, F.col("event_id").alias("raised_id"))
+        changes, seen = scratch.keep_measured(
+            blocks.join(known, _BLOCK_KEY, "left").where("not raised_id <=> event_id"),
+            withdrawn=F.collect_set(F.when(F.col("raised_id").isNotNull(), F.col("dt"))),
+        )
+        if days := seen["withdrawn"]:
+            standing = self.raised.read_days(days).join(changes, _BLOCK_KEY, "left_anti")
+            self.raised.replace_days(standing, days)
+        self.raised.append(changes.where("passed"))
+        self.pending.replace(changes.where("event_id is not null and not passed"))
 
 
-def _blocks(events: DataFrame, lateness_seconds: int | None) -> DataFrame:
-    """Each user's blocks with the time of their last action and the ``due`` alert, if any.
+def _blocks(events: DataFrame) -> DataFrame:
+    """Each user's blocks with the time of their last action and the alert that is due, or nulls.
 
     Views and clicks only tell the time, and are gathered under a null user.
     """
     acts, own = is_type("add_to_cart", "purchase"), F.col("shift") == 0
-    shifts = F.when(acts, F.lit([0, -PATIENCE_SECONDS])).otherwise(F.lit([0]))
-    block = floor_time(plus_seconds("event_ts", F.col("shift")), PATIENCE_SECONDS)
-    rows = (
+    block = F.floor(epoch_seconds("event_ts") / PATIENCE_SECONDS) + F.col("shift")
+    blocks = (
         events.where(is_dated())
-        .withColumn("shift", F.explode(shifts))
-        .withColumns({"user_id": F.when(acts, F.col("user_id")), "start": as_instant(block)})
-    )
-    if lateness_seconds is not None:
-        rows = rows.withWatermark("start", f"{lateness_seconds + 2 * PATIENCE_SECONDS} seconds")
-    blocks = rows.groupBy("user_id", "start").agg(
-        F.max(F.when(own, position("event_type", "page_url"))).alias("last"),
-        F.min(F.when(~own, F.col("event_ts"))).alias("next_ts"),
+        .withColumn("shift", F.explode(F.when(acts, F.lit([0, -1])).otherwise(F.lit([0]))))
+        .groupBy(F.when(acts, F.col("user_id")).alias("user_id"), block.alias("block"))
+        .agg(
+            F.max(F.when(own, position("event_type", "page_url"))).alias("last"),
+            F.min(F.when(~own, F.col("event_ts"))).alias("next_ts"),
+        )
     )
     alert_ts = plus_seconds("event_ts", PATIENCE_SECONDS)
     left_alone = is_type("add_to_cart") & F.coalesce(F.col("next_ts") > alert_ts, F.lit(True))
-    alert = F.struct("event_id", "user_id", "page_url", alert_ts.alias("alert_ts"))
     return (
         blocks.dropna(subset="last")
-        .select("user_id", "next_ts", "last.*")
+        .select(*_BLOCK_KEY, "next_ts", "last.*")
         .select(
-            "user_id",
-            floor_time("event_ts", PATIENCE_SECONDS).alias("block"),
-            F.col("event_ts").alias("last_ts"),
-            F.when(left_alone, alert).alias("due"),
+            *_BLOCK_KEY,
+            *[F.when(left_alone, F.col(name)).alias(name) for name in ("event_id", "page_url")],
+            F.when(left_alone, alert_ts).alias("alert_ts"),
+            F.to_date(from_epoch_seconds(F.col("block") * PATIENCE_SECONDS)).alias("dt"),
+            epoch_seconds("event_ts").alias("last_second"),
         )
     )
-
-
-def _open_alerts(entries: DataFrame) -> DataFrame:
-    """Each pending or ``raised`` alert. A block has at most one."""
-    alerts = entries.groupBy(*_BLOCK_KEY, "event_id", "page_url", "alert_ts").agg(
-        F.max(F.col("state") == "raised").alias("raised"),
-        F.max(F.col("state").isin("cancelled", "withdrawn")).alias("closed"),
-    )
-    alert = F.struct(*_ALERT.names).alias("alert")
-    return alerts.where(~F.col("closed")).select(*_BLOCK_KEY, alert, "raised")
-
-
-def _changes(known: DataFrame, blocks: DataFrame, now: Column) -> DataFrame:
-    """The entries that close the ``known`` alerts that no longer hold and advance the others."""
-    before, was_raised = F.col("alert"), F.col("raised")
-    after = F.when(F.col("last_ts").isNotNull(), F.col("due")).otherwise(before)
-    stays = after.eqNullSafe(before)
-    closing = F.when(~stays, F.when(was_raised, "withdrawn").otherwise("cancelled"))
-    progress = F.when(after["alert_ts"] < now, "raised").otherwise("pending")
-    entries = F.stack(F.lit(2), before, closing, after, F.when(~stays | ~was_raised, progress))
-    return (
-        known.join(blocks, _BLOCK_KEY, "full")
-        .select("block", entries.alias("entered", "state"))
-        .dropna()
-        .select("entered.*", "block", "state")
-    )

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.events import is_type
+from footfall.functions.events import is_dated, is_type
+from footfall.functions.times import epoch_seconds
 from footfall.operators.commerce import CLICK_LOOKBACK_SECONDS, click_attribution
-from footfall.plans.user_days import UserDays
+from footfall.operators.sessions import SESSION_INPUTS
+from footfall.operators.skew import skew_join
 from footfall.schemas import LONG, TEXT, TIME, schema_of
-from footfall.sources.lake import ParquetTable
 from footfall.streaming.runtime import EventLog, start_batches
+from footfall.streaming.versions import VersionedTable
 from footfall.workspace import Scratch
 
 _CREDITED_PURCHASE = schema_of(
@@ -22,27 +24,49 @@ _CREDITED_PURCHASE = schema_of(
 )
 
 
-def credited_purchase_table(spark: SparkSession, path: str) -> ParquetTable:
-    """Purchases with their recent clicks, partitioned by the day of the purchase."""
-    day = {"dt": "date(purchase_ts)"}
-    return ParquetTable(spark, path, _CREDITED_PURCHASE, ("dt",), generated=day)
+def click_log(spark: SparkSession, path: str) -> EventLog:
+    """The clicks and purchases seen so far."""
+    return EventLog(spark, path, ("event_id", *SESSION_INPUTS))
+
+
+def credited_purchase_table(spark: SparkSession, path: str) -> VersionedTable:
+    """Purchases with their recent clicks."""
+    return VersionedTable(spark, path, _CREDITED_PURCHASE, ["purchase_id"])
 
 
 def start_click_attribution(
     events: DataFrame,
     log: EventLog,
-    table: ParquetTable,
+    table: VersionedTable,
     checkpoint: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Credit each purchase at once, and again whenever one of its clicks arrives after it."""
+    """Credit each purchase at once, and again whenever one of its clicks arrives after it.
+
+    Time is cut into blocks as long as the lookback. An event can change only its user's purchases
+    in its own block and the next, and those depend on nothing earlier than the block before.
+    """
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        added = log.append(batch, batch_id)
         with Scratch(table.spark) as scratch:
-            touched = UserDays.around(added, 0, CLICK_LOOKBACK_SECONDS, scratch)
-            credited = click_attribution(touched.with_day_before().events(log.read_days))
-            changed = touched.select(credited.withColumn("dt", F.to_date("purchase_ts")))
-            table.upsert(changed, ["purchase_id"], keys_move=False)
+            batch = _with_block(batch, "event_ts")
+            batch, seen = scratch.keep_measured(batch, blocks=F.collect_set("block"))
+            log.write(batch_id, batch)
+            blocks = {block + step for block in seen["blocks"] for step in (-1, 0, 1)}
+            logged = log.read(blocks, CLICK_LOOKBACK_SECONDS)
+            nearby = _around(logged, "event_ts", batch, [-1, 0, 1])
+            table.write(batch_id, _around(click_attribution(nearby), "purchase_ts", batch, [0, 1]))
+
+    relevant = events.where(is_dated() & is_type("click", "purchase"))
+    return start_batches(relevant, update, checkpoint, interval)
+
+
+def _with_block(rows: DataFrame, time: str) -> DataFrame:
+    return rows.withColumn("block", F.floor(epoch_seconds(time) / CLICK_LOOKBACK_SECONDS))
+
 
-    return start_batches(events.where(is_type("click", "purchase")), update, checkpoint, interval)
+def _around(rows: DataFrame, time: str, batch: DataFrame, steps: list[int]) -> DataFrame:
+    """The ``rows`` that lie one of the ``steps`` from a block with news of their user."""
+    places = batch.select("user_id", "block", F.explode(F.lit(steps)).alias("step"))
+    places = places.select("user_id", (F.col("block") + F.col("step")).alias("block")).distinct()
+    return skew_join(_with_block(rows, time), places, ["user_id", "block"], "left_semi")

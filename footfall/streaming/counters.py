@@ -8,6 +8,8 @@ from footfall.functions.events import is_dated, is_type, position
 from footfall.schemas import LONG, TEXT, TIME, schema_of
 from footfall.sources.lake import ParquetTable
 from footfall.streaming.runtime import start_batches
+from footfall.streaming.versions import VersionedTable
+from footfall.workspace import Scratch
 
 _TRAFFIC_WINDOW = schema_of(window_start=TIME, window_end=TIME, event_type=TEXT, events=LONG)
 _USER_STATE = schema_of(
@@ -44,14 +46,13 @@ def start_traffic_windows(
     return start_batches(counts.toDF(*_TRAFFIC_WINDOW.names), publish, checkpoint, interval)
 
 
-def user_state_table(spark: SparkSession, path: str, buckets: int = 16) -> ParquetTable:
-    """Each user's totals and latest action, in a fixed number of partitions by user."""
-    bucket = {"bucket": f"pmod(xxhash64(user_id), {buckets})"}
-    return ParquetTable(spark, path, _USER_STATE, ("bucket",), ("user_id",), bucket)
+def user_state_table(spark: SparkSession, path: str) -> VersionedTable:
+    """Each user's totals and latest action."""
+    return VersionedTable(spark, path, _USER_STATE, ["user_id"])
 
 
 def start_user_state(
-    events: DataFrame, table: ParquetTable, checkpoint: str, interval: str | None = None
+    events: DataFrame, table: VersionedTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep one row per user; an older event adds to the counts but never becomes the latest."""
     latest = F.max(position("event_type", "page_url"))
@@ -65,7 +66,9 @@ def start_user_state(
         latest["page_url"].alias("last_page"),
     )
 
-    def publish(changed: DataFrame, _: int) -> None:
-        table.upsert(changed, ["user_id"], keys_move=False)
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        # The state moves on only if the batch is read, even when the table already has it.
+        with Scratch(table.spark) as scratch:
+            table.write(batch_id, scratch.keep(changed))
 
     return start_batches(users, publish, checkpoint, interval)

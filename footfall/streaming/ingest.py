@@ -1,27 +1,23 @@
 """Streams over what lands: cleaning it into silver and watching its quality."""
 
 import logging
-import math
 
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.times import HOUR_SECONDS, as_instant, floor_time
+from footfall.functions.times import HOUR_SECONDS, floor_time
 from footfall.operators import cleaning
 from footfall.schemas import DOUBLE, EVENT_FIELDS, FLAG, LONG, TIME, schema_of
 from footfall.sources.lake import ParquetTable
-from footfall.streaming.runtime import start_appending, start_batches
-from footfall.workspace import observe
+from footfall.streaming.runtime import split_totals, start_batches, with_key_totals
+from footfall.workspace import Scratch, observe
 
 log = logging.getLogger(__name__)
 
 LEAST_ROWS_TO_ALERT = 20
 TOLERATED_PERCENT = 10
 
-_CORES_PER_FILE_OF_AN_HOUR = 4
-
 _HOURLY_QUALITY = schema_of(
     hour_start=TIME, landed_rows=LONG, invalid_rows=LONG, invalid_rate=DOUBLE, alert=FLAG
 )
@@ -32,42 +28,31 @@ def start_cleaning(
     silver: ParquetTable,
     checkpoint: str,
     interval: str | None = None,
-    memory_days: int | None = None,
     rules: cleaning.Rules = cleaning.DEFAULT_RULES,
 ) -> StreamingQuery:
-    """Append the first valid copy of each landed event to silver, exactly once.
+    """Append one valid copy of each landed event to silver, exactly once.
 
-    A copy may come at any later time, so the state keeps every id; see ``prefer_disk_state``. With
-    ``memory_days``, an id is forgotten once the landing date has moved on by more than that, and
-    files that turn up in still older folders are ignored.
-    """
-    copies = cleaning.valid_copies(landed.select(*EVENT_FIELDS, "landing_dt"), rules)
-    copies = _without_close_repeats(copies)
-    if memory_days is None:
-        events = copies.dropDuplicates(["event_id"])
-    else:
-        day = as_instant(F.col("landing_dt").cast(TIME))
-        copies = copies.withColumn("day", day).withWatermark("day", f"{memory_days + 1} days")
-        events = copies.dropDuplicatesWithinWatermark(["event_id"])
-    # A live batch falls into a single hour, so the writers of an hour grow with the cluster.
-    writers = math.ceil(silver.spark.sparkContext.defaultParallelism / _CORES_PER_FILE_OF_AN_HOUR)
-    writer = F.pmod(F.xxhash64("event_id"), F.lit(writers))
-    rows = cleaning.with_time_partitions(events).repartition(*silver.partition_by, writer)
-    return start_appending(rows, silver, checkpoint, interval)
-
-
-def _without_close_repeats(copies: DataFrame) -> DataFrame:
-    """Thin out each event's copies before the shuffle, which streaming deduplication does not do.
-
-    An event that is retried without end then sends one copy per Arrow batch to its task.
+    A copy may come at any later time, so the state on disk counts the copies of every id.
     """
-
-    def first_copies(batches):
-        for batch in batches:
-            ids = batch["event_id"]
-            yield batch.take(pc.index_in(pc.unique(ids), value_set=ids))
-
-    return copies.mapInArrow(first_copies, copies.schema)
+    copies = cleaning.valid_copies(landed.select(*EVENT_FIELDS), rules)
+    may_be_repeated = silver.exists()
+    silver.forbid_rewrites()
+
+    def append_new(batch: DataFrame, _: int) -> None:
+        nonlocal may_be_repeated
+        with Scratch(silver.spark) as scratch:
+            arrived, totals = split_totals(batch, scratch)
+            events = cleaning.least_copies(arrived, F.count("*").alias("copies"))
+            events = events.join(totals, "event_id").where("copies = seen")
+            if may_be_repeated:
+                # Only the first batch after a start can be one that was partly stored before.
+                hours = F.collect_set(silver.partition_of_row())
+                events, seen = scratch.keep_measured(events, hours=hours)
+                events = events.join(silver.read(seen["hours"]), "event_id", "left_anti")
+            silver.append(events)
+        may_be_repeated = False
+
+    return start_batches(with_key_totals(copies, ["event_id"]), append_new, checkpoint, interval)
 
 
 def hourly_quality_table(spark: SparkSession, path: str) -> ParquetTable:

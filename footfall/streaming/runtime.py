@@ -1,19 +1,20 @@
-"""What the streaming jobs share: starting a query, and a log of the events seen so far."""
+"""What the streaming jobs share: starting a query, remembering keys, and a log of events."""
 
-from collections.abc import Callable, Collection
-from datetime import date
+from collections.abc import Callable, Collection, Sequence
+from contextlib import ExitStack
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from footfall.functions.events import is_dated
-from footfall.schemas import DATE, LONG, TEXT, TIME, schema_of
+from footfall.functions.times import epoch_seconds
+from footfall.schemas import LONG, SILVER_EVENT, schema_of
+from footfall.session import overridden
 from footfall.sources.lake import ParquetTable
+from footfall.streaming.versions import VersionedTable, overlaps_periods
+from footfall.workspace import Scratch
 
-_LOGGED_EVENT = schema_of(
-    event_id=TEXT, user_id=TEXT, event_type=TEXT, page_url=TEXT, event_ts=TIME, dt=DATE, batch=LONG
-)
 _DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -22,17 +23,18 @@ _DISK_STATE = {
 }
 
 
-def prefer_disk_state(spark: SparkSession) -> None:
-    """Keep the state of new streams in RocksDB and off the heap, unless the session says how."""
-    for setting, value in _DISK_STATE.items():
-        if spark.conf.get(setting, None) is None:
-            spark.conf.set(setting, value)
-
+def start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None
+) -> StreamingQuery:
+    """Start a query that runs every ``interval``, or just until it has caught up.
 
-def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
-    """Start a query that runs every ``interval``, or just until it has caught up."""
+    Its state is kept in RocksDB and off the heap, unless the session says otherwise.
+    """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
+    with ExitStack() as settings:
+        for setting, value in _DISK_STATE.items():
+            settings.enter_context(overridden(spark, setting, spark.conf.get(setting, value)))
+        return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
 
 def start_appending(
@@ -40,7 +42,8 @@ def start_appending(
 ) -> StreamingQuery:
     """Append the rows to a table, exactly once. No other job may write to that table."""
     writer = rows.select(*table.schema.names).writeStream.partitionBy(*table.partition_by)
-    return start(writer.format("parquet").option("path", table.path), checkpoint, interval)
+    writer = writer.format("parquet").option("path", table.path)
+    return start(rows.sparkSession, writer, checkpoint, interval)
 
 
 def start_batches(
@@ -50,26 +53,45 @@ def start_batches(
     interval: str | None,
 ) -> StreamingQuery:
     """Pass the new or changed rows of each batch to ``handle``, which must bear being repeated."""
-    return start(rows.writeStream.outputMode("update").foreachBatch(handle), checkpoint, interval)
+    writer = rows.writeStream.outputMode("update").foreachBatch(handle)
+    return start(rows.sparkSession, writer, checkpoint, interval)
 
 
-class EventLog:
-    """The dated events of a stream, partitioned by their day and the batch that brought them.
+def with_key_totals(rows: DataFrame, keys: Sequence[Column | str], *totals: Column) -> DataFrame:
+    """A stream of the ``rows`` and, for their keys, of the ``totals`` over all batches so far.
 
-    Results that a late event can change are recomputed from this log by the batch operators. Keyed
-    stream state would have to hold every event of a busy account in one place to do the same.
+    One total is ``seen``, the number of rows; a key is new if all of them are in the batch. Unlike
+    streaming deduplication, this reduces a frequent key before the shuffle. See ``split_totals``.
     """
+    keyed = rows.groupBy(*keys).agg(F.count("*").alias("seen"), *totals)
+    return rows.select(F.struct("*").alias("row")).unionByName(
+        keyed.select(F.struct("*").alias("total")), allowMissingColumns=True
+    )
+
+
+def split_totals(batch: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The rows and the totals in a batch of ``with_key_totals``."""
+    batch = scratch.keep(batch)
+    rows, totals = (batch.dropna(subset=part).select(f"{part}.*") for part in ("row", "total"))
+    return rows, totals
+
+
+class EventLog:
+    """Some ``columns`` of the dated events of a stream, to be looked up by their time."""
+
+    def __init__(self, spark: SparkSession, path: str, columns: Sequence[str]):
+        schema = schema_of([SILVER_EVENT[name] for name in columns], second=LONG)
+        self._table = VersionedTable(spark, path, schema, ["second", "event_id"])
+
+    def write(self, batch_id: int, events: DataFrame, removed: DataFrame | None = None) -> None:
+        """Log the events of a batch, and the versions of events that it has ``removed``."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = ParquetTable(spark, path, _LOGGED_EVENT, ("dt", "batch"), ("user_id",))
+        def timed(rows: DataFrame) -> DataFrame:
+            return rows.where(is_dated()).withColumn("second", epoch_seconds("event_ts"))
 
-    def append(self, events: DataFrame, batch_id: int) -> DataFrame:
-        """Log a batch, in place of any earlier attempt at it, and return it as logged."""
-        placed = {"dt": F.to_date("event_ts"), "batch": F.lit(batch_id).cast("long")}
-        rows = events.where(is_dated()).withColumns(placed)
-        names = F.collect_set(self._table.partition_of_row())
-        return self._table.read(self._table.write_partitions(rows, names=names)["names"])
+        self._table.write(batch_id, timed(events), None if removed is None else timed(removed))
 
-    def read_days(self, days: Collection[date]) -> DataFrame:
-        """All logged events of these days."""
-        return self._table.read_days(days)
+    def read(self, periods: Collection[int], seconds: int, before: int | None = None) -> DataFrame:
+        """At least the events in these periods of so many ``seconds``, each with its ``second``."""
+        in_periods = overlaps_periods("second", "second", periods, seconds)
+        return self._table.read(before).where(in_periods)

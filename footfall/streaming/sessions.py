@@ -2,59 +2,71 @@
 
 ``start_sessions`` and ``start_delivery_sessions`` keep tables that include the sessions still open,
 so nothing has to be flushed when the input ends, and a late event extends, joins or moves sessions
-as it would in a full recompute. ``start_finished_sessions`` gives that up for a much lighter job.
+as it would in a full recompute. ``FinishedSessions`` hands each session on once instead.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.events import is_dated, is_type
-from footfall.functions.times import (
-    DAY_SECONDS,
-    HOUR_SECONDS,
-    as_instant,
-    days_spanned,
-    plus_seconds,
-    seconds_between,
-)
-from footfall.operators.cleaning import Rules, assess, least_copies
-from footfall.plans.incremental import apply_changes, refresh_days, refresh_sessions
-from footfall.plans.merge import find_changes
+from footfall.functions.events import is_dated
+from footfall.functions.times import HOUR_SECONDS, epoch_seconds, seconds_between
+from footfall.operators.cleaning import COPY_ORDER, Rules, assess, least_copies
+from footfall.operators.sessions import SESSION_INPUTS
+from footfall.operators.skew import skew_join
 from footfall.schemas import DELIVERY, INT, LONG, SESSION_GAP_SECONDS, TEXT, TIME, schema_of
-from footfall.session import overridden
-from footfall.sources.lake import ParquetTable, day_partitions
-from footfall.streaming.runtime import EventLog, start_appending, start_batches
+from footfall.sources.lake import ParquetTable
+from footfall.streaming.runtime import (
+    EventLog,
+    split_totals,
+    start_appending,
+    start_batches,
+    with_key_totals,
+)
+from footfall.streaming.session_log import SessionLog, period_of, update_days
+from footfall.streaming.versions import VersionedTable
 from footfall.workspace import Scratch
 
+log = logging.getLogger(__name__)
+
+_EVENT = ("event_id", *COPY_ORDER)
 _FINISHED_SESSION = schema_of(
-    user_id=TEXT, session_start=TIME, session_end=TIME, num_events=LONG, converted=INT
+    user_id=TEXT, session_start=TIME, session_end=TIME, num_events=LONG, converted=INT, batch=LONG
 )
-_MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
-
-# A watermark starts in 1970 and takes any earlier clock for late. The stream's own time is
-# therefore 2,000 years ahead, and is shown so in its progress reports.
-_WATERMARK_SHIFT = 730_485 * DAY_SECONDS
+_LATE_EVENT = schema_of(
+    event_id=TEXT, user_id=TEXT, event_ts=TIME, event_type=TEXT, page_url=TEXT, batch=LONG
+)
+_CLOCK = schema_of(name=TEXT, median=LONG, horizon=LONG)
+_BEFORE_ALL_TIMES = -(2**62)
 
 
 def start_sessions(
     events: DataFrame,
-    log: EventLog,
-    sessions: ParquetTable,
+    sessions: SessionLog,
     checkpoint: str,
     interval: str | None = None,
     daily: ParquetTable | None = None,
 ) -> StreamingQuery:
-    """Maintain session facts, and optionally the daily table, from a stream of clean events."""
+    """Maintain the sessions, and optionally the daily table, from a stream of clean events."""
+    events = events.where(is_dated()).select(*SESSION_INPUTS, F.to_date("event_ts").alias("dt"))
+    user_day = ["user_id", "dt"]
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        added = log.append(batch, batch_id)
-        with Scratch(sessions.spark) as scratch:
-            days = refresh_sessions(sessions, log.read_days, added, scratch).days
-        if daily:
-            refresh_days(daily, sessions, days)
+    def update_sessions(batch: DataFrame, batch_id: int) -> None:
+        with Scratch(events.sparkSession) as scratch:
+            sessions.add(batch, batch_id, scratch)
+
+    def update_both(batch: DataFrame, batch_id: int) -> None:
+        with Scratch(events.sparkSession) as scratch:
+            arrived, totals = split_totals(batch, scratch)
+            user_days = arrived.groupBy(*user_day).count().join(totals, user_day)
+            first_seen = user_days.where("count = seen")
+            update_days(daily, sessions.add(arrived, batch_id, scratch), first_seen, batch_id)
 
-    return start_batches(events, update, checkpoint, interval)
+    if daily:
+        return start_batches(with_key_totals(events, user_day), update_both, checkpoint, interval)
+    return start_batches(events, update_sessions, checkpoint, interval)
 
 
 def set_aside_table(spark: SparkSession, path: str) -> ParquetTable:
@@ -62,71 +74,139 @@ def set_aside_table(spark: SparkSession, path: str) -> ParquetTable:
     return ParquetTable(spark, path, schema_of(DELIVERY, reason=TEXT), ("reason",))
 
 
+def delivered_event_log(spark: SparkSession, path: str) -> EventLog:
+    """The winning copy of each event that ``start_delivery_sessions`` has used."""
+    return EventLog(spark, path, _EVENT)
+
+
 def start_delivery_sessions(
     deliveries: DataFrame,
-    silver: ParquetTable,
-    sessions: ParquetTable,
+    events: EventLog,
+    sessions: SessionLog,
     set_aside: ParquetTable,
     checkpoint: str,
     interval: str | None = None,
     tolerance_seconds: int = HOUR_SECONDS,
 ) -> list[StreamingQuery]:
-    """Maintain silver and session facts from raw deliveries.
+    """Maintain the sessions from raw deliveries.
 
     A delivery that is invalid, has no readable time or lands further than ``tolerance_seconds``
-    from its time is set aside. Of the others, a streaming aggregation keeps the least copy of each
-    event. It also knows the latest time of any copy, which tells in which days of silver an
-    outdated version can lie.
+    from its time is set aside. Of the others, the least copy of each event counts. The state holds
+    only the range of times of an id's copies, which tells where in the log to look for it.
     """
     mistimed = F.abs(seconds_between("event_ts", "landed_at")) > tolerance_seconds
     rows = assess(deliveries, Rules(keep_undated=False))
     rows = rows.withColumn("reason", F.coalesce("defect", F.when(mistimed, "not_on_time")))
-    usable = F.col("reason").isNull()
-    winners = least_copies(rows.where(usable), F.max("event_ts").alias("latest_ts"))
+    usable, second = F.col("reason").isNull(), epoch_seconds("event_ts")
+    times = F.min(second).alias("first"), F.max(second).alias("last")
+    copies = with_key_totals(rows.where(usable).select(*_EVENT), ["event_id"], *times)
 
-    def update(batch: DataFrame, _: int) -> None:
-        with Scratch(sessions.spark) as scratch:
-            spans = F.collect_set(days_spanned("event_ts", "latest_ts"))
-            batch, seen = scratch.keep_measured(batch, spans=spans)
-            nearby = day_partitions(set().union(*seen["spans"]))
-            apply_changes(find_changes(batch, silver, scratch, nearby), sessions, None, scratch)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        with Scratch(deliveries.sparkSession) as scratch:
+            winners, seen = scratch.keep_measured(
+                _winners(*split_totals(batch, scratch), events, batch_id, scratch),
+                beaten=F.collect_set(period_of(epoch_seconds("beaten.event_ts"))),
+            )
+            added = winners.select(*_EVENT)
+            removed = winners.dropna(subset="beaten").select("event_id", "beaten.*")
+            events.write(batch_id, added, removed)
+            broken = None
+            if seen["beaten"]:
+                # A session that loses an event may fall apart, so it is built from its events anew.
+                broken = scratch.keep(sessions.containing(removed, seen["beaten"], batch_id))
+                kept = _events_of(broken, events, batch_id, scratch)
+                added = added.union(kept.join(removed, "event_id", "left_anti").select(*_EVENT))
+            sessions.add(added, batch_id, scratch, broken)
 
     return [
         start_appending(rows.where(~usable), set_aside, f"{checkpoint}/set_aside", interval),
-        start_batches(winners, update, f"{checkpoint}/sessions", interval),
+        start_batches(copies, update, f"{checkpoint}/sessions", interval),
     ]
 
 
-def finished_session_table(spark: SparkSession, path: str) -> ParquetTable:
-    """Sessions that can no longer grow, in the order in which they finished."""
-    return ParquetTable(spark, path, _FINISHED_SESSION)
+def _winners(
+    copies: DataFrame, totals: DataFrame, events: EventLog, batch_id: int, scratch: Scratch
+) -> DataFrame:
+    """The least copies of their ids so far, each with any logged one that it has ``beaten``."""
+    contenders, seen = scratch.keep_measured(
+        least_copies(copies, F.count("*").alias("copies"))
+        .join(totals, "event_id")
+        .where(epoch_seconds("event_ts") == F.col("first")),
+        spans=F.collect_set(F.when(F.col("seen") > F.col("copies"), F.struct(*_end_periods()))),
+    )
+    periods = {period for first, last in seen["spans"] for period in range(first, last + 1)}
+    logged = events.read(periods, SESSION_GAP_SECONDS, batch_id)
+    logged = logged.select("event_id", F.struct(*COPY_ORDER).alias("beaten"))
+    wins = F.col("beaten").isNull() | (F.struct(*COPY_ORDER) < F.col("beaten"))
+    return contenders.join(logged, "event_id", "left").where(wins)
 
 
-def start_finished_sessions(
-    events: DataFrame,
-    table: ParquetTable,
-    checkpoint: str,
-    interval: str | None = None,
-    lateness_seconds: int = HOUR_SECONDS,
-) -> StreamingQuery:
-    """Append each session once, when the stream has moved ``lateness_seconds`` past its timeout.
+def _events_of(sessions: DataFrame, events: EventLog, batch_id: int, scratch: Scratch) -> DataFrame:
+    """The logged events of some stored sessions."""
+    period = F.explode(F.sequence(*_end_periods())).alias("period")
+    places = sessions.where("part = 0").select("user_id", period)
+    places, seen = scratch.keep_measured(places, periods=F.collect_set("period"))
+    logged = events.read(seen["periods"], SESSION_GAP_SECONDS, batch_id)
+    logged = logged.withColumn("period", period_of("second"))
+    return skew_join(logged, places, ["user_id", "period"], "left_semi")
+
 
-    The state holds open sessions only and nothing is ever rewritten, which suits consumers that
-    act on a visit's end. In return, events later than that are missed, and a clock that runs far
-    ahead would close all sessions early: feed this job events whose times have been checked.
+def _end_periods() -> list[Column]:
+    return [period_of(name).alias(name) for name in ("first", "last")]
+
+
+class FinishedSessions:
+    """A feed of sessions that can no longer grow, for consumers that act on a visit's end.
+
+    The stream's time is the lower of the median event times of two batches in a row, so neither a
+    few clocks that run ahead nor one stray batch can move it. The *horizon* lies
+    ``lateness_seconds`` behind it. A session is handed on when its timeout falls behind the
+    horizon, and an event that arrives behind it is stored in ``late`` and counted in the log.
+    Every dated event thus ends up in exactly one of the two tables.
     """
-    timed = events.withColumn("instant", as_instant(plus_seconds("event_ts", _WATERMARK_SHIFT)))
-    visit = F.session_window("instant", f"{SESSION_GAP_SECONDS} seconds")
-    finished = (
-        timed.where(is_dated())
-        .withWatermark("instant", f"{lateness_seconds} seconds")
-        .groupBy("user_id", visit)
-        .agg(
-            F.min("event_ts").alias("session_start"),
-            F.max("event_ts").alias("session_end"),
-            F.count("*").alias("num_events"),
-            F.max(is_type("purchase").cast("int")).alias("converted"),
-        )
-    )
-    with overridden(events.sparkSession, _MERGE_BEFORE_SHUFFLE, "true"):
-        return start_appending(finished, table, checkpoint, interval)
+
+    def __init__(self, spark: SparkSession, path: str, lateness_seconds: int = HOUR_SECONDS):
+        self.finished = ParquetTable(spark, f"{path}/finished", _FINISHED_SESSION, ("batch",))
+        self.late = ParquetTable(spark, f"{path}/late", _LATE_EVENT, ("batch",))
+        self._sessions = SessionLog(spark, f"{path}/sessions")
+        self._clock = VersionedTable(spark, f"{path}/clock", _CLOCK, ["name"])
+        self._spark, self._lateness = spark, lateness_seconds
+
+    def start(
+        self, events: DataFrame, checkpoint: str, interval: str | None = None
+    ) -> StreamingQuery:
+        """Follow a stream of clean events."""
+        return start_batches(events.where(is_dated()), self._update, checkpoint, interval)
+
+    def flush(self) -> None:
+        """Hand on the open sessions when the input has ended; a further batch takes this back."""
+        batches = self._clock.batches()
+        self._hand_on(batches, self._clock_before(batches)[1], None)
+
+    def _update(self, batch: DataFrame, batch_id: int) -> None:
+        median, horizon = self._clock_before(batch_id)
+        second = epoch_seconds("event_ts")
+        with Scratch(self._spark) as scratch:
+            batch, seen = scratch.keep_measured(
+                batch, median=F.percentile_approx(second, 0.5), late=F.count_if(second < horizon)
+            )
+            if seen["late"]:
+                late = batch.where(second < horizon).withColumn("batch", F.lit(batch_id))
+                self.late.write_partitions(late)
+                log.warning("%d events of batch %d came too late", seen["late"], batch_id)
+            self._sessions.add(batch.where(second >= horizon), batch_id, scratch)
+        latest = _BEFORE_ALL_TIMES if seen["median"] is None else seen["median"]
+        clock = ("stream", latest, max(horizon, min(median, latest) - self._lateness))
+        row = self._spark.range(0, 1, 1, 1).select(*map(F.lit, clock)).toDF(*_CLOCK.names)
+        self._clock.write(batch_id, row)
+        self._hand_on(batch_id, horizon, self._clock_before(batch_id + 1)[1])
+
+    def _clock_before(self, batch_id: int) -> tuple[int, int]:
+        clock = self._clock.read(batch_id).select("median", "horizon").first()
+        return clock or (_BEFORE_ALL_TIMES, _BEFORE_ALL_TIMES)
+
+    def _hand_on(self, batch_id: int, horizon: int, next_horizon: int | None) -> None:
+        until = None if next_horizon is None else next_horizon - SESSION_GAP_SECONDS
+        sessions = self._sessions.read(horizon - SESSION_GAP_SECONDS, until)
+        sessions = sessions.withColumn("batch", F.lit(batch_id))
+        self.finished.replace_partitions(sessions, [f"batch={batch_id}"])

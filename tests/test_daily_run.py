@@ -3,10 +3,11 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from footfall import cli
 from footfall.operators.daily import daily_metrics
-from footfall.operators.sessions import session_facts
+from footfall.operators.sessions import keyed_session_facts, session_facts
 from footfall.plans.backfill import backfill
 from footfall.plans.daily_run import StageError, run_stages
 from footfall.plans.gold import write_gold
@@ -14,8 +15,9 @@ from footfall.plans.incremental import initialise
 from footfall.plans.loading import sql_fact_tables
 from footfall.schemas import DELIVERY
 from footfall.sources import landing
-from footfall.sources.lake import gold_tables, incremental_gold_tables, silver_table
+from footfall.sources.lake import ParquetTable, gold_tables, incremental_gold_tables, silver_table
 from footfall.sources.warehouse import scratch_warehouse
+from footfall.streaming.session_log import SessionLog
 from tests.support import assert_same_rows, at, data_files, event, frame, rewritten, rows, visit
 
 
@@ -142,7 +144,7 @@ def test_the_two_streams_lead_from_landed_files_to_gold(spark, zones, tmp_path,
     landing.land_events(frame(spark, events * 2, DELIVERY), bronze)
     assert command("stream-clean", bronze=bronze, silver=silver, checkpoint=tmp_path / "a") == 0
     assert command("stream-sessions", silver=silver, gold=gold, checkpoint=tmp_path / "b") == 0
-    sessions = incremental_gold_tables(spark, gold).sessions
+    sessions = SessionLog(spark, f"{gold}/session_log")
     assert_same_rows(sessions.read(), session_facts(frame(spark, events)))
 
 
@@ -169,3 +171,47 @@ def test_a_backfill_repairs_its_dates_and_touches_no_others(spark, tmp_path):
     assert rewritten(gold.sessions.path, files) == {"dt=2025-03-02", "dt=2025-03-03"}
     with pytest.raises(ValueError, match="lies after"):
         backfill(events, gold, last, first)
+
+
+def test_a_backfill_whose_write_fails_loses_no_other_date(spark, tmp_path, monkeypatch):
+    events = frame(spark, [event("ann", f"03-0{number} 10:00") for number in (1, 3, 5)])
+    gold, day, overwrite = gold_tables(
+        spark, str(tmp_path)
+    ), date(2025, 3, 3), ParquetTable._overwrite
+    write_gold(events, gold)
+    complete = rows(gold.daily_metrics.read())
+
+    def fail(table, content):
+        return overwrite(table, content.where(F.assert_true(F.isnull("dt"), "made up").isNull()))
+
+    with monkeypatch.context() as broken:
+        broken.setattr(ParquetTable, "_overwrite", fail)
+        for _ in range(2):
+            with pytest.raises(Exception, match="made up"):
+                backfill(events, gold, day, day)
+            assert rows(gold.daily_metrics.read()) == complete
+    backfill(events, gold, day, day)
+    assert rows(spark.read.parquet(gold.daily_metrics.path)) == complete
+    assert sorted(folder.name for folder in tmp_path.iterdir()) == ["daily_metrics", "sessions"]
+
+
+def test_a_late_session_takes_no_key_of_a_later_date(spark, tmp_path):
+    events = [event("ann", f"03-0{number} 10:00") for number in (1, 3, 5)]
+    gold, day = gold_tables(spark, str(tmp_path)), date(2025, 3, 3)
+    write_gold(frame(spark, events), gold)
+    for _ in range(2):
+        backfill(frame(spark, [*events, event("ann", "03-03 20:00")]), gold, day, day)
+        keys = [key for key, in rows(gold.sessions.read().select("derived_session_key"))]
+        assert keys == ["ann_1", "ann_2", "ann_20250303T200000", "ann_3"]
+
+
+def test_a_restart_replaces_the_wrong_rows_of_a_broken_attempt(spark, tmp_path):
+    events = frame(spark, visit("ann", "03-01 10:00", ["/home", "/cart"]))
+    wrong = frame(spark, [event("wrong", "03-01 09:00"), event("ann", "03-01 10:00")])
+    gold, progress = gold_tables(spark, str(tmp_path)), str(tmp_path / "progress")
+    with pytest.raises(StageError):
+        run_stages(spark, {"sessionize": lambda: write_gold(wrong, gold) and 1 / 0}, progress)
+    run_stages(spark, {"sessionize": lambda: write_gold(events, gold)}, progress)
+    sessions = gold.sessions.read()
+    assert_same_rows(sessions, keyed_session_facts(events).select(*sessions.columns))
+    assert_same_rows(gold.daily_metrics.read(), daily_metrics(session_facts(events)))

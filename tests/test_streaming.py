@@ -8,11 +8,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from footfall.operators.sessions import session_facts
 from footfall.queries import sql, streams
-from footfall.schemas import DELIVERY
+from footfall.schemas import DELIVERY, LONG, schema_of
 from footfall.sources import landing
-from footfall.sources.lake import silver_table
-from footfall.streaming import carts, clicks, counters, ingest, runtime, sessions
+from footfall.sources.lake import ParquetTable, incremental_gold_tables, silver_table
+from footfall.streaming import carts, clicks, counters, ingest, runtime, session_log, sessions
+from footfall.streaming import versions
 from footfall.streaming.replay import await_all, replay
 from tests.support import ask_duckdb, assert_matches_sql, assert_same_rows, at, event, frame, rows
 
@@ -77,30 +79,34 @@ def test_cleaning_can_start_before_the_first_file_lands(spark, tmp_path):
     assert_same_rows(silver.read(), frame(spark, [first]))
 
 
-def test_a_limited_memory_catches_repeats_within_its_days(spark, tmp_path):
+def test_cleaning_that_stops_after_its_append_doubles_nothing(spark, tmp_path, monkeypatch):
     bronze, silver = str(tmp_path / "bronze"), silver_table(spark, str(tmp_path / "silver"))
-    first, later = event("ann", "03-01 10:00"), event("bo", "03-03 10:00")
-    for arrived in ([first, later], [{**first, "landed_at": at("03-03 23:00")}]):
-        landing.land_events(frame(spark, arrived, DELIVERY), bronze)
-        landed = landing.stream_landed(spark, bronze)
-        await_all(ingest.start_cleaning(landed, silver, str(tmp_path / "state"), memory_days=2))
-    assert_same_rows(silver.read(), frame(spark, [first, later]))
-
-
-def test_an_alert_is_raised_once_and_withdrawn_by_a_late_purchase(spark, tmp_path):
+    events, append = [event("ann", "03-01 10:00"), event("bo", None)], ParquetTable.append
+    landing.land_events(frame(spark, events * 2, DELIVERY), bronze)
+    landed, state = landing.stream_landed(spark, bronze), str(tmp_path / "state")
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
+        broken.setattr(ParquetTable, "append", lambda *arguments: append(*arguments) or 1 / 0)
+        await_all(ingest.start_cleaning(landed, silver, state))
+    await_all(query := ingest.start_cleaning(landed, silver, state))
+    assert_same_rows(silver.read(), frame(spark, events))
+    assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert "Arrow" not in query._jsq.explainInternal(False)
+    with pytest.raises(RuntimeError, match="cannot be rewritten"):
+        silver.write_partitions(frame(spark, events))
+
+
+def test_an_alert_is_stored_once_and_withdrawn_by_a_late_purchase(spark, tmp_path):
     adds = [event(user, "03-01 10:00", "add_to_cart") for user in ("ann", "bo")]
     arrivals = [adds, [event("cy", "03-01 10:31")], [event("bo", "03-01 10:30", "purchase")]]
-    alerts = carts.CartAlerts(spark, str(tmp_path))
-    replay([frame(spark, arrived) for arrived in arrivals], alerts.start)
-    alerts.flush()
-    assert rows(alerts.entries.read().select("user_id", "step", "state")) == [
-        ("ann", 0, "pending"),
-        ("ann", 2, "raised"),
-        ("bo", 0, "pending"),
-        ("bo", 2, "raised"),
-        ("bo", 4, "withdrawn"),
-    ]
-    assert rows(alerts.standing().select("user_id", "alert_ts")) == [("ann", at("03-01 10:30"))]
+    alerts, stored = carts.CartAlerts(spark, str(tmp_path)), []
+
+    def job(*arguments):
+        await_all(alerts.start(*arguments))
+        stored.append([[row[1] for row in rows(t.read())] for t in (alerts.pending, alerts.raised)])
+        return []
+
+    replay([frame(spark, arrived) for arrived in arrivals], job)
+    assert stored == [[["ann", "bo"], []], [[], ["ann", "bo"]], [[], ["ann"]]]
 
 
 def test_a_pending_alert_gives_way_to_the_next_addition(spark, tmp_path):
@@ -110,21 +116,77 @@ def test_a_pending_alert_gives_way_to_the_next_addition(spark, tmp_path):
     assert alerts.standing().isEmpty()
     for _ in range(2):
         alerts.flush()
-    assert rows(alerts.entries.read().where("state <> 'pending'").select("alert_ts", "state")) == [
-        (at("03-02 00:01"), "cancelled"),
-        (at("03-02 00:29"), "cancelled"),
-        (at("03-02 00:59"), "raised"),
-    ]
+    assert rows(alerts.raised.read().select("alert_ts")) == [(at("03-02 00:59"),)]
 
 
-def test_with_limited_lateness_only_timely_purchases_withdraw_an_alert(spark, tmp_path):
-    adds = [event("ann", "03-01 08:00", "add_to_cart"), event("bo", "03-01 10:59", "add_to_cart")]
-    buys = [event("ann", "03-01 08:10", "purchase"), event("bo", "03-01 11:29", "purchase")]
-    arrivals = [[*adds, event("cy", "03-01 12:29")], buys]
-    alerts = carts.CartAlerts(spark, str(tmp_path))
-    job = partial(alerts.start, lateness_seconds=3_600)
-    replay([frame(spark, arrived) for arrived in arrivals], job)
-    assert rows(alerts.standing().select("user_id")) == [("ann",)]
+def test_a_fast_clock_closes_no_session_and_a_late_event_is_kept_apart(spark, tmp_path):
+    def crowd(time):
+        return [event(user, time) for user in ("ann", "bo", "cy")]
+
+    fast, late = event("fast", "03-09 10:00"), event("di", "03-01 08:00")
+    arrivals = [
+        crowd("03-01 10:00"),
+        [fast],
+        crowd("03-01 10:20") + crowd("03-01 14:00") * 2,
+        [late],
+    ]
+    feed = sessions.FinishedSessions(spark, str(tmp_path))
+    replay([frame(spark, arrived) for arrived in arrivals], feed.start)
+    assert rows(
+        feed.finished.read().select("session_end", "num_events")
+    ) == [(at("03-01 10:20"), 2)] * 3
+    for _ in range(2):
+        feed.flush()
+    finished = feed.finished.read().drop("batch")
+    timely = frame(spark, [row for arrived in arrivals[:-1] for row in arrived])
+    assert_same_rows(finished, session_facts(timely).select(*finished.columns))
+    assert rows(feed.late.read().select("event_id")) == [(late["event_id"],)]
+
+
+def test_a_batch_writes_only_the_sessions_that_it_changes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session_log, "_PAGES_PER_PART", 10)
+    morning = [event(f"user {n}", at("03-01 01:00", 60 * n)) for n in range(500)]
+    morning += [event("kiosk", at("03-01 01:00", 600 * n), page=f"/{n % 40}") for n in range(66)]
+    noon = [event("kiosk", "03-01 12:00", page=page) for page in ("/1", "/new")]
+    log = session_log.SessionLog(spark, str(tmp_path / "sessions"))
+    daily = incremental_gold_tables(spark, str(tmp_path)).daily_metrics
+    job = partial(sessions.start_sessions, daily=daily)
+    replay([frame(spark, morning), frame(spark, noon)], job, log)
+    assert_same_rows(log.read(), session_facts(frame(spark, morning + noon)))
+    assert rows(daily.read().select("daily_active_users", "total_sessions")) == [(501, 501)]
+    written = spark.read.parquet(f"{log.table.path}/run-0-2")
+    assert rows(written.select("user_id").distinct()) == [("kiosk",)]
+
+
+def test_a_lookup_by_time_skips_the_files_of_other_batches(spark, tmp_path):
+    table = versions.VersionedTable(spark, str(tmp_path), schema_of(id=LONG), ["id"])
+    for batch_id in range(4):
+        table.write(batch_id, spark.range(1_000 * batch_id, 1_000 * (batch_id + 1), 1, 1))
+    found = table.read().where(versions.overlaps_periods("id", "id", [305], 10))
+    assert len(found.collect()) == 10
+    node = found._jdf.queryExecution().executedPlan().executedPlan()
+    while not node.nodeName().startswith("Scan"):
+        node = node.plan() if node.nodeName().endswith("QueryStage") else node.children().head()
+    assert node.metrics().apply("numOutputRows").value() == 1_000
+
+
+def test_versions_are_merged_into_a_few_reused_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "_BASE", 3)
+    schema, expected = schema_of(key=LONG, value=LONG), {}
+    table = versions.VersionedTable(spark, str(tmp_path), schema, ["key"])
+    for batch_id in range(13):
+        before, changed, deleted = dict(expected), batch_id % 5, batch_id * 3 % 7
+        expected.pop(deleted, None)
+        expected[changed] = batch_id
+        batch = [
+            frame(spark, [{"key": key, "value": batch_id}], schema) for key in (changed, deleted)
+        ]
+        for _ in range(2):
+            table.write(batch_id, *batch)
+        assert [dict(rows(table.read(n))) for n in (batch_id, None)] == [before, expected]
+    assert len(list(tmp_path.iterdir())) == 5
+    with pytest.raises(RuntimeError, match="cannot take batch 0"):
+        table.write(0, *batch)
 
 
 def test_an_hour_with_too_many_invalid_deliveries_is_logged(spark, tmp_path, caplog):
