@@ -40,22 +40,22 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
-def one_per_id(rows: DataFrame, key: str, *first_by: str) -> DataFrame:
-    """The greatest row of each non-null ``key``, comparing the columns ``first_by`` first.
+def one_per_id(rows: DataFrame, key: str, by: str) -> DataFrame:
+    """For each non-null ``key``, the row that is greatest ``by`` a column and then as text.
 
     If no key repeats, only keys are shuffled.
     """
     rows = rows.where(F.col(key).isNotNull())
     if rows.groupBy(key).count().where("count > 1").isEmpty():
         return rows
-    greatest = F.max(F.struct(*first_by, F.struct("*").alias("row")))["row"]
+    greatest = F.max_by(F.struct("*"), F.struct(by, F.struct("*").cast("string")))
     return rows.groupBy(key).agg(greatest.alias("row")).select("row.*")
 
 
 def identified_texts(documents: DataFrame) -> DataFrame:
     """One non-null ``text`` for each non-null ``doc_id``."""
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return one_per_id(texts, "doc_id")
+    return one_per_id(texts, "doc_id", "text")
 
 
 def without_ids(documents: DataFrame, unwanted: DataFrame) -> DataFrame:

@@ -38,12 +38,13 @@ def near_duplicate_vectors(
 
     A row links with nothing if its label is null, or its ``embedding`` is null, empty or zero or
     has a null or non-finite component. Copies link with each other. Rows without an id are left
-    out, of rows that share one the greatest counts, and other columns are ignored. An empty table
-    gives no rows.
+    out, of rows that share one the greatest vector counts, and other columns are ignored. An empty
+    table gives no rows.
     """
     spark = embeddings.sparkSession
     vector = F.col("embedding").cast("array<double>").alias("vector")
-    rows = one_per_id(embeddings.select(F.col("vec_id").cast("long"), "label", vector), "vec_id")
+    rows = embeddings.select(F.col("vec_id").cast("long"), "label", vector)
+    rows = one_per_id(rows, "vec_id", "vector")
     usable = rows.where(F.col("label").isNotNull() & _has_direction(F.col("vector")))
     with Workbench(spark) as bench:
         distinct, seen = bench.keep_measured(

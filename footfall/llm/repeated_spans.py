@@ -66,7 +66,6 @@ def remove_repeats(
         excerpt = functools.partial(_excerpts, min_bytes)
         affected = texts.join(_by_document(shared), "doc_id")
         excerpts = bench.keep(map_texts(affected, excerpt, f"{_RUNS}, text binary"))
-        excerpts = bench.keep(excerpts)
 
         cut = functools.partial(_fragments, min_bytes)
         fragments = map_texts(excerpts, cut, f"anchor long, {_RUNS}, text binary")
@@ -99,6 +98,8 @@ def _shared_fragments(texts: DataFrame, min_bytes: int) -> DataFrame:
 
     schema = f"anchor long, lane int, repeats boolean, {_RUNS}"
     company = F.count("*").over(Window.partitionBy("anchor", "lane")) > 1
+    # Lanes depend on the batches, so a task that is run again must see the same ones.
+    texts = texts.sortWithinPartitions("doc_id")
     found = map_texts(texts, find, schema, _COUNTING_BYTES).withColumn("company", company)
     return found.where("repeats or company").select("doc_id", "start", "windows")
 

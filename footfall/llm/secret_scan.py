@@ -114,7 +114,7 @@ def redact_secrets(
 ) -> DataFrame:
     """``documents`` with the ``placeholder`` for each run of overlapping or touching secrets.
 
-    Where a text changes, the columns named in ``recompute`` are derived from the new one. All other
+    Where a text changes, any columns named in ``recompute`` are derived from the new one. All other
     rows and columns stay as they are, nulls included.
     """
     column = "_" + max(documents.columns, key=len)
@@ -122,8 +122,8 @@ def redact_secrets(
     changed, types = F.size(column) > 0, dict(documents.dtypes)
     redacted = _redacted(F.col("text"), F.col(column), placeholder)
     found = found.withColumn("text", F.when(changed, redacted).otherwise(F.col("text")))
-    for name, derive in (recompute or {}).items():
-        derived = derive(F.col("text")).cast(types[name])
+    for name in types.keys() & (recompute or {}).keys():
+        derived = recompute[name](F.col("text")).cast(types[name])
         found = found.withColumn(name, F.when(changed, derived).otherwise(F.col(name)))
     return found.drop(column)
 

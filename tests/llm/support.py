@@ -25,7 +25,7 @@ def table(spark, rows, schema=DOCUMENTS):
 
 def with_clashing_columns(rows):
     """The same rows with many extra columns."""
-    return rows.select("*", *[F.lit("extra").alias(name) for name in CLASHING])
+    return rows.select("*", *[F.create_map(F.lit("extra"), F.lit(1)).alias(n) for n in CLASHING])
 
 
 def prose(seed, words, letters="abcdefghijklmnopqrstuvwxyzé"):

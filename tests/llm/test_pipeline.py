@@ -51,7 +51,8 @@ def test_each_stage_acts_on_its_own_cases_only(spark, corpus):
             }
         )
     assert dropped == [set(range(0, RUDE + 1, 5)), {COPY, 1004, 1006, None}, {QUOTE}, set()]
-    changed = docs.subtract(before).select("doc_id", "text", "n_chars")
+    compared = ("doc_id", "text", "n_chars", "lang", "source")
+    changed = docs.select(*compared).subtract(before.select(*compared)).select(*compared[:3])
     assert rows(changed) == [(LEAK, "my password = '<REDACTED>' is safe", 34)]
 
     packed = corpus_pipeline.run(spark, corpus)
