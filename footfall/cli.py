@@ -20,6 +20,7 @@ from footfall.plans.backfill import backfill
 from footfall.plans.daily_run import StageError, Zones, run_daily
 from footfall.plans.gate import QualityError, check_silver, check_warehouse
 from footfall.plans.gold import run_analytics
+from footfall.plans.retention import expire_events, expired_before
 from footfall.plans.silver import run_cleaning
 from footfall.queries.catalog import find_queries
 from footfall.schemas import FUNNEL_STAGES, SESSION_GAP_SECONDS
@@ -97,9 +98,11 @@ def _run(spark: SparkSession, arguments: Arguments) -> None:
 
 def _backfill(spark: SparkSession, arguments: Arguments) -> None:
     """Rebuild gold for a range of dates."""
-    events = silver_table(spark, arguments.silver).require().read()
+    silver = silver_table(spark, arguments.silver).require()
+    if arguments.first < (cutoff := expired_before(silver) or date.min):
+        raise ValueError(f"the events before {cutoff} have expired")
     gold = gold_tables(spark, arguments.gold)
-    backfill(events, gold, arguments.first, arguments.last, arguments.gap_seconds)
+    backfill(silver.read(), gold, arguments.first, arguments.last, arguments.gap_seconds)
 
 
 def _load_days(spark: SparkSession, arguments: Arguments) -> None:
@@ -130,6 +133,12 @@ def _erase(spark: SparkSession, arguments: Arguments) -> None:
     incremental.erase_users(users, silver, *gold, _fact_tables(spark, arguments))
 
 
+def _expire(spark: SparkSession, arguments: Arguments) -> None:
+    """Bring gold up to date, and take the sessions that end before a date out of silver."""
+    _sessionize(spark, arguments)
+    expire_events(silver_table(spark, arguments.silver), arguments.cutoff, arguments.gap_seconds)
+
+
 def _compact(spark: SparkSession, arguments: Arguments) -> None:
     """Merge the small files that late events have added to the hours of silver."""
     names = silver_table(spark, arguments.silver).require().compact()
@@ -197,10 +206,11 @@ def build_parser() -> argparse.ArgumentParser:
         "--progress": {"help": "folder of this one run; a restart skips the stages noted there"},
         "--first": {**day, "help": "first date, included"},
         "--last": {**day, "help": "last date, included"},
+        "--cutoff": {**day, "help": "first date whose sessions stay"},
         "--users": {"help": "text file with one user id on each line"},
         "--checkpoint": {"help": "folder of the stream's progress and state"},
         "--interval": {"help": "run every interval, such as '1 minute'; else catch up and stop"},
-        "--tables": {"help": "folder of the five input tables"},
+        "--tables": {"help": "folder of the input tables"},
         "--output": {"help": "new folder for the result, as Parquet"},
         "name": {"choices": sorted(find_queries()), "metavar": "name", "help": "%(choices)s"},
     }
@@ -227,6 +237,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("load-days", _load_days, ["--gold", "--jdbc-url", *dates], ["--db-user"])
     add("refresh", _refresh, [*zones, *dates], ["--jdbc-url", *gate, *rules])
     add("erase", _erase, ["--silver", "--gold", "--users"], ["--jdbc-url", "--db-user"])
+    add("expire", _expire, ["--silver", "--gold", "--cutoff"], ["--gap-seconds"])
     add("compact", _compact, ["--silver"])
     add("archive", _archive, ["--bronze"])
     add("stream-clean", _stream_clean, [*zones[:2], "--checkpoint"], ["--interval", *rules])

@@ -1,4 +1,4 @@
-"""Ready-made queries over the five input tables.
+"""Ready-made queries over the input tables.
 
 Each is a function of a session and ``sf_dir``, the source folder that holds the tables, and returns
 a DataFrame. Queries that run a job write its tables to a fresh scratch folder and return what they

@@ -108,7 +108,10 @@ DAILY = f"""
                count(*) FILTER (list_contains(stages, 'purchase')) AS sessions_with_purchase
         FROM sessions GROUP BY dt) USING (dt)"""
 
-KEYED_EVENTS = """(
+
+def keyed(events: str) -> str:
+    """A subquery of the events, undated ones included, with the number and key of their session."""
+    return f"""(
     SELECT *, user_id || '_' || session_num AS derived_session_key
     FROM (SELECT *, (sum(is_new_session) OVER (PARTITION BY user_id ORDER BY seq))::BIGINT
                         AS session_num
@@ -116,6 +119,9 @@ KEYED_EVENTS = """(
                        coalesce(minutes_since_prev > 30, true)::INT AS is_new_session
                 FROM (SELECT *, lag(event_ts) OVER by_user AS prev_event_ts,
                              row_number() OVER by_user AS seq
-                      FROM processed_events
+                      FROM {events}
                       WINDOW by_user AS (PARTITION BY user_id
                                          ORDER BY event_ts NULLS FIRST, event_id)))))"""
+
+
+KEYED_EVENTS = keyed("processed_events")

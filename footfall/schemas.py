@@ -34,6 +34,7 @@ def schema_of(*bases: T.StructType, **columns: T.DataType) -> T.StructType:
 RAW_EVENT = schema_of(**dict.fromkeys(EVENT_FIELDS, TEXT))
 DELIVERY = schema_of(RAW_EVENT, landed_at=TIME)
 LANDING_LINE = schema_of(file_name=TEXT, line_no=LONG, landed_at=TIME, line=TEXT)
+ERASURE_REQUEST = schema_of(request_id=LONG, user_id=TEXT, requested_at=TIME)
 SILVER_EVENT = schema_of(RAW_EVENT, event_ts=TIME, dt=DATE, hour=TEXT)
 
 SESSION = schema_of(

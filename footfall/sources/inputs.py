@@ -1,4 +1,4 @@
-"""The five input tables that the ready-made queries read from a source folder."""
+"""The input tables that the ready-made queries read from a source folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -33,3 +33,8 @@ def stored_sessions(spark: SparkSession, folder: str) -> DataFrame:
 def stored_daily_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Daily figures left by earlier loads."""
     return _read(spark, folder, "stored_daily_metrics", schemas.DAILY_METRICS)
+
+
+def erasure_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests to erase a visitor's data."""
+    return _read(spark, folder, "erasure_requests", schemas.ERASURE_REQUEST)

@@ -1,6 +1,7 @@
 """Parquet tables that are changed partition by partition, and the layout of silver and gold."""
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import date
 from typing import Any, NamedTuple
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from footfall import schemas
 from footfall.functions.times import is_one_of_days
+from footfall.operators.skew import skew_join
 from footfall.sources import files
 from footfall.workspace import Scratch, observe
 
@@ -18,6 +20,7 @@ from footfall.workspace import Scratch, observe
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _APPEND_ONLY = "_append_only"
+_CONCURRENT_WRITES = 8
 _SMALL_FILE_BYTES = 4 * 2**20
 
 
@@ -137,16 +140,26 @@ class ParquetTable:
             self._rewrite_whole(rows)
             return
         filled = self.write_partitions(rows, names=F.collect_set(self.partition_of_row()))["names"]
-        for folder in files.existing(self.spark, self.path, set(partitions) - set(filled)):
-            self.read([]).drop(*self.partition_by).write.parquet(folder, mode="overwrite")
+        emptied = files.existing(self.spark, self.path, set(partitions) - set(filled))
+        nothing = self.read([]).drop(*self.partition_by)
+        with ThreadPoolExecutor(_CONCURRENT_WRITES) as writers:
+            list(writers.map(lambda folder: nothing.write.parquet(folder, "overwrite"), emptied))
 
     def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
         """Make ``rows`` the content of these values of ``dt``; other days stay as they are."""
         if tuple(self.partition_by) == ("dt",):
             self.replace_partitions(rows, day_partitions(days))
-        else:
-            others = self.read().where(F.col("dt").isNull() | ~is_one_of_days("dt", days))
-            self._rewrite_whole(others.unionByName(rows.select(*self.schema.names)))
+            return
+        rows, replaced = rows.select(*self.schema.names), is_one_of_days("dt", days)
+        names = self._partitions_of(self.read().where(replaced).union(rows))
+        others = self.read(names).where(~replaced.eqNullSafe(True))
+        self.replace_partitions(others.union(rows), names)
+
+    def remove(self, keys: DataFrame) -> None:
+        """Take out the rows that agree with one of ``keys``; other partitions keep their files."""
+        if names := self._partitions_of(skew_join(self.read(), keys, keys.columns, "left_semi")):
+            kept = skew_join(self.read(names), keys, keys.columns, "left_anti")
+            self.replace_partitions(kept, names)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], keys_move: bool = True) -> None:
         """Add ``rows`` in place of all stored rows that have the same non-null ``keys``.
@@ -188,6 +201,11 @@ class ParquetTable:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).option("basePath", path).parquet(*folders)
 
+    def _partitions_of(self, rows: DataFrame) -> list[str]:
+        if not self.partition_by:
+            return [""]
+        return rows.agg(F.collect_set(self.partition_of_row())).first()[0]
+
     def _origin(self, path: Column) -> list[Column]:
         parts, levels = F.split(path, "/"), len(self.partition_by)
         partition = F.array_join(F.slice(parts, -levels - 1, levels), "/")

@@ -161,6 +161,17 @@ class SqlTable:
         if not self.exists():
             self.replace(rows)
             return
+        with self._staged(rows) as (staging, _):
+            self._execute(*self._delete_matches(staging, keys), self._copy_from(staging))
+
+    def remove(self, keys: DataFrame) -> None:
+        """Take out the rows that agree with one of ``keys``."""
+        if self.exists():
+            listing = SqlTable(self.spark, self.warehouse, self.name, keys.schema)
+            with listing._staged(keys) as (staging, _):
+                self._execute(*self._delete_matches(staging, keys.columns))
+
+    def _delete_matches(self, staging: str, keys: Sequence[str]) -> list[str]:
         same_key = [f'incoming."{key}" = {self.name}."{key}"' for key in keys]
         # Some databases pad the shorter of two texts with spaces before they compare them.
         same_key += [
@@ -168,13 +179,11 @@ class SqlTable:
             for key in keys
             if self.schema[key].dataType == schemas.TEXT
         ]
-        with self._staged(rows) as (staging, _):
-            self._execute(
-                f"CREATE INDEX {staging}_keys ON {staging} ({_quoted(keys)})",
-                f"DELETE FROM {self.name} WHERE EXISTS "
-                f"(SELECT 1 FROM {staging} incoming WHERE {' AND '.join(same_key)})",
-                self._copy_from(staging),
-            )
+        return [
+            f"CREATE INDEX {staging}_keys ON {staging} ({_quoted(keys)})",
+            f"DELETE FROM {self.name} WHERE EXISTS "
+            f"(SELECT 1 FROM {staging} incoming WHERE {' AND '.join(same_key)})",
+        ]
 
     def _copy_from(self, staging: str) -> str:
         columns = _quoted(self.schema.names)

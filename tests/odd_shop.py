@@ -1,4 +1,4 @@
-"""Five small input tables full of awkward cases. Everything here is made up for the tests.
+"""Small input tables full of awkward cases. Everything here is made up for the tests.
 
 One account holds a third of the events, in a session that lasts for days. Times tie, pauses lie on
 either side of the inactivity gap, visits cross midnight and a change to summer time, and some
@@ -48,6 +48,7 @@ def write(folder, seed=0):
         landing_lines=_lines(chance, deliveries),
         stored_sessions=_stored_sessions(chance, recent),
         stored_daily_metrics=_stored_days(chance),
+        erasure_requests=[{"user_id": user} for user in ("änn", "ann", "ann", "", None, "nobody")],
     )
 
 

@@ -19,6 +19,7 @@ INPUT_SCHEMAS = {
     "landing_lines": schemas.LANDING_LINE,
     "stored_sessions": schemas.KEYED_SESSION,
     "stored_daily_metrics": schemas.DAILY_METRICS,
+    "erasure_requests": schemas.ERASURE_REQUEST,
 }
 
 _SPARK_TYPES = {"INTEGER": "int", "TIMESTAMP": "timestamp_ntz", "VARCHAR": "string"}
