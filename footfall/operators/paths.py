@@ -1,13 +1,13 @@
 """Routes through the site's sections: whole paths to a purchase, and frequent patterns."""
 
 from pyspark.ml.fpm import PrefixSpan
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.events import EVENT_ORDER, is_type, position
 from footfall.functions.measures import count_of, first_of
 from footfall.functions.urls import section
-from footfall.operators.skew import skew_join
+from footfall.operators.skew import skew_join, top_per_group, with_group_totals
 from footfall.operators.slots import session_totals
 from footfall.operators.timelines import Timelines, per_user
 from footfall.schemas import SESSION_KEY
@@ -28,7 +28,7 @@ def top_paths_to_purchase(
 
     Spelling out a path gathers its steps in one row. That is done at once for paths of up to
     ``usual_steps``. A longer path is spelled out only if enough sessions have a path of exactly
-    its length for it to make the list, which the path of a lone crawler never does.
+    its length for it to make the list and, at a tie, its beginning sorts early enough.
     """
     steps, seen = Scratch(events.sparkSession).keep_measured(
         per_user(events, _steps_to_purchase), buyers=F.count_if(F.col("section").isNull())
@@ -41,10 +41,7 @@ def top_paths_to_purchase(
     else:
         usual = _count_paths(skew_join(steps, unusual, SESSION_KEY, "left_anti"))
         usual = materialize(usual.orderBy(*order).limit(count))
-        listed, last_place = usual.agg(F.count("*"), F.min("sessions")).first()
-        needed = last_place if listed == count else 1
-        promising = unusual.groupBy("length").count().where(F.col("count") >= needed)
-        contenders = skew_join(unusual, promising, ["length"], "left_semi")
+        contenders = _contenders(steps, unusual, usual.orderBy(*order).collect()[count - 1 :])
         paths = usual.union(_count_paths(skew_join(steps, contenders, SESSION_KEY, "left_semi")))
     top = paths.orderBy(*order).limit(count)
     return top.select(
@@ -67,10 +64,25 @@ def _steps_to_purchase(users: Timelines) -> DataFrame:
     return changes.select(*SESSION_KEY, *EVENT_ORDER, "section")
 
 
-def _count_paths(steps: DataFrame) -> DataFrame:
+def _contenders(steps: DataFrame, unusual: DataFrame, last_place: list[Row]) -> DataFrame:
+    """The ``unusual`` sessions whose path could take the last place of a full list."""
+    if not last_place:
+        return unusual
+    path, needed = last_place[0]
+    unusual = with_group_totals(unusual, ["length"], alike=F.count("*"))
+    tied = skew_join(steps, unusual.where(F.col("alike") == needed), SESSION_KEY, "left_semi")
+    openings = top_per_group(tied, "step", SESSION_KEY, EVENT_ORDER, path.count(SEPARATOR) + 2)
+    early = _spelled_out(openings).where(F.col("path") < path).select(*SESSION_KEY)
+    return early.union(unusual.where(F.col("alike") > needed).select(*SESSION_KEY))
+
+
+def _spelled_out(steps: DataFrame) -> DataFrame:
     sections = F.sort_array(F.collect_list(position("section")))["section"]
-    paths = steps.groupBy(*SESSION_KEY).agg(F.array_join(sections, SEPARATOR).alias("path"))
-    return paths.groupBy("path").agg(F.count("*").alias("sessions"))
+    return steps.groupBy(*SESSION_KEY).agg(F.array_join(sections, SEPARATOR).alias("path"))
+
+
+def _count_paths(steps: DataFrame) -> DataFrame:
+    return _spelled_out(steps).groupBy("path").agg(F.count("*").alias("sessions"))
 
 
 def frequent_sequences(
