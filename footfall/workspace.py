@@ -21,8 +21,8 @@ _RUN_NAME = f"footfall-{uuid.uuid4().hex}"
 
 
 @functools.cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="footfall-")
+def _local_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="footfall-", ignore_cleanup_errors=True)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not shared:
         if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        shared = _local_folder()
+        shared = _local_folder().name
     return shared.rstrip("/")
 
 
