@@ -4,6 +4,7 @@ Each batch writes its changed rows, with its number, as a folder of their own, a
 the latest row of each key. Like the digits of a counter, every eighth batch also takes in the seven
 folders before it, every 64th the seven larger ones before those, and so on. So a reader opens few
 folders, a row is copied a logarithmic number of times, and folders that were taken in are reused.
+A slow reader of a running stream can therefore lose a file, and has to start again.
 """
 
 from collections.abc import Collection, Sequence

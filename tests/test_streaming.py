@@ -13,8 +13,16 @@ from footfall.queries import sql, streams
 from footfall.schemas import DELIVERY, LONG, schema_of
 from footfall.sources import landing
 from footfall.sources.lake import ParquetTable, incremental_gold_tables, silver_table
-from footfall.streaming import carts, clicks, counters, ingest, runtime, session_log, sessions
-from footfall.streaming import versions
+from footfall.streaming import (
+    carts,
+    clicks,
+    counters,
+    ingest,
+    runtime,
+    session_log,
+    sessions,
+    versions,
+)
 from footfall.streaming.replay import await_all, replay
 from tests.support import ask_duckdb, assert_matches_sql, assert_same_rows, at, event, frame, rows
 
