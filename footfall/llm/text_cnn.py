@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 
 _WORDS_PER_BLOCK = 8_192
+_TEXTS_PER_PORTION = 2_000
 _PRIOR_DOCUMENTS = 30.0
 
 
@@ -109,18 +110,20 @@ class TextCnn:
         return [self.kernels, self.biases, self.weights, self.intercept]
 
 
-def train(texts: Sequence[np.ndarray], labels: np.ndarray, training: Training) -> TextCnn:
+def train(texts: list[np.ndarray], labels: np.ndarray, training: Training) -> TextCnn:
     """Fit a network to texts with labels of 0 and 1, the same way every time.
 
     Without any example of label 1 there is nothing to learn, and every probability is zero.
     """
     random = np.random.default_rng(0)
-    vocabulary = np.unique(np.concatenate([np.zeros((0, 2), np.uint32), *texts]))
+    vocabulary = np.zeros(0, np.uint32)
+    for first in range(0, len(texts), _TEXTS_PER_PORTION):
+        portion = [text.ravel() for text in texts[first : first + _TEXTS_PER_PORTION]]
+        vocabulary = pd.unique(np.concatenate([vocabulary, *portion]))
     network = TextCnn(vocabulary, training, random)
     if not labels.any():
         network.intercept[:] = -np.inf
         return network
-    texts = [network.rows_of(text).astype(np.int32) for text in texts]
     _start_from_word_odds(network, texts, labels)
 
     parameters = network.dense_parameters()
@@ -130,7 +133,8 @@ def train(texts: Sequence[np.ndarray], labels: np.ndarray, training: Training) -
         batch = random.integers(len(texts), size=training.batch_size)
         # Hiding the whole words of some texts teaches the network to judge unseen forms by stem.
         hidden = random.random(len(batch)) < training.stems_only_share
-        shown = [np.where([hide, False], -1, texts[n]) for n, hide in zip(batch, hidden)]
+        rows = [network.rows_of(texts[n]) for n in batch]
+        shown = [np.where([hide, False], -1, text) for text, hide in zip(rows, hidden)]
         windows = network.winning_windows(shown)
         dense, embedded = network.gradients(windows, labels[batch])
         decay = min(1, 2 * (1 - step / steps) + 0.05)
@@ -153,9 +157,9 @@ def _start_from_word_odds(network: TextCnn, texts: list[np.ndarray], labels: np.
     document of each label is discounted, so a word that occurs in just one starts at zero.
     """
     size, share = len(network.vocabulary), (labels.sum() + 1) / (len(labels) + 2)
-    documents = np.zeros((2, size))
-    for rows, label in zip(texts, labels):
-        documents[label, rows] += 1
+    documents = np.zeros((2, size), np.float32)
+    for text, label in zip(texts, labels):
+        documents[label, network.rows_of(text)] += 1
     clean, toxic = np.maximum(documents - 1, 0)
     prior_clean, prior_toxic = _PRIOR_DOCUMENTS * (1 - share), _PRIOR_DOCUMENTS * share
     odds = np.log1p(toxic / prior_toxic) - np.log1p(clean / prior_clean)

@@ -17,6 +17,7 @@ from footfall.llm.tasks import map_texts
 from footfall.llm.text_cnn import TextCnn, Training, train
 from footfall.operators.skew import earlier, skew_join
 
+_SAMPLE_PORTIONS = 16
 _STEM_LETTERS = 5
 _THRESHOLD_STEPS = 100
 
@@ -44,10 +45,10 @@ def fit_toxicity(
         labelled = skew_join(texts, bench.lookup(_verdicts(labels)), ["doc_id"])
         sample = bounded_sample(labelled, sample_bytes)
         examples = map_texts(sample, hashed, "words binary, toxic int").groupBy("words")
-        examples = examples.agg(F.max("toxic").alias("toxic")).toArrow().sort_by("words")
-    packed = examples["words"].to_pylist()
-    words = [np.frombuffer(text, np.uint32).reshape(-1, 2) for text in packed]
-    return train(words, examples["toxic"].to_numpy(), training)
+        examples = examples.agg(F.max("toxic")).repartition(_SAMPLE_PORTIONS)
+        examples = sorted(map(tuple, examples.toLocalIterator()))
+    words = [np.frombuffer(packed, np.uint32).reshape(-1, 2) for packed, _ in examples]
+    return train(words, np.array([toxic for _, toxic in examples]), training)
 
 
 def score_toxicity(documents: DataFrame, model: TextCnn, carry: tuple[str, ...] = ()) -> DataFrame:
