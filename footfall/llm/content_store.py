@@ -5,10 +5,10 @@ A stopped or repeated run may append a result twice, so readers reduce the rows
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm.corpus import Workbench
+from footfall.llm.corpus import Workbench, sifted
 from footfall.sources.files import exists, own_staging_folder
 
 
@@ -43,9 +43,11 @@ def distinct_contents(addresses: DataFrame) -> DataFrame:
     return addresses.groupBy("digest").agg(F.min("holder").alias("holder"))
 
 
-def fetch_texts(
-    texts: DataFrame, wanted: DataFrame, bench: Workbench, extra_bytes: Column | int = 0
-) -> DataFrame:
-    """The ``wanted`` contents, each with the ``text`` that its holder has in ``texts``."""
-    wanted = bench.lookup(wanted, 32 + extra_bytes)
-    return texts.select("digest", "holder", "text").join(wanted, ["digest", "holder"])
+def fetch_texts(texts: DataFrame, wanted: DataFrame, bench: Workbench) -> DataFrame:
+    """The ``wanted`` contents, each with the ``text`` that its holder has in ``texts``.
+
+    Little more than those texts is shuffled, so a run costs what is new to the store.
+    """
+    wanted = bench.keep(wanted)
+    held = sifted(texts.select("digest", "holder", "text"), wanted, "holder")
+    return held.join(wanted, ["digest", "holder"])

@@ -13,6 +13,8 @@ BROADCAST_LIMIT_SETTING = "spark.footfall.llm.maxBroadcastBytes"
 
 _DEFAULT_BROADCAST_LIMIT = 32 << 20
 _BYTES_PER_ROW = 64
+_KEYS_PER_BLOCK = 4
+_MOST_BLOCKS = 1 << 21
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -64,6 +66,20 @@ def without_ids(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     return documents.join(ids, documents["doc_id"] == ids["doc_id"], "left_anti")
 
 
+def sifted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key``, a 64-bit hash, is in the stored table ``wanted``, and a few more.
+
+    This blocked Bloom filter goes before a join, so that rows without a partner are not shuffled.
+    Its size is bounded; beyond some ten million keys it merely lets more rows through.
+    """
+    blocks = min(wanted.count() // _KEYS_PER_BLOCK + 1, _MOST_BLOCKS)
+    block = F.pmod(F.shiftright(key, 24), F.lit(blocks)).alias("_block")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(({key} >> {n}) & 63))" for n in range(0, 24, 6)))
+    sieve = wanted.groupBy(block).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.select("*", block).join(F.broadcast(sieve), "_block")
+    return probed.where(F.col("_bits").bitwiseAND(bits) == bits).drop("_block", "_bits")
+
+
 def bounded_sample(rows: DataFrame, max_bytes: int, strata: Sequence[str] = ()) -> DataFrame:
     """A repeatable sample of whole rows, to fit a model on.
 

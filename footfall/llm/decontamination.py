@@ -12,12 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.corpus import Workbench, identified_texts, whole_text
+from footfall.llm.corpus import Workbench, identified_texts, sifted, whole_text
 from footfall.operators.skew import skew_join
 
-_SEEDS_PER_BLOCK = 4
-_MOST_BLOCKS = 1 << 21
-
 
 def _offsets(mask: str) -> list[int]:
     return [offset for offset, bit in enumerate(mask) if bit == "1"]
@@ -96,7 +93,7 @@ def _overlaps(texts: DataFrame, benchmark: DataFrame, seeds: Seeds) -> DataFrame
         train_seeds = _seeds(texts.select("doc_id", _words().alias("words")), seeds)
         shift = (F.col("place") - F.col("item_place")).alias("shift")
         hits = (
-            skew_join(_sifted(train_seeds, test_seeds), test_seeds, ["seed"])
+            skew_join(sifted(train_seeds, test_seeds, "seed"), test_seeds, ["seed"])
             .groupBy("doc_id")
             .agg(F.collect_set(F.struct("passage", "length", shift)).alias("alignments"))
         )
@@ -136,20 +133,6 @@ def _seeds(rows: DataFrame, seeds: Seeds) -> DataFrame:
     )
 
 
-def _sifted(train_seeds: DataFrame, test_seeds: DataFrame) -> DataFrame:
-    """The training seeds that pass a blocked Bloom filter of the test seeds.
-
-    The filter has a bounded size. If a benchmark's seeds are too many to broadcast, only the few
-    that pass are shuffled, and not two for every word of the corpus.
-    """
-    blocks = min(test_seeds.count() // _SEEDS_PER_BLOCK + 1, _MOST_BLOCKS)
-    block = F.pmod(F.shiftright("seed", 24), F.lit(blocks)).alias("block")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int((seed >> {n}) & 63))" for n in range(0, 24, 6)))
-    sieve = test_seeds.groupBy(block).agg(F.bit_or(bits).alias("bits"))
-    probed = train_seeds.select("*", block).join(F.broadcast(sieve), "block")
-    return probed.where(F.col("bits").bitwiseAND(bits) == bits).drop("block", "bits")
-
-
 def _facing_words(hit_documents: DataFrame) -> DataFrame:
     """For each alignment, the words of the document, from ``first``, that face the item's."""
     first = F.greatest("shift", F.lit(0))

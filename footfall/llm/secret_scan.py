@@ -94,7 +94,7 @@ def find_secrets(
             .select("digest", "holder", pending.alias("rules"))
             .where(F.size("rules") > 0)
         )
-        ledger.append(_scan(fetch_texts(blobs, unseen, bench, 8 * len(rules)), rules))
+        ledger.append(_scan(fetch_texts(blobs, unseen, bench), rules))
 
     found = ledger.read().where(F.size("findings") > 0)
     found = found.groupBy("digest").agg(_named(_all_of("findings"), rules).alias("secrets"))
