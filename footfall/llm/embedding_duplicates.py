@@ -1,8 +1,9 @@
 """Near-duplicate embeddings: list-decode each to its spherical-cap filters, join and verify.
 
-Copies of a vector become one, with a weight. Vectors that share a filter are compared there, and a
-pair counts only in the least filter that it shares, so links are counted without being listed. A
-filter that very many vectors pass is compared in tiles of bounded size.
+Copies of a vector become one, with a weight. Close vectors pass much the same filters, so filters
+with the same smallest member are merged into one *cell*, whose vectors are compared. A pair counts
+only in the first cell that it shares, so links are counted without being listed. A cell with very
+many vectors is compared in tiles of bounded size.
 """
 
 import functools
@@ -62,7 +63,11 @@ def near_duplicate_vectors(
         passed = passed.withColumn("filter", F.explode("filters"))
         passed = bench.keep(passed.select("node", F.xxhash64("scope", "filter").alias("filter")))
 
-        tiles, keys = _tiles(distinct, passed, tile_size), ["filter", "low", "high"]
+        cells = passed.groupBy("filter").agg(F.min("node"), F.count("*"))
+        cells = cells.toDF("filter", "cell", "size").where("size > 1")
+        members = skew_join(passed, cells, ["filter"]).select("node", "cell")
+        tiles = _tiles(distinct, bench.keep(members.distinct()), tile_size)
+        keys = ["cell", "low", "high"]
         found = bench.keep(map_groups(tiles, keys, functools.partial(_verify, cosine), _FINDINGS))
         partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
         links = (F.col("copies") - 1 + F.zeroifnull("partners")).alias("n_links")
@@ -101,19 +106,14 @@ def _decode(caps: Broadcast, batch: pa.RecordBatch) -> Iterator[list]:
             yield [part["node"], part["scope"], pa.ListArray.from_arrays(bounds, filters)]
 
 
-def _tiles(vectors: DataFrame, passed: DataFrame, tile_size: int) -> DataFrame:
-    """Send each vector to the filters that it shares, once for each block of their members."""
-    blocks = F.ceil(F.col("count") / tile_size).alias("blocks")
-    shared = passed.groupBy("filter").count().where("count > 1").select("filter", blocks)
-    seats = (
-        skew_join(passed, shared, ["filter"])
-        .groupBy("node")
-        .agg(F.collect_list(F.struct("filter", "blocks")).alias("seats"))
-    )
+def _tiles(vectors: DataFrame, members: DataFrame, tile_size: int) -> DataFrame:
+    """Send each vector to its cells, once for each block of their members."""
+    sizes = members.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias("blocks"))
+    seats = skew_join(members, sizes, ["cell"]).groupBy("node")
+    seats = seats.agg(F.collect_list(F.struct("cell", "blocks")).alias("seats"))
     return (
         vectors.join(seats, "node")
-        .withColumn("filters", F.col("seats.filter"))
-        .select("node", "copies", "vector", "filters", F.inline("seats"))
+        .select("node", "copies", "vector", F.col("seats.cell").alias("cells"), F.inline("seats"))
         .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
         .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
@@ -141,11 +141,11 @@ def _verify(cosine: float, tile: pa.RecordBatch) -> Iterator[list]:
 
 
 def _met_before(tile: pa.RecordBatch) -> np.ndarray:
-    """Which pairs also share a filter with a smaller number than this tile's."""
-    filters = tile["filters"].flatten().to_numpy()
-    rows = arrays.owners(arrays.bounds_of(pc.list_value_length(tile["filters"]).to_numpy()))
-    before = filters < tile["filter"][0].as_py()
-    names, columns = np.unique(filters[before], return_inverse=True)
-    passes = np.zeros((tile.num_rows, len(names)), np.float32)
-    passes[rows[before], columns] = 1
-    return passes @ passes.T > 0
+    """Which pairs also share a cell with a smaller number than this tile's."""
+    cells = tile["cells"].flatten().to_numpy()
+    rows = arrays.owners(arrays.bounds_of(pc.list_value_length(tile["cells"]).to_numpy()))
+    before = cells < tile["cell"][0].as_py()
+    names, columns = np.unique(cells[before], return_inverse=True)
+    member = np.zeros((tile.num_rows, len(names)), np.float32)
+    member[rows[before], columns] = 1
+    return member @ member.T > 0

@@ -16,7 +16,8 @@ _WORDS_PER_BLOCK = 128
 _FILTERS_PER_VECTOR = 32
 _LEAST_BLOCK_WIDTH = 16
 _TRIAL_PAIRS = 3_000
-_PASSING_SHARE = 0.7
+# The share of vectors that pass any filter of one code. Many high caps give shorter lists.
+_PASSING_SHARE = 0.2
 
 
 @dataclass(frozen=True)
