@@ -39,14 +39,14 @@ def components(links: DataFrame) -> DataFrame:
     saves most passes of the distributed algorithm that follows.
     """
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         if batches := list(batches):
             yield spanning_links(*[ends.to_numpy() for ends in pa.concat_batches(batches).columns])
 
     with Scratch(links.sparkSession) as scratch:
         links, seen = scratch.keep_measured(links.select("node", "other"), count=F.count("*"))
         portions = links.repartition(seen["count"] // _LINKS_PER_TASK + 1)
-        return connected_components(map_stream(portions, contract, LINKS))
+        return connected_components(map_stream(portions, to_stars, LINKS))
 
 
 def with_root(rows: DataFrame, roots: DataFrame, node: str, name: str) -> DataFrame:

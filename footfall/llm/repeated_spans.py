@@ -163,9 +163,15 @@ def _anchor_changes(data: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.nd
 
 
 def _excerpts(min_bytes: int, batch: pa.RecordBatch) -> Iterator[list]:
-    """The text under each maximal run of windows that have a shared anchor."""
+    """The text under the runs of windows that have a shared anchor.
+
+    Long runs are divided, since a text that repeats one byte has a fragment for every window.
+    """
     data, bounds = arrays.flat_bytes(batch["text"])
     starts, ends = _net_runs(*_run_ends(batch, bounds)[:2])
+    parts = -((starts - ends) // _SCAN_BYTES)
+    starts = np.repeat(starts, parts) + _SCAN_BYTES * arrays.ranges(0, parts)
+    ends = np.minimum(np.repeat(ends, parts), starts + _SCAN_BYTES)
     row = np.searchsorted(bounds, starts, "right") - 1
     text = _slices(data, starts, ends - starts + min_bytes - 1)
     yield [batch["doc_id"].take(row), starts - bounds[row], ends - starts, text]

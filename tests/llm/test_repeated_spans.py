@@ -61,6 +61,8 @@ def test_odd_rows_and_crowded_anchors(spark, as_if_large):
         (54, "y" * 100),
         (55, "y" * 99),
         (56, "y" * 100),
+        (57, "z" * 100_000),
+        (58, support.text("long", 15_000)),
     ]
     wide = support.with_clashing_columns(support.table(spark, documents))
     assert rows(remove_repeats(wide, anchor_fragments=3)) == rows(every_window(documents, 100))
