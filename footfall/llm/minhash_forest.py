@@ -7,10 +7,11 @@ enough trees for every pair at the threshold to share a branch in one of them.
 
 1. Documents with equal shingle sets become one representative.
 2. Each tree is cut into *regions* at the least depth that leaves few enough documents, so sparse
-   parts use short prefixes and dense ones long prefixes. Regions are compared on their full sets.
-   This connects a large group of near copies at a cost in proportion to its size.
-3. Where a branch was cut, documents that are still outside its main component are compared with
-   the whole branch, in tiles. So descending never loses a link.
+   parts use short prefixes and dense ones long prefixes. A document first visits two of its
+   regions, where full sets are compared. This connects a large group of near copies at a cost in
+   proportion to its size, however many trees there are.
+3. Where the documents of a branch have not all met, those that are still outside its main
+   component are compared with the whole branch, in tiles. So the shortcuts never lose a link.
 """
 
 import functools
@@ -80,14 +81,12 @@ def near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> DataFram
         distinct = sketches.join(originals, sketches.doc_id == originals.original, "left_semi")
         places = bench.keep(_plant(distinct, forest))
 
-        regions = places.where(F.col("region").isNotNull())
-        cells = regions.select("doc_id", F.col("region").alias("cell"), F.lit(True).alias("probe"))
-        roots = components(_compare(texts, cells, forest, bench))
-        cut = places.where("cut").join(sketches.select("doc_id", "n_shingles"), "doc_id")
-        cut = bench.keep(with_root(cut, roots, "doc_id", "root"))
-        tiles = bench.keep(_unsettled_tiles(cut, forest))
-        if not tiles.isEmpty():
-            further = _compare(texts, tiles, forest, bench)
+        visitors = _first_visits(places).join(sketches.select("doc_id", "n_shingles"), "doc_id")
+        visitors = bench.keep(visitors)
+        roots = components(_compare(texts, _visited_cells(visitors), forest, bench))
+        unsettled = _unsettled(with_root(visitors, roots, "doc_id", "root"), bench)
+        if not unsettled.isEmpty():
+            further = _compare(texts, _tiles(unsettled, forest), forest, bench)
             roots = components(further.union(roots.select("node", "root")))
 
         members = skew_join(sketches, originals, ["digest"], "left")
@@ -179,7 +178,46 @@ def _regions(forest: Forest, batch: pa.RecordBatch) -> Iterator[list]:
     yield [ids[wanted], branch[wanted], pa.array(names[wanted], mask=alone[wanted]), is_cut[wanted]]
 
 
-def _unsettled_tiles(members: DataFrame, forest: Forest) -> DataFrame:
+def _first_visits(places: DataFrame) -> DataFrame:
+    """For each document, its ``places``, one in a tree at most, and the regions that it ``visits``.
+
+    The region with the smallest name draws neighbours towards a few documents, and the region in
+    an arbitrary branch ties those clusters together.
+    """
+    arbitrary = F.min_by("region", F.when(F.col("region").isNotNull(), F.col("branch")))
+    return places.groupBy("doc_id").agg(
+        F.collect_list(F.struct("branch", "region", "cut")).alias("places"),
+        F.array_compact(F.array(F.min("region"), arbitrary)).alias("visits"),
+    )
+
+
+def _visited_cells(visitors: DataFrame) -> DataFrame:
+    """A cell for each visited region, with its visitors and the document that it is named after."""
+    visits = visitors.select("doc_id", F.explode("visits").alias("cell")).where("doc_id != cell")
+    seated = F.explode(F.array("doc_id", "cell")).alias("doc_id")
+    return visits.select(seated, "cell", F.lit(True).alias("probe"))
+
+
+def _unsettled(visitors: DataFrame, bench: Workbench) -> DataFrame:
+    """The members of the branches that may still hold a link between two components.
+
+    A group of near copies fills a branch in every tree, so branches with the same smallest id are
+    merged. That only adds candidates, and joins at most one branch of each tree.
+    """
+    places = visitors.select("doc_id", "n_shingles", "root", "visits", F.inline("places"))
+    present = F.array_contains("visits", F.col("region")) | (F.col("region") == F.col("doc_id"))
+    branches = places.groupBy("branch").agg(
+        F.min("doc_id").alias("merged"),
+        (F.min("root") < F.max("root")).alias("divided"),
+        F.every(~F.col("cut") & present).alias("met"),
+    )
+    branches = bench.lookup(branches.where("divided and not met").select("branch", "merged"))
+    members = skew_join(places, branches, ["branch"])
+    members = members.select(F.col("merged").alias("branch"), "doc_id", "n_shingles", "root")
+    return bench.keep(members.distinct())
+
+
+def _tiles(members: DataFrame, forest: Forest) -> DataFrame:
     """Cells in which each document outside its branch's main component probes all the others.
 
     Both sides are dealt into blocks of bounded size, and a cell is one block of each.
@@ -194,7 +232,6 @@ def _unsettled_tiles(members: DataFrame, forest: Forest) -> DataFrame:
             F.ceil(F.sum("weight")).alias("blocks"),
             F.ceil(F.sum("weight") - F.max("weight")).alias("probe_blocks"),
         )
-        .where("probe_blocks > 0")
     )
     members = skew_join(members, branches, ["branch"])
 
@@ -210,7 +247,13 @@ def _unsettled_tiles(members: DataFrame, forest: Forest) -> DataFrame:
 
 def _compare(texts: DataFrame, cells: DataFrame, forest: Forest, bench: Workbench) -> DataFrame:
     """Links that span the similar documents of each cell."""
-    seats = cells.groupBy("doc_id").agg(F.collect_set(F.struct("cell", "probe")).alias("seats"))
+    seats = (
+        cells.repartition("doc_id")
+        .groupBy("doc_id", "cell")
+        .agg(F.max("probe").alias("probe"))
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("cell", "probe")).alias("seats"))
+    )
     seated = texts.join(bench.lookup(seats, 32 * F.size("seats")), "doc_id")
     seated = seated.select("doc_id", "text", F.inline("seats"))
     return bench.keep(map_groups(seated, ["cell"], functools.partial(_link, forest), LINKS))

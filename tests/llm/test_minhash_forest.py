@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pytest
 
-from footfall.llm import queries
+from footfall.llm import minhash_forest, queries
 from footfall.llm.linking import spanning_links
 from footfall.llm.minhash_forest import Forest, near_duplicates
 from tests.llm import support
@@ -48,10 +48,10 @@ def test_the_query_matches_all_pairs(spark, medium_dir):
     expected = all_pairs(support.sample_documents(medium_dir), Forest(3, 85))
     result = queries.near_duplicate_documents(spark, medium_dir)
     assert result.dtypes == [
-        ("doc_id", "bigint"), ("n_shingles", "bigint"), (
-            "component_id",
-            "bigint",
-        ), ("kept", "boolean"),
+        ("doc_id", "bigint"),
+        ("n_shingles", "bigint"),
+        ("component_id", "bigint"),
+        ("kept", "boolean"),
     ]
     assert rows(result) == expected
 
@@ -63,6 +63,25 @@ def test_a_crowd_larger_than_regions_and_tiles_loses_no_link(spark, as_if_large)
     assert rows(result) == all_pairs(documents, forest)
 
 
+def test_a_crowd_with_outsiders_is_not_shuffled_once_for_each_tree(spark, monkeypatch):
+    chance, documents = random.Random(2), []
+    for doc_id in range(600):
+        words = support.prose("template", 300)
+        for place in chance.sample(range(300), 3 if doc_id % 50 else 14):
+            words[place] = f"edit{doc_id}"
+        documents.append((doc_id, " ".join(words)))
+    shuffled, map_groups = [], minhash_forest.map_groups
+
+    def counted(texts, *arguments):
+        shuffled.append(texts.count())
+        return map_groups(texts, *arguments)
+
+    monkeypatch.setattr(minhash_forest, "map_groups", counted)
+    result = near_duplicates(support.table(spark, documents), Forest(3, 85))
+    assert rows(result) == all_pairs(documents, Forest(3, 85))
+    assert sum(shuffled) < 8 * len(documents)
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     first, second = support.prose(1, 104), support.prose(2, 104)
     texts = map(" ".join, [first, first[:84], second, second[:83]])
