@@ -4,9 +4,13 @@ Copies of a vector become one, with a weight. Close vectors pass much the same f
 with the same smallest member are merged into one *cell*, whose vectors are compared. A pair counts
 only in the first cell that it shares, so links are counted without being listed. A cell with very
 many vectors is compared in tiles of bounded size.
+
+The vectors within half the limiting angle of such a cell's mean are its *core*. By the triangle
+inequality they are all linked, so a tight group of near copies is never compared with itself.
 """
 
 import functools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,11 +25,13 @@ from footfall.llm.corpus import Workbench, one_per_id
 from footfall.llm.linking import components, spanning_links, with_root
 from footfall.llm.product_codes import CapFilters
 from footfall.llm.tasks import map_batches, map_groups
-from footfall.operators.skew import skew_join
+from footfall.operators.skew import skew_join, with_group_totals
 
 _FILTERS = "node long, scope long, filters array<long>"
 _FINDINGS = "node long, other long, partners long"
+_UNITS = "node long, copies long, cell long, unit array<double>"
 _DECODED_ROWS = 2_048
+_ROUNDING_MARGIN = 1e-9
 
 
 def near_duplicate_vectors(
@@ -65,10 +71,12 @@ def near_duplicate_vectors(
 
         cells = passed.groupBy("filter").agg(F.min("node"), F.count("*"))
         cells = cells.toDF("filter", "cell", "size").where("size > 1")
-        members = skew_join(passed, cells, ["filter"]).select("node", "cell")
-        tiles = _tiles(distinct, bench.keep(members.distinct()), tile_size)
+        members = bench.keep(skew_join(passed, cells, ["filter"]).select("node", "cell").distinct())
+        cores = _cores(distinct, members, cosine, tile_size, bench)
+        tiles = _tiles(distinct, members.join(cores.drop("partners"), "node", "left"), tile_size)
         keys = ["cell", "low", "high"]
         found = bench.keep(map_groups(tiles, keys, functools.partial(_verify, cosine), _FINDINGS))
+        found = found.unionByName(cores.withColumnRenamed("core", "other"))
         partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
         links = (F.col("copies") - 1 + F.zeroifnull("partners")).alias("n_links")
         nodes = distinct.join(partners, "node", "left").select("label", "vector", "node", links)
@@ -106,18 +114,81 @@ def _decode(caps: Broadcast, batch: pa.RecordBatch) -> Iterator[list]:
             yield [part["node"], part["scope"], pa.ListArray.from_arrays(bounds, filters)]
 
 
+def _cores(
+    vectors: DataFrame, members: DataFrame, cosine: float, tile_size: int, bench: Workbench
+) -> DataFrame:
+    """For each ``node`` in a core: its smallest node, as ``core``, and the weight of the others.
+
+    A vector can only be in the core of its largest cell, so no link is counted twice.
+    """
+    crowded = members.groupBy("cell").count().where(F.col("count") > tile_size)
+    largest = F.max(F.struct("count", "cell"))["cell"].alias("cell")
+    homes = skew_join(members, crowded, ["cell"]).groupBy("node").agg(largest)
+    housed = vectors.join(homes, "node").select("node", "copies", "cell", "vector")
+    housed = bench.keep(map_batches(housed, _to_units, _UNITS))
+    centres = (
+        housed.select("cell", F.posexplode("unit").alias("axis", "value"))
+        .groupBy("cell", "axis")
+        .agg(F.sum("value").alias("value"))
+        .groupBy("cell")
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "value")))["value"].alias("centre"))
+    )
+    half_angle = math.sqrt((1 + cosine) / 2) + _ROUNDING_MARGIN
+    centres = centres.withColumn("height", half_angle * F.sqrt(_dot("centre", "centre")))
+    inside = skew_join(housed, centres, ["cell"]).where(_dot("unit", "centre") > F.col("height"))
+    # Sums depend on their order, so who is inside must be decided once.
+    inside = bench.keep(inside.select("node", "copies", "cell"))
+    cores = with_group_totals(inside, ["cell"], core=F.min("node"), weight=F.sum("copies"))
+    partners = (F.col("weight") - F.col("copies")).alias("partners")
+    return bench.keep(cores.select("node", "core", partners))
+
+
+def _to_units(batch: pa.RecordBatch) -> Iterator[list]:
+    values = batch["vector"].flatten().to_numpy()
+    lengths = pc.list_value_length(batch["vector"]).to_numpy()
+    bounds = arrays.bounds_of(lengths)
+    values = values / np.repeat(np.maximum.reduceat(np.abs(values), bounds[:-1]), lengths)
+    values /= np.repeat(np.sqrt(np.add.reduceat(values**2, bounds[:-1])), lengths)
+    yield [*batch.columns[:-1], pa.ListArray.from_arrays(bounds, values)]
+
+
+def _dot(one: str, other: str) -> Column:
+    return F.aggregate(F.zip_with(one, other, lambda x, y: x * y), F.lit(0.0), lambda x, y: x + y)
+
+
 def _tiles(vectors: DataFrame, members: DataFrame, tile_size: int) -> DataFrame:
-    """Send each vector to its cells, once for each block of their members."""
-    sizes = members.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias("blocks"))
+    """Send each vector to its cells, once for each block of their members that it must face.
+
+    The members from a cell's main core fill its last blocks, and face only the ``loose`` ones.
+    """
+    main = F.max(F.when(F.col("core").isNotNull(), F.struct("count", "core")))
+    sizes = (
+        members.groupBy("cell", "core")
+        .count()
+        .groupBy("cell")
+        .agg(
+            main["core"].alias("main"),
+            F.ceil(F.zeroifnull(main["count"]) / tile_size).alias("tight"),
+            F.ceil((F.sum("count") - F.zeroifnull(main["count"])) / tile_size).alias("loose"),
+        )
+        .where("loose > 0")
+    )
+    in_main, draw = F.col("core") == F.col("main"), F.xxhash64("node")
+    loose, tight = F.col("loose"), F.col("tight")
+    seat = F.struct(
+        "cell",
+        F.when(in_main, loose + F.pmod(draw, tight)).otherwise(F.pmod(draw, loose)).alias("block"),
+        F.when(in_main, loose).otherwise(loose + tight).alias("faced"),
+    )
     seats = skew_join(members, sizes, ["cell"]).groupBy("node")
-    seats = seats.agg(F.collect_list(F.struct("cell", "blocks")).alias("seats"))
+    seats = seats.agg(F.collect_list(seat).alias("seats"), F.min("core").alias("core"))
+    core, cells = F.coalesce("core", "node").alias("core"), F.col("seats.cell").alias("cells")
     return (
         vectors.join(seats, "node")
-        .select("node", "copies", "vector", F.col("seats.cell").alias("cells"), F.inline("seats"))
-        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("node", "copies", "vector", core, cells, F.inline("seats"))
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("faced") - 1)))
         .withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
-        .drop("blocks", "facing")
+        .drop("faced", "facing")
     )
 
 
@@ -126,7 +197,8 @@ def _verify(cosine: float, tile: pa.RecordBatch) -> Iterator[list]:
     matrix = _matrix(tile["vector"])
     norms = np.linalg.norm(matrix, axis=1)
     linked = matrix @ matrix.T / np.outer(norms, norms) >= cosine
-    np.fill_diagonal(linked, False)
+    core = tile["core"].to_numpy()
+    linked &= core[:, None] != core
     if not linked.any():
         return
     if tile["low"][0] != tile["high"][0]:

@@ -2,11 +2,12 @@
 
 import itertools
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from footfall.llm import queries
+from footfall.llm import embedding_duplicates, queries
 from footfall.llm.embedding_duplicates import near_duplicate_vectors
 from footfall.llm.product_codes import CapFilters
 from tests.llm import support
@@ -20,20 +21,17 @@ def all_pairs(embeddings):
     units = {
         vec_id: ((label, len(vector)), np.array(vector) / math.hypot(*vector))
         for vec_id, (vector, label) in named.items()
-        if label is not None and vector and None not in vector and 0 < math.hypot(
-            *vector
-        ) < math.inf
+        if label is not None and vector and None not in vector
+        if 0 < math.hypot(*vector) < math.inf
     }
     links = [
         (a, b)
         for a, b in itertools.combinations(units, 2)
         if units[a][0] == units[b][0] and units[a][1] @ units[b][1] >= 0.98
     ]
-    ends = list(itertools.chain.from_iterable(links))
+    ends = Counter(itertools.chain.from_iterable(links))
     roots = support.smallest_reachable(named, links)
-    return rows(
-        (vec_id, ends.count(vec_id), root, root == vec_id) for vec_id, root in roots.items()
-    )
+    return rows((vec_id, ends[vec_id], root, root == vec_id) for vec_id, root in roots.items())
 
 
 def turned(vector, cosine, random):
@@ -66,6 +64,24 @@ def test_clusters_chains_and_odd_rows_match_all_pairs(spark, as_if_large):
     assert rows(near_duplicate_vectors(wide, tile_size=64)) == all_pairs(embeddings)
 
 
+def test_a_tight_crowd_is_counted_without_being_compared_with_itself(spark, monkeypatch):
+    random = np.random.default_rng(6)
+    centre = random.standard_normal(64)
+    vectors = [10.0 ** (n % 5 * 100 - 200) * turned(centre, 0.999, random) for n in range(800)]
+    vectors += vectors[:5] + [turned(centre, 0.981, random) for _ in range(6)]
+    embeddings = [(n, vector.tolist(), 0) for n, vector in enumerate(vectors)]
+    shuffled, map_groups = [], embedding_duplicates.map_groups
+
+    def counted(tiles, *arguments):
+        shuffled.append(tiles.count())
+        return map_groups(tiles, *arguments)
+
+    monkeypatch.setattr(embedding_duplicates, "map_groups", counted)
+    result = near_duplicate_vectors(support.table(spark, embeddings, EMBEDDINGS), tile_size=16)
+    assert rows(result) == all_pairs(embeddings)
+    assert sum(shuffled) < 10 * len(embeddings)
+
+
 def test_the_query_matches_all_pairs(spark, medium_dir):
     embeddings = [tuple(row.values()) for row in read_input(medium_dir, "embeddings")]
     result = queries.near_duplicate_embeddings(spark, medium_dir)
