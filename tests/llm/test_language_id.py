@@ -90,9 +90,8 @@ def test_held_out_documents_get_their_language(spark, medium_dir):
 
 def test_without_training_texts_no_language_is_determined(spark):
     model = fit_languages(support.table(spark, [], LABELLED))
-    assert rows(
-        identify_languages(support.table(spark, [(1, "words")]), model)
-    ) == [(1, "und", 0.0)]
+    documents = support.table(spark, [(1, "words")])
+    assert rows(identify_languages(documents, model)) == [(1, "und", 0.0)]
     assert rows(identify_languages(support.table(spark, []), model)) == []
 
 

@@ -17,9 +17,8 @@ RUDE, COPY, QUOTE, LEAK = 300, 301, 302, 303
 @pytest.fixture(scope="module")
 def corpus(spark, tmp_path_factory):
     """A folder with one document for each stage to act on. Its insult and password are made up."""
-    chance, vocabulary, item = random.Random(0), support.prose(
-        "plain", 400
-    ), support.text("item", 20)
+    chance = random.Random(0)
+    vocabulary, item = support.prose("plain", 400), support.text("item", 20)
     texts = [
         " ".join(chance.choices(vocabulary, k=80) + ["grobnik"] * (n % 5 == 0)) for n in range(301)
     ]
@@ -44,12 +43,8 @@ def test_each_stage_acts_on_its_own_cases_only(spark, corpus):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         before, docs = docs, materialize(stage(spark, docs, corpus))
         assert docs.dtypes == columns
-        dropped.append(
-            {
-                row.doc_id
-                for row in before.select("doc_id").subtract(docs.select("doc_id")).collect()
-            }
-        )
+        gone = before.select("doc_id").subtract(docs.select("doc_id"))
+        dropped.append({row.doc_id for row in gone.collect()})
     assert dropped == [set(range(0, RUDE + 1, 5)), {COPY, 1004, 1006, None}, {QUOTE}, set()]
     compared = ("doc_id", "text", "n_chars", "lang", "source")
     changed = docs.select(*compared).subtract(before.select(*compared)).select(*compared[:3])

@@ -79,6 +79,5 @@ def test_texts_of_two_letters_are_full_of_overlaps(spark, size):
 
 @pytest.mark.parametrize("documents", [[], [(1, None)]])
 def test_a_table_without_text(spark, documents):
-    assert rows(
-        remove_repeats(support.table(spark, documents))
-    ) == rows(every_window(documents, 100))
+    result = remove_repeats(support.table(spark, documents))
+    assert rows(result) == rows(every_window(documents, 100))

@@ -58,9 +58,8 @@ def test_tokenizers_share_a_cache_without_mixing_their_counts(
         expected = [
             (n, len((text or "").encode()), len(encode(text or ""))) for n, text in documents
         ]
-        assert rows(
-            count_tokens(wide, Tokenizer.load(name), str(tmp_path / "cache"))
-        ) == rows(expected)
+        counts = count_tokens(wide, Tokenizer.load(name), str(tmp_path / "cache"))
+        assert rows(counts) == rows(expected)
 
 
 def test_only_distinct_misses_are_appended(spark, tmp_path, tokenizer):
@@ -70,9 +69,8 @@ def test_only_distinct_misses_are_appended(spark, tmp_path, tokenizer):
     )
     assert spark.read.parquet(cache).count() == 2
     later = support.table(spark, [(4, "ONE TWO"), (5, ""), (6, "one two three")])
-    assert rows(
-        count_tokens(later, tokenizer, cache, F.lower)
-    ) == [(4, 7, 2), (5, 0, 0), (6, 13, 3)]
+    counts = count_tokens(later, tokenizer, cache, F.lower)
+    assert rows(counts) == [(4, 7, 2), (5, 0, 0), (6, 13, 3)]
     assert spark.read.parquet(cache).count() == 3
 
 
