@@ -175,9 +175,8 @@ def test_a_backfill_repairs_its_dates_and_touches_no_others(spark, tmp_path):
 
 def test_a_backfill_whose_write_fails_loses_no_other_date(spark, tmp_path, monkeypatch):
     events = frame(spark, [event("ann", f"03-0{number} 10:00") for number in (1, 3, 5)])
-    gold, day, overwrite = gold_tables(
-        spark, str(tmp_path)
-    ), date(2025, 3, 3), ParquetTable._overwrite
+    gold = gold_tables(spark, str(tmp_path))
+    day, overwrite = date(2025, 3, 3), ParquetTable._overwrite
     write_gold(events, gold)
     complete = rows(gold.daily_metrics.read())
 

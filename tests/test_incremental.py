@@ -121,12 +121,10 @@ def test_the_index_finds_old_and_new_ids_without_shuffling_them(
 ):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(key_index, "_ADDITIONS_BEFORE_REBUILD", 2)
-    silver, ancient = silver_table(
-        spark, str(tmp_path / "it's silver")
-    ), event("di", datetime(2001, 1, 1))
-    index, asked = key_index.KeyIndex(silver, ["event_id"]), frame(
-        spark, [ancient, BRIDGE, STORED[-1]]
-    )
+    silver = silver_table(spark, str(tmp_path / "it's silver"))
+    ancient = event("di", datetime(2001, 1, 1))
+    index = key_index.KeyIndex(silver, ["event_id"])
+    asked = frame(spark, [ancient, BRIDGE, STORED[-1]])
     found = []
     for arrived in ([ancient, *STORED[:-1]], [BRIDGE], STORED[-1:]):
         silver.append(frame(spark, arrived))

@@ -140,9 +140,8 @@ def test_a_fast_clock_closes_no_session_and_a_late_event_is_kept_apart(spark, tm
     ]
     feed = sessions.FinishedSessions(spark, str(tmp_path))
     replay([frame(spark, arrived) for arrived in arrivals], feed.start)
-    assert rows(
-        feed.finished.read().select("session_end", "num_events")
-    ) == [(at("03-01 10:20"), 2)] * 3
+    before_flush = feed.finished.read().select("session_end", "num_events")
+    assert rows(before_flush) == [(at("03-01 10:20"), 2)] * 3
     for _ in range(2):
         feed.flush()
     finished = feed.finished.read().drop("batch")
