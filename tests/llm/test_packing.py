@@ -44,9 +44,8 @@ def test_the_best_packing_lies_between_the_bound_and_best_fit(case):
     capacity, lengths = case
     bins = best_fit_decreasing(np.array(lengths), capacity)
     assert np.bincount(bins, lengths).max() <= capacity
-    assert lower_bound(
-        np.array(lengths), capacity
-    ) <= fewest_bins(lengths, capacity) <= bins.max() + 1
+    bound = lower_bound(np.array(lengths), capacity)
+    assert bound <= fewest_bins(lengths, capacity) <= bins.max() + 1
 
 
 def test_the_bound_sees_more_than_the_total_length():
@@ -75,9 +74,8 @@ def test_sequences_give_back_the_documents(spark, tokenizer, library_ids, as_if_
     }
     restored = collections.defaultdict(list)
     for piece in packed.orderBy("doc_id", "piece").collect():
-        restored[piece.doc_id] += sequences[
-            piece.sequence_id
-        ][piece.offset :][: piece.length].tolist()
+        ids = sequences[piece.sequence_id][piece.offset : piece.offset + piece.length]
+        restored[piece.doc_id] += ids.tolist()
     assert restored == {n: library_ids(text) + [0] for n, text in support.by_id(documents).items()}
 
 

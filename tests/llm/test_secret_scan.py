@@ -11,9 +11,8 @@ from tests.support import rows
 
 HEX, ACCESS = "0123456789abcdef" * 2, "AKIA" + "MADEUP00" * 2
 SCRAPS = [
-    HEX, HEX[1:], ACCESS, ACCESS[
-        :15
-    ], "Password", "api_key", "APIKEY", "ſecret", "token=", "secret",
+    HEX, HEX[1:], ACCESS, ACCESS[:15],
+    "Password", "api_key", "APIKEY", "ſecret", "token=", "secret",
     "=", " : ", '"', "short", "longer-than-8", " ", "\n", "😀é",
     "Bearer madeUp.madeUp.madeUp.madeUp",
     "eyJhbWFkZSB1cA.eyJtYWRlIHVw.bWFkZSB1cA",
