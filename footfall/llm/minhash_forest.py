@@ -12,6 +12,9 @@ enough trees for every pair at the threshold to share a branch in one of them.
    proportion to its size, however many trees there are.
 3. Where the documents of a branch have not all met, those that are still outside its main
    component are compared with the whole branch, in tiles. So the shortcuts never lose a link.
+
+Pages around one template crowd a branch without being near copies. A count of the shingles that
+each has for itself proves that most of them cannot be linked, which spares comparing them.
 """
 
 import functools
@@ -22,7 +25,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm import arrays
@@ -33,6 +36,7 @@ from footfall.operators.skew import skew_join
 
 _SKETCHES = "doc_id long, n_shingles long, digest binary, signature binary"
 _PLACES = "doc_id long, branch long, region long, cut boolean"
+_HELD = "shingle long, doc_id long, root long"
 _TREE_BYTES = 2
 _MIN_DEPTH = 6
 _MAX_DEPTH = 22
@@ -86,7 +90,8 @@ def near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> DataFram
         roots = components(_compare(texts, _visited_cells(visitors), forest, bench))
         unsettled = _unsettled(with_root(visitors, roots, "doc_id", "root"), bench)
         if not unsettled.isEmpty():
-            further = _compare(texts, _tiles(unsettled, forest), forest, bench)
+            tiles = _tiles(_with_own_shingles(unsettled, texts, forest, bench), forest, bench)
+            further = _compare(texts, tiles, forest, bench)
             roots = components(further.union(roots.select("node", "root")))
 
         members = skew_join(sketches, originals, ["digest"], "left")
@@ -217,31 +222,74 @@ def _unsettled(visitors: DataFrame, bench: Workbench) -> DataFrame:
     return bench.keep(members.distinct())
 
 
-def _tiles(members: DataFrame, forest: Forest) -> DataFrame:
-    """Cells in which each document outside its branch's main component probes all the others.
+def _with_own_shingles(
+    members: DataFrame, texts: DataFrame, forest: Forest, bench: Workbench
+) -> DataFrame:
+    """Add ``own``: at least so many of a member's shingles are in no member of another component.
+
+    It counts those that the member holds alone, and those that exactly its whole component holds.
+    Both follow from one aggregation, so no shingle is joined back to its holders.
+    """
+    documents = bench.lookup(members.select("doc_id", "root").distinct())
+    held = map_texts(texts.join(documents, "doc_id"), functools.partial(_held, forest), _HELD)
+    exclusive = bench.keep(
+        held.groupBy("shingle")
+        .agg(F.min("doc_id"), F.count("*"), F.min("root"), F.max("root"))
+        .toDF("shingle", "doc_id", "count", "root", "last_root")
+        .where("root = last_root")
+        .groupBy("root", "count", "doc_id")
+        .agg(F.count("*").alias("own"))
+    )
+    sizes = documents.groupBy("root").count()
+    common = skew_join(exclusive.where("count > 1"), sizes, ["root", "count"]).drop("doc_id")
+    own = exclusive.where("count = 1").unionByName(skew_join(documents, common, ["root"]))
+    own = bench.lookup(own.groupBy("doc_id").agg(F.sum("own").alias("own")))
+    return members.join(own, "doc_id", "left").fillna({"own": 0})
+
+
+def _held(forest: Forest, batch: pa.RecordBatch) -> Iterator[list]:
+    shingles, bounds = shingle_sets(batch["text"], forest.shingle_words)
+    holders = batch.select(["doc_id", "root"]).take(arrays.owners(bounds))
+    yield [shingles.view(np.int64), *holders.columns]
+
+
+def _tiles(members: DataFrame, forest: Forest, bench: Workbench) -> DataFrame:
+    """Cells in which one end of every link that a branch may still hold probes all its members.
 
-    Both sides are dealt into blocks of bounded size, and a cell is one block of each.
+    Own shingles are in the union of a pair and not in its intersection. So a member with too many
+    links with nothing, and the end of a link that has fewer is *central*: it would still reach the
+    threshold with a partner like itself. Every new link also has an end outside the main component.
+    The probes are the lighter of these two sets. Both sides are dealt into blocks of bounded size,
+    and a cell is one block of each.
     """
-    weight = F.greatest(F.col("n_shingles") / _TILE_SHINGLES, F.lit(1 / forest.tile_size))
+    size, own = F.col("n_shingles"), F.col("own")
+    weight = F.greatest(size / _TILE_SHINGLES, F.lit(1 / forest.tile_size))
+    members = members.where(100 * (size - own) >= forest.percent * size)
+    is_central = 100 * (size - own) >= forest.percent * (size + own)
     branches = (
         members.groupBy("branch", "root")
-        .agg(F.sum(weight).alias("weight"))
+        .agg(F.sum(weight).alias("weight"), F.sum(weight * is_central.cast("int")).alias("central"))
         .groupBy("branch")
         .agg(
             F.max(F.struct("weight", "root"))["root"].alias("main"),
             F.ceil(F.sum("weight")).alias("blocks"),
-            F.ceil(F.sum("weight") - F.max("weight")).alias("probe_blocks"),
+            (F.sum("weight") - F.max("weight")).alias("outside"),
+            F.sum("central").alias("central"),
         )
+        .withColumn("probe_blocks", F.ceil(F.least("outside", "central")))
+        .where("probe_blocks > 0")
     )
-    members = skew_join(members, branches, ["branch"])
+    # Sums depend on their order, so both sides must see the same numbers of blocks.
+    members = skew_join(members, bench.lookup(branches), ["branch"])
 
-    def side(rows: DataFrame, own: str, opposite: str, probe: bool) -> DataFrame:
-        rows = rows.withColumn(own, F.pmod(F.xxhash64("doc_id"), own))
+    def side(rows: DataFrame, dealt: str, opposite: str, probe: bool) -> DataFrame:
+        rows = rows.withColumn(dealt, F.pmod(F.xxhash64("doc_id"), dealt))
         rows = rows.withColumn(opposite, F.explode(F.sequence(F.lit(0), F.col(opposite) - 1)))
         cell = F.xxhash64("branch", "probe_blocks", "blocks").alias("cell")
         return rows.select("doc_id", cell, F.lit(probe).alias("probe"))
 
-    probes = side(members.where("root != main"), "probe_blocks", "blocks", True)
+    is_probe = F.when(F.expr("central < outside"), is_central).otherwise(F.expr("root != main"))
+    probes = side(members.where(is_probe), "probe_blocks", "blocks", True)
     return probes.union(side(members, "blocks", "probe_blocks", False))
 
 

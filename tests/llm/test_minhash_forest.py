@@ -44,6 +44,19 @@ def drifting_copies(count):
     return [(doc_id, " ".join(words)) for doc_id, words in enumerate(versions)]
 
 
+@pytest.fixture
+def shuffled(monkeypatch):
+    """The number of texts that each step of comparison is sent."""
+    counts, map_groups = [], minhash_forest.map_groups
+
+    def counted(texts, *arguments):
+        counts.append(texts.count())
+        return map_groups(texts, *arguments)
+
+    monkeypatch.setattr(minhash_forest, "map_groups", counted)
+    return counts
+
+
 def test_the_query_matches_all_pairs(spark, medium_dir):
     expected = all_pairs(support.sample_documents(medium_dir), Forest(3, 85))
     result = queries.near_duplicate_documents(spark, medium_dir)
@@ -63,25 +76,28 @@ def test_a_crowd_larger_than_regions_and_tiles_loses_no_link(spark, as_if_large)
     assert rows(result) == all_pairs(documents, forest)
 
 
-def test_a_crowd_with_outsiders_is_not_shuffled_once_for_each_tree(spark, monkeypatch):
+def test_a_crowd_with_outsiders_is_not_shuffled_once_for_each_tree(spark, shuffled):
     chance, documents = random.Random(2), []
     for doc_id in range(600):
         words = support.prose("template", 300)
         for place in chance.sample(range(300), 3 if doc_id % 50 else 14):
             words[place] = f"edit{doc_id}"
         documents.append((doc_id, " ".join(words)))
-    shuffled, map_groups = [], minhash_forest.map_groups
-
-    def counted(texts, *arguments):
-        shuffled.append(texts.count())
-        return map_groups(texts, *arguments)
-
-    monkeypatch.setattr(minhash_forest, "map_groups", counted)
     result = near_duplicates(support.table(spark, documents), Forest(3, 85))
     assert rows(result) == all_pairs(documents, Forest(3, 85))
     assert sum(shuffled) < 8 * len(documents)
 
 
+def test_pages_around_one_template_are_not_compared_with_each_other(spark, shuffled, as_if_large):
+    # With 30 words of its own, a page is exactly at the threshold with the bare template.
+    template, forest = support.text("template", 172), Forest(3, 85, tile_size=40)
+    pages = [f"{template} {support.text(n, (20, 30, 31, 60)[n % 4])}" for n in range(800)]
+    documents = list(enumerate([*pages, *[f"{page} edited" for page in pages[::7]], template]))
+    result = near_duplicates(support.table(spark, documents), forest)
+    assert rows(result) == all_pairs(documents, forest)
+    assert sum(shuffled) < 8 * len(documents)
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     first, second = support.prose(1, 104), support.prose(2, 104)
     texts = map(" ".join, [first, first[:84], second, second[:83]])
