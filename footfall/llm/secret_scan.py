@@ -29,18 +29,21 @@ class Rule:
     """A kind of secret: the leftmost, non-overlapping matches of a Java regular expression.
 
     The secret is the match's ``group``, which must end where the match ends. Matches whose secret
-    is shorter than ``min_length`` are dropped. The pattern must not match the empty string.
+    is shorter than ``min_length`` are dropped. The span reported is that of the secret or, with
+    ``whole``, that of the match. The pattern must not match the empty string.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole: bool = False
 
     @property
     def version(self) -> int:
         """A number that changes whenever the rule does."""
         definition = repr((self.kind, self.pattern, self.group, self.min_length)).encode()
+        definition += b" whole" if self.whole else b""
         return int.from_bytes(hashlib.sha256(definition).digest()[:8], signed=True)
 
 
@@ -184,7 +187,7 @@ def _matches(rule: Rule) -> Column:
         lambda part: F.struct(
             _version(rule).alias("rule"),
             (F.length(part["gap"]) + F.length(part["match"])).alias("advance"),
-            F.length(part["secret"]).alias("length"),
+            F.length(part["match" if rule.whole else "secret"]).alias("length"),
             (F.length(part["secret"]) >= rule.min_length).alias("counts"),
         ),
     )

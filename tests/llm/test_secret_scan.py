@@ -21,9 +21,9 @@ SCRAPS = [
 VERSIONS = "path string, revision int, text string"
 
 
-def secrets_in(text, rules=DEFAULT_RULES):
+def secrets_in(text, rules=DEFAULT_RULES, whole=False):
     found = [
-        {"kind": rule.kind, "start": match.start(rule.group), "end": match.end()}
+        {"kind": rule.kind, "start": match.start(0 if whole else rule.group), "end": match.end()}
         for rule in rules
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -88,14 +88,31 @@ def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, tmp_path):
 def test_the_query_reports_the_spans(spark, medium_dir):
     expected = []
     for doc_id, text in support.sample_documents(medium_dir):
-        spans = ",".join(
-            "{kind}:{start}:{end}".format(**secret) for secret in secrets_in(text, BASE_RULES)
-        )
+        secrets = secrets_in(text, BASE_RULES, whole=True)
+        spans = ",".join("{kind}:{start}:{end}".format(**secret) for secret in secrets)
         counts = [spans.count(rule.kind) for rule in BASE_RULES]
         expected.append((doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans))
     assert any(row[-1] for row in expected)
     assert rows(queries.secret_findings(spark, medium_dir)) == rows(expected)
 
 
+def test_the_query_reports_an_assignment_from_its_name_and_judges_it_by_its_value(spark, tmp_path):
+    # These credentials are made up for the test.
+    texts = [f'😀 Token = "{HEX}"', "password=1234567", f"{ACCESS} passwd:12345678"]
+    support.table(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (0, 1, 0, 1, "assign:2:43,hex:11:43"),
+        (1, 0, 0, 0, ""),
+        (2, 1, 1, 0, "access:0:20,assign:21:36"),
+    ]
+    assert rows(queries.secret_findings(spark, str(tmp_path))) == rows(
+        (*counts, hashlib.sha256(spans.encode()).hexdigest(), spans) for *counts, spans in expected
+    )
+
+
+def test_a_rule_that_reports_whole_matches_has_a_version_of_its_own():
+    assert Rule("pin", r"pin (\d+)", 1).version != Rule("pin", r"pin (\d+)", 1, whole=True).version
+
+
 def test_an_empty_table_has_no_findings(spark, tmp_path):
     assert rows(find_secrets(support.table(spark, []), str(tmp_path / "ledger"))) == []
