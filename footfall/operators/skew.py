@@ -39,9 +39,10 @@ def having_key_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The ``rows`` whose ``key`` occurs in ``wanted``.
 
     A few keys become a filter, which needs no shuffle and lets the scan skip most of each file
-    that is sorted by the key. More of them are joined.
+    that is sorted by the key. More of them are joined. They are stored first, so they are computed
+    once, and ``rows`` are shuffled only if the keys really are too many to broadcast.
     """
-    keys = wanted.select(key).dropna().distinct()
+    keys = materialize(wanted.select(key).dropna().distinct())
     listed = [row[key] for row in keys.take(_MOST_LISTED_KEYS + 1)]
     if len(listed) > _MOST_LISTED_KEYS:
         return skew_join(rows, keys, [key], "left_semi")

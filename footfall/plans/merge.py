@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.operators.cleaning import COPY_ORDER, clean
-from footfall.operators.skew import having_key_in
+from footfall.operators.skew import having_key_in, skew_join
 from footfall.schemas import SILVER_EVENT
 from footfall.sources.key_index import KeyIndex
 from footfall.sources.lake import ParquetTable
@@ -26,18 +26,27 @@ class EventChanges:
         rows: Events with an ``outcome``: new versions as ``inserted`` or ``updated``, and stored
             versions that go as ``removed``.
         partitions: The partitions that have to be rewritten, because of more than insertions.
+        outdated: The values of one column by which the removed events are found in silver.
     """
 
     silver: ParquetTable
     rows: DataFrame
     partitions: list[str]
+    outdated: DataFrame
 
     @classmethod
-    def of(cls, silver: ParquetTable, rows: DataFrame, scratch: Scratch) -> "EventChanges":
-        """Store ``rows``, so that they stay as they are when silver is rewritten."""
+    def of(
+        cls, silver: ParquetTable, rows: DataFrame, scratch: Scratch, key: str = "event_id"
+    ) -> "EventChanges":
+        """Store ``rows``, so that they stay as they are when silver is rewritten.
+
+        Every stored event with the ``key`` of a removed one goes. Those keys are stored apart, so
+        that their own size decides whether silver has to be shuffled to meet them.
+        """
         rewritten = F.when(F.col("outcome") != "inserted", silver.partition_of_row())
         rows, seen = scratch.keep_measured(rows, names=F.collect_set(rewritten))
-        return cls(silver, rows, list(seen["names"]))
+        outdated = scratch.keep(rows.where(F.col("outcome") == "removed").select(key).distinct())
+        return cls(silver, rows, list(seen["names"]), outdated)
 
     @property
     def winners(self) -> DataFrame:
@@ -58,9 +67,8 @@ class EventChanges:
         log.info("rewrote %d partitions of %s", len(self.partitions), self.silver.path)
 
     def _applied_to(self, stored: DataFrame) -> DataFrame:
-        outdated = self.rows.where(F.col("outcome") == "removed").select("event_id")
-        kept = stored.join(outdated, "event_id", "left_anti")
-        return kept.unionByName(self.winners.select(*stored.columns))
+        kept = skew_join(stored, self.outdated, self.outdated.columns, "left_anti")
+        return kept.select(*stored.columns).union(self.winners.select(*stored.columns))
 
 
 def merge_batch(deliveries: DataFrame, silver: ParquetTable) -> EventChanges:
@@ -96,5 +104,5 @@ def find_changes(batch: DataFrame, silver: ParquetTable, scratch: Scratch) -> Ev
 
 def find_events_of(users: DataFrame, silver: ParquetTable, scratch: Scratch) -> EventChanges:
     """The removal of every stored event, dated or not, of each ``user_id``."""
-    theirs = having_key_in(silver.read(), users, "user_id")
-    return EventChanges.of(silver, theirs.withColumn("outcome", F.lit("removed")), scratch)
+    theirs = having_key_in(silver.read(), users, "user_id").withColumn("outcome", F.lit("removed"))
+    return EventChanges.of(silver, theirs, scratch, key="user_id")

@@ -1,16 +1,18 @@
 """Incremental jobs end with the tables of a full recompute and rewrite only what they must."""
 
-from datetime import datetime
+from datetime import date, datetime
+from uuid import uuid4
 
 import pytest
 
 from footfall.operators.daily import daily_metrics
 from footfall.operators.sessions import session_facts
 from footfall.plans import incremental
-from footfall.plans.merge import merge_batch
+from footfall.plans.merge import find_changes, find_events_of, merge_batch
 from footfall.schemas import DELIVERY, SESSION_KEY
 from footfall.sources import key_index
 from footfall.sources.lake import incremental_gold_tables, silver_table
+from footfall.workspace import Scratch
 from tests.support import (
     assert_same_rows,
     at,
@@ -110,6 +112,32 @@ def test_an_erased_user_leaves_no_trace(spark, tables):
     assert rewritten(tables[1].path, files) == {"dt=2025-03-08"}
 
 
+@pytest.mark.parametrize(("broadcast_limit", "shuffled"), [("4k", False), ("-1", True)])
+def test_erasure_shuffles_silver_only_if_the_users_are_too_many_to_broadcast(
+    spark, tmp_path, settings, broadcast_limit, shuffled
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    crawl = [event("crawler", at("03-01", n), event_id=str(uuid4())) for n in range(3_000)]
+    silver = silver_table(spark, str(tmp_path))
+    silver.replace(frame(spark, STORED + crawl))
+    changes = find_events_of(frame(spark, crawl), silver, Scratch(spark))
+    plan = executed_plan(changes.read_days([date(2025, 3, 1)]))
+    assert ("Exchange hashpartitioning" in plan) == shuffled
+    changes.commit()
+    assert_same_rows(silver.read(), frame(spark, STORED))
+
+
+def test_a_large_batch_that_replaces_few_events_does_not_shuffle_silver(spark, tmp_path, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    new = [event("di", at("03-05", n), event_id=str(uuid4())) for n in range(3_000)]
+    silver = silver_table(spark, str(tmp_path))
+    silver.replace(frame(spark, STORED))
+    batch = frame(spark, [*new, MOVED])
+    merged = find_changes(batch, silver, Scratch(spark)).read_days([date(2025, 3, 5)])
+    assert "Exchange hashpartitioning" not in executed_plan(merged)
+    assert_same_rows(merged, batch)
+
+
 def test_clocks_at_the_ends_of_the_calendar_are_events_like_any_other(spark, tables):
     extremes = [event("di", datetime.min), event("di", datetime.max.replace(microsecond=0))]
     incremental.apply_batch(frame(spark, extremes, DELIVERY), *tables)

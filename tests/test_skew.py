@@ -38,6 +38,14 @@ def test_a_few_keys_filter_the_scan_and_many_are_joined(spark, lopsided, keys, w
     assert way in executed_plan(found)
 
 
+def test_keys_drawn_from_a_large_table_are_joined_without_a_shuffle(spark, lopsided, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    wanted = spark.range(100_000).where(F.col("id") < 1_500)
+    found = skew.having_key_in(lopsided, wanted, "id")
+    assert "Exchange hashpartitioning" not in executed_plan(found)
+    assert_same_rows(found, lopsided.where(F.col("id") < 1_500))
+
+
 def test_many_copies_of_one_row_are_made_by_several_tasks(spark):
     times = F.get(F.lit([0, 1, 45_000]), F.col("id").cast("int"))
     copies = skew.repeat_rows(spark.range(3), "copy", times)
